@@ -42,10 +42,14 @@ def located_stock(tables: Extract) -> DataFrame:
     )
 
 
+def quants_at(tables: Extract, at: Column) -> DataFrame:
+    """The quants whose location meets `at`, with that location's columns and `branch_code`."""
+    return lookup(tables["stock_quants"], locations(tables, SYSTEM_A).where(at), "location_id", "inner")
+
+
 def quant_figures(tables: Extract, at: Column, **figures: Column) -> DataFrame:
     """Figures of the quants whose location meets `at`, with their keys, for `per_key`."""
-    placed = lookup(tables["stock_quants"], locations(tables, SYSTEM_A).where(at), "location_id", "inner")
-    rows = placed.select("product_id", "branch_code", *(value.alias(name) for name, value in figures.items()))
+    rows = quants_at(tables, at).withColumns(figures).select("product_id", "branch_code", *figures)
     return lookup(rows, product_codes(tables, SYSTEM_A), "product_id", grain=["branch_code"]).drop("product_id")
 
 

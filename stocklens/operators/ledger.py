@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stocklens.config import KEY
-from stocklens.functions.dates import day_of
+from stocklens.functions.dates import day_of, moment
 from stocklens.functions.quantities import zero_filled
 from stocklens.operators.codes import SYSTEM_B, location_branches, product_codes
 from stocklens.operators.joins import lookup
@@ -48,3 +50,10 @@ def stock_ledger(tables: Extract) -> DataFrame:
     days = zero_filled(per_key(sides, key=[*KEY, "ledger_date"]), "quantity_in", "quantity_out")
     change = F.col("quantity_in") - F.col("quantity_out")
     return days.withColumn("closing_balance", F.sum(change).over(by_ledger_date()))
+
+
+def balance_periods(tables: Extract, as_of: date) -> DataFrame:
+    """The ledger before `as_of`. A row's balance holds from its date up to the day before `until`."""
+    moves = tables["stock_moves"].where(F.col("move_date") < moment(as_of))
+    next_date = F.lead("ledger_date").over(by_ledger_date())
+    return stock_ledger(tables.replacing(stock_moves=moves)).withColumn("until", F.coalesce(next_date, F.lit(as_of)))

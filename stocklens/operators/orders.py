@@ -6,10 +6,11 @@ import operator
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.functions.dates import days_from, seconds_from
+from stocklens.functions.quantities import or_zero
 from stocklens.operators.codes import SYSTEM_A, branch_codes, product_codes
 from stocklens.operators.joins import lookup
 from stocklens.operators.ranking import quantiles_from_counts
@@ -46,6 +47,11 @@ def awaited_lines(tables: Extract, *order_types: str) -> DataFrame:
     return lookup(rows, product_codes(tables, SYSTEM_A), "product_id")
 
 
+def open_quantity() -> Column:
+    """What is still to come on an order line; negative if more was received than ordered."""
+    return or_zero("ordered_quantity") - or_zero("received_quantity")
+
+
 def done_pickings(tables: Extract) -> DataFrame:
     """Completed warehouse documents, by the `order_name` that they give as their origin."""
     done = tables["stock_pickings"].where(F.col("picking_state") == "done")

@@ -36,9 +36,10 @@ class _Version:
 
 
 class _VersionedFolder:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
         self.path = path
+        self._declared_schema = schema
         latest = files.last_match(spark, f"{path}/versions/*.json")
         self._version = _Version(**json.loads(files.read_text(spark, latest))) if latest else _Version()
 
@@ -51,6 +52,12 @@ class _VersionedFolder:
         """What the last writer recorded together with its rows."""
         return self._version.notes
 
+    @property
+    def schema(self) -> StructType:
+        if self._declared_schema is not None and not self.exists:
+            return self._declared_schema.toNullable()
+        return StructType.fromJson(self._published().schema).toNullable()
+
     def unused_folders(self) -> list[str]:
         """Data of superseded versions and of runs that have not been published."""
         live = {part.partition("/")[0] for part in self._version.parts.values()}
@@ -76,8 +83,9 @@ class _VersionedFolder:
             raise FileNotFoundError(f"Nothing has been stored in {self.path} yet")
         return self._version
 
-    def _schema(self) -> StructType:
-        return StructType.fromJson(self._published().schema)
+    def _no_rows(self) -> DataFrame:
+        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
+        return self.spark.range(1).select(*nulls).limit(0)
 
 
 class SnapshotTable(_VersionedFolder):
@@ -101,7 +109,7 @@ class SnapshotTable(_VersionedFolder):
         return self.read()
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self._schema()).parquet(self.folder)
+        return self.spark.read.schema(self.schema).parquet(self.folder)
 
 
 class DatedTable(_VersionedFolder):
@@ -127,23 +135,25 @@ class DatedTable(_VersionedFolder):
         self._publish(parts, rows.schema, {"dates": sorted(days.union(self.notes.get("dates", [])))})
 
     def read(self, first: date = date.min, last: date = date.max) -> DataFrame:
-        schema = self._schema()
         parts = [part for day, part in self._version.parts.items() if first <= date.fromisoformat(day) <= last]
         if not parts:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*map(self._location, parts))
+            return self._no_rows()
+        return self.spark.read.schema(self.schema).parquet(*map(self._location, parts))
 
 
 class KeyedTable(_VersionedFolder):
     """A table in which runs replace, add and delete the rows of single keys.
 
     An upsert writes only the changed keys, and reading lays these changes over the older rows.
-    Once there are more than `max_layers` folders they are merged into one. A key may have several
-    rows, and null is a key value like any other.
+    More than `max_layers` folders are merged into one, in files by key range. A key may have several
+    rows, and null is a key value like any other. A table that is given a `schema` reads as empty
+    until it is first written.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_layers: int = 16):
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | None = None, max_layers: int = 16
+    ):
+        super().__init__(spark, path, schema)
         self.key = list(key)
         self.max_layers = max_layers
 
@@ -155,10 +165,12 @@ class KeyedTable(_VersionedFolder):
         parts = self._version.parts | {str(len(self._version.parts)): self._write(changes)}
         self._publish(parts, changes.drop(WITHDRAWN).schema, notes)
         if len(parts) > self.max_layers:
-            self.replace(self.read(), notes)
+            self.replace(self.read().repartitionByRange(*self.key), notes)
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.schema(self._schema().add(WITHDRAWN, "boolean"))
+        if not self.exists:
+            return self._no_rows()
+        reader = self.spark.read.schema(self.schema.add(WITHDRAWN, "boolean"))
         rows, *layers = (
             reader.parquet(self._location(part)).withColumn("layer", F.lit(int(layer)))
             for layer, part in self._version.parts.items()
