@@ -18,6 +18,9 @@ COVER_HORIZON = 60
 # Days of supply shown for stock that does not sell, so that it sorts as the slowest.
 ENDLESS_COVER = 9_999_999
 
+# Days from order to delivery that are assumed where past purchases tell nothing.
+DEFAULT_LEAD_DAYS = 14.0
+
 
 @dataclass(frozen=True)
 class Conventions:
@@ -25,6 +28,8 @@ class Conventions:
 
     # Codes of merchandise start with this; materials and services have other letters.
     merchandise_prefix: str = "P"
+    # Codes of distribution centres start with this; all other branches are shops.
+    distribution_centre_prefix: str = "DC"
     # The virtual locations of system b that goods are bought from and sold to.
     supplier_location: int = 8
     buyer_location: int = 9

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stocklens.config import DEFAULT_AS_OF, KEY
+from stocklens.config import DEFAULT_AS_OF, DEFAULT_LEAD_DAYS, KEY
 from stocklens.functions.dates import seconds_from
 from stocklens.functions.locations import is_transit
 from stocklens.functions.quantities import (
@@ -53,7 +53,7 @@ def reorder_points(
     as_of: date = DEFAULT_AS_OF,
     days: int = 90,
     safety_factor: float = 1.645,
-    default_lead_days: float = 14.0,
+    default_lead_days: float = DEFAULT_LEAD_DAYS,
 ) -> DataFrame:
     """Safety stock and reorder point per product and branch, from demand variation and planned lead time.
 

@@ -1,0 +1,166 @@
+"""The cheapest way to meet one product's weekly needs: a small transportation problem."""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql.pandas.types import from_arrow_schema
+
+_STEPS = pa.schema(
+    {
+        "product_code": pa.string(),
+        "supplier_id": pa.int64(),
+        "action": pa.string(),
+        "from_branch": pa.string(),
+        "to_branch": pa.string(),
+        "week": pa.int32(),
+        "arrival_week": pa.int32(),
+        "quantity": pa.float64(),
+        "cost": pa.float64(),
+    }
+)
+STEP_SCHEMA = from_arrow_schema(_STEPS)
+
+
+@dataclass(frozen=True)
+class PlanCosts:
+    """Costs per unit, as multiples of the product's purchase cost."""
+
+    # Suppliers charge extra for delivering to a shop instead of a distribution centre.
+    shop_delivery: float = 0.08
+    transfer_per_leg: float = 0.02
+    transfer_per_day: float = 0.005
+    holding_per_week: float = 0.005
+    shortage: float = 3.0
+    # What stock is still worth when the plan ends; it keeps goods from being hauled at any price.
+    leftover_value: float = 0.75
+
+
+class Step(NamedTuple):
+    action: str
+    from_branch: str | None
+    to_branch: str
+    week: int
+    arrival_week: int
+    cost: float
+
+
+def planner(weeks: int, costs: PlanCosts) -> Callable[[pa.Table], pa.Table]:
+    """A function from one product's branch rows to its steps."""
+
+    def plan(rows):
+        branches = rows.sort_by("branch_code").to_pylist()
+        product = branches[0]
+        steps = [
+            step._asdict()
+            | {
+                "product_code": product["product_code"],
+                "supplier_id": product["supplier_id"] if step.action == "purchase" else None,
+                "quantity": units,
+                "cost": None if product["unit_cost"] is None else units * step.cost * float(product["unit_cost"]),
+            }
+            for step, units in cheapest_steps(branches, weeks, costs).items()
+        ]
+        return pa.Table.from_pylist(steps, _STEPS)
+
+    return plan
+
+
+def cheapest_steps(branches: list[dict], weeks: int, costs: PlanCosts) -> Counter[Step]:
+    """Units per step. Each need is met from a lot that the company owns, or from outside."""
+    lots = [(row["branch_code"], 0, row["stock"]) for row in branches if row["stock"]]
+    lots += [(row["branch_code"], row["order_week"], row["on_order"]) for row in branches if row["on_order"]]
+    needs = []
+    for row in branches:
+        routes = {route["origin"]: route for route in row["routes"] or []}
+        due = np.diff(np.floor(row["weekly_demand"] * np.arange(weeks + 1) + 0.5))
+        needs += [(row, routes, week, int(units)) for week, units in enumerate(due) if units]
+
+    ways = [[_from_lot(holder, ready, *need[:3]) for need in needs] for holder, ready, _ in lots]
+    ways.append([_from_outside(*need[:3], costs) for need in needs])
+    price = np.array([[_cost_of(way) for way in row] for row in ways])
+    # Using up a lot forgoes its leftover value, but saves holding it until the plan ends.
+    price[:-1] += [costs.leftover_value - costs.holding_per_week * (weeks - week) for _, _, week, _ in needs]
+
+    demand = np.array([units for *_, units in needs], dtype=np.int64)
+    flows = cheapest_flows(np.rint(price * 1e9), np.array([*(units for *_, units in lots), demand.sum()]), demand)
+    steps: Counter[Step] = Counter()
+    for source, need in zip(*flows.nonzero()):
+        steps.update(dict.fromkeys(ways[source][need], int(flows[source, need])))
+    return steps
+
+
+def cheapest_flows(price: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
+    """Units from each source to each need at the least total price, by successive shortest paths.
+
+    Prices are whole numbers or infinite, and the supply must be able to meet all demand.
+    """
+    flows, spare, unmet = np.zeros(price.shape, np.int64), supply.copy(), demand.copy()
+    while unmet.any():
+        served_by, released_by = _cheapest_paths(price, flows, spare)
+        for need in np.flatnonzero(unmet):
+            # A source with nothing to spare takes units back from another need, which gets them elsewhere.
+            source = served_by[need]
+            given, taken = [(source, need)], []
+            while (other := released_by[source]) >= 0:
+                taken.append((source, other))
+                source = served_by[other]
+                given.append((source, other))
+            units = min(unmet[need], spare[source], *(flows[pair] for pair in taken))
+            for pair in given:
+                flows[pair] += units
+            for pair in taken:
+                flows[pair] -= units
+            spare[source] -= units
+            unmet[need] -= units
+    return flows
+
+
+def _cheapest_paths(price: np.ndarray, flows: np.ndarray, spare: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bellman-Ford from the spare units: each need's best source, and the need each source takes back from."""
+    at_source, at_need = np.where(spare > 0, 0.0, np.inf), np.full(price.shape[1], np.inf)
+    released_by, served_by = np.full(len(at_source), -1), np.full(len(at_need), -1)
+    refund = np.where(flows > 0, -price, np.inf)
+    while True:
+        _relax(at_need, served_by, price.T + at_source)
+        if not _relax(at_source, released_by, refund + at_need):
+            return served_by, released_by
+
+
+def _relax(distance: np.ndarray, previous: np.ndarray, offers: np.ndarray) -> bool:
+    best = offers.min(axis=1)
+    better = best < distance
+    distance[better], previous[better] = best[better], offers.argmin(axis=1)[better]
+    return better.any()
+
+
+def _from_lot(holder: str, ready_week: int, row: dict, routes: dict, week: int) -> list[Step] | None:
+    """The steps that bring a lot to a branch by `week`; None if it cannot get there in time."""
+    if holder == row["branch_code"]:
+        return [] if ready_week <= week else None
+    route = routes.get(holder)
+    if route is None or ready_week + route["weeks"] > week:
+        return None
+    return [Step("transfer", holder, row["branch_code"], week - route["weeks"], week, route["cost"])]
+
+
+def _from_outside(row: dict, routes: dict, week: int, costs: PlanCosts) -> list[Step]:
+    """The cheapest of going short, buying directly, and buying through a distribution centre."""
+    branch, lead = row["branch_code"], row["lead_weeks"]
+    ways = [[Step("shortage", None, branch, week, week, costs.shortage)]]
+    if lead <= week:
+        surcharge = 0 if row["is_centre"] else costs.shop_delivery
+        ways.append([Step("purchase", None, branch, week - lead, week, 1 + surcharge)])
+    for centre in sorted(origin for origin, route in routes.items() if route["from_centre"]):
+        if onward := _from_lot(centre, lead, row, routes, week):
+            ways.append([Step("purchase", None, centre, onward[0].week - lead, onward[0].week, 1), *onward])
+    return min(ways, key=_cost_of)
+
+
+def _cost_of(way: list[Step] | None) -> float:
+    return np.inf if way is None else sum((step.cost for step in way), 0.0)
