@@ -37,6 +37,11 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(column(numerator).cast("double"), column(denominator).cast("double"))
 
 
+def whole_quotient(numerator: Column, denominator: Column) -> Column:
+    """The exact quotient without its fraction. Cutting off a rounded quotient could give one too many."""
+    return F.call_function("div", numerator, denominator)
+
+
 def spread_over(quantity: Column | str, periods: int) -> Column:
     """A total as the mean per period, 0 for null. Decimal division would keep too few places."""
     return or_zero(quantity).cast("double") / periods

@@ -1,4 +1,4 @@
-"""Sellable stock beside recent sales: the basis of every judgement on how long stock lasts."""
+"""Sellable stock beside recent sales: the basis of every figure on how long stock lasts."""
 
 from __future__ import annotations
 

@@ -1,6 +1,6 @@
 """Following references of any depth: chains, trees, clusters and routes.
 
-Every pass doubles the distance covered, so the number of passes is the logarithm of the longest
+Every pass at least doubles the distance covered, so the number of passes is the logarithm of the longest
 path. Loops are allowed everywhere. Each pass is stored in the shared folder, which keeps plans
 short and spares a lost executor's replacement from redoing earlier passes.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.functions.quantities import or_zero
-from stocklens.operators.joins import lookup
+from stocklens.operators.joins import fits_broadcast, lookup
 from stocklens.operators.measures import stack
 from stocklens.sources.workspace import materialize
 
@@ -22,18 +22,19 @@ def chain_ends(links: DataFrame) -> DataFrame:
     Returns `node`, `end` and `hops` for each linked node whose chain ends. Nodes on a loop, or
     leading into one, are left out.
     """
+    jump = [
+        F.coalesce("onward_target", "target").alias("target"),
+        (F.col("hops") + or_zero("onward_hops")).alias("hops"),
+        F.coalesce("onward_ended", F.lit(True)).alias("ended"),
+    ]
     pending = materialize(links.select("node", "target", F.lit(1).alias("hops"), F.lit(False).alias("ended")))
     finished: list[DataFrame] = []
     while True:
         onward = stack(pending, *finished).toDF("target", "onward_target", "onward_hops", "onward_ended")
-        jumped = materialize(
-            lookup(pending, onward, "target").select(
-                "node",
-                F.coalesce("onward_target", "target").alias("target"),
-                (F.col("hops") + or_zero("onward_hops")).alias("hops"),
-                F.coalesce("onward_ended", F.lit(True)).alias("ended"),
-            )
-        )
+        # With the links broadcast, further jumps in the same pass cost next to nothing.
+        for _ in range(7 if fits_broadcast(onward) else 1):
+            pending = lookup(pending, onward, "target").select("node", *jump)
+        jumped = materialize(pending)
         finished.append(jumped.where("ended"))
         pending = jumped.where(~F.col("ended"))
         # Each pass finishes the pending nodes nearest to an end. If it finds none, only loops remain.

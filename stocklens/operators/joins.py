@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.functions.quantities import or_zero
-from stocklens.operators.measures import having, per_key
+from stocklens.operators.measures import having, per_key, stack
 from stocklens.sources.workspace import materialize
 
 # The most rows of one key that a single task is left to produce.
-ROWS_PER_TASK = 250_000
+ROWS_PER_TASK = 50_000
+_FEW_COPIES = 8
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size for the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return _estimated_bytes(table) <= _sql_settings(table).autoBroadcastJoinThreshold()
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -46,9 +47,7 @@ def lookup(
         rows = per_key(rows, key=[*on, *grain])
     # Spark cannot split a join that reuses the partitioning of an aggregate. A null-safe condition
     # always gets its own shuffle, and means the same here as the table has no null keys.
-    aliases = {name: f"looked_up_{name}" for name in on}
-    matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
-    return rows.join(having(table, *on).withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+    return join_with_nulls(rows, having(table, *on), on, how)
 
 
 def fan_out(
@@ -77,15 +76,40 @@ def fan_out(
 
 
 def repeat_rows(rows: DataFrame, times: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Each row as often as its column `times` says, with large counts spread over many tasks."""
+    """Each row as often as its column `times` says. All but small counts are spread over many tasks."""
     count = F.col(times)
-    batch_start = F.explode(F.sequence(F.lit(0), count - 1, F.lit(rows_per_task)))
-    batches = rows.where(count > 0).withColumn("batch_start", batch_start)
-    batch_size = F.least(count - F.col("batch_start"), F.lit(rows_per_task))
-    # The fixed number of tasks keeps Spark from merging them: batches are tiny until exploded.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        batches.repartition(tasks, *batches.columns)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), batch_size)))
-        .drop("batch_start", "copy")
+    few = rows.where(count.between(1, _FEW_COPIES)).withColumn("copies", count)
+    batches = rows.where(count > _FEW_COPIES).withColumn(
+        "first_copy", F.explode(F.sequence(F.lit(0), count - 1, F.lit(rows_per_task)))
+    )
+    many = spread_out(batches, *batches.columns).withColumn(
+        "copies", F.least(count - F.col("first_copy"), F.lit(rows_per_task))
     )
+    return stack(few, many).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*rows.columns)
+
+
+def spread_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition rows that are small but much work. Left to itself, Spark would merge them into few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
+def on_all_cores(rows: DataFrame, *key: Column | str) -> DataFrame:
+    """Repartition an input that is too small to be scanned by all cores, ahead of heavy work on it."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    has_few_splits = _estimated_bytes(rows) < _sql_settings(rows).filesOpenCostInBytes() * cores / 2
+    return rows.repartition(cores, *key) if has_few_splits else rows
+
+
+def join_with_nulls(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join on columns in which null is a value like any other."""
+    aliases = {name: f"other_{name}" for name in on}
+    matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    return rows.join(others.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _sql_settings(rows: DataFrame) -> JavaObject:
+    return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -16,7 +16,7 @@ from stocklens.operators.codes import is_merchandise
 from stocklens.operators.joins import fan_out
 from stocklens.operators.measures import per_key, stack
 from stocklens.operators.products import product_attributes
-from stocklens.operators.sales import sold_in_horizons
+from stocklens.operators.sales import trailing_windows, window_totals
 from stocklens.sources.extract import Extract
 
 # The report's names for its quantities and rates. Dashboards bind to them, misspelling included.
@@ -58,26 +58,29 @@ def holdings(tables: Extract, internal_staging: bool = False) -> DataFrame:
 
 def key_spine(tables: Extract) -> DataFrame:
     """The keys with holdings or an invoice of any date, null codes included, and their holdings."""
-    invoiced = tables["invoice_lines"].select(*KEY).distinct().withColumn("listed", F.lit(True))
+    invoiced = tables["invoice_lines"].select(*KEY, F.lit(True).alias("listed"))
     return per_key(holdings(tables), invoiced).where("listed")
 
 
 def invoice_summary(invoices: DataFrame, as_of: date) -> DataFrame:
     """All that the report needs from invoices, per key, from one scan."""
-    return per_key(recency.invoice_dates(invoices, *sold_in_horizons(as_of))).withColumn("listed", F.lit(True))
+    totals = window_totals(invoices, trailing_windows(as_of), F.max("invoice_date").alias("invoice_date"))
+    return totals.withColumns({"has_invoice_date": F.lit(True), "listed": F.lit(True)})
 
 
 def key_summary(tables: Extract, as_of: date, corrections: Corrections = Corrections()) -> DataFrame:
     """One row per key seen in any source, `listed` or not, with its exact sums and latest dates."""
+    tables.check()
     sources = [
         holdings(tables, corrections.internal_staging),
-        invoice_summary(tables["invoice_lines"], as_of),
         recency.order_receipts(tables),
         recency.move_dates(tables, "move_receipt", "move_shipment"),
     ]
     if corrections.arrived_transfers:
         sources.append(recency.transfer_dates(tables))
-    return per_key(*sources)
+    # Invoices and the rest are reduced apart, which keeps the shuffled rows of both narrow. They
+    # end up partitioned alike, so merging them takes no further shuffle.
+    return per_key(invoice_summary(tables["invoice_lines"], as_of), per_key(*sources))
 
 
 def stock_position(tables: Extract, summary: DataFrame, corrections: Corrections = Corrections()) -> DataFrame:

@@ -66,9 +66,9 @@ def move_dates(tables: Extract, *kinds: str) -> DataFrame:
     return _of_merchandise(tables, SYSTEM_B, dated)
 
 
-def invoice_dates(invoices: DataFrame, *other_figures: Column) -> DataFrame:
+def invoice_dates(invoices: DataFrame) -> DataFrame:
     """`invoice_date` of every line: any product, returns and future dates included."""
-    return invoices.select(*KEY, "invoice_date", F.lit(True).alias("has_invoice_date"), *other_figures)
+    return invoices.select(*KEY, "invoice_date", F.lit(True).alias("has_invoice_date"))
 
 
 def transfer_arrivals(tables: Extract) -> DataFrame:

@@ -40,10 +40,9 @@ def with_indicators(position: DataFrame, elapsed_lead_times: bool = False) -> Da
     )
 
 
-def report_rows(tables: Extract, summary: DataFrame, corrections: Corrections = Corrections()) -> DataFrame:
-    """The report's rows for the keys of a `key_summary`, not yet numbered."""
-    position = having(stock_position(tables, summary, corrections), "product_category")
-    return with_indicators(zero_fill_measures(position), corrections.elapsed_lead_times)
+def report_rows(tables: Extract, summary: DataFrame) -> DataFrame:
+    """The report's rows for the keys of a `key_summary`, without numbers."""
+    return with_indicators(_reportable(stock_position(tables, summary)))
 
 
 def number_rows(rows: DataFrame) -> DataFrame:
@@ -58,4 +57,11 @@ def build_report(tables: Extract, as_of: date, corrections: Corrections = Correc
     `as_of` moves the sales windows only. Balances are undated, so an earlier date does not bring
     back an earlier report.
     """
-    return number_rows(report_rows(tables, key_summary(tables, as_of, corrections), corrections))
+    position = stock_position(tables, key_summary(tables, as_of, corrections), corrections)
+    # Numbering sorts and stores the rows, so the derived columns are added after it.
+    report = with_indicators(number_rows(_reportable(position)), corrections.elapsed_lead_times)
+    return report.select(*report.drop("row_number").columns, "row_number")
+
+
+def _reportable(position: DataFrame) -> DataFrame:
+    return zero_fill_measures(having(position, "product_category"))

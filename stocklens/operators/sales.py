@@ -2,24 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.config import KEY, SALES_HORIZONS
 from stocklens.functions.dates import in_days_before, in_days_starting, monday_of, week_number
-from stocklens.functions.quantities import spread_over, total
-from stocklens.operators.measures import having, keyed, per_key
+from stocklens.functions.quantities import TICKS_PER_UNIT, spread_over, total
+from stocklens.operators.joins import on_all_cores
+from stocklens.operators.measures import having, keyed
 
 
-def sold_in_horizons(as_of: date | Column, horizons: Sequence[int] = SALES_HORIZONS) -> list[Column]:
-    """Per horizon N, `sold_Nd`: an invoice line's quantity if it is dated 1 to N days before `as_of`."""
-    return [
-        F.when(in_days_before("invoice_date", as_of, days), F.col("quantity_invoiced")).alias(f"sold_{days}d")
-        for days in horizons
-    ]
+def trailing_windows(as_of: date | Column, horizons: Sequence[int] = SALES_HORIZONS) -> dict[str, Column]:
+    """Per horizon N, the window `sold_Nd`: the lines dated 1 to N days before `as_of`."""
+    return {f"sold_{days}d": in_days_before("invoice_date", as_of, days) for days in horizons}
+
+
+def window_totals(
+    lines: DataFrame, windows: Mapping[str, Column], *others: Column, key: Sequence[str] = KEY
+) -> DataFrame:
+    """Per key, the exact quantity in each named window, null where it has none, and `others` aggregates.
+
+    Spark unpacks and repacks every decimal sum for every row, in or out of its window. Adding up
+    whole units and their fractions as integers is just as exact, and much lighter to compute and shuffle.
+    """
+    quantity = F.col("quantity_invoiced")
+    parts = lines.withColumns(
+        {"whole": quantity.cast("long"), "fraction": (quantity * TICKS_PER_UNIT).cast("long") % TICKS_PER_UNIT}
+    )
+
+    def total_in(window: Column) -> Column:
+        whole, fraction = (F.sum(F.when(window, F.col(part))) for part in ("whole", "fraction"))
+        return whole + fraction * F.lit(1 / Decimal(TICKS_PER_UNIT))
+
+    return parts.groupBy(*key).agg(*(total_in(window).alias(name) for name, window in windows.items()), *others)
 
 
 def daily_rates(horizons: Sequence[int] = SALES_HORIZONS, name: str = "avg_day_{}") -> list[Column]:
@@ -29,7 +48,7 @@ def daily_rates(horizons: Sequence[int] = SALES_HORIZONS, name: str = "avg_day_{
 
 def sales_velocity(invoices: DataFrame, as_of: date, horizons: Sequence[int] = SALES_HORIZONS) -> DataFrame:
     """The daily rates of every key that was ever invoiced; 0 where nothing falls in a window."""
-    return per_key(invoices.select(*KEY, *sold_in_horizons(as_of, horizons))).select(*KEY, *daily_rates(horizons))
+    return window_totals(invoices, trailing_windows(as_of, horizons)).select(*KEY, *daily_rates(horizons))
 
 
 def recent_lines(invoices: DataFrame, as_of: date, days: int) -> DataFrame:
@@ -90,8 +109,9 @@ def around_origins(lines: DataFrame, origins: Sequence[date], days_before: int,
     def close_to(first: Column, last: Column) -> Column:
         return F.col("invoice_date").between(F.date_sub(first, days_before), F.date_add(last, days_from - 1))
 
+    lines = lines.where(close_to(F.lit(min(origins)), F.lit(max(origins))))
     return (
-        lines.where(close_to(F.lit(min(origins)), F.lit(max(origins))))
+        on_all_cores(lines, *KEY, F.trunc("invoice_date", "quarter"))
         .withColumn("origin", F.explode(F.lit(sorted(set(origins)))))
         .where(close_to(F.col("origin"), F.col("origin")))
     )

@@ -1,17 +1,16 @@
 """Suggesting a product's category from the words in its name.
 
 The model is naive Bayes, and so consists of counts. Taking a product's own words out of those
-counts gives exactly the model that would have been trained without it. One pass thus judges every
+counts gives exactly the model that would have been trained without it. One pass thus classes every
 product by all the others, and a misfiled one cannot vouch for itself.
 """
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stocklens.functions.text import words_of
 from stocklens.operators.joins import lookup, measured
 from stocklens.operators.measures import having
 from stocklens.operators.products import product_facts
@@ -28,7 +27,8 @@ def category_prediction(spark: SparkSession, source: Source) -> DataFrame:
     """Predict each product's category from the other products, for those without one or likely misfiled."""
     products = product_facts(open_extract(spark, source)["product_master"], "product_category", "product_name")
     products = materialize(products.toDF("product_code", "known_category", "name"))
-    words = products.select("product_code", "known_category", F.explode(_words("name")).alias("word"))
+    distinct_words = F.array_union(words_of("name"), F.lit([EVERY_NAME]))
+    words = products.select("product_code", "known_category", F.explode(distinct_words).alias("word"))
 
     own = F.col("known_category").eqNullSafe(F.col("category")).cast("int")
     uses, size = F.col("uses") - own, F.col("category_size") - own
@@ -52,12 +52,6 @@ def category_prediction(spark: SparkSession, source: Source) -> DataFrame:
     return products.drop("name").join(predictions, "product_code", "left")
 
 
-def _words(name: str) -> Column:
-    """The distinct words of a name that have a letter, ignoring double quotes and the case of a to z."""
-    plain = F.translate(F.coalesce(name, F.lit("")), ascii_uppercase + '"', ascii_lowercase)
-    return F.array_union(F.regexp_extract_all(plain, F.lit(r"(?U)\b\p{L}\w*"), 0), F.array(F.lit(EVERY_NAME)))
-
-
 def _word_counts(products: DataFrame, words: DataFrame) -> DataFrame:
     """Per word and `category`: its `uses` there, its `all_uses` anywhere, and the `category_size`."""
     category = F.col("known_category").alias("category")

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from datetime import date
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.config import DEFAULT_AS_OF
 from stocklens.functions.quantities import or_zero, with_doubles
+from stocklens.functions.text import normal_code
 from stocklens.operators.graphs import chain_ends, connected_components
 from stocklens.operators.joins import lookup
 from stocklens.operators.measures import having
@@ -25,10 +25,9 @@ def product_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     Records are linked by a shared barcode, or by a shared code once outer spaces and the case of
     a to z are ignored. A cluster is everything linked over any number of steps.
     """
-    normal_code = F.translate(F.trim("default_code"), ascii_lowercase, ascii_uppercase)
     records = open_extract(spark, source)["erp_products"].withColumns(
         {
-            "code": F.concat(F.lit("code "), F.nullif(normal_code, F.lit(""))),
+            "code": F.concat(F.lit("code "), normal_code("default_code")),
             "barcode": F.concat(F.lit("barcode "), F.nullif("barcode", F.lit(""))),
         }
     )

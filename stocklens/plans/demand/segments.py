@@ -30,10 +30,13 @@ def seasonal_segments(
     `distance` is the squared distance from a product's profile to the mean profile of its segment.
     """
     profiles = materialize(_profiles(open_extract(spark, source)["invoice_lines"], as_of, min_months))
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("segment", F.lit(1))
+    # Rounding makes proportional sales the same point, whatever the last digits of their shares.
+    points = profiles.withColumn("features", F.array(*(F.round(share, 9) for share in SHARES)))
+    (all_alike,) = points.agg(F.min("features").eqNullSafe(F.max("features"))).first()
+    if all_alike:
+        assigned = points.withColumn("segment", F.lit(1))
     else:
-        points = profiles.withColumn("features", array_to_vector(F.array(*SHARES)))
+        points = points.withColumn("features", array_to_vector(F.col("features")))
         model = KMeans(k=segments, seed=0, tol=1e-3).fit(points)
         assigned = model.transform(points).withColumn("segment", F.col("prediction") + 1)
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.config import COVER_HORIZON, DEFAULT_AS_OF, KEY
-from stocklens.functions.quantities import not_negative, or_zero, ratio, total, with_doubles
+from stocklens.functions.quantities import not_negative, or_zero, spread_over, with_doubles
 from stocklens.plans.forecasting import features
 from stocklens.sources.extract import Source, open_extract
 from stocklens.sources.tables import SnapshotTable
@@ -49,16 +49,16 @@ def upcoming_demand(invoices: DataFrame, as_of: date) -> DataFrame:
 
 
 def _cases(invoices: DataFrame, origins: Sequence[date]) -> DataFrame:
-    quantity = F.col("quantity_invoiced")
-    recent = total(quantity, features.before_origin(COVER_HORIZON))
-    return features.sales_history(
-        invoices,
+    cases = features.sales_history(
+        invoices.withColumn("log_size", F.log("quantity_invoiced")),
         origins,
         FORECAST_DAYS,
-        or_zero(F.exp(F.avg(F.when(features.sale_before_origin(), F.log(quantity))))).alias("typical_size"),
-        ratio(recent * FORECAST_DAYS, F.lit(COVER_HORIZON)).alias("baseline_quantity"),
-        total(quantity, F.col("invoice_date") >= F.col("origin")).alias("actual_quantity"),
+        or_zero(F.exp(F.avg(F.when(features.sale_before_origin(), F.col("log_size"))))).alias("typical_size"),
+        recent_quantity=features.before_origin(COVER_HORIZON),
+        actual_quantity=F.col("invoice_date") >= F.col("origin"),
     )
+    baseline = spread_over(F.col("recent_quantity") * FORECAST_DAYS, COVER_HORIZON)
+    return cases.withColumns({"baseline_quantity": baseline, "actual_quantity": or_zero("actual_quantity")})
 
 
 def _forecast(cases: DataFrame, origin: date) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stocklens.config import KEY
 from stocklens.functions.dates import days_from, in_days_before
 from stocklens.operators.measures import keyed
-from stocklens.operators.sales import around_origins
+from stocklens.operators.sales import around_origins, window_totals
 from stocklens.sources.workspace import materialize
 
 # Sales are counted over these numbers of days before an origin.
@@ -25,17 +25,21 @@ def rolling_origins(latest: date, step_days: int, count: int) -> list[date]:
     return [latest - timedelta(days=step_days * steps) for steps in range(count)]
 
 
-def sales_history(lines: DataFrame, origins: Sequence[date], days_ahead: int, *others: Column) -> DataFrame:
+def sales_history(
+    lines: DataFrame, origins: Sequence[date], days_ahead: int, *others: Column, **windows: Column
+) -> DataFrame:
     """One stored row per `origin` and active key, from a single scan.
 
-    `sales_Nd` counts the key's sales in the N days before the origin. `others` are further
-    aggregates, which also see the lines of the `days_ahead` days that start on it.
+    `sales_Nd` counts the key's sales in the N days before the origin. `others` and `windows` are
+    as for `window_totals`, and also see the lines of the `days_ahead` days that start on the origin.
     """
-    near = around_origins(keyed(lines), origins, max(COUNT_WINDOWS), days_ahead)
-    cases = near.groupBy("origin", *KEY).agg(
+    cases = window_totals(
+        around_origins(keyed(lines), origins, max(COUNT_WINDOWS), days_ahead),
+        windows,
         F.bool_or(before_origin(ACTIVE_DAYS)).alias("active"),
         *(F.count_if(sale_before_origin(days)).alias(f"sales_{days}d") for days in COUNT_WINDOWS),
         *others,
+        key=["origin", *KEY],
     )
     return materialize(cases.where("active").drop("active"))
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from stocklens.config import DEFAULT_AS_OF, KEY, SALES_HORIZONS
 from stocklens.functions.dates import add_months, days_from, month_starts
 from stocklens.functions.quantities import or_zero, ratio, spread_over, total
-from stocklens.operators.measures import keyed, per_key
-from stocklens.operators.sales import around_origins, daily_demand, sold_in_horizons
+from stocklens.operators.measures import keyed
+from stocklens.operators.sales import around_origins, daily_demand, trailing_windows, window_totals
 from stocklens.sources.extract import Source, open_extract
 
 
@@ -27,13 +27,8 @@ def horizon_backtest(
     origins = month_starts(add_months(latest, 1 - months), latest)
     lines = around_origins(keyed(open_extract(spark, source)["invoice_lines"]), origins, max(SALES_HORIZONS), days)
     is_history = F.col("invoice_date") < F.col("origin")
-    lines = lines.select(
-        "origin",
-        *KEY,
-        is_history.alias("is_case"),
-        F.when(~is_history, F.col("quantity_invoiced")).alias("actual"),
-        *sold_in_horizons(F.col("origin")),
-    )
+    windows = trailing_windows(F.col("origin")) | {"actual": ~is_history}
+    cases = window_totals(lines, windows, F.max(is_history).alias("is_case"), key=["origin", *KEY]).where("is_case")
 
     def score(horizon: int) -> Column:
         # Until the last step, forecasts and errors are kept times the horizon, where they are exact.
@@ -48,7 +43,6 @@ def horizon_backtest(
             (F.sqrt(F.avg(error.cast("double") ** 2)) / horizon).alias("root_mean_squared_error"),
         )
 
-    cases = per_key(lines, key=["origin", *KEY]).where("is_case")
     scores = cases.groupBy("branch_code").agg(F.array(*map(score, SALES_HORIZONS)).alias("scores"))
     return scores.select("branch_code", F.inline("scores"))
 

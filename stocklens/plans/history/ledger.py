@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stocklens.config import DEFAULT_AS_OF, KEY
@@ -54,7 +54,7 @@ def inventory_turnover(
 ) -> DataFrame:
     """Stock turns and days in stock per product and branch, from time-weighted balances."""
     start = F.lit(as_of - timedelta(days=days))
-    days_held = not_negative(days_from(F.greatest("ledger_date", start), "until"))
+    days_held = _days_held_since(start)
     stocked = F.col("closing_balance") > 0
     keys = (
         ledger.balance_periods(open_extract(spark, source), as_of)
@@ -68,6 +68,32 @@ def inventory_turnover(
     return with_doubles(keys.withColumn("turnover", ratio("issued_quantity", "average_stock")))
 
 
+def lost_sales_estimate(
+    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, days: int = 180
+) -> DataFrame:
+    """What a branch would have issued on the recent days when it had none of a product.
+
+    A day offers a chance to sell if it ends with stock or something goes out on it. The rate over
+    those days is applied to the empty ones, which the report's rates count as days without demand.
+    """
+    start = F.lit(as_of - timedelta(days=days))
+    days_held = _days_held_since(start)
+    issued = F.when(F.col("ledger_date") >= start, F.col("quantity_out")).otherwise(0)
+    empty_days = total(days_held - (issued > 0).cast("int"), F.col("closing_balance") <= 0)
+    keys = (
+        ledger.balance_periods(open_extract(spark, source), as_of)
+        .groupBy(*KEY)
+        .agg(
+            (F.sum(days_held) - empty_days).cast("int").alias("available_days"),
+            empty_days.cast("int").alias("empty_days"),
+            F.sum(issued).alias("issued_quantity"),
+        )
+        .where((F.col("empty_days") > 0) & (F.col("issued_quantity") > 0))
+    )
+    lost = ratio(F.col("issued_quantity") * F.col("empty_days"), "available_days")
+    return with_doubles(keys.withColumn("lost_quantity", lost))
+
+
 def fifo_holding_time(spark: SparkSession, source: Source) -> DataFrame:
     """How long goods lie at a branch before leaving, matching issues to receipts first in, first out.
 
@@ -97,3 +123,8 @@ def fifo_holding_time(spark: SparkSession, source: Source) -> DataFrame:
             F.min(F.when(never_leaves, F.col("ledger_date"))).alias("oldest_remaining_date"),
         )
     )
+
+
+def _days_held_since(start: Column) -> Column:
+    """How many of a balance period's days are on or after `start`."""
+    return not_negative(days_from(F.greatest("ledger_date", start), "until"))

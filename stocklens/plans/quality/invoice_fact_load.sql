@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT data_type, quantity_invoiced,
            CASE WHEN row_number() OVER (
                         PARTITION BY line_id, product_code, branch_code, invoice_date, quantity_invoiced, data_type, loaded_at
@@ -13,5 +13,5 @@ WITH judged AS (
     FROM invoice_lines
 )
 SELECT data_type, outcome, count(*) AS line_count, coalesce(sum(quantity_invoiced), 0)::DOUBLE AS quantity
-FROM judged
+FROM checked
 GROUP BY ALL

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stocklens.config import KEY
 from stocklens.functions.quantities import total, with_doubles
+from stocklens.functions.text import normal_code
 from stocklens.operators.joins import lookup, measured, repeat_rows
 from stocklens.operators.measures import having
 from stocklens.operators.products import product_facts
@@ -20,8 +21,8 @@ _LAYOUT = ("destination", "invoice_month")
 class InvoiceStore:
     """The invoice fact table and its quarantine, published together so that they always add up.
 
-    They are the subfolders ``destination=fact`` and ``destination=quarantine`` of one table, each
-    divided by invoice month.
+    They are the subfolders ``destination=fact`` and ``destination=quarantine`` of one table. The
+    facts are divided by invoice month.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -31,20 +32,15 @@ class InvoiceStore:
         """Replace both tables by the rows of the feed, each with its `outcome`."""
         # Copies are counted before the shuffle, so one line delivered endlessly is a single row.
         distinct = feed.groupBy(*feed.columns).agg((F.count("*") - 1).alias("repeats"))
-        known = product_facts(master).withColumn("known", F.lit(True))
-        judged = lookup(distinct, known, "product_code").select(*distinct.columns, _outcome().alias("outcome"))
-        placed = judged.withColumns(
-            {
-                "destination": F.when(F.col("outcome") == "loaded", "fact").otherwise("quarantine"),
-                "invoice_month": F.trunc("invoice_date", "month"),
-            }
-        )
+        # The codes that the master lacks are usually few enough to broadcast, even if it is not.
+        codes = feed.select("product_code").distinct()
+        unknown = measured(codes.join(product_facts(master), "product_code", "left_anti"))
+        checked = lookup(distinct, unknown.withColumn("unknown", F.lit(True)), "product_code")
+        placed = _placed(checked.select(*distinct.columns, _outcome().alias("outcome")))
         with self.table.replacing(placed.schema) as folder:
             placed.hint("rebalance", *_LAYOUT).write.partitionBy(*_LAYOUT).parquet(folder)
             written = feed.sparkSession.read.schema(placed.schema).parquet(folder)
-            repeats = repeat_rows(written, "repeats").withColumns(
-                {"outcome": F.lit("repeat"), "destination": F.lit("quarantine")}
-            )
+            repeats = _placed(repeat_rows(written, "repeats").withColumn("outcome", F.lit("repeat")))
             repeats.write.mode("append").partitionBy(*_LAYOUT).parquet(folder)
 
     def facts(self) -> DataFrame:
@@ -92,6 +88,34 @@ def source_overlap_invoices(
     )
 
 
+def invoice_code_repairs(spark: SparkSession, source: Source) -> DataFrame:
+    """Product codes on invoices that the master lacks, with their sales and the code probably meant.
+
+    A code is suggested where exactly one in the master differs only in case and outer spaces.
+    """
+    tables = open_extract(spark, source)
+    known = product_facts(tables["product_master"])
+    unknown = (
+        having(tables["invoice_lines"], "product_code")
+        .groupBy("product_code")
+        .agg(F.count("*").alias("line_count"), total("quantity_invoiced").alias("quantity"))
+        .join(known, "product_code", "left_anti")
+    )
+    normal = normal_code("product_code").alias("normal")
+    suggestions = known.groupBy(normal).agg(F.when(F.count("*") == 1, F.min("product_code")).alias("suggested_code"))
+    return with_doubles(lookup(unknown.select("*", normal), suggestions, "normal").drop("normal"))
+
+
+def _placed(lines: DataFrame) -> DataFrame:
+    loaded = F.col("outcome") == "loaded"
+    return lines.withColumns(
+        {
+            "destination": F.when(loaded, "fact").otherwise("quarantine"),
+            "invoice_month": F.when(loaded, F.trunc("invoice_date", "month")),
+        }
+    )
+
+
 def _outcome() -> Column:
     def is_blank(name: str) -> Column:
         return F.col(name).isNull() | (F.col(name) == "")
@@ -101,6 +125,6 @@ def _outcome() -> Column:
         .when(is_blank("branch_code"), "no_branch")
         .when(F.col("invoice_date").isNull(), "no_date")
         .when(F.col("quantity_invoiced").isNull(), "no_quantity")
-        .when(F.col("known").isNull(), "unknown_product")
+        .when(F.col("unknown"), "unknown_product")
         .otherwise("loaded")
     )

@@ -20,7 +20,7 @@ def on_hand_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_extract(spark, source)
     views = on_hand_stock(tables["stock_balances"]).select(*KEY, or_zero("physical_stock").alias("view_quantity"))
     quants = quant_figures(tables, is_internal(), quant_quantity=or_zero("quantity"))
-    return _disagreements(per_key(views, quants), "view_quantity", "quant_quantity", "view_only")
+    return _disagreements(per_key(views, quants), view_only="view_quantity", quants_only="quant_quantity")
 
 
 def transit_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
@@ -30,7 +30,16 @@ def transit_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         *KEY, or_zero("ordered_quantity").alias("shipped_quantity")
     )
     quants = quant_figures(tables, F.col("is_transit_to"), transit_quantity=or_zero("quantity"))
-    return _disagreements(per_key(shipped, quants), "shipped_quantity", "transit_quantity", "transfers_only")
+    return _disagreements(per_key(shipped, quants), transfers_only="shipped_quantity", quants_only="transit_quantity")
+
+
+def open_purchase_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
+    """Products and branches where the open purchases that the report is given disagree with the orders."""
+    tables = open_extract(spark, source)
+    reported = tables["open_purchases"].select(*KEY, or_zero("purchase_quantity_po").alias("reported_quantity"))
+    awaited = orders.awaited_lines(tables, orders.PURCHASE).where(orders.open_quantity() > 0)
+    sums = per_key(reported, awaited.select(*KEY, orders.open_quantity().alias("awaited_quantity")))
+    return _disagreements(sums, reported_only="reported_quantity", orders_only="awaited_quantity")
 
 
 def invoice_shipment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
@@ -69,12 +78,12 @@ def invoice_shipment_reconciliation(spark: SparkSession, source: Source) -> Data
     )
 
 
-def _disagreements(sums: DataFrame, booked: str, in_quants: str, booked_only: str) -> DataFrame:
-    """The whole keys whose two sums differ. A sum is null where its source lacks the key."""
-    finding = (
-        F.when(F.col(in_quants).isNull(), booked_only)
-        .when(F.col(booked).isNull(), "quants_only")
-        .otherwise("differs")
-    )
-    compared = keyed(sums).withColumns({"difference": or_zero(booked) - or_zero(in_quants), "finding": finding})
+def _disagreements(sums: DataFrame, **sides: str) -> DataFrame:
+    """The whole keys whose two sums differ.
+
+    `sides` maps the finding for a key that only one source has to that source's sum.
+    """
+    (first_only, first), (second_only, second) = sides.items()
+    finding = F.when(F.col(second).isNull(), first_only).when(F.col(first).isNull(), second_only).otherwise("differs")
+    compared = keyed(sums).withColumns({"difference": or_zero(first) - or_zero(second), "finding": finding})
     return with_doubles(compared.where(F.col("difference") != 0))

@@ -1,22 +1,27 @@
-"""What the inventory report silently leaves out, and what it shows more than once."""
+"""What the inventory report silently leaves out, shows more than once or gets wrong."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.config import KEY
+from stocklens.functions import indicators
+from stocklens.functions.locations import is_internal, is_staging
 from stocklens.functions.quantities import or_zero, with_doubles, zero_filled
 from stocklens.operators import recency
+from stocklens.operators.balances import quant_figures
 from stocklens.operators.joins import lookup
-from stocklens.operators.measures import having, per_key
+from stocklens.operators.measures import having, keyed, per_key
 from stocklens.operators.position import holdings, key_spine
+from stocklens.operators.products import categorised_products
 from stocklens.sources.extract import Source, open_extract
 
 
 def report_exclusions(spark: SparkSession, source: Source) -> DataFrame:
     """The product and branch pairs that some input knows and the report omits, with the reason."""
     tables = open_extract(spark, source)
+    tables.check()
     movements = (
         recency.order_receipts(tables),
         recency.move_dates(tables, "move_receipt", "move_shipment"),
@@ -33,10 +38,10 @@ def report_exclusions(spark: SparkSession, source: Source) -> DataFrame:
         .when(F.col("master_rows").isNull(), "not_in_master")
         .when(F.col("master_rows") == 0, "no_category")
     )
-    judged = lookup(keys, _master_rows(tables["product_master"]), "product_code").select(
+    explained = lookup(keys, _master_rows(tables["product_master"]), "product_code").select(
         *KEY, reason.alias("reason"), or_zero("total_physical").alias("hidden_physical")
     )
-    return with_doubles(having(judged, "reason"))
+    return with_doubles(having(explained, "reason"))
 
 
 def report_key_fanout(spark: SparkSession, source: Source) -> DataFrame:
@@ -59,6 +64,43 @@ def report_key_fanout(spark: SparkSession, source: Source) -> DataFrame:
     return with_doubles(counted.where(F.col("report_rows") > 1))
 
 
+def correction_impact(spark: SparkSession, source: Source) -> DataFrame:
+    """Per branch, how many of the report's keys each correction would change if switched on alone.
+
+    It shows what dashboards will notice before they are moved to the corrected report.
+    """
+    tables = open_extract(spark, source)
+    tables.check()
+    elsewhere = quant_figures(tables, is_staging() & ~is_internal(), staged_elsewhere=F.col("quantity"))
+    keys = per_key(
+        per_key(recency.invoice_dates(tables["invoice_lines"])).withColumn("listed", F.lit(True)),
+        holdings(tables),
+        elsewhere,
+        recency.order_receipts(tables),
+        recency.move_dates(tables, "move_receipt", "move_shipment"),
+        recency.transfer_dates(tables),
+    )
+    keys = lookup(keyed(keys).where("listed"), categorised_products(tables["product_master"]), "product_code", "inner")
+    keys = keys.withColumns({"purchased": recency.last_purchase(), "sold": recency.last_sale()})
+
+    def lead_time(elapsed: bool) -> Column:
+        return indicators.lead_times("purchased", "sold", elapsed)["lead_time_so_po_in_day"]
+
+    def is_hidden(shown: str, real: Column) -> Column:
+        return F.col(shown).isNull() & real.isNotNull()
+
+    changes = {
+        "arrived_transfers": F.col("last_arrived_date").isNotNull(),
+        "elapsed_lead_times": lead_time(elapsed=True) != lead_time(elapsed=False),
+        "internal_staging": F.col("staged_elsewhere") != 0,
+        "ignore_null_dates": is_hidden("purchased", recency.last_purchase(ignore_null_dates=True))
+        | is_hidden("sold", recency.last_sale(ignore_null_dates=True)),
+        "sum_on_hand": F.col("balance_rows") > 1,
+    }
+    counts = (F.count_if(changed).alias(correction) for correction, changed in changes.items())
+    return keys.groupBy("branch_code").agg(F.count("*").alias("report_keys"), *counts)
+
+
 def _master_rows(master: DataFrame) -> DataFrame:
     """Per product in the master, how many of its rows have a category."""
     products = master.groupBy(F.col("default_code").alias("product_code"))

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from stocklens.config import DEFAULT_AS_OF, KEY, SALES_HORIZONS
 from stocklens.functions.dates import add_months, day_of, month_starts
-from stocklens.operators.measures import per_key
-from stocklens.operators.sales import around_origins, daily_rates, sold_in_horizons
+from stocklens.operators.sales import around_origins, daily_rates, trailing_windows, window_totals
 from stocklens.sources.extract import Source, open_extract
 from stocklens.sources.tables import DatedTable
 from stocklens.sources.workspace import fresh_folder
@@ -21,8 +20,8 @@ def rates_as_known(invoices: DataFrame, report_dates: Sequence[date]) -> DataFra
     """The rates per report date and key, from only the lines that had been loaded before that date."""
     origin = F.col("origin")
     known = around_origins(invoices, report_dates, max(SALES_HORIZONS)).where(day_of("loaded_at") < origin)
-    sold = per_key(known.select(origin.alias("as_of"), *KEY, *sold_in_horizons(origin)), key=["as_of", *KEY])
-    return sold.select("as_of", *KEY, *daily_rates())
+    sold = window_totals(known, trailing_windows(origin), key=["origin", *KEY])
+    return sold.select(origin.alias("as_of"), *KEY, *daily_rates())
 
 
 def backfill_rates(

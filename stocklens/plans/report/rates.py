@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stocklens.config import COVER_HORIZON, DEFAULT_AS_OF, KEY, SALES_HORIZONS
 from stocklens.functions import indicators
@@ -43,13 +42,10 @@ def sale_condition(
 ) -> DataFrame:
     """Whether each stocked or ever invoiced product sells at a branch, now and a month ago."""
     tables = open_extract(spark, source)
-    a_month_ago = in_days_before("invoice_date", add_months(as_of, -1), horizon)
-    lines = keyed(tables["invoice_lines"]).select(
-        *KEY,
-        *sales.sold_in_horizons(as_of, [horizon]),
-        F.when(a_month_ago, F.col("quantity_invoiced")).alias("sold_before"),
-    )
-    return per_key(lines, stock_figures(tables["stock_balances"])).select(
+    windows = sales.trailing_windows(as_of, [horizon])
+    windows["sold_before"] = in_days_before("invoice_date", add_months(as_of, -1), horizon)
+    sold = sales.window_totals(keyed(tables["invoice_lines"]), windows)
+    return sold.join(stock_figures(tables["stock_balances"]).distinct(), list(KEY), "full").select(
         *KEY,
         *sales.daily_rates([horizon]),
         indicators.sale_condition(f"sold_{horizon}d").alias("sale_condition"),

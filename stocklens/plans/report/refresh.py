@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from stocklens.config import DEFAULT_AS_OF, KEY
 from stocklens.functions.dates import moment
 from stocklens.functions.quantities import with_doubles
+from stocklens.operators.joins import join_with_nulls
 from stocklens.operators.measures import per_key
 from stocklens.operators.position import invoice_summary, key_summary
 from stocklens.operators.report import report_rows
@@ -57,7 +58,8 @@ class RefreshableMart:
     def refresh(self, tables: Extract) -> None:
         """Merge in the lines loaded since the last build or refresh, whatever dates they bear.
 
-        Lines with the same `loaded_at` must reach the invoice table together.
+        Lines with the same `loaded_at` must reach the invoice table together. The other tables must
+        be those the mart was built from; a new snapshot of them calls for a new build.
         """
         if self.as_of is None:
             raise FileNotFoundError(f"{self.rows.path} must be built before it can be refreshed")
@@ -73,10 +75,10 @@ class RefreshableMart:
 
         added = materialize(invoice_summary(batch.where(F.col("loaded_at") <= moment(newest)), self.as_of))
         stored = self.summary.read()
-        touched = _join_on_key(stored, added, "left_semi").withColumn("was_listed", F.col("listed"))
+        touched = join_with_nulls(stored, added, KEY, "left_semi").withColumn("was_listed", F.col("listed"))
         merged = materialize(per_key(touched, added))
 
-        rows = _join_on_key(report_rows(tables, merged), merged.select(*KEY, "was_listed"), "inner")
+        rows = join_with_nulls(report_rows(tables, merged), merged.select(*KEY, "was_listed"), KEY, "inner")
         action = F.when(F.col("was_listed"), "updated").otherwise("inserted")
         history = {"refresh_action": action, "refresh": F.lit(notes["refresh"])}
         self.rows.upsert(rows.withColumns(history).drop("was_listed"), notes)
@@ -110,10 +112,3 @@ def inventory_mart_refresh(
         mart.build(tables, as_of, loaded_before=as_of - timedelta(days=open_days))
     mart.refresh(tables)
     return with_doubles(mart.read())
-
-
-def _join_on_key(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-    """Join on the key as the mart stores it, where a null branch is a branch like any other."""
-    aliases = {name: f"other_{name}" for name in KEY}
-    same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
-    return rows.join(others.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stocklens.config import COVER_HORIZON, DEFAULT_AS_OF, ENDLESS_COVER, KEY
 from stocklens.functions.dates import days_from
-from stocklens.functions.quantities import from_ticks, ticks, with_doubles
+from stocklens.functions.quantities import from_ticks, ticks, whole_quotient, with_doubles
 from stocklens.operators.balances import stock_figures
 from stocklens.operators.cover import stock_and_sales
 from stocklens.operators.joins import lookup
@@ -23,7 +23,7 @@ from stocklens.sources.extract import Source, open_extract
 def slow_mover_ranking(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Rank each branch's stocked products from slowest to fastest, by whole days of supply."""
     stocked = stock_and_sales(open_extract(spark, source), as_of).where(F.col("sales_stock") > 0)
-    whole_days = F.call_function("div", F.col("sales_stock") * COVER_HORIZON, F.col("sold_60d"))
+    whole_days = whole_quotient(F.col("sales_stock") * COVER_HORIZON, F.col("sold_60d"))
     supply_days = F.when(F.col("sold_60d") > 0, whole_days).otherwise(ENDLESS_COVER).alias("supply_days")
     rows = stocked.select("branch_code", "product_code", "sales_stock", "sold_60d", supply_days)
     slowest_first = [F.desc("supply_days"), F.desc("sales_stock"), F.asc("product_code")]

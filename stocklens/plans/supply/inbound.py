@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stocklens.config import DEFAULT_AS_OF, KEY
 from stocklens.functions.dates import days_from, moment
-from stocklens.functions.quantities import ratio, with_doubles
+from stocklens.functions.quantities import not_negative, ratio, with_doubles
 from stocklens.operators import orders
 from stocklens.operators.graphs import shortest_paths
 from stocklens.operators.measures import having
@@ -41,6 +41,26 @@ def supplier_lead_times(spark: SparkSession, source: Source) -> DataFrame:
     return suppliers.select("supplier_id", "received_orders", "mean_days", "median_days", "p90_days", "on_time_share")
 
 
+def supplier_fill_rates(spark: SparkSession, source: Source) -> DataFrame:
+    """How completely each supplier delivered its finished orders. A surplus on one line fills no other."""
+    tables = open_extract(spark, source)
+    finished = having(orders.headers(tables, orders.PURCHASE), "supplier_id").where(F.col("order_status") == "done")
+    lines = orders.lines(tables, orders.PURCHASE).where(F.col("ordered_quantity") > 0)
+    missing = F.least(not_negative(orders.open_quantity()), F.col("ordered_quantity"))
+    by_order = lines.groupBy("order_id").agg(F.sum("ordered_quantity").alias("ordered"), F.sum(missing).alias("missing"))
+    return with_doubles(
+        by_order.join(finished, "order_id")
+        .groupBy("supplier_id")
+        .agg(
+            F.count("*").alias("finished_orders"),
+            F.count_if(F.col("missing") == 0).alias("complete_orders"),
+            F.sum("ordered").alias("ordered_quantity"),
+            F.sum("missing").alias("missing_quantity"),
+            ratio(F.sum("ordered") - F.sum("missing"), F.sum("ordered")).alias("fill_rate"),
+        )
+    )
+
+
 def overdue_inbound(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Purchases and transfers still awaited after their planned arrival, per product and branch."""
     awaited = orders.awaited_lines(open_extract(spark, source), orders.PURCHASE, orders.TRANSFER)

@@ -20,7 +20,7 @@ from stocklens.operators import orders
 from stocklens.operators.balances import quant_figures, stock_figures
 from stocklens.operators.codes import SYSTEM_A, product_codes
 from stocklens.operators.graphs import shortest_paths
-from stocklens.operators.joins import lookup
+from stocklens.operators.joins import lookup, measured, spread_out
 from stocklens.operators.measures import having, keyed, per_key
 from stocklens.operators.products import product_facts
 from stocklens.plans.forecasting.demand import FORECAST_DAYS, upcoming_demand
@@ -46,21 +46,14 @@ def network_replenishment_plan(
     product = Window.partitionBy("product_code")
     falls_short = F.round(F.col("weekly_demand") * weeks) > F.col("stock")
     holder = F.when(F.col("stock") + F.col("on_order") > 0, F.col("branch_code"))
-    branches = _positions(tables, as_of).withColumns(
+    branches = planning_positions(tables, as_of).withColumns(
         {"needs_plan": F.bool_or(falls_short).over(product), "holders": F.collect_set(holder).over(product)}
     )
-    branches = branches.where("needs_plan").join(_purchase_terms(tables, as_of), "product_code", "left")
-    branches = lookup(branches, _inbound_routes(tables, costs), "branch_code")
-
-    lead_weeks = _whole_weeks(F.coalesce("lead_days", F.lit(DEFAULT_LEAD_DAYS)))
     useful = F.filter("routes", lambda route: route["from_centre"] | F.array_contains("holders", route["origin"]))
-    problems = branches.select(
-        *KEY,
-        *("weekly_demand", "stock", "on_order", "supplier_id", "unit_cost"),
-        _is_centre(tables, "branch_code").alias("is_centre"),
-        lead_weeks.alias("lead_weeks"),
-        F.coalesce("order_week", lead_weeks).alias("order_week"),
-        useful.alias("routes"),
+    problems = (
+        lookup(branches.where("needs_plan"), measured(_inbound_routes(tables, costs)), "branch_code")
+        .withColumns({"routes": useful, "is_centre": _is_centre(tables, "branch_code")})
+        .drop("needs_plan", "holders")
     )
     steps = problems.groupBy("product_code").applyInArrow(sourcing.planner(weeks, costs), sourcing.STEP_SCHEMA)
 
@@ -68,13 +61,25 @@ def network_replenishment_plan(
         return F.date_add(F.lit(as_of), F.col(week) * 7).alias(f"{week}_start")
 
     return steps.select(
-        *("product_code", start_of("week"), "action", "supplier_id", "from_branch", "to_branch"),
-        *(start_of("arrival_week"), "quantity", "cost"),
+        "product_code",
+        start_of("week"),
+        "action",
+        "supplier_id",
+        "from_branch",
+        "to_branch",
+        start_of("arrival_week"),
+        "quantity",
+        "cost",
     )
 
 
-def _positions(tables: Extract, as_of: date) -> DataFrame:
-    """Per key: `weekly_demand`, the `stock` there or on the road to it, and what is `on_order` for `order_week`."""
+def planning_positions(tables: Extract, as_of: date) -> DataFrame:
+    """What the plan starts from, per key.
+
+    That is `weekly_demand`, the `stock` there or on the road to it, what is `on_order` for
+    `order_week`, and the product's `supplier_id`, `lead_weeks` and `unit_cost`. Open purchases are
+    expected by their latest eta, or a lead time from now if that has passed.
+    """
     keys = per_key(
         upcoming_demand(tables["invoice_lines"], as_of),
         stock_figures(tables["stock_balances"], "sales_stock"),
@@ -82,12 +87,17 @@ def _positions(tables: Extract, as_of: date) -> DataFrame:
         tables["open_purchases"],
         orders.awaited_lines(tables, orders.PURCHASE).where(F.col("eta") >= moment(as_of)).select(*KEY, "eta"),
     )
-    return keyed(keys).select(
+    keys = spread_out(keyed(keys), "product_code").join(_purchase_terms(tables, as_of), "product_code", "left")
+    lead_weeks = _whole_weeks(F.coalesce("lead_days", F.lit(DEFAULT_LEAD_DAYS)))
+    return keys.select(
         *KEY,
         (or_zero("forecast_quantity") * 7 / FORECAST_DAYS).alias("weekly_demand"),
         F.floor(not_negative("sales_stock")).cast("long").alias("stock"),
         F.floor(not_negative("purchase_quantity_po")).cast("long").alias("on_order"),
-        _whole_weeks(days_from(F.lit(as_of), "eta")).alias("order_week"),
+        F.coalesce(_whole_weeks(days_from(F.lit(as_of), "eta")), lead_weeks).alias("order_week"),
+        "supplier_id",
+        lead_weeks.alias("lead_weeks"),
+        "unit_cost",
     )
 
 

@@ -7,8 +7,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stocklens.config import DEFAULT_AS_OF, DEFAULT_LEAD_DAYS, KEY
-from stocklens.functions.dates import seconds_from
+from stocklens.config import COVER_HORIZON, DEFAULT_AS_OF, DEFAULT_LEAD_DAYS, KEY
+from stocklens.functions.dates import days_from, moment, seconds_from
 from stocklens.functions.locations import is_transit
 from stocklens.functions.quantities import (
     from_ticks,
@@ -18,6 +18,7 @@ from stocklens.functions.quantities import (
     scatter,
     spread_over,
     ticks,
+    whole_quotient,
     with_doubles,
 )
 from stocklens.operators import orders
@@ -25,7 +26,7 @@ from stocklens.operators.balances import quant_figures, stock_figures
 from stocklens.operators.codes import SYSTEM_A, product_codes
 from stocklens.operators.cover import stock_and_sales
 from stocklens.operators.joins import lookup
-from stocklens.operators.measures import per_key
+from stocklens.operators.measures import keyed, per_key
 from stocklens.operators.sales import daily_demand, recent_lines
 from stocklens.sources.extract import Extract, Source, open_extract
 
@@ -47,6 +48,36 @@ def supply_vs_demand(spark: SparkSession, source: Source, as_of: date = DEFAULT_
     )
 
 
+def run_out_dates(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, days: int = 90) -> DataFrame:
+    """The first of the next `days` days that a key's stock will not cover, at its 60-day sales rate.
+
+    Unlike days of supply, this counts purchases and transfers from the day they are due, provided
+    that is in time. Overdue ones are not relied on. `next_arrival_date` is the first that comes too late.
+    """
+    tables = open_extract(spark, source)
+    due = orders.awaited_lines(tables, orders.PURCHASE, orders.TRANSFER)
+    due = keyed(due).where((F.col("eta") >= moment(as_of)) & (orders.open_quantity() > 0))
+    arrivals = due.select(*KEY, days_from(F.lit(as_of), "eta").alias("day"), orders.open_quantity().alias("supply"))
+    today = stock_and_sales(tables, as_of).where(F.col("sold_60d") > 0)
+    today = today.select(*KEY, F.lit(0).alias("day"), not_negative("sales_stock").alias("supply"), "sold_60d")
+
+    by_day = Window.partitionBy(*KEY).orderBy("day")
+    sold = F.sum("sold_60d").over(by_day)
+    steps = per_key(today, arrivals, key=[*KEY, "day"]).withColumns(
+        {
+            "sold_60d": sold,
+            "days_covered": whole_quotient(F.sum("supply").over(by_day) * COVER_HORIZON, sold),
+            "next_day": F.lead("day").over(by_day),
+        }
+    )
+    gaps = steps.where(F.col("days_covered") < F.least("next_day", F.lit(days)))
+    return gaps.groupBy(*KEY).agg(
+        spread_over(F.max("sold_60d"), COVER_HORIZON).alias("avg_day_60"),
+        F.date_add(F.lit(as_of), F.min("days_covered").cast("int")).alias("run_out_date"),
+        F.date_add(F.lit(as_of), F.min("next_day")).alias("next_arrival_date"),
+    )
+
+
 def reorder_points(
     spark: SparkSession,
     source: Source,

@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Split a hot join key over several tasks even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # These rows compress so well that a megabyte of them is too much work to leave to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The report alone generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Sketches are kept per branch and month; beyond this many groups a task sorts its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Recording the Python call site of every column dominates the time to build wide plans.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +49,11 @@ class Extract:
             self._opened[name] = conform(name, self._load(name))
         return self._opened[name]
 
+    def check(self, *names: str) -> None:
+        """Open the named tables, or else all, side by side, so that a bad input stops a job before it starts."""
+        with ThreadPoolExecutor(len(SCHEMAS)) as pool:
+            list(pool.map(self.__getitem__, names or SCHEMAS))
+
     def replacing(self, **frames: DataFrame) -> Extract:
         """The same extract with some tables swapped for others."""
         return Extract(
@@ -70,7 +76,10 @@ def table_path(folder: str, name: str) -> str:
 def read_feed(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """A table of a folder as a stream of the files that arrive in it, with its declared schema."""
     path = table_path(folder, name)
-    if not files.is_folder(spark, path):
-        # The file source takes a single file only in the form of a pattern.
-        path = f"{folder}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    is_folder = files.is_folder(spark, path)
+    if not is_folder or files.last_match(spark, f"{path}/[^._]*"):
+        conform(name, spark.read.parquet(path))
+    # By default a file is skipped if it turns up with a modification time a week behind the newest.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    # The file source takes a single file only in the form of a pattern.
+    return reader.parquet(path if is_folder else f"{folder}/{{{name}.parquet}}")

@@ -111,6 +111,10 @@ class SnapshotTable(_VersionedFolder):
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.folder)
 
+    def expose_as(self, view: str) -> None:
+        """Point a catalog view at the current files, for dashboards that connect through SQL."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{self.folder}`")
+
 
 class DatedTable(_VersionedFolder):
     """A table with one folder per date, in which runs replace single dates."""

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from stocklens.functions.dates import day_of
 from stocklens.functions.quantities import or_zero, with_doubles
-from stocklens.operators.measures import having, per_key, within_range_of
+from stocklens.operators.measures import having, stack, within_range_of
 from stocklens.operators.sales import sold_and_returned
-from stocklens.sources.tables import KeyedTable
-from stocklens.streaming.runner import FILES_PER_BATCH, StreamRun
+from stocklens.streaming.runner import FILES_PER_BATCH, StreamRun, merged_into
 
 DAY_KEY = ("branch_code", "invoice_date")
 
@@ -40,26 +39,21 @@ def stream_daily_demand(
     seen = run.table("seen_lines", ["block"], feed.select("block", _line_bit().alias("seen")).schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = _unseen_lines(batch, seen)
+        known = within_range_of(seen.read(), "block", batch) if seen.exists else seen.read()
         # The days are stored first, with the batch's id. If the run stops before its lines are
         # marked as seen, that id keeps the repeated batch from being added a second time.
         if days.notes.get("batch") != batch_id:
-            added = _daily_totals(lines).withColumn("changed", F.lit(True))
-            totals = per_key(days.read(), added, key=DAY_KEY).where("changed")
-            days.upsert(totals.to(days.schema), {"batch": batch_id})
-        seen.upsert(lines.groupBy("block").agg(F.bit_or(_line_bit().bitwiseOR(F.col("seen"))).alias("seen")))
+            lines = batch.distinct().join(known, "block", "left")
+            added = _daily_totals(lines.where(or_zero("seen").bitwiseAND(_line_bit()) == 0))
+            days.upsert(merged_into(days, added), {"batch": batch_id})
+        bits = stack(known, batch.select("block", _line_bit().alias("seen"), F.lit(True).alias("changed")))
+        blocks = bits.groupBy("block").agg(F.bit_or("seen").alias("seen"), F.max("changed").alias("changed"))
+        seen.upsert(blocks.where("changed").drop("changed"))
 
     run.process(feed, apply_batch)
     return with_doubles(days.read())
 
 
-def _unseen_lines(batch: DataFrame, seen: KeyedTable) -> DataFrame:
-    """One copy of each line that no earlier batch had, with the bits `seen` in its block."""
-    known = within_range_of(seen.read(), "block", batch) if seen.exists else seen.read()
-    lines = batch.distinct().join(known, "block", "left").withColumn("seen", or_zero("seen"))
-    return lines.where(F.col("seen").bitwiseAND(_line_bit()) == 0)
-
-
 def _line_bit() -> Column:
     return F.expr("shiftleft(1L, int(line_id & 63))")
 

@@ -11,7 +11,7 @@ from stocklens.operators.measures import having, per_key
 from stocklens.operators.recency import move_dates
 from stocklens.sources.extract import open_extract
 from stocklens.sources.tables import WITHDRAWN
-from stocklens.streaming.runner import FILES_PER_BATCH, StreamRun
+from stocklens.streaming.runner import FILES_PER_BATCH, StreamRun, merged_into
 
 
 def stream_last_movement(
@@ -21,13 +21,21 @@ def stream_last_movement(
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep the last receipt and last shipment of each product and branch current."""
+    """Keep the last receipt and last shipment of each product and branch current.
+
+    The table is its own state: taking the later of two dates gives the same however often it is done.
+    """
     run = StreamRun(spark, source, target, files_per_batch, interval)
-    tables = open_extract(spark, source).replacing(stock_moves=run.feed("stock_moves"))
-    latest = per_key(move_dates(tables, "move_receipt", "move_shipment")).select(
-        *KEY, F.col("move_receipt").alias("last_po_date"), F.col("move_shipment").alias("last_so_date")
-    )
-    return run.maintain("last_movements", KEY, latest)
+    tables, feed = open_extract(spark, source), run.feed("stock_moves")
+
+    def dates(moves: DataFrame) -> DataFrame:
+        return move_dates(tables.replacing(stock_moves=moves), "move_receipt", "move_shipment").select(
+            *KEY, F.col("move_receipt").alias("last_po_date"), F.col("move_shipment").alias("last_so_date")
+        )
+
+    latest = run.table("last_movements", KEY, dates(feed).schema)
+    run.process(feed, lambda batch, _: latest.upsert(merged_into(latest, dates(batch))))
+    return latest.read()
 
 
 def stream_location_balance(

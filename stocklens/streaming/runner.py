@@ -6,8 +6,10 @@ import copy
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stocklens.operators.measures import per_key
 from stocklens.sources.extract import read_feed
 from stocklens.sources.tables import WITHDRAWN, KeyedTable
 from stocklens.sources.workspace import fresh_folder
@@ -74,3 +76,9 @@ class StreamRun:
         table = self.table(name, key, finish(aggregate).drop(WITHDRAWN).schema)
         self.process(aggregate, lambda changes, _: table.upsert(finish(changes)))
         return table.read()
+
+
+def merged_into(table: KeyedTable, rows: DataFrame) -> DataFrame:
+    """The keys of `rows` with their figures and the table's combined as by `per_key`, ready to upsert."""
+    combined = per_key(table.read(), rows.withColumn("changed", F.lit(True)), key=table.key)
+    return combined.where("changed").to(table.schema)

@@ -11,9 +11,10 @@ from stocklens.config import COVER_HORIZON, DEFAULT_AS_OF, KEY
 from stocklens.functions.quantities import or_zero, ratio, with_doubles
 from stocklens.operators.balances import stock_figures
 from stocklens.operators.measures import keyed, per_key
-from stocklens.operators.sales import daily_rates, sold_in_horizons
+from stocklens.operators.sales import daily_rates, trailing_windows, window_totals
 from stocklens.sources.extract import open_extract
 from stocklens.sources.tables import WITHDRAWN
+from stocklens.sources.workspace import materialize
 from stocklens.streaming.runner import FILES_PER_BATCH, StreamRun
 
 
@@ -27,10 +28,9 @@ def stream_sales_velocity(
 ) -> DataFrame:
     """Keep the six sales rates and the last invoice date of each product and branch current."""
     run = StreamRun(spark, source, target, files_per_batch, interval).for_report_date(as_of)
-    lines = run.feed("invoice_lines").select(
-        *KEY, *sold_in_horizons(as_of), F.col("invoice_date").alias("last_invoice_date")
-    )
-    return run.maintain("rates", KEY, per_key(lines).select(*KEY, *daily_rates(), "last_invoice_date"))
+    last_invoice = F.max("invoice_date").alias("last_invoice_date")
+    totals = window_totals(run.feed("invoice_lines"), trailing_windows(as_of), last_invoice)
+    return run.maintain("rates", KEY, totals.select(*KEY, *daily_rates(), "last_invoice_date"))
 
 
 def stream_low_cover_alerts(
@@ -47,12 +47,11 @@ def stream_low_cover_alerts(
     An alert is withdrawn when returns or late lines make it untrue.
     """
     run = StreamRun(spark, source, target, files_per_batch, interval).for_report_date(as_of)
-    stock = per_key(stock_figures(open_extract(spark, source)["stock_balances"], "sales_stock"))
+    stock = materialize(per_key(stock_figures(open_extract(spark, source)["stock_balances"], "sales_stock")))
     lines = keyed(run.feed("invoice_lines")).where(F.col("invoice_date") >= F.date_sub(F.lit(as_of), COVER_HORIZON))
-    since = F.when(F.col("invoice_date") >= F.lit(as_of), F.col("quantity_invoiced")).alias("sold_since")
-    sales = per_key(lines.select(*KEY, *sold_in_horizons(as_of, [COVER_HORIZON]), since))
+    windows = trailing_windows(as_of, [COVER_HORIZON]) | {"sold_since": F.col("invoice_date") >= F.lit(as_of)}
 
-    def judge(changed_sales: DataFrame) -> DataFrame:
+    def alerts(changed_sales: DataFrame) -> DataFrame:
         remaining, sold = or_zero("sales_stock") - or_zero("sold_since"), or_zero(f"sold_{COVER_HORIZON}d")
         (rate,) = daily_rates([COVER_HORIZON])
         is_low = (sold > 0) & (remaining * COVER_HORIZON < sold * warn_days)
@@ -64,4 +63,4 @@ def stream_low_cover_alerts(
             (~is_low).alias(WITHDRAWN),
         )
 
-    return with_doubles(run.maintain("alerts", KEY, sales, judge))
+    return with_doubles(run.maintain("alerts", KEY, window_totals(lines, windows), alerts))

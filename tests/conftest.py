@@ -10,17 +10,18 @@ from tests.support import write_extract
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "8g",
             "spark.ui.showConsoleProgress": "false",
-            # A zone with daylight saving time, to show that no result depends on the session's.
-            "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
+    # A zone with daylight saving time, to show that no result depends on the session's.
+    session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -40,6 +41,11 @@ def messy_data(tmp_path_factory) -> str:
     return write_extract(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def other_messy_data(tmp_path_factory) -> str:
+    return write_extract(tmp_path_factory.mktemp("messy"), **messy_tables(seed=2))
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     return write_extract(tmp_path_factory.mktemp("empty"))

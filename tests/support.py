@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stocklens.crosscheck import sql_for
-from stocklens.sources import schemas
+from stocklens.sources import files, schemas
 
 _PARSERS = {
     schemas.QUANTITY: lambda value: Decimal(str(value)),
@@ -64,7 +68,15 @@ def add_file(folder: Path | str, name: str, rows: Iterable[Sequence | Mapping])
     """Let one more file arrive in an input table."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir())):04d}.parquet")
+    arriving = table / ".arriving"
+    pq.write_table(arrow_table(name, rows), arriving)
+    arriving.rename(table / f"part-{len(list(table.iterdir())):04d}.parquet")
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of known size, from tuples and a schema such as ``"id long, name string"``."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns), schema)
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
@@ -75,6 +87,12 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exactly(folder: str, query: str) -> list[tuple]:
+    """DuckDB's answer to a query over the input tables in a folder."""
+    with duckdb_over(folder) as connection:
+        return connection.sql(query).fetchall()
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The result's rows as plain tuples, sorted with nulls last."""
     return _in_order(tuple(row) for row in (result.select(*columns) if columns else result).collect())
@@ -109,6 +127,40 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def stopping_before_publish(table: str, after: int = 0) -> AbstractContextManager:
+    """Kill the enclosed run when it has written data for a table and is about to publish it.
+
+    `table` is the name of the table's folder, and `after` the number of writes to let pass.
+    """
+    return _stopping(table, after, published=False)
+
+
+def stopping_after_publish(table: str) -> AbstractContextManager:
+    """Kill the enclosed run right after it has published a table, before it can record anything else."""
+    return _stopping(table, after=0, published=True)
+
+
+@contextmanager
+def _stopping(table: str, after: int, published: bool) -> Iterator[None]:
+    create_text, writes = files.create_text, itertools.count()
+
+    def create_and_stop(spark: SparkSession, path: str, text: str) -> None:
+        stops = f"/{table}/versions/" in path and next(writes) == after
+        if published or not stops:
+            create_text(spark, path, text)
+        if stops:
+            raise RuntimeError("stopped by the test")
+
+    with mock.patch.object(files, "create_text", create_and_stop), pytest.raises(Exception, match="by the test"):
+        yield
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan that a result ends up being computed with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
 

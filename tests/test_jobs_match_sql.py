@@ -2,35 +2,40 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stocklens.crosscheck import statement_names
 from stocklens.jobs import all_jobs
-from tests.messy import messy_tables
-from tests.support import AS_IF_LARGE, assert_matches_sql, settings, write_extract
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
 JOBS = {name: job for name, job in all_jobs().items() if name in statement_names()}
 
-pytestmark = pytest.mark.parametrize("name", JOBS)
-
-
-@pytest.fixture(scope="module")
-def other_messy_data(tmp_path_factory) -> str:
-    return write_extract(tmp_path_factory.mktemp("messy"), **messy_tables(seed=2))
-
-
-def test_sample_tables(spark, sample_data, name):
-    assert_matches_sql(JOBS[name](spark, sample_data), name, sample_data)
+# The fixture that provides the input tables, and the settings to run under.
+SCENARIOS = {
+    "sample": ("sample_data", {}),
+    "messy": ("messy_data", {}),
+    "as_if_large": ("other_messy_data", AS_IF_LARGE),
+    "empty": ("empty_data", {}),
+}
 
 
-def test_messy_tables(spark, messy_data, name):
-    assert_matches_sql(JOBS[name](spark, messy_data), name, messy_data)
+@pytest.fixture(scope="module", params=SCENARIOS)
+def comparisons(request, spark):
+    """The outcome for each selected job. They run side by side, as small jobs leave most cores idle."""
+    data, values = SCENARIOS[request.param]
+    folder = request.getfixturevalue(data)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [params["name"] for params in selected if params["comparisons"] == request.param]
 
+    def compare(name: str) -> None:
+        assert_matches_sql(JOBS[name](spark, folder), name, folder)
 
-def test_messy_tables_planned_as_if_large(spark, other_messy_data, name):
-    with settings(spark, AS_IF_LARGE):
-        assert_matches_sql(JOBS[name](spark, other_messy_data), name, other_messy_data)
+    with settings(spark, values), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
-def test_empty_tables(spark, empty_data, name):
-    assert_matches_sql(JOBS[name](spark, empty_data), name, empty_data)
+@pytest.mark.parametrize("name", JOBS)
+def test_job_matches_sql(comparisons, name):
+    comparisons[name].result()
