@@ -47,9 +47,3 @@ def keyed(rows: DataFrame) -> DataFrame:
 def rollup_level(first: str, second: str) -> Column:
     """Aggregate for a cube of two columns, given labels for them: which of them a row is grouped by."""
     return F.lit([f"{first}_{second}", first, second, "total"])[F.grouping_id()].alias("rollup_level")
-
-
-def within_range_of(rows: DataFrame, name: str, others: DataFrame) -> DataFrame:
-    """The rows whose column lies within its range in `others`, as a filter that lets a scan skip files."""
-    lowest, highest = others.agg(F.min(name), F.max(name)).first()
-    return rows.where(F.col(name).between(F.lit(lowest), F.lit(highest)))

@@ -11,7 +11,7 @@ from stocklens.config import DEFAULT_AS_OF, KEY
 from stocklens.functions.quantities import from_ticks, or_zero, ratio, ticks, with_doubles
 from stocklens.operators import sales
 from stocklens.operators.balances import stock_figures
-from stocklens.operators.joins import lookup
+from stocklens.operators.joins import lookup, measured
 from stocklens.operators.measures import having, per_key
 from stocklens.operators.products import categorised_products, product_facts
 from stocklens.operators.ranking import with_running_total
@@ -32,9 +32,10 @@ def top_sellers(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF
     best_first = Window.partitionBy(*shelf).orderBy(F.desc("sold_30d"), "product_code")
     # Filtering directly on the rank makes each task keep only its own leaders before the shuffle.
     leaders = sold.withColumn("sales_rank", F.row_number().over(best_first)).where(F.col("sales_rank") <= top)
-    leaders = lookup(leaders, sold.groupBy(*shelf).agg(F.sum("sold_30d").alias("shelf_total")), shelf)
+    leaders = measured(lookup(leaders, sold.groupBy(*shelf).agg(F.sum("sold_30d").alias("shelf_total")), shelf))
+    their_stock = lookup(stock_figures(tables["stock_balances"], "sales_stock"), leaders, KEY, "left_semi")
     return with_doubles(
-        leaders.join(per_key(stock_figures(tables["stock_balances"], "sales_stock")), list(KEY), "left").select(
+        leaders.join(per_key(their_stock), list(KEY), "left").select(
             *shelf,
             "sales_rank",
             "product_code",

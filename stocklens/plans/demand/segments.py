@@ -32,12 +32,13 @@ def seasonal_segments(
     profiles = materialize(_profiles(open_extract(spark, source)["invoice_lines"], as_of, min_months))
     # Rounding makes proportional sales the same point, whatever the last digits of their shares.
     points = profiles.withColumn("features", F.array(*(F.round(share, 9) for share in SHARES)))
-    (all_alike,) = points.agg(F.min("features").eqNullSafe(F.max("features"))).first()
-    if all_alike:
+    # Spark's k-means fails unless it can find as many distinct starting points as it is to make clusters.
+    k = points.select("features").distinct().limit(segments).count()
+    if k < 2:
         assigned = points.withColumn("segment", F.lit(1))
     else:
         points = points.withColumn("features", array_to_vector(F.col("features")))
-        model = KMeans(k=segments, seed=0, tol=1e-3).fit(points)
+        model = KMeans(k=k, initSteps=k, seed=0, tol=1e-3).fit(points)
         assigned = model.transform(points).withColumn("segment", F.col("prediction") + 1)
 
     centres = measured(assigned.groupBy("segment").agg(*(F.avg(share).alias(f"mean_{share}") for share in SHARES)))

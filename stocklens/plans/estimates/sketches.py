@@ -78,8 +78,9 @@ def approx_frequent_products(spark: SparkSession, source: Source, share: float =
             F.call_function("approx_top_k", F.col("product_code"), F.lit(most), counters).alias("leaders"),
         )
     )
-    leaders = branches.select("branch_code", F.inline("leaders").alias("product_code", "estimated_lines"), "branch_lines")
-    return leaders.where(F.col("estimated_lines") >= F.col("branch_lines") * cut)
+    leaders = F.inline("leaders").alias("product_code", "estimated_lines")
+    frequent = F.col("estimated_lines") >= F.col("branch_lines") * cut
+    return branches.select("branch_code", leaders, "branch_lines").where(frequent)
 
 
 def approx_branch_overlap(

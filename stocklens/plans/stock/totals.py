@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.config import COVER_HORIZON, DEFAULT_AS_OF, KEY
-from stocklens.functions.quantities import ratio, total, with_doubles
+from stocklens.functions.quantities import or_zero, ratio, total, with_doubles
 from stocklens.operators.balances import stock_figures
 from stocklens.operators.codes import SYSTEM_A
 from stocklens.operators.graphs import ancestor_pairs
@@ -48,14 +48,14 @@ def stock_rollup(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_O
         sales_figures(tables["invoice_lines"], as_of, COVER_HORIZON, "sold_60d"),
     )
     keys = lookup(keys, categorised_products(tables["product_master"]), "product_code", "inner")
-    sums = ("physical_stock", "sales_stock", "sold_60d")
-    groups = keys.cube("branch_code", "product_category").agg(
+    dimensions, sums = ("branch_code", "product_category"), ("physical_stock", "sales_stock", "sold_60d")
+    groups = keys.cube(*dimensions).agg(
         rollup_level("branch", "category"),
         F.count_distinct(F.when(F.col("stocked"), F.col("product_code"))).alias("stocked_products"),
         *(total(name).alias(name) for name in sums),
     )
     days = ratio(F.col("physical_stock") * COVER_HORIZON, "sold_60d").alias("day_of_inventory")
-    return with_doubles(groups.select("rollup_level", "branch_code", "product_category", "stocked_products", *sums, days))
+    return with_doubles(groups.select("rollup_level", *dimensions, "stocked_products", *sums, days))
 
 
 def location_tree_stock(spark: SparkSession, source: Source) -> DataFrame:
@@ -69,19 +69,24 @@ def location_tree_stock(spark: SparkSession, source: Source) -> DataFrame:
     itself = tree.select(F.col("location_id").alias("node"), F.col("location_id").alias("ancestor"))
     subtrees = stack(ancestor_pairs(links), itself)
 
-    quants = tables["stock_quants"].groupBy(F.col("location_id").alias("node"), "product_id")
-    quants = quants.agg(F.count("*").alias("quants"), F.sum("quantity").alias("quantity"))
-    contributions = stack(
-        lookup(quants, subtrees, "node", "inner").drop("node").withColumnRenamed("ancestor", "location_id"),
-        subtrees.select(F.col("ancestor").alias("location_id"), F.lit(1).alias("at_or_below")),
-        subtrees.select(F.col("node").alias("location_id"), F.lit(1).alias("at_or_above")),
+    quants = tables["stock_quants"].select(
+        F.col("location_id").alias("node"), "product_id", F.lit(1).alias("quant_count"), "quantity"
+    )
+    # With each product's locations in one partition, its copies for their ancestors are merged
+    # where they are made, and only one row per location leaves a task.
+    holdings = per_key(quants, key=["node", "product_id"]).repartition("product_id")
+    below = per_key(lookup(holdings, subtrees, "node", "inner").drop("node"), key=["ancestor", "product_id"])
+    sums = per_key(
+        below.withColumn("product_ids", F.col("product_id").isNotNull().cast("int")).drop("product_id"),
+        subtrees.select("ancestor", F.lit(1).alias("subtree_locations")),
+        subtrees.select(F.col("node").alias("ancestor"), F.lit(1).alias("at_or_above")),
+        key=["ancestor"],
     )
     return with_doubles(
-        contributions.groupBy("location_id").agg(
-            (F.sum("at_or_above") - 1).cast("int").alias("ancestor_count"),
-            F.sum("at_or_below").alias("subtree_locations"),
-            total("quants").alias("quant_count"),
-            F.count_distinct("product_id").alias("product_ids"),
-            total("quantity").alias("quantity"),
+        sums.select(
+            F.col("ancestor").alias("location_id"),
+            (F.col("at_or_above") - 1).cast("int").alias("ancestor_count"),
+            "subtree_locations",
+            *(or_zero(name).alias(name) for name in ("quant_count", "product_ids", "quantity")),
         )
     )

@@ -47,7 +47,9 @@ def supplier_fill_rates(spark: SparkSession, source: Source) -> DataFrame:
     finished = having(orders.headers(tables, orders.PURCHASE), "supplier_id").where(F.col("order_status") == "done")
     lines = orders.lines(tables, orders.PURCHASE).where(F.col("ordered_quantity") > 0)
     missing = F.least(not_negative(orders.open_quantity()), F.col("ordered_quantity"))
-    by_order = lines.groupBy("order_id").agg(F.sum("ordered_quantity").alias("ordered"), F.sum(missing).alias("missing"))
+    by_order = lines.groupBy("order_id").agg(
+        F.sum("ordered_quantity").alias("ordered"), F.sum(missing).alias("missing")
+    )
     return with_doubles(
         by_order.join(finished, "order_id")
         .groupBy("supplier_id")

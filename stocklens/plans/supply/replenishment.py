@@ -43,9 +43,8 @@ def supply_vs_demand(spark: SparkSession, source: Source, as_of: date = DEFAULT_
     stock, inbound, demand = F.col("sales_stock"), F.col("inbound_quantity"), not_negative("sold_60d")
     gap = stock + inbound - demand
     verdict = F.when(gap < 0, "short").when(stock >= demand, "covered").otherwise("covered_by_inbound")
-    return with_doubles(
-        keys.select(*KEY, stock, inbound, demand.alias("demand_60d"), gap.alias("gap_quantity"), verdict.alias("verdict"))
-    )
+    results = {"demand_60d": demand, "gap_quantity": gap, "verdict": verdict}
+    return with_doubles(keys.withColumns(results).drop("sold_60d"))
 
 
 def run_out_dates(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, days: int = 90) -> DataFrame:

@@ -17,7 +17,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -148,41 +148,62 @@ class DatedTable(_VersionedFolder):
 class KeyedTable(_VersionedFolder):
     """A table in which runs replace, add and delete the rows of single keys.
 
-    An upsert writes only the changed keys, and reading lays these changes over the older rows.
-    More than `max_layers` folders are merged into one, in files by key range. A key may have several
-    rows, and null is a key value like any other. A table that is given a `schema` reads as empty
-    until it is first written.
+    An upsert writes only the changed keys, as a layer that hides their older rows. Every `merge_at`
+    layers become one, as do every `merge_at` of those, and so on. A long-lived table thus stays
+    quick to read without being rewritten over and over.
+
+    A key may have several rows, and null is a key value like any other. A table that is given a
+    `schema` reads as empty until it is first written.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | None = None, max_layers: int = 16
+        self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | None = None, merge_at: int = 8
     ):
         super().__init__(spark, path, schema)
         self.key = list(key)
-        self.max_layers = max_layers
+        self.merge_at = merge_at
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> None:
-        self._publish({"0": self._write(rows)}, rows.schema, notes)
+        self._publish({"1": self._write(rows)}, rows.schema, notes)
 
     def upsert(self, changes: DataFrame, notes: Mapping | None = None) -> None:
         """Replace all rows of the keys in `changes`. Doing so twice is the same as doing so once."""
-        parts = self._version.parts | {str(len(self._version.parts)): self._write(changes)}
-        self._publish(parts, changes.drop(WITHDRAWN).schema, notes)
-        if len(parts) > self.max_layers:
-            self.replace(self.read().repartitionByRange(*self.key), notes)
-
-    def read(self) -> DataFrame:
-        if not self.exists:
-            return self._no_rows()
+        layer = max(map(int, self._version.parts), default=0) + 1
+        self._publish(self._version.parts | {str(layer): self._write(changes)}, changes.drop(WITHDRAWN).schema, notes)
+        span = 1
+        while layer % (span * self.merge_at) == 0:
+            span *= self.merge_at
+        if span > 1:
+            self._merge(first=layer - span + 1, last=layer)
+
+    def read(self, keys: Column | None = None) -> DataFrame:
+        """The current rows, or those whose key meets a condition, which then limits the scan of every layer."""
+        return _remaining(self._newest_rows(1, keys)) if self.exists else self._no_rows()
+
+    def _merge(self, first: int, last: int) -> None:
+        rows = self._newest_rows(first)
+        below = {layer: part for layer, part in self._version.parts.items() if int(layer) < first}
+        # Withdrawals must be kept for as long as there are older rows for them to hide.
+        merged = self._write((rows if below else _remaining(rows)).repartitionByRange(*self.key))
+        self._publish(below | {str(last): merged}, self.schema, self.notes)
+
+    def _newest_rows(self, first_layer: int, keys: Column | None = None) -> DataFrame:
         reader = self.spark.read.schema(self.schema.add(WITHDRAWN, "boolean"))
-        rows, *layers = (
-            reader.parquet(self._location(part)).withColumn("layer", F.lit(int(layer)))
+        rows, *later = (
+            reader.parquet(self._location(part))
+            .where(F.lit(True) if keys is None else keys)
+            .withColumn("_layer", F.lit(int(layer)))
             for layer, part in self._version.parts.items()
+            if int(layer) >= first_layer
         )
-        if layers:
-            changes = reduce(DataFrame.unionByName, layers)
-            newest = changes.groupBy(*self.key).agg(F.max("layer").alias("layer")).alias("newest")
+        if later:
+            changes = reduce(DataFrame.unionByName, later)
+            newest = changes.groupBy(*self.key).agg(F.max("_layer").alias("_layer")).alias("newest")
             superseded = [F.col(f"stored.{name}").eqNullSafe(F.col(f"newest.{name}")) for name in self.key]
-            superseded.append(F.col("stored.layer") < F.col("newest.layer"))
+            superseded.append(F.col("stored._layer") < F.col("newest._layer"))
             rows = rows.unionByName(changes).alias("stored").join(newest, superseded, "left_anti")
-        return rows.where(~F.col(WITHDRAWN).eqNullSafe(True)).drop(WITHDRAWN, "layer")
+        return rows.drop("_layer")
+
+
+def _remaining(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(WITHDRAWN).eqNullSafe(True)).drop(WITHDRAWN)

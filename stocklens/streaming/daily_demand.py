@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from stocklens.functions.dates import day_of
 from stocklens.functions.quantities import or_zero, with_doubles
-from stocklens.operators.measures import having, stack, within_range_of
+from stocklens.operators.measures import having, stack
 from stocklens.operators.sales import sold_and_returned
-from stocklens.streaming.runner import FILES_PER_BATCH, StreamRun, merged_into
+from stocklens.streaming.runner import FILES_PER_BATCH, StreamRun, in_range_of, merged_into
 
 DAY_KEY = ("branch_code", "invoice_date")
 
@@ -39,7 +39,7 @@ def stream_daily_demand(
     seen = run.table("seen_lines", ["block"], feed.select("block", _line_bit().alias("seen")).schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        known = within_range_of(seen.read(), "block", batch) if seen.exists else seen.read()
+        known = seen.read(in_range_of(batch, "block"))
         # The days are stored first, with the batch's id. If the run stops before its lines are
         # marked as seen, that id keeps the repeated batch from being added a second time.
         if days.notes.get("batch") != batch_id:

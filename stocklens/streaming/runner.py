@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import copy
 from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,19 +29,24 @@ _STATE_SETTINGS = {
 class StreamRun:
     """One job's stream: its feeds, the tables it keeps under `target`, and its progress."""
 
-    def __init__(self, spark: SparkSession, source: str, target: str | None, files_per_batch: int, interval: str | None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        target: str | None,
+        files_per_batch: int,
+        interval: str | None,
+        as_of: date | None = None,
+    ):
         self.spark = spark
         self.source = source
         self.target = target or fresh_folder(spark, "stream")
+        if as_of:
+            # Totals over windows that end on one report date are of no use for another.
+            self.target = f"{self.target}/as_of={as_of.isoformat()}"
         self.files_per_batch = files_per_batch
         self.trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
-    def for_report_date(self, as_of: date) -> StreamRun:
-        """Keep a subfolder per report date. Totals over windows that end on one date don't fit another."""
-        dated = copy.copy(self)
-        dated.target = f"{self.target}/as_of={as_of.isoformat()}"
-        return dated
-
     def feed(self, name: str) -> DataFrame:
         return read_feed(self.spark, self.source, name, self.files_per_batch)
 
@@ -78,6 +83,12 @@ class StreamRun:
         return table.read()
 
 
+def in_range_of(batch: DataFrame, name: str) -> Column:
+    """Whether a column lies within its range in a batch, as a filter that lets a scan skip files."""
+    lowest, highest = batch.agg(F.min(name), F.max(name)).first()
+    return F.col(name).between(F.lit(lowest), F.lit(highest))
+
+
 def merged_into(table: KeyedTable, rows: DataFrame) -> DataFrame:
     """The keys of `rows` with their figures and the table's combined as by `per_key`, ready to upsert."""
     combined = per_key(table.read(), rows.withColumn("changed", F.lit(True)), key=table.key)

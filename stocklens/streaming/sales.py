@@ -27,7 +27,7 @@ def stream_sales_velocity(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep the six sales rates and the last invoice date of each product and branch current."""
-    run = StreamRun(spark, source, target, files_per_batch, interval).for_report_date(as_of)
+    run = StreamRun(spark, source, target, files_per_batch, interval, as_of)
     last_invoice = F.max("invoice_date").alias("last_invoice_date")
     totals = window_totals(run.feed("invoice_lines"), trailing_windows(as_of), last_invoice)
     return run.maintain("rates", KEY, totals.select(*KEY, *daily_rates(), "last_invoice_date"))
@@ -46,7 +46,7 @@ def stream_low_cover_alerts(
 
     An alert is withdrawn when returns or late lines make it untrue.
     """
-    run = StreamRun(spark, source, target, files_per_batch, interval).for_report_date(as_of)
+    run = StreamRun(spark, source, target, files_per_batch, interval, as_of)
     stock = materialize(per_key(stock_figures(open_extract(spark, source)["stock_balances"], "sales_stock")))
     lines = keyed(run.feed("invoice_lines")).where(F.col("invoice_date") >= F.date_sub(F.lit(as_of), COVER_HORIZON))
     windows = trailing_windows(as_of, [COVER_HORIZON]) | {"sold_since": F.col("invoice_date") >= F.lit(as_of)}

@@ -16,11 +16,11 @@ from stocklens.config import DEFAULT_AS_OF, KEY
 from stocklens.functions.dates import day_of, days_from
 from stocklens.functions.quantities import with_doubles
 from stocklens.operators.ledger import done_moves, with_product_code
-from stocklens.operators.measures import having, keyed, stack, within_range_of
+from stocklens.operators.measures import having, keyed, stack
 from stocklens.operators.sales import sales_only
 from stocklens.sources.extract import Extract, open_extract
 from stocklens.sources.tables import WITHDRAWN
-from stocklens.streaming.runner import FILES_PER_BATCH, StreamRun
+from stocklens.streaming.runner import FILES_PER_BATCH, StreamRun, in_range_of
 
 # An invoice clears a shipment of the same goods if it is dated on that day or this many days after.
 GRACE_DAYS = 7
@@ -46,7 +46,7 @@ def stream_uninvoiced_shipments(
     def apply_batch(batch: DataFrame, _: int) -> None:
         new_shipments = having(batch, "move_id").select(*shipments.columns)
         new_invoices = having(batch, "invoice_date").select(*invoices.columns).distinct()
-        in_reach = within_range_of(invoiced.read(), "invoice_date", _clearing_days(new_shipments))
+        in_reach = invoiced.read(in_range_of(_clearing_days(new_shipments), "invoice_date"))
         opened = _match(new_shipments, stack(in_reach, new_invoices), "left_anti")
         cleared = _match(still_open.read(), new_invoices, "left_semi").withColumn(WITHDRAWN, F.lit(True))
         still_open.upsert(stack(opened, cleared))

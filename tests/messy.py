@@ -7,6 +7,7 @@ windows are common. Only the ids that identify rows are kept filled and unique.
 from __future__ import annotations
 
 import random
+from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 
 from stocklens.config import DEFAULT_AS_OF
@@ -16,111 +17,113 @@ PRODUCTS = [*(f"P{n}" for n in range(1, 15)), "p1", " P1", "P2 ", "M1", "M2", "S
 BRANCHES = ["BR1", "BR10", "BR2", "DC1", "DC2", "br1", "", "B/R=%:é"]
 CATEGORIES = ["Tools", "Décor", "Cement, Sand", 'say "when"', ""]
 NAMES = ['"Bolt 2""', '""', "", " padded ", "a,b", "two\nlines", "cr\rlf\r\n", "back\\slash\\", "\\N", "灰色 🔨", "#1\t"]
+ORDER_NAMES = [*(f"PO{n}" for n in range(25)), "po1", " PO1"]
 QUANTITIES = [1, 1, 2, 2, 3, 5, 40, "0.1", "0.2", "0.0001", "2.5", 0, -1, -2, "-0.3", "123456.7891"]
 TIMES = [time(0), time(2, 30), time(16, 59, 59, 999999), time(17), time(23, 59, 59)]
-# Days before the report date; 176 is the night on which clocks go forward in the test session's zone.
-EDGE_AGES = [-29, -1, 0, 1, 2, 7, 8, 14, 15, 30, 31, 32, 60, 61, 90, 91, 92, 176, 180, 181, 182, 183, 364, 365, 366, 731, 732]
 
+# Days before the report date on which some window ends. Dates also fall on the day past each, far
+# in the future, and on day 176, when clocks go forward in the test session's zone.
+WINDOW_ENDS = (-1, 1, 7, 14, 30, 60, 90, 91, 180, 182, 364, 365, 731)
+EDGE_AGES = [*WINDOW_ENDS, *(end + 1 for end in WINDOW_ENDS), -29, 176]
 
-def messy_tables(seed: int) -> dict[str, list]:
-    rng = random.Random(seed)
-
-    def pick(pool, null_share=0.08):
-        return None if rng.random() < null_share else rng.choice(pool)
-
-    def day() -> date:
-        age = rng.choice([rng.choice(EDGE_AGES), rng.randrange(12), rng.randrange(70), rng.randrange(760)])
-        return DEFAULT_AS_OF - timedelta(days=age)
+# The ids that exist. Other tables also point to the next two, which do not.
+PRODUCT_IDS, BRANCH_IDS, LOCATION_IDS, ORDER_IDS = range(1, 41), range(1, 12), range(1, 41), range(1, 61)
 
-    def instant(near: datetime | None = None) -> datetime:
-        return datetime.combine(near + timedelta(days=rng.randrange(-1, 6)) if near else day(), rng.choice(TIMES))
-
-    def flag() -> bool | None:
-        return pick([True] + [False] * 7, 0.3)
-
-    product_ids, branch_ids, location_ids, order_ids = range(1, 43), range(1, 13), range(1, 43), range(1, 63)
-    hot_products = [1, 2, 3] * 12 + list(product_ids)
-    order_names = [f"PO{n}" for n in range(25)] + ["po1", " PO1"]
-    products = [
-        (n, erp, f"P{n}" if n <= 3 else pick(PRODUCTS + [f"PX{n}"] * 12), pick([*map(str, range(40)), "", "P1"], 0.3))
-        for erp in "ab"
-        for n in product_ids[:-2]
-    ]
-    locations = [
-        (
-            n,
-            erp,
-            pick([1, 2] * 3 + list(branch_ids)),
-            pick(location_ids, 0.15),
-            f"Place {n}",
-            pick(["internal"] * 4 + ["transit", "view", "Internal"]),
-            *(flag() for _ in range(2 + len(STAGING_REASONS))),
-        )
-        for erp in "ab"
-        for n in location_ids[:-2]
-    ]
-    master = [
-        (pick(PRODUCTS), pick(CATEGORIES, 0.2), pick(NAMES), pick(NAMES), pick(QUANTITIES), pick([*PRODUCTS, "gone"], 0.4))
-        for _ in range(36)
-    ] + [("P1", "Tools", "Hand", "Hammer", "1.0001", None), ("P2", "Tools", None, None, 3, "P1")]
-    balances = [
-        (pick(PRODUCTS), pick(BRANCHES), rng.choice(["dc", "branch", "branch", "other"]), pick(QUANTITIES), pick(QUANTITIES))
-        for _ in range(130)
-    ]
-    purchases = [(pick(PRODUCTS), pick(BRANCHES), pick(QUANTITIES)) for _ in range(50)]
-    headers = []
-    for order_type in ("purchase", "transfer"):
-        for n in order_ids[:-2]:
-            ordered = instant()
-            status = pick(["draft", "done", "done", "purchase", "shipped", "received", "Received"])
-            ends = pick(branch_ids), pick(branch_ids)
-            headers.append((n, order_type, pick(order_names), status, pick(range(4)), *ends, pick([ordered]), pick([instant(ordered)])))
-    pickings = []
-    for n in range(1, 121):
-        order = rng.choice(headers)
-        state = pick(["done"] * 4 + ["cancel", "assigned", "Done"])
-        pickings.append((n, order[2], state, pick([instant(order[7])]), pick([n - 1] * 130 + list(range(1, 130)), 0.2)))
-    invoices = []
-    for n in range(1500):
-        key = rng.choice([("P1", "BR1"), (rng.choice(PRODUCTS[:3]), rng.choice(BRANCHES[:2]))])
-        key = key if n % 3 else (pick(PRODUCTS), pick(BRANCHES))
-        dated = day()
-        loaded = datetime.combine(dated + timedelta(days=rng.choice([-3, 0, 0, 0, 1, 45])), rng.choice(TIMES))
-        line_id = rng.choice([n, n, -n - 1, n * 10**15])
-        invoices.append((line_id, *key, pick([dated]), pick(QUANTITIES), pick(["legacy", "erp_a", "erp_b", "erp_b"]), loaded))
-    invoices.append((10**6, "P3", "DC2", None, 1, "erp_a", instant()))
 
+def messy_tables(seed: int) -> dict[str, list]:
+    draw = _Draw(seed)
+    headers = [draw.header(n, kind) for kind in ("purchase", "transfer") for n in ORDER_IDS]
+    master = [draw.master_row() for _ in range(36)]
+    master += [("P1", "Tools", "Hand", "Hammer", "1.0001", None), ("P2", "Tools", None, None, 3, "P1")]
+    views = ["dc", "branch", "branch", "other"]
+    balances = [(*draw.key(), draw.choice(views), draw.quantity(), draw.quantity()) for _ in range(130)]
+    purchases = [(*draw.key(), draw.quantity()) for _ in range(50)]
+    invoices = [draw.invoice_line(n) for n in range(1500)]
     tables = {
-        "erp_branches": [(n, erp, BRANCHES[n - 1] if n <= 6 else pick(BRANCHES, 0.3)) for erp in "ab" for n in branch_ids[:-1]],
-        "erp_products": products,
-        "stock_locations": locations,
+        "erp_branches": [draw.branch(n, erp) for erp in "ab" for n in BRANCH_IDS],
+        "erp_products": [draw.product(n, erp) for erp in "ab" for n in PRODUCT_IDS],
+        "stock_locations": [draw.location(n, erp) for erp in "ab" for n in LOCATION_IDS],
         "product_master": master + master[:3],
         "stock_balances": balances + balances[:10],
         "open_purchases": purchases + purchases[:5],
-        "stock_quants": [
-            (n, pick(product_ids), pick(location_ids), pick(QUANTITIES), pick([instant()])) for n in range(-5, 700)
-        ],
+        "stock_quants": [draw.quant(n) for n in range(-5, 700)],
         "order_headers": headers,
-        "order_lines": [
-            (n, order_type, pick(order_ids), pick(hot_products), pick(branch_ids), pick(QUANTITIES), pick(QUANTITIES))
-            for order_type in ("purchase", "transfer")
-            for n in range(250)
-        ],
-        "stock_pickings": pickings,
-        "stock_moves": [
-            (
-                n,
-                pick(hot_products),
-                pick([8] * 20 + [9] * 4 + list(location_ids)),
-                pick([9] * 25 + list(location_ids)),
-                pick([instant()]),
-                pick(QUANTITIES),
-                pick(["done"] * 8 + ["cancel", "Done"]),
-            )
-            for n in range(1200)
-        ],
-        "invoice_lines": invoices + rng.choices(invoices[:40], k=90),
+        "order_lines": [draw.order_line(n, kind) for kind in ("purchase", "transfer") for n in range(250)],
+        "stock_pickings": [draw.picking(n, draw.choice(headers)) for n in range(1, 121)],
+        "stock_moves": [draw.move(n) for n in range(1200)],
+        "invoice_lines": invoices + draw.choices(invoices[:40], k=90),
     }
     for rows in tables.values():
-        rng.shuffle(rows)
+        draw.shuffle(rows)
     return tables
+
+
+class _Draw(random.Random):
+    """Random values, and rows in the column order of their tables."""
+
+    def pick(self, pool: Sequence, null_share: float = 0.08):
+        return None if self.random() < null_share else self.choice(pool)
+
+    def pointer(self, ids: range, favourites: Sequence[int] = ()) -> int | None:
+        return self.pick([*favourites, *ids, ids.stop, ids.stop + 1])
+
+    def key(self) -> tuple:
+        return self.pick(PRODUCTS), self.pick(BRANCHES)
+
+    def quantity(self):
+        return self.pick(QUANTITIES)
+
+    def day(self) -> date:
+        age = self.choice([self.choice(EDGE_AGES), self.randrange(12), self.randrange(70), self.randrange(760)])
+        return DEFAULT_AS_OF - timedelta(days=age)
+
+    def instant(self, near: datetime | None = None) -> datetime:
+        day = near + timedelta(days=self.randrange(-1, 6)) if near else self.day()
+        return datetime.combine(day, self.choice(TIMES))
+
+    def branch(self, n: int, erp: str) -> tuple:
+        return n, erp, BRANCHES[n - 1] if n <= 6 else self.pick(BRANCHES, 0.3)
+
+    def product(self, n: int, erp: str) -> tuple:
+        code = f"P{n}" if n <= 3 else self.pick(PRODUCTS + [f"PX{n}"] * 12)
+        return n, erp, code, self.pick([*map(str, range(40)), "", "P1"], 0.3)
+
+    def location(self, n: int, erp: str) -> tuple:
+        usage = self.pick(["internal"] * 4 + ["transit", "view", "Internal"])
+        flags = (self.pick([True] + [False] * 7, 0.3) for _ in range(2 + len(STAGING_REASONS)))
+        return n, erp, self.pointer(BRANCH_IDS, [1, 2] * 3), self.pointer(LOCATION_IDS), f"Place {n}", usage, *flags
+
+    def master_row(self) -> tuple:
+        descriptions = self.pick(CATEGORIES, 0.2), self.pick(NAMES), self.pick(NAMES)
+        return self.pick(PRODUCTS), *descriptions, self.quantity(), self.pick([*PRODUCTS, "gone"], 0.4)
+
+    def quant(self, n: int) -> tuple:
+        return n, self.pointer(PRODUCT_IDS), self.pointer(LOCATION_IDS), self.quantity(), self.pick([self.instant()])
+
+    def header(self, n: int, kind: str) -> tuple:
+        status = self.pick(["draft", "done", "done", "purchase", "shipped", "received", "Received"])
+        parties = self.pick(range(4)), self.pointer(BRANCH_IDS), self.pointer(BRANCH_IDS)
+        placed = self.instant()
+        return n, kind, self.pick(ORDER_NAMES), status, *parties, self.pick([placed]), self.pick([self.instant(placed)])
+
+    def order_line(self, n: int, kind: str) -> tuple:
+        ids = self.pointer(ORDER_IDS), self.pointer(PRODUCT_IDS, [1, 2, 3] * 12), self.pointer(BRANCH_IDS)
+        return n, kind, *ids, self.quantity(), self.quantity()
+
+    def picking(self, n: int, header: tuple) -> tuple:
+        _, _, name, *_, placed, _ = header
+        state = self.pick(["done"] * 4 + ["cancel", "assigned", "Done"])
+        return n, name, state, self.pick([self.instant(placed)]), self.pick([n - 1, self.randrange(1, 130)], 0.2)
+
+    def move(self, n: int) -> tuple:
+        product = self.pointer(PRODUCT_IDS, [1, 2, 3] * 12)
+        ends = self.pointer(LOCATION_IDS, [8] * 20 + [9] * 4), self.pointer(LOCATION_IDS, [9] * 25)
+        state = self.pick(["done"] * 8 + ["cancel", "Done"])
+        return n, product, *ends, self.pick([self.instant()]), self.quantity(), state
+
+    def invoice_line(self, n: int) -> tuple:
+        busy_key = self.choice([("P1", "BR1"), (self.choice(PRODUCTS[:3]), self.choice(BRANCHES[:2]))])
+        key, dated = busy_key if n % 3 else self.key(), self.day()
+        loaded = datetime.combine(dated + timedelta(days=self.choice([-3, 0, 0, 0, 1, 45])), self.choice(TIMES))
+        system = self.pick(["legacy", "erp_a", "erp_b", "erp_b"])
+        return self.choice([n, n, -n - 1, n * 10**15]), *key, self.pick([dated]), self.quantity(), system, loaded

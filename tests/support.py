@@ -106,13 +106,15 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
         assert len(found) == len(wanted) and all(map(_same_value, found, wanted)), f"{found} is not {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, name: str, folder: str) -> None:
-    """Check a result's columns, types and rows against the SQL statement of that name."""
+def assert_matches_sql(result: DataFrame, name: str, folder: str) -> int:
+    """Check a result's columns, types and rows against the SQL statement of that name; count the rows."""
     with duckdb_over(folder) as connection:
         expected = connection.sql(sql_for(name))
         types = [_SPARK_TYPES.get(str(data_type), str(data_type)) for data_type in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(rows_of(result), expected.fetchall())
+        rows = expected.fetchall()
+    assert_same_rows(result.collect(), rows)
+    return len(rows)
 
 
 @contextmanager

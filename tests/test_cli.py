@@ -25,7 +25,8 @@ def test_options_reach_the_job_and_the_date_defaults_to_today(spark, tmp_path):
 
 
 def test_corrections_are_flags_of_the_report(spark, messy_data, tmp_path, capsys):
-    assert main(["inventory_report", messy_data, "--as-of", "2025-08-01", "--target", str(tmp_path), "--sum-on-hand"]) == 0
+    options = ["--as-of", "2025-08-01", "--target", str(tmp_path), "--sum-on-hand"]
+    assert main(["inventory_report", messy_data, *options]) == 0
     notes = SnapshotTable(spark, str(tmp_path)).notes
     assert notes["as_of"] == "2025-08-01"
     assert [name for name, chosen in notes["corrections"].items() if chosen] == ["sum_on_hand"]

@@ -30,7 +30,8 @@ def comparisons(request, spark):
     names = [params["name"] for params in selected if params["comparisons"] == request.param]
 
     def compare(name: str) -> None:
-        assert_matches_sql(JOBS[name](spark, folder), name, folder)
+        row_count = assert_matches_sql(JOBS[name](spark, folder), name, folder)
+        assert row_count > 0 or data == "empty_data", "the tables give this job nothing to do"
 
     with settings(spark, values), ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(compare, name) for name in names}

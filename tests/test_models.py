@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import re
+from collections import defaultdict
+from collections.abc import Collection
 from datetime import date
 
 import numpy as np
@@ -92,7 +96,14 @@ def test_a_single_key_still_gets_predictions(spark, tmp_path, days):
 
 @pytest.mark.parametrize(
     "job",
-    [demand_forecast, no_sale_risk, receipt_date_forecast, seasonal_segments, category_prediction, assortment_recommendations],
+    [
+        demand_forecast,
+        no_sale_risk,
+        receipt_date_forecast,
+        seasonal_segments,
+        category_prediction,
+        assortment_recommendations,
+    ],
 )
 def test_empty_tables_give_no_rows(spark, empty_data, job):
     assert job(spark, empty_data).collect() == []
@@ -100,8 +111,8 @@ def test_empty_tables_give_no_rows(spark, empty_data, job):
 
 def test_predicted_lead_times_beat_the_planned_ones(spark, large_sample_data):
     result = receipt_date_forecast(spark, large_sample_data).toPandas().dropna(subset=["planned_days", "actual_days"])
-    error, planned_error = ((result[days] - result.actual_days).abs().mean() for days in ("predicted_days", "planned_days"))
-    assert error < 0.5 * planned_error
+    actual = result.actual_days
+    assert (result.predicted_days - actual).abs().mean() < 0.5 * (result.planned_days - actual).abs().mean()
 
 
 def test_later_pickings_and_statuses_change_no_predicted_lead_time(spark, messy_data):
@@ -126,22 +137,33 @@ def test_without_history_the_plan_or_the_default_lead_time_is_predicted(spark, t
     assert rows_of(receipt_date_forecast(spark, folder), "order_id", "predicted_days") == [(0, 3), (1, 14), (2, 14)]
 
 
-def test_seasonal_segments_are_much_tighter_than_the_whole(spark, sample_data):
-    result = seasonal_segments(spark, sample_data).toPandas().set_index("product_code").sort_index()
+def checked_segments(spark, folder: str) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The segments, with peak months and distances verified, and the profiles they were verified by."""
+    result = seasonal_segments(spark, folder).toPandas().set_index("product_code").sort_index()
     months = exactly(
-        sample_data,
+        folder,
         """SELECT product_code, month(invoice_date), sum(quantity_invoiced)::DOUBLE FROM invoice_lines
-           WHERE quantity_invoiced > 0 AND product_code IS NOT NULL AND invoice_date BETWEEN '2023-09-01' AND '2025-08-31'
+           WHERE quantity_invoiced > 0 AND product_code IS NOT NULL
+             AND invoice_date BETWEEN '2023-09-01' AND '2025-08-31'
            GROUP BY 1, 2 QUALIFY sum(count(DISTINCT year(invoice_date))) OVER (PARTITION BY product_code) >= 18""",
     )
     sold = pd.DataFrame(months).pivot(index=0, columns=1, values=2).fillna(0)
     profiles = sold.div(sold.sum(axis=1), axis=0)
-
-    assert result.peak_month.to_dict() == sold.idxmax(axis=1).to_dict()
-    assert set(result.segment) == {1, 2, 3, 4, 5}
     distances = ((profiles - profiles.groupby(result.segment).transform("mean")) ** 2).sum(axis=1)
+    assert result.peak_month.to_dict() == sold.idxmax(axis=1).to_dict()
     assert result.distance.to_dict() == pytest.approx(distances.to_dict())
-    assert distances.sum() < 0.6 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
+    return result, profiles
+
+
+def test_seasonal_segments_are_much_tighter_than_the_whole(spark, sample_data):
+    result, profiles = checked_segments(spark, sample_data)
+    assert set(result.segment) == {1, 2, 3, 4, 5}
+    assert result.distance.sum() < 0.6 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
+
+
+def test_seasonal_segments_cope_with_messy_lines(spark, messy_data):
+    result, _ = checked_segments(spark, messy_data)
+    assert result.segment.between(1, 5).all()
 
 
 def test_equal_profiles_share_a_segment(spark, tmp_path):
@@ -171,6 +193,31 @@ def test_a_product_has_no_say_in_its_own_prediction(spark, tmp_path):
     assert [predicted for predicted, _ in predictions] == ["Tools"]
 
 
+def test_predictions_equal_those_of_models_trained_without_the_product(spark, messy_data):
+    master = exactly(
+        messy_data,
+        """SELECT default_code, min(product_category), replace(lower(coalesce(min(product_name), '')), '"', '')
+           FROM product_master WHERE default_code IS NOT NULL GROUP BY ALL""",
+    )
+    words = {code: set(re.findall(r"\b[^\W\d_]\w*", name)) for code, _, name in master}
+
+    def share_with(word: str, codes: Collection[str]) -> float:
+        return sum(word in words[code] for code in codes) / len(codes)
+
+    for code, _, predicted, confidence in category_prediction(spark, messy_data).collect():
+        members = defaultdict(list)
+        for other, category, _ in master:
+            if other != code and category is not None:
+                members[category].append(other)
+        odds = {
+            category: len(codes)
+            * math.prod(0.9 * share_with(word, codes) + 0.1 * share_with(word, words) for word in words[code])
+            for category, codes in members.items()
+        }
+        assert odds[predicted] == pytest.approx(max(odds.values()))
+        assert confidence == pytest.approx(odds[predicted] / sum(odds.values()))
+
+
 def test_the_only_categorised_product_gets_no_prediction(spark, tmp_path):
     result = category_prediction(spark, write_extract(tmp_path, product_master=[("A", "Tools"), ("B", None)]))
     assert rows_of(result) == [("A", "Tools", None, None), ("B", None, "Tools", 1)]
@@ -194,6 +241,29 @@ def test_recommendations_find_products_that_were_hidden_from_a_branch(spark, lar
     assert len(hidden.intersection(recommended)) / len(recommended) > 10 * by_chance
 
 
+def test_recommendation_scores_match_a_count_of_votes(spark, messy_data):
+    ranges = defaultdict(set)
+    for branch, code in exactly(
+        messy_data,
+        """SELECT branch_code, product_code FROM invoice_lines
+           WHERE quantity_invoiced > 0 AND DATE '2025-09-01' - invoice_date BETWEEN 1 AND 180
+             AND product_code IS NOT NULL AND branch_code IS NOT NULL""",
+    ):
+        ranges[branch].add(code)
+    held = exactly(messy_data, "SELECT branch, product FROM stock_balances GROUP BY ALL HAVING sum(physical) > 0")
+    current = exactly(messy_data, "SELECT default_code FROM product_master GROUP BY ALL HAVING count(replaced_by) = 0")
+
+    expected = defaultdict(float)
+    for branch, own in ranges.items():
+        peers = [((len(own & sold) / len(own | sold)) ** 3, sold) for peer, sold in ranges.items() if peer != branch]
+        for weight, sold in peers:
+            for code in sold - own:
+                if weight and (code,) in current and (branch, code) not in held:
+                    expected[branch, code] += weight / sum(weight for weight, _ in peers)
+    found = rows_of(assortment_recommendations(spark, messy_data), "branch_code", "product_code", "score")
+    assert found and {row[:2]: row[2] for row in found} == pytest.approx(dict(expected))
+
+
 def test_recommendations_follow_like_branches_and_skip_what_is_carried_or_replaced(spark, tmp_path):
     ranges = {"own": "abcd", "twin": "abcdxsr?", "distant": "ayz", "unrelated": "q"}
     folder = write_extract(

@@ -72,7 +72,8 @@ def test_per_key_merges_sources_without_multiplying_them(spark):
 def test_lookup_never_matches_null(spark):
     rows = frame(spark, [(1, 10), (1, 20), (2, 30), (None, 40)], "id long, units long")
     table = frame(spark, [(1, "one"), (None, "nothing")], "id long, name string")
-    assert rows_of(joins.lookup(rows, table, "id"), "units", "name") == [(10, "one"), (20, "one"), (30, None), (40, None)]
+    named = joins.lookup(rows, table, "id")
+    assert rows_of(named, "units", "name") == [(10, "one"), (20, "one"), (30, None), (40, None)]
     reduced = joins.lookup(rows, table, "id", "inner", grain=[])
     assert rows_of(per_key(reduced.drop("id"), key=["name"])) == [("one", 30)]
 
@@ -95,7 +96,8 @@ def test_lookup_splits_a_hot_key_even_against_an_aggregate(spark):
 def test_fan_out_spreads_a_mass_of_copies_and_keeps_every_row(spark):
     keys = [(key,) for key in [*range(60), None]]
     repeats = [(0, "copy")] * 2000 + [(key, f"v{key}") for key in range(1, 50)] + [(None, "stray")] * 200
-    joined = joins.fan_out(frame(spark, keys, "k int"), frame(spark, repeats, "k int, v string"), ["k"], rows_per_task=50)
+    left, right = frame(spark, keys, "k int"), frame(spark, repeats, "k int, v string")
+    joined = joins.fan_out(left, right, ["k"], rows_per_task=50)
     assert_same_rows(rows_of(joined, "k", "v"), repeats[:-200] + [(key, None) for key in [*range(50, 60), None]])
     assert largest_share_of_a_task(joined) < 0.3
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date, datetime
 from decimal import Decimal
 from unittest import mock
@@ -74,28 +75,25 @@ def test_dates_are_replaced_one_by_one(spark, tmp_path):
     assert rows_of(reopened.read(first=july)) == []
 
 
-@pytest.mark.parametrize("max_layers", [2, 16])
-def test_upserts_replace_add_and_withdraw_keys(spark, tmp_path, max_layers):
-    def changes(*rows):
-        return frame(spark, rows, "code string, n int, withdrawn boolean")
+def test_upserts_and_merged_layers_match_a_dictionary(spark, tmp_path):
+    rng, expected = random.Random(1), {}
+    for _ in range(11):
+        changes = []
+        for code in rng.sample([None, *"abcdef"], rng.randrange(5)):
+            expected[code] = rng.choices(range(3), k=rng.randrange(3))
+            changes += [(code, value, None) for value in expected[code]] or [(code, None, True)]
+        table = KeyedTable(spark, str(tmp_path), ["code"], merge_at=2)
+        table.upsert(frame(spark, changes, "code string, value int, withdrawn boolean"))
+        assert_same_rows(table.read().collect(), [(code, value) for code in expected for value in expected[code]])
 
-    table = KeyedTable(spark, str(tmp_path), ["code"], max_layers=max_layers)
-    table.upsert(changes(("kept", 1), ("kept", 1), (None, 2), ("split", 3), ("gone", 4), ("back", 5)))
-    table.upsert(changes((None, 20), ("split", 30), ("split", 31), ("gone", 0, True), ("back", 0, True)))
-    table.upsert(changes())
-    table.upsert(changes(("back", 50, False), ("new", 6), ("never", 0, True)))
-
-    assert_same_rows(
-        KeyedTable(spark, str(tmp_path), ["code"]).read().collect(),
-        [("kept", 1), ("kept", 1), (None, 20), ("split", 30), ("split", 31), ("back", 50), ("new", 6)],
-    )
-    assert bool(table.unused_folders()) == (max_layers == 2)
+    assert_same_rows(table.read(F.col("code") == "a").collect(), [("a", value) for value in expected["a"]])
+    assert len(list((tmp_path / "data").iterdir())) - len(table.unused_folders()) == 3
 
 
 def test_csv_files_give_back_awkward_values(spark, tmp_path):
     # Made up to break CSV writers and readers.
-    texts = [None, "", " ", " a ", '"', '""', 'a"b,c', "\\", '\\"', "\\N", "null", "a\nb", "a\r\nb", "\r", "\n", "#", "\t"]
-    texts += ["﻿mark", "a\x00b", "灰色 🔨", "(none)", "a/b=c%", "..", "x" * 40]
+    texts = [None, "", " ", " a ", '"', '""', 'a"b,c', "\\", '\\"', "\\N", "null", "a\nb", "a\r\nb"]
+    texts += ["\r", "\n", "#", "\t", "\ufeffmark", "a\x00b", "灰色 🔨", "(none)", "a/b=c%", ".."]
     rows = [(text, text, Decimal("-0.0001"), 1 / 3, datetime(2025, 3, 9, 2, 30, 0, 1)) for text in texts]
     rows += [(None,) * 5, ("long", "y" * 100_000, None, 1e300, None)]
     written = frame(spark, rows, "code string, name string, exact decimal(38,4), rate double, at timestamp_ntz")
