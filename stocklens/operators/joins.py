@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.functions.quantities import or_zero
@@ -15,11 +14,13 @@ from stocklens.sources.workspace import materialize
 # The most rows of one key that a single task is left to produce.
 ROWS_PER_TASK = 50_000
 _FEW_COPIES = 8
+_TINY_TABLE_BYTES = 2**19
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size for the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _estimated_bytes(table) <= _sql_settings(table).autoBroadcastJoinThreshold()
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(table) <= limit
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -59,7 +60,8 @@ def fan_out(
     and their repeats dealt into as many shares as they need.
     """
     on = list(on)
-    if fits_broadcast(repeats):
+    # Repeats compress so well that a table can fit a broadcast and still hold millions of them.
+    if fits_broadcast(repeats) and _estimated_bytes(repeats) <= _TINY_TABLE_BYTES:
         return rows.join(F.broadcast(repeats), on, "left")
     shares = having(repeats, *on).groupBy(*on).agg(F.ceil(F.count("*") / rows_per_task).alias("shares"))
     hot_keys = materialize(shares.where(F.col("shares") > 1))
@@ -71,8 +73,8 @@ def fan_out(
     share = or_zero(F.pmod(F.monotonically_increasing_id(), F.col("shares")))
     dealt = materialize(lookup(repeats, hot_keys, on).withColumn("share", share).drop("shares"))
     shares_dealt = measured(lookup(dealt, hot_keys, on, "left_semi").select(*on, "share").distinct())
-    spread = lookup(rows, shares_dealt, on).withColumn("share", or_zero("share"))
-    return spread.join(dealt, [*on, "share"], "left").drop("share")
+    per_share = lookup(rows, shares_dealt, on).withColumn("share", or_zero("share"))
+    return spread_out(per_share, *on, "share").join(dealt, [*on, "share"], "left").drop("share")
 
 
 def repeat_rows(rows: DataFrame, times: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -93,13 +95,6 @@ def spread_out(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
-def on_all_cores(rows: DataFrame, *key: Column | str) -> DataFrame:
-    """Repartition an input that is too small to be scanned by all cores, ahead of heavy work on it."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    has_few_splits = _estimated_bytes(rows) < _sql_settings(rows).filesOpenCostInBytes() * cores / 2
-    return rows.repartition(cores, *key) if has_few_splits else rows
-
-
 def join_with_nulls(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join on columns in which null is a value like any other."""
     aliases = {name: f"other_{name}" for name in on}
@@ -109,7 +104,3 @@ def join_with_nulls(rows: DataFrame, others: DataFrame, on: Sequence[str], how:
 
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _sql_settings(rows: DataFrame) -> JavaObject:
-    return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from stocklens.config import KEY, SALES_HORIZONS
 from stocklens.functions.dates import in_days_before, in_days_starting, monday_of, week_number
 from stocklens.functions.quantities import TICKS_PER_UNIT, spread_over, total
-from stocklens.operators.joins import on_all_cores
-from stocklens.operators.measures import having, keyed
+from stocklens.operators.measures import having, keyed, per_key
 
 
 def trailing_windows(as_of: date | Column, horizons: Sequence[int] = SALES_HORIZONS) -> dict[str, Column]:
@@ -24,21 +23,14 @@ def trailing_windows(as_of: date | Column, horizons: Sequence[int] = SALES_HORIZ
 def window_totals(
     lines: DataFrame, windows: Mapping[str, Column], *others: Column, key: Sequence[str] = KEY
 ) -> DataFrame:
-    """Per key, the exact quantity in each named window, null where it has none, and `others` aggregates.
-
-    Spark unpacks and repacks every decimal sum for every row, in or out of its window. Adding up
-    whole units and their fractions as integers is just as exact, and much lighter to compute and shuffle.
-    """
-    quantity = F.col("quantity_invoiced")
-    parts = lines.withColumns(
-        {"whole": quantity.cast("long"), "fraction": (quantity * TICKS_PER_UNIT).cast("long") % TICKS_PER_UNIT}
-    )
+    """Per key, the exact quantity in each named window, null where it has none, and `others` aggregates."""
 
     def total_in(window: Column) -> Column:
         whole, fraction = (F.sum(F.when(window, F.col(part))) for part in ("whole", "fraction"))
         return whole + fraction * F.lit(1 / Decimal(TICKS_PER_UNIT))
 
-    return parts.groupBy(*key).agg(*(total_in(window).alias(name) for name, window in windows.items()), *others)
+    totals = (total_in(window).alias(name) for name, window in windows.items())
+    return _in_parts(lines).groupBy(*key).agg(*totals, *others)
 
 
 def daily_rates(horizons: Sequence[int] = SALES_HORIZONS, name: str = "avg_day_{}") -> list[Column]:
@@ -99,10 +91,13 @@ def weekly_demand(invoices: DataFrame, as_of: date, weeks: int) -> DataFrame:
     return lines.groupBy(*KEY, week).agg(total("quantity_invoiced").alias("quantity"))
 
 
-def around_origins(lines: DataFrame, origins: Sequence[date], days_before: int, days_from: int = 0) -> DataFrame:
-    """Each line once per `origin` that it is close to, so that one scan serves many report dates.
+def around_origins(
+    lines: DataFrame, origins: Sequence[date], days_before: int, days_from: int = 0, grain: Sequence[str] = ()
+) -> DataFrame:
+    """Each key's daily figures once per `origin` that the day is close to, so one scan serves many dates.
 
-    A line is close if it is dated up to `days_before` days before the origin or in the
+    `lines` are reduced by `per_key` to their key, `invoice_date` and `grain`, ready for
+    `window_totals`. A day is close if it is up to `days_before` days before the origin or among the
     `days_from` days that start on it.
     """
 
@@ -110,8 +105,25 @@ def around_origins(lines: DataFrame, origins: Sequence[date], days_before: int,
         return F.col("invoice_date").between(F.date_sub(first, days_before), F.date_add(last, days_from - 1))
 
     lines = lines.where(close_to(F.lit(min(origins)), F.lit(max(origins))))
+    days = per_key(_in_parts(lines), key=[*KEY, "invoice_date", *grain])
+    # A key's days are brought side by side first. Their copies are then summed where they are made,
+    # without being shuffled.
     return (
-        on_all_cores(lines, *KEY, F.trunc("invoice_date", "quarter"))
+        days.repartition(*KEY)
+        .sortWithinPartitions(F.xxhash64(*KEY))
         .withColumn("origin", F.explode(F.lit(sorted(set(origins)))))
         .where(close_to(F.col("origin"), F.col("origin")))
     )
+
+
+def _in_parts(lines: DataFrame) -> DataFrame:
+    """Swap `quantity_invoiced`, unless that is done, for its `whole` units and its `fraction` in ticks.
+
+    Spark unpacks and repacks every decimal sum for every row, in or out of its window. Adding up
+    the two parts as integers is just as exact, and lighter to compute and shuffle.
+    """
+    if "quantity_invoiced" not in lines.columns:
+        return lines
+    quantity = F.col("quantity_invoiced")
+    parts = {"whole": quantity.cast("long"), "fraction": (quantity * TICKS_PER_UNIT).cast("long") % TICKS_PER_UNIT}
+    return lines.withColumns(parts).drop("quantity_invoiced")

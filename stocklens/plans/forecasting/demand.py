@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.config import COVER_HORIZON, DEFAULT_AS_OF, KEY
-from stocklens.functions.quantities import not_negative, or_zero, spread_over, with_doubles
+from stocklens.functions.quantities import not_negative, or_zero, ratio, spread_over, total, with_doubles
 from stocklens.plans.forecasting import features
 from stocklens.sources.extract import Source, open_extract
 from stocklens.sources.tables import SnapshotTable
@@ -49,11 +49,12 @@ def upcoming_demand(invoices: DataFrame, as_of: date) -> DataFrame:
 
 
 def _cases(invoices: DataFrame, origins: Sequence[date]) -> DataFrame:
+    mean_log_size = ratio(total("log_sizes", features.before_origin()), total("sales", features.before_origin()))
     cases = features.sales_history(
-        invoices.withColumn("log_size", F.log("quantity_invoiced")),
+        invoices,
         origins,
         FORECAST_DAYS,
-        or_zero(F.exp(F.avg(F.when(features.sale_before_origin(), F.col("log_size"))))).alias("typical_size"),
+        or_zero(F.exp(mean_log_size)).alias("typical_size"),
         recent_quantity=features.before_origin(COVER_HORIZON),
         actual_quantity=F.col("invoice_date") >= F.col("origin"),
     )

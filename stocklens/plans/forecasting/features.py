@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.config import KEY
-from stocklens.functions.dates import days_from, in_days_before
+from stocklens.functions.dates import in_days_before
+from stocklens.functions.quantities import total
 from stocklens.operators.measures import keyed
 from stocklens.operators.sales import around_origins, window_totals
 from stocklens.sources.workspace import materialize
 
 # Sales are counted over these numbers of days before an origin.
 COUNT_WINDOWS = (14, 30, 60, 90, 180, 365)
+HISTORY_DAYS = max(COUNT_WINDOWS)
 # A key is predicted for an origin if it had a line in this many days before.
 ACTIVE_DAYS = 180
 
@@ -30,33 +32,27 @@ def sales_history(
 ) -> DataFrame:
     """One stored row per `origin` and active key, from a single scan.
 
-    `sales_Nd` counts the key's sales in the N days before the origin. `others` and `windows` are
-    as for `window_totals`, and also see the lines of the `days_ahead` days that start on the origin.
+    `sales_Nd` counts the key's sales in the N days before the origin. `others` and `windows` are as
+    for `window_totals`. They work on days, with the number of `sales` and the sum of their
+    `log_sizes`, and also see the `days_ahead` days that start on the origin.
     """
+    quantity = F.col("quantity_invoiced")
+    figures = quantity, (quantity > 0).cast("int").alias("sales"), F.log(quantity).alias("log_sizes")
     cases = window_totals(
-        around_origins(keyed(lines), origins, max(COUNT_WINDOWS), days_ahead),
+        around_origins(keyed(lines).select(*KEY, "invoice_date", *figures), origins, HISTORY_DAYS, days_ahead),
         windows,
         F.bool_or(before_origin(ACTIVE_DAYS)).alias("active"),
-        *(F.count_if(sale_before_origin(days)).alias(f"sales_{days}d") for days in COUNT_WINDOWS),
+        *(total("sales", before_origin(days)).alias(f"sales_{days}d") for days in COUNT_WINDOWS),
         *others,
         key=["origin", *KEY],
     )
     return materialize(cases.where("active").drop("active"))
 
 
-def before_origin(days: int) -> Column:
+def before_origin(days: int = HISTORY_DAYS) -> Column:
     return in_days_before("invoice_date", F.col("origin"), days)
 
 
-def sale_before_origin(days: int = max(COUNT_WINDOWS)) -> Column:
-    return before_origin(days) & (F.col("quantity_invoiced") > 0)
-
-
-def sale_age() -> Column:
-    """Days from a sale to the origin; null for other lines and for later sales."""
-    return F.when(sale_before_origin(), days_from("invoice_date", "origin"))
-
-
 def weighted_sum(features: Sequence[Column], weights: Sequence[float]) -> Column:
     """A fitted linear model as a plain expression."""
     return sum((feature * float(weight) for feature, weight in zip(features, weights, strict=True)), F.lit(0.0))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.config import DEFAULT_AS_OF, KEY
+from stocklens.functions.dates import days_from
 from stocklens.operators.sales import sales_only
 from stocklens.plans.forecasting import features
 from stocklens.sources.extract import Source, open_extract
@@ -29,12 +30,13 @@ def no_sale_risk(
     what happened.
     """
     origins = features.rolling_origins(as_of, IDLE_DAYS, TRAINING_ORIGINS + 2)
+    age = F.when(features.before_origin(), days_from("invoice_date", "origin"))
     cases = features.sales_history(
         sales_only(open_extract(spark, source)["invoice_lines"]),
         origins,
         IDLE_DAYS,
-        F.min(features.sale_age()).alias("days_since_last"),
-        F.max(features.sale_age()).alias("days_since_first"),
+        F.min(age).alias("days_since_last"),
+        F.max(age).alias("days_since_first"),
         F.bool_and(F.col("invoice_date") < F.col("origin")).alias("went_idle"),
     )
     upcoming = _predict(cases, as_of).select("origin", *KEY, "idle_probability")

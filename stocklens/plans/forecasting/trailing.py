@@ -25,7 +25,8 @@ def horizon_backtest(
     """
     latest = (as_of - timedelta(days=days)).replace(day=1)
     origins = month_starts(add_months(latest, 1 - months), latest)
-    lines = around_origins(keyed(open_extract(spark, source)["invoice_lines"]), origins, max(SALES_HORIZONS), days)
+    lines = keyed(open_extract(spark, source)["invoice_lines"]).select(*KEY, "invoice_date", "quantity_invoiced")
+    lines = around_origins(lines, origins, max(SALES_HORIZONS), days)
     is_history = F.col("invoice_date") < F.col("origin")
     windows = trailing_windows(F.col("origin")) | {"actual": ~is_history}
     cases = window_totals(lines, windows, F.max(is_history).alias("is_case"), key=["origin", *KEY]).where("is_case")

@@ -72,15 +72,16 @@ def correction_impact(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_extract(spark, source)
     tables.check()
     elsewhere = quant_figures(tables, is_staging() & ~is_internal(), staged_elsewhere=F.col("quantity"))
-    keys = per_key(
-        per_key(recency.invoice_dates(tables["invoice_lines"])).withColumn("listed", F.lit(True)),
+    invoiced = per_key(recency.invoice_dates(tables["invoice_lines"])).withColumn("listed", F.lit(True))
+    others = per_key(
         holdings(tables),
         elsewhere,
         recency.order_receipts(tables),
         recency.move_dates(tables, "move_receipt", "move_shipment"),
         recency.transfer_dates(tables),
     )
-    keys = lookup(keyed(keys).where("listed"), categorised_products(tables["product_master"]), "product_code", "inner")
+    keys = keyed(per_key(invoiced, others)).where("listed")
+    keys = lookup(keys, categorised_products(tables["product_master"]), "product_code", "inner")
     keys = keys.withColumns({"purchased": recency.last_purchase(), "sold": recency.last_sale()})
 
     def lead_time(elapsed: bool) -> Column:

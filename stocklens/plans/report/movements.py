@@ -84,13 +84,10 @@ def stock_condition(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _last_dates(tables: Extract, with_transfers: bool = False) -> DataFrame:
-    sources = [
-        recency.order_receipts(tables),
-        recency.move_dates(tables, "move_receipt", "move_shipment"),
-        per_key(recency.invoice_dates(tables["invoice_lines"])),
-    ]
+    invoiced = per_key(recency.invoice_dates(tables["invoice_lines"]))
+    sources = [recency.order_receipts(tables), recency.move_dates(tables, "move_receipt", "move_shipment")]
     dates = [recency.last_purchase().alias("last_po_date"), recency.last_sale().alias("last_so_date")]
     if with_transfers:
         sources.append(recency.transfer_dates(tables))
         dates.append(F.col("last_arrived_date"))
-    return keyed(per_key(*sources)).select(*KEY, *dates)
+    return keyed(per_key(invoiced, per_key(*sources))).select(*KEY, *dates)

@@ -19,8 +19,10 @@ from stocklens.sources.workspace import fresh_folder
 def rates_as_known(invoices: DataFrame, report_dates: Sequence[date]) -> DataFrame:
     """The rates per report date and key, from only the lines that had been loaded before that date."""
     origin = F.col("origin")
-    known = around_origins(invoices, report_dates, max(SALES_HORIZONS)).where(day_of("loaded_at") < origin)
-    sold = window_totals(known, trailing_windows(origin), key=["origin", *KEY])
+    known_on = F.greatest(day_of("loaded_at"), "invoice_date").alias("known_on")
+    lines = invoices.select(*KEY, "invoice_date", known_on, "quantity_invoiced")
+    days = around_origins(lines, report_dates, max(SALES_HORIZONS), grain=["known_on"])
+    sold = window_totals(days.where(F.col("known_on") < origin), trailing_windows(origin), key=["origin", *KEY])
     return sold.select(origin.alias("as_of"), *KEY, *daily_rates())
 
 

@@ -1,15 +1,15 @@
 """A week-by-week plan of purchases and transfers for the whole branch network.
 
-Spark assembles, per product and branch, the forecast demand, the stock and goods on the way, the
-product's supplier and the routes from other branches. Products compete for nothing, so each is
-then planned on its own, from at most one row per branch.
+Each branch's forecast for a week is a need. It can be met from a lot that the company owns, there or
+at another branch, or from outside: by buying, directly or through a distribution centre, or by going
+short. Products compete for nothing, so each is planned on its own, over its branches and weeks.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +17,7 @@ from stocklens.config import DEFAULT_AS_OF, DEFAULT_LEAD_DAYS, KEY
 from stocklens.functions.dates import days_from, moment
 from stocklens.functions.quantities import not_negative, or_zero
 from stocklens.operators import orders
+from stocklens.operators.allocation import cheapest_allocation
 from stocklens.operators.balances import quant_figures, stock_figures
 from stocklens.operators.codes import SYSTEM_A, product_codes
 from stocklens.operators.graphs import shortest_paths
@@ -24,12 +25,21 @@ from stocklens.operators.joins import lookup, measured, spread_out
 from stocklens.operators.measures import having, keyed, per_key
 from stocklens.operators.products import product_facts
 from stocklens.plans.forecasting.demand import FORECAST_DAYS, upcoming_demand
-from stocklens.plans.supply import sourcing
-from stocklens.plans.supply.sourcing import PlanCosts
 from stocklens.sources.extract import Extract, Source, open_extract
 
-# The per-product step travels with its tasks, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sourcing)
+
+@dataclass(frozen=True)
+class PlanCosts:
+    """Costs per unit, as multiples of the product's purchase cost."""
+
+    # Suppliers charge extra for delivering to a shop instead of a distribution centre.
+    shop_delivery: float = 0.08
+    transfer_per_leg: float = 0.02
+    transfer_per_day: float = 0.005
+    holding_per_week: float = 0.005
+    shortage: float = 3.0
+    # What stock is still worth when the plan ends; it keeps goods from being hauled at any price.
+    leftover_value: float = 0.75
 
 
 def network_replenishment_plan(
@@ -42,20 +52,9 @@ def network_replenishment_plan(
     "shortage" is demand that nothing can reach in time. `cost` is null for a product without one.
     """
     tables = open_extract(spark, source)
-    # A product has one row per branch here.
-    product = Window.partitionBy("product_code")
-    falls_short = F.round(F.col("weekly_demand") * weeks) > F.col("stock")
-    holder = F.when(F.col("stock") + F.col("on_order") > 0, F.col("branch_code"))
-    branches = planning_positions(tables, as_of).withColumns(
-        {"needs_plan": F.bool_or(falls_short).over(product), "holders": F.collect_set(holder).over(product)}
-    )
-    useful = F.filter("routes", lambda route: route["from_centre"] | F.array_contains("holders", route["origin"]))
-    problems = (
-        lookup(branches.where("needs_plan"), measured(_inbound_routes(tables, costs)), "branch_code")
-        .withColumns({"routes": useful, "is_centre": _is_centre(tables, "branch_code")})
-        .drop("needs_plan", "holders")
-    )
-    steps = problems.groupBy("product_code").applyInArrow(sourcing.planner(weeks, costs), sourcing.STEP_SCHEMA)
+    centres = tables.conventions.distribution_centre_prefix
+    routes = shortest_paths(orders.transfer_lanes(tables).toDF("origin", "destination", "cost"))
+    steps = cheapest_steps(planning_positions(tables, as_of), routes, weeks, costs, centres)
 
     def start_of(week: str) -> Column:
         return F.date_add(F.lit(as_of), F.col(week) * 7).alias(f"{week}_start")
@@ -64,13 +63,42 @@ def network_replenishment_plan(
         "product_code",
         start_of("week"),
         "action",
-        "supplier_id",
+        F.when(F.col("action") == "purchase", F.col("supplier_id")).alias("supplier_id"),
         "from_branch",
         "to_branch",
         start_of("arrival_week"),
-        "quantity",
-        "cost",
+        F.col("units").cast("double").alias("quantity"),
+        (F.col("units") * F.col("cost") * F.col("unit_cost")).alias("cost"),
+    )
+
+
+def cheapest_steps(positions: DataFrame, routes: DataFrame, weeks: int, costs: PlanCosts, centres: str) -> DataFrame:
+    """The `units` and relative `cost` of each step, from `planning_positions` and `shortest_paths` in hours.
+
+    `centres` is what the codes of distribution centres start with.
+    """
+    own_lots = F.array(
+        F.struct("branch_code", F.lit(0).alias("week"), F.col("stock").alias("units")),
+        F.struct("branch_code", F.col("order_week").alias("week"), F.col("on_order").alias("units")),
+    )
+    # A product has one row, and so at most two lots, per branch.
+    lots = F.collect_list(F.filter(own_lots, lambda lot: lot["units"] > 0)).over(Window.partitionBy("product_code"))
+    branches = positions.withColumn("lots", F.sort_array(F.flatten(lots)))
+
+    # Rounding the running total, and not each week, keeps slow sellers from vanishing.
+    due_before, due_through = (F.round(F.col("weekly_demand") * (F.col("due") + ended)) for ended in (0, 1))
+    needs = (
+        lookup(branches, _inbound(routes, costs), "branch_code")
+        .withColumn("due", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
+        .withColumn("demand", (due_through - due_before).cast("long"))
+        .where(F.col("demand") > 0)
     )
+    offers = F.array_append(_own_offers(weeks, costs), _outside_offer(costs, centres)).alias("offers")
+    terms = ("supplier_id", "lead_weeks", "unit_cost")
+    taken = cheapest_allocation(needs.select(*KEY, "due", "demand", *terms, offers), "product_code")
+
+    steps = having(taken.select("product_code", *terms, "units", F.inline(_steps_of(F.col("offer")))), "action")
+    return per_key(steps, key=steps.drop("units").columns)
 
 
 def planning_positions(tables: Extract, as_of: date) -> DataFrame:
@@ -115,21 +143,71 @@ def _purchase_terms(tables: Extract, as_of: date) -> DataFrame:
     return chosen.select("product_code", "fastest.*").join(unit_costs, "product_code", "full")
 
 
-def _inbound_routes(tables: Extract, costs: PlanCosts) -> DataFrame:
-    """Per branch, the fastest route from each branch that can reach it, with its weeks and relative cost."""
-    paths = shortest_paths(orders.transfer_lanes(tables).toDF("origin", "destination", "cost"))
+def _inbound(routes: DataFrame, costs: PlanCosts) -> DataFrame:
+    """Per branch, a map of the `routes` to it by their origin."""
     days = F.col("cost") / 24
-    route = F.struct(
-        "origin",
-        _is_centre(tables, "origin").alias("from_centre"),
-        _whole_weeks(days).alias("weeks"),
-        (F.col("legs") * costs.transfer_per_leg + days * costs.transfer_per_day).alias("cost"),
+    cost = F.col("legs") * costs.transfer_per_leg + days * costs.transfer_per_day
+    entry = F.struct("origin", _route(F.col("origin"), _whole_weeks(days), cost))
+    by_destination = routes.groupBy(F.col("destination").alias("branch_code"))
+    return measured(by_destination.agg(F.map_from_entries(F.collect_list(entry)).alias("routes")))
+
+
+def _route(origin: Column, weeks: Column | int = 0, cost: Column | float = 0.0) -> Column:
+    return F.struct(origin.alias("origin"), F.lit(weeks).alias("weeks"), F.lit(cost).alias("cost"))
+
+
+def _offer(action: str | None, cost: Column, route: Column, ready: Column, available: Column | None = None) -> Column:
+    """Units that are at a route's origin from week `ready`. There is no price if they would come too late."""
+    in_time = ready + route["weeks"] <= F.col("due")
+    return F.struct(
+        F.when(in_time, cost + route["cost"]).alias("price"),
+        F.lit(available).cast("long").alias("available"),
+        F.lit(action).cast("string").alias("action"),
+        cost.cast("double").alias("cost"),
+        route.alias("route"),
     )
-    return paths.groupBy(F.col("destination").alias("branch_code")).agg(F.collect_list(route).alias("routes"))
 
 
-def _is_centre(tables: Extract, branch: str) -> Column:
-    return F.col(branch).startswith(tables.conventions.distribution_centre_prefix)
+def _own_offers(weeks: int, costs: PlanCosts) -> Column:
+    # Using up a lot forgoes its leftover value, but saves holding it until the plan ends.
+    cost = costs.leftover_value - costs.holding_per_week * (weeks - F.col("due"))
+
+    def offer(lot: Column) -> Column:
+        holder = lot["branch_code"]
+        route = F.when(holder == F.col("branch_code"), _route(holder)).otherwise(F.try_element_at("routes", holder))
+        return _offer(None, cost, route, lot["week"], lot["units"])
+
+    return F.transform("lots", offer)
+
+
+def _outside_offer(costs: PlanCosts, centres: str) -> Column:
+    """The cheapest of going short, buying directly and buying through a distribution centre."""
+
+    def purchase(route: Column) -> Column:
+        cost = F.when(route["origin"].startswith(centres), 1.0).otherwise(1 + costs.shop_delivery)
+        return _offer("purchase", cost, route, F.col("lead_weeks"))
+
+    here = _route(F.col("branch_code"))
+    from_centres = F.filter(F.map_values("routes"), lambda route: route["origin"].startswith(centres))
+    purchases = F.transform(F.array_append(F.coalesce(from_centres, F.array()), here), purchase)
+    offers = F.array_append(purchases, _offer("shortage", F.lit(costs.shortage), here, F.lit(0)))
+    return F.array_min(F.filter(offers, lambda offer: offer["price"].isNotNull()))
+
+
+def _steps_of(offer: Column) -> Column:
+    """What taking an offer means: its own action if it has one, and a transfer if it starts elsewhere."""
+
+    def step(action: Column, origin: Column, destination: Column, start: Column, end: Column, cost: Column) -> Column:
+        fields = "action:string, from_branch:string, to_branch:string, week:int, arrival_week:int, cost:double"
+        return F.struct(action, origin, destination, start, end, cost).cast(f"struct<{fields}>")
+
+    route, branch, due = offer["route"], F.col("branch_code"), F.col("due")
+    sent = due - route["weeks"]
+    ordered = sent - F.when(offer["action"] == "purchase", F.col("lead_weeks")).otherwise(0)
+    return F.array(
+        step(offer["action"], F.lit(None), route["origin"], ordered, sent, offer["cost"]),
+        step(F.when(route["origin"] != branch, "transfer"), route["origin"], branch, sent, due, route["cost"]),
+    )
 
 
 def _whole_weeks(days: Column) -> Column:

@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Split a hot join key over several tasks even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # These rows compress so well that a megabyte of them is too much work to leave to one task.
+    # These rows are narrow and compress well, so by Spark's default sizes a task would get too many.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The report alone generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

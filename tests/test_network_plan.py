@@ -13,26 +13,35 @@ import pytest
 from stocklens import Extract
 from stocklens.config import DEFAULT_AS_OF
 from stocklens.crosscheck import sql_for
-from stocklens.plans.supply.network_plan import network_replenishment_plan, planning_positions
-from stocklens.plans.supply.sourcing import PlanCosts, cheapest_flows, cheapest_steps
-from tests.support import exactly
+from stocklens.operators.allocation import cheapest_flows
+from stocklens.plans.supply.network_plan import (
+    PlanCosts,
+    cheapest_steps,
+    network_replenishment_plan,
+    planning_positions,
+)
+from tests.support import exactly, frame, rows_of
 
 WEEKS = 8
+POSITIONS = (
+    "product_code string, branch_code string, weekly_demand double, stock long, on_order long, order_week int, "
+    "lead_weeks int, supplier_id long, unit_cost double"
+)
 
 
-def branch(code: str, weekly_demand: float = 0, stock: int = 0, routes: dict | None = None, **others) -> dict:
-    """A branch's row for one product; `routes` maps origins to their weeks and cost."""
-    inbound = [
-        {"origin": origin, "from_centre": origin.startswith("DC"), "weeks": weeks, "cost": cost}
-        for origin, (weeks, cost) in (routes or {}).items()
-    ]
-    row = {"branch_code": code, "weekly_demand": weekly_demand, "stock": stock, "routes": inbound}
-    return row | {"on_order": 0, "order_week": 0, "lead_weeks": 1, "is_centre": code.startswith("DC")} | others
+def branch(code: str, weekly_demand=0, stock=0, on_order=0, order_week=0, lead_weeks=1) -> tuple:
+    return "P1", code, weekly_demand, stock, on_order, order_week, lead_weeks
 
 
-def plan(*branches: dict, weeks: int) -> list[tuple]:
-    steps = cheapest_steps(list(branches), weeks, PlanCosts())
-    return sorted((step.action, step.week, step.from_branch, step.to_branch, units) for step, units in steps.items())
+@pytest.fixture
+def plan(spark):
+    def steps(*branches: tuple, weeks: int, hours: dict[tuple[str, str], int] | None = None) -> list[tuple]:
+        lanes = [(*lane, duration, 1) for lane, duration in (hours or {}).items()]
+        routes = frame(spark, lanes, "origin string, destination string, cost long, legs int")
+        chosen = cheapest_steps(frame(spark, branches, POSITIONS), routes, weeks, PlanCosts(), "DC")
+        return rows_of(chosen, "action", "week", "from_branch", "to_branch", "units")
+
+    return steps
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -52,22 +61,22 @@ def test_flows_cost_as_little_as_the_best_of_all_assignments(seed):
         assert flows[flows > 0] @ price[flows > 0] == min(price[chosen, units].sum() for chosen in possible)
 
 
-def test_stock_and_orders_are_used_before_anything_is_bought():
+def test_stock_and_orders_are_used_before_anything_is_bought(plan):
     assert plan(branch("BR1", 5, stock=7, on_order=5, order_week=2), weeks=3) == [("purchase", 0, None, "BR1", 3)]
 
 
-def test_demand_that_nothing_can_reach_in_time_is_a_shortage():
-    steps = plan(branch("BR1", 2, routes={"BR2": (1, 0.1)}, lead_weeks=5), branch("BR2", stock=9), weeks=2)
+def test_demand_that_nothing_can_reach_in_time_is_a_shortage(plan):
+    steps = plan(branch("BR1", 2, lead_weeks=5), branch("BR2", stock=9), weeks=2, hours={("BR2", "BR1"): 168})
     assert steps == [("shortage", 0, None, "BR1", 2), ("transfer", 0, "BR2", "BR1", 2)]
 
 
-def test_a_branch_lends_stock_that_it_can_buy_again_in_time():
-    steps = plan(branch("BR1", 1, routes={"BR2": (0, 0.1)}), branch("BR2", 1, stock=2), weeks=2)
+def test_a_branch_lends_stock_that_it_can_buy_again_in_time(plan):
+    steps = plan(branch("BR1", 1), branch("BR2", 1, stock=2), weeks=2, hours={("BR2", "BR1"): 24})
     assert steps == [("purchase", 0, None, "BR1", 1), ("purchase", 0, None, "BR2", 1), ("transfer", 0, "BR2", "BR1", 1)]
 
 
-def test_purchases_go_through_a_centre_when_that_is_cheaper_and_there_is_time():
-    steps = plan(branch("BR1", 1, stock=1, routes={"DC1": (1, 0.03), "DC2": (0, 0.5)}), weeks=3)
+def test_purchases_go_through_a_centre_when_that_is_cheaper_and_there_is_time(plan):
+    steps = plan(branch("BR1", 1, stock=1), weeks=3, hours={("DC1", "BR1"): 100, ("DC2", "BR1"): 200})
     assert steps == [("purchase", 0, None, "BR1", 1), ("purchase", 0, None, "DC1", 1), ("transfer", 1, "DC1", "BR1", 1)]
 
 
