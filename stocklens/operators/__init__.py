@@ -1 +1,5 @@
-"""DataFrame building blocks that the jobs in `stocklens.plans` are composed of."""
+"""DataFrame building blocks that the jobs in `stocklens.plans` are composed of.
+
+A *key* is a product code and a branch code, and a *whole key* one in which neither is null.
+*Figures* are the other columns of rows that `measures.per_key` is going to reduce.
+"""

@@ -1,8 +1,8 @@
 """Following references of any depth: chains, trees, clusters and routes.
 
-Every pass at least doubles the distance covered, so the number of passes is the logarithm of the longest
-path. Loops are allowed everywhere. Each pass is stored in the shared folder, which keeps plans
-short and spares a lost executor's replacement from redoing earlier passes.
+Every pass at least doubles the distance covered, so the number of passes is the logarithm of the
+longest path. Loops are allowed everywhere. Each pass is stored in the shared folder, which keeps
+plans short and spares a lost executor's replacement from redoing earlier passes.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from stocklens.operators.joins import fits_broadcast, lookup
 from stocklens.operators.measures import stack
 from stocklens.sources.workspace import materialize
 
+# While the links fit a broadcast, this many jumps in one pass cost little more than a single one.
+_BROADCAST_JUMPS = 7
+
 
 def chain_ends(links: DataFrame) -> DataFrame:
     """Follow (`node`, `target`) links, at most one per node, until a node has no link.
@@ -31,8 +34,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
     finished: list[DataFrame] = []
     while True:
         onward = stack(pending, *finished).toDF("target", "onward_target", "onward_hops", "onward_ended")
-        # With the links broadcast, further jumps in the same pass cost next to nothing.
-        for _ in range(7 if fits_broadcast(onward) else 1):
+        for _ in range(_BROADCAST_JUMPS if fits_broadcast(onward) else 1):
             pending = lookup(pending, onward, "target").select("node", *jump)
         jumped = materialize(pending)
         finished.append(jumped.where("ended"))

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.functions.quantities import or_zero
-from stocklens.operators.measures import having, per_key, stack
+from stocklens.operators.measures import non_null, per_key, stack
 from stocklens.sources.workspace import materialize
 
 # The most rows of one key that a single task is left to produce.
 ROWS_PER_TASK = 50_000
+# Up to this many copies of a row are made where the row is.
 _FEW_COPIES = 8
+# Repeats compress so well that only a table this small is not worth checking for hot keys.
 _TINY_TABLE_BYTES = 2**19
 
 
@@ -48,22 +50,19 @@ def lookup(
         rows = per_key(rows, key=[*on, *grain])
     # Spark cannot split a join that reuses the partitioning of an aggregate. A null-safe condition
     # always gets its own shuffle, and means the same here as the table has no null keys.
-    return join_with_nulls(rows, having(table, *on), on, how)
+    return join_with_nulls(rows, non_null(table, *on), on, how)
 
 
-def fan_out(
-    rows: DataFrame, repeats: DataFrame, on: Sequence[str], rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def fan_out(rows: DataFrame, repeats: DataFrame, on: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Left join to a table that may repeat a key any number of times.
 
     Adaptive execution never splits the right side of a left join, so hot keys are counted first
     and their repeats dealt into as many shares as they need.
     """
     on = list(on)
-    # Repeats compress so well that a table can fit a broadcast and still hold millions of them.
     if fits_broadcast(repeats) and _estimated_bytes(repeats) <= _TINY_TABLE_BYTES:
         return rows.join(F.broadcast(repeats), on, "left")
-    shares = having(repeats, *on).groupBy(*on).agg(F.ceil(F.count("*") / rows_per_task).alias("shares"))
+    shares = non_null(repeats, *on).groupBy(*on).agg(F.ceil(F.count("*") / rows_per_task).alias("shares"))
     hot_keys = materialize(shares.where(F.col("shares") > 1))
     if hot_keys.isEmpty():
         return rows.join(repeats, on, "left")

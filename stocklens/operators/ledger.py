@@ -12,13 +12,13 @@ from stocklens.functions.dates import day_of, moment
 from stocklens.functions.quantities import zero_filled
 from stocklens.operators.codes import SYSTEM_B, location_branches, product_codes
 from stocklens.operators.joins import lookup
-from stocklens.operators.measures import having, per_key
+from stocklens.operators.measures import non_null, per_key
 from stocklens.sources.extract import Extract
 
 
 def done_moves(tables: Extract) -> DataFrame:
     """Completed, dated moves with their `from_branch` and `to_branch`, null outside the company."""
-    moves = having(tables["stock_moves"], "move_date").where(F.col("move_state") == "done")
+    moves = non_null(tables["stock_moves"], "move_date").where(F.col("move_state") == "done")
     branches = location_branches(tables, SYSTEM_B)
     moves = lookup(moves, branches.toDF("location_id", "from_branch"), "location_id")
     return lookup(moves, branches.toDF("location_dest_id", "to_branch"), "location_dest_id")
@@ -26,7 +26,7 @@ def done_moves(tables: Extract) -> DataFrame:
 
 def with_product_code(tables: Extract, moves: DataFrame, grain: list[str] | None = None) -> DataFrame:
     """Swap `product_id` for `product_code`, leaving out products without one. See `lookup` for `grain`."""
-    products = having(product_codes(tables, SYSTEM_B), "product_code")
+    products = non_null(product_codes(tables, SYSTEM_B), "product_code")
     return lookup(moves, products, "product_id", "inner", grain).drop("product_id")
 
 
@@ -46,7 +46,7 @@ def stock_ledger(tables: Extract) -> DataFrame:
         F.when(F.col("incoming"), quantity).alias("quantity_in"),
         F.when(~F.col("incoming"), quantity).alias("quantity_out"),
     )
-    sides = with_product_code(tables, having(sides, "branch_code"), grain=["branch_code", "ledger_date"])
+    sides = with_product_code(tables, non_null(sides, "branch_code"), grain=["branch_code", "ledger_date"])
     days = zero_filled(per_key(sides, key=[*KEY, "ledger_date"]), "quantity_in", "quantity_out")
     change = F.col("quantity_in") - F.col("quantity_out")
     return days.withColumn("closing_balance", F.sum(change).over(by_ledger_date()))

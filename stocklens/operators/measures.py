@@ -34,14 +34,14 @@ def per_key(*parts: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     return rows.groupBy(*key).agg(*figures) if figures else rows.distinct()
 
 
-def having(rows: DataFrame, *names: str) -> DataFrame:
+def non_null(rows: DataFrame, *names: str) -> DataFrame:
     """The rows in which all named columns are filled. Unlike `dropna`, this reaches the scan."""
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
 def keyed(rows: DataFrame) -> DataFrame:
     """The rows that have both a product code and a branch code."""
-    return having(rows, *KEY)
+    return non_null(rows, *KEY)
 
 
 def rollup_level(first: str, second: str) -> Column:

@@ -13,7 +13,7 @@ from stocklens.functions.dates import days_from, seconds_from
 from stocklens.functions.quantities import or_zero
 from stocklens.operators.codes import SYSTEM_A, branch_codes, product_codes
 from stocklens.operators.joins import lookup
-from stocklens.operators.measures import having
+from stocklens.operators.measures import non_null
 from stocklens.operators.ranking import quantiles_from_counts
 from stocklens.operators.timeline import with_nearest_event_days
 from stocklens.sources.extract import Extract
@@ -71,7 +71,7 @@ def with_first_receipt(purchases: DataFrame, pickings: DataFrame) -> DataFrame:
 
 def median_lead_days(purchases: DataFrame) -> DataFrame:
     """Per supplier, the `median_days` and number of `deliveries` of orders `with_first_receipt`."""
-    counts = having(purchases, "supplier_id", "actual_days").groupBy("supplier_id", "actual_days").count()
+    counts = non_null(purchases, "supplier_id", "actual_days").groupBy("supplier_id", "actual_days").count()
     deliveries = F.sum("count").alias("deliveries")
     return quantiles_from_counts(counts, ["supplier_id"], "actual_days", {"median_days": Fraction(1, 2)}, deliveries)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.operators.measures import having
+from stocklens.operators.measures import non_null
 
 
 def product_attributes(master: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def product_facts(master: DataFrame, *names: str) -> DataFrame:
 
     Where rows disagree, the highest cost wins, and the lowest value of any other column.
     """
-    products = having(master, "default_code").withColumnRenamed("default_code", "product_code")
+    products = non_null(master, "default_code").withColumnRenamed("default_code", "product_code")
     if not names:
         return products.select("product_code").distinct()
     chosen = [(F.max if name == "unit_cost" else F.min)(name).alias(name) for name in names]
@@ -32,4 +32,4 @@ def product_facts(master: DataFrame, *names: str) -> DataFrame:
 
 def categorised_products(master: DataFrame) -> DataFrame:
     """The `product_category` of each product that has one."""
-    return product_facts(having(master, "product_category"), "product_category")
+    return product_facts(non_null(master, "product_category"), "product_category")

@@ -17,7 +17,7 @@ from stocklens.functions.dates import day_of
 from stocklens.operators import codes, orders
 from stocklens.operators.codes import SYSTEM_A, SYSTEM_B
 from stocklens.operators.joins import lookup
-from stocklens.operators.measures import having
+from stocklens.operators.measures import non_null
 from stocklens.sources.extract import Extract
 
 
@@ -31,7 +31,7 @@ def order_receipts(tables: Extract) -> DataFrame:
     by_name = orders.done_pickings(tables).groupBy("order_name").agg(latest)
     by_order = lookup(orders.headers(tables, orders.PURCHASE), by_name, "order_name", "inner")
 
-    branches = having(codes.branch_codes(tables, SYSTEM_A), "branch_code")
+    branches = non_null(codes.branch_codes(tables, SYSTEM_A), "branch_code")
     lines = lookup(orders.lines(tables, orders.PURCHASE), branches, "branch_id", "inner")
     lines = lookup(lines, by_order.select("order_id", "order_receipt"), "order_id").select(
         "product_id", "branch_code", "order_receipt", F.lit(True).alias("has_order_receipt")
@@ -56,7 +56,7 @@ def move_dates(tables: Extract, *kinds: str) -> DataFrame:
         return F.when(applies, F.struct(F.lit(kind).alias("kind"), place.alias("location_id")))
 
     moves = tables["stock_moves"].where(reduce(operator.or_, (test_and_place[kind][0] for kind in kinds)))
-    events = having(moves.select("product_id", "move_date", F.inline(F.array(*map(event, kinds)))), "kind")
+    events = non_null(moves.select("product_id", "move_date", F.inline(F.array(*map(event, kinds)))), "kind")
     dated = lookup(events, codes.location_branches(tables, SYSTEM_B), "location_id").select(
         "product_id",
         "branch_code",

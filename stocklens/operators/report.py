@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stocklens.config import COVER_HORIZON, Corrections
 from stocklens.functions import indicators
-from stocklens.operators.measures import having
+from stocklens.operators.measures import non_null
 from stocklens.operators.position import RATE_NAMES, key_summary, stock_position, zero_fill_measures
 from stocklens.operators.ranking import with_row_number
 from stocklens.sources.extract import Extract
@@ -64,4 +64,4 @@ def build_report(tables: Extract, as_of: date, corrections: Corrections = Correc
 
 
 def _reportable(position: DataFrame) -> DataFrame:
-    return zero_fill_measures(having(position, "product_category"))
+    return zero_fill_measures(non_null(position, "product_category"))

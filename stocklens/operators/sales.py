@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stocklens.config import KEY, SALES_HORIZONS
 from stocklens.functions.dates import in_days_before, in_days_starting, monday_of, week_number
 from stocklens.functions.quantities import TICKS_PER_UNIT, spread_over, total
-from stocklens.operators.measures import having, keyed, per_key
+from stocklens.operators.measures import keyed, non_null, per_key
 
 
 def trailing_windows(as_of: date | Column, horizons: Sequence[int] = SALES_HORIZONS) -> dict[str, Column]:
@@ -33,9 +33,9 @@ def window_totals(
     return _in_parts(lines).groupBy(*key).agg(*totals, *others)
 
 
-def daily_rates(horizons: Sequence[int] = SALES_HORIZONS, name: str = "avg_day_{}") -> list[Column]:
-    """Summed `sold_Nd` columns as units per calendar day, however new the product is."""
-    return [spread_over(f"sold_{days}d", days).alias(name.format(days)) for days in horizons]
+def daily_rates(horizons: Sequence[int] = SALES_HORIZONS) -> list[Column]:
+    """Summed `sold_Nd` columns as `avg_day_N`: units per calendar day, however new the product is."""
+    return [spread_over(f"sold_{days}d", days).alias(f"avg_day_{days}") for days in horizons]
 
 
 def sales_velocity(invoices: DataFrame, as_of: date, horizons: Sequence[int] = SALES_HORIZONS) -> DataFrame:
@@ -54,7 +54,7 @@ def sales_figures(invoices: DataFrame, as_of: date, days: int, name: str) -> Dat
 
 def product_sales(invoices: DataFrame, as_of: date, days: int, name: str) -> DataFrame:
     """Each product's net quantity over the last `days` days, with or without a branch, as `name`."""
-    lines = having(recent_lines(invoices, as_of, days), "product_code")
+    lines = non_null(recent_lines(invoices, as_of, days), "product_code")
     return lines.groupBy("product_code").agg(total("quantity_invoiced").alias(name))
 
 
@@ -74,7 +74,7 @@ def sold_and_returned() -> list[Column]:
 
 def daily_demand(invoices: DataFrame) -> DataFrame:
     """Net `quantity` per key and `invoice_date` with a line. A key has at most one row per day."""
-    lines = having(invoices, *KEY, "invoice_date")
+    lines = non_null(invoices, *KEY, "invoice_date")
     return lines.groupBy(*KEY, "invoice_date").agg(total("quantity_invoiced").alias("quantity"))
 
 

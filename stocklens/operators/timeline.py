@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stocklens.functions.dates import day_of
 from stocklens.operators.joins import lookup
-from stocklens.operators.measures import having, per_key
+from stocklens.operators.measures import non_null, per_key
 
 
 def with_nearest_event_days(
@@ -25,8 +25,8 @@ def with_nearest_event_days(
     dated = rows.withColumn("_day", day_of(at))
     day_key = [*key, "_day"]
     days = per_key(
-        having(dated, *key, at).select(*day_key, F.lit(True).alias("asked")),
-        having(events, *key, event_at).select(
+        non_null(dated, *key, at).select(*day_key, F.lit(True).alias("asked")),
+        non_null(events, *key, event_at).select(
             *key, day_of(event_at).alias("_day"), F.col(event_at).alias("_last_event")
         ),
         key=day_key,

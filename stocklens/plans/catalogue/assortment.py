@@ -11,7 +11,7 @@ from stocklens.config import DEFAULT_AS_OF, KEY
 from stocklens.functions.quantities import ratio
 from stocklens.operators.balances import stock_figures
 from stocklens.operators.joins import lookup
-from stocklens.operators.measures import having, per_key, stack
+from stocklens.operators.measures import non_null, per_key, stack
 from stocklens.operators.products import product_facts
 from stocklens.operators.sales import sales_figures, sales_only
 from stocklens.operators.similarity import branch_similarity
@@ -38,7 +38,7 @@ def assortment_recommendations(
         stock_figures(tables["stock_balances"], "physical_stock"),
     )
     carried = materialize(keys.where((F.col("sold") > 0) | (F.col("physical_stock") > 0)))
-    sold = having(carried, "sold").select(*KEY, "sold")
+    sold = non_null(carried, "sold").select(*KEY, "sold")
 
     current = product_facts(tables["product_master"], "product_category", "replaced_by").where("replaced_by IS NULL")
     # Each product's votes are cast and added up in one partition, so they are never shuffled.

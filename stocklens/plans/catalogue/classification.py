@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stocklens.functions.text import words_of
 from stocklens.operators.joins import lookup, measured
-from stocklens.operators.measures import having
+from stocklens.operators.measures import non_null
 from stocklens.operators.products import product_facts
 from stocklens.sources.extract import Source, open_extract
 from stocklens.sources.workspace import materialize
@@ -58,4 +58,4 @@ def _word_counts(products: DataFrame, words: DataFrame) -> DataFrame:
     counts = words.groupBy("word", category).agg(F.count("*").alias("uses"))
     counts = counts.withColumn("all_uses", F.sum("uses").over(Window.partitionBy("word")))
     sizes = products.groupBy(category).agg(F.count("*").alias("category_size"))
-    return measured(lookup(having(counts, "category"), sizes, "category"))
+    return measured(lookup(non_null(counts, "category"), sizes, "category"))

@@ -12,7 +12,7 @@ from stocklens.functions.quantities import or_zero, with_doubles
 from stocklens.functions.text import normal_code
 from stocklens.operators.graphs import chain_ends, connected_components
 from stocklens.operators.joins import lookup
-from stocklens.operators.measures import having
+from stocklens.operators.measures import non_null
 from stocklens.operators.products import product_facts
 from stocklens.operators.sales import product_sales
 from stocklens.sources.extract import Source, open_extract
@@ -32,7 +32,7 @@ def product_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
         }
     )
     # Codes that share a barcode are tied to the lowest of them: one edge each, not one per pair.
-    lowest_codes = having(records, "barcode", "code").groupBy("barcode").agg(F.min("code").alias("other"))
+    lowest_codes = non_null(records, "barcode", "code").groupBy("barcode").agg(F.min("code").alias("other"))
     own_id = F.concat_ws(" ", F.lit("record"), "erp", "product_id")
     nodes = materialize(
         lookup(records, lowest_codes, "barcode").select(
@@ -61,7 +61,7 @@ def successor_demand(spark: SparkSession, source: Source, as_of: date = DEFAULT_
     """
     tables = open_extract(spark, source)
     products = product_facts(tables["product_master"], "replaced_by")
-    successors = chain_ends(having(products, "replaced_by").toDF("node", "target"))
+    successors = chain_ends(non_null(products, "replaced_by").toDF("node", "target"))
     is_current = F.col("replaced_by").isNull()
     traced = materialize(
         products.join(successors.withColumnRenamed("node", "product_code"), "product_code", "left")

@@ -12,7 +12,7 @@ from stocklens.functions.quantities import from_ticks, or_zero, ratio, ticks, wi
 from stocklens.operators import sales
 from stocklens.operators.balances import stock_figures
 from stocklens.operators.joins import lookup, measured
-from stocklens.operators.measures import having, per_key
+from stocklens.operators.measures import non_null, per_key
 from stocklens.operators.products import categorised_products, product_facts
 from stocklens.operators.ranking import with_running_total
 from stocklens.sources.extract import Source, open_extract
@@ -74,7 +74,7 @@ def abc_classification(
 def return_rates(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, days: int = 180) -> DataFrame:
     """Returns as a share of gross sales per product and for its category; net rates hide them."""
     tables = open_extract(spark, source)
-    lines = having(sales.recent_lines(tables["invoice_lines"], as_of, days), "product_code")
+    lines = non_null(sales.recent_lines(tables["invoice_lines"], as_of, days), "product_code")
     products = lines.groupBy("product_code").agg(*sales.sold_and_returned())
     products = products.join(categorised_products(tables["product_master"]), "product_code", "left")
     category_rate = ratio(F.sum("returned_quantity"), F.sum("sold_quantity")).alias("category_return_rate")

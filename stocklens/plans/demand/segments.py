@@ -13,7 +13,7 @@ from stocklens.config import DEFAULT_AS_OF
 from stocklens.functions.dates import add_months
 from stocklens.functions.quantities import ratio, total
 from stocklens.operators.joins import lookup, measured
-from stocklens.operators.measures import having
+from stocklens.operators.measures import non_null
 from stocklens.operators.sales import recent_lines, sales_only
 from stocklens.sources.extract import Source, open_extract
 from stocklens.sources.workspace import materialize
@@ -51,7 +51,7 @@ def seasonal_segments(
 def _profiles(invoices: DataFrame, as_of: date, min_months: int) -> DataFrame:
     """Per regularly sold product, its `peak_month` and its share of sales in each month of the year."""
     sales = sales_only(recent_lines(invoices, as_of, (as_of - add_months(as_of, -24)).days))
-    monthly = having(sales, "product_code").groupBy("product_code", F.trunc("invoice_date", "month").alias("month"))
+    monthly = non_null(sales, "product_code").groupBy("product_code", F.trunc("invoice_date", "month").alias("month"))
     by_month = F.array(*(total("sold", F.month("month") == month) for month in MONTHS))
     products = (
         monthly.agg(F.sum("quantity_invoiced").alias("sold"))

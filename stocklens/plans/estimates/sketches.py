@@ -11,7 +11,7 @@ from stocklens.config import COVER_HORIZON, DEFAULT_AS_OF, KEY
 from stocklens.functions.quantities import ratio
 from stocklens.operators.cover import stock_and_sales
 from stocklens.operators.joins import lookup
-from stocklens.operators.measures import having, keyed, rollup_level
+from stocklens.operators.measures import keyed, non_null, rollup_level
 from stocklens.operators.products import categorised_products
 from stocklens.operators.sales import recent_lines, sales_only
 from stocklens.operators.similarity import branch_similarity
@@ -34,7 +34,7 @@ def approx_active_products(spark: SparkSession, source: Source, target: str | No
     One sketch per branch and month is stored. The totals come from these alone, and dashboards can
     combine them for any other selection with ``hll_union_agg``.
     """
-    sales = having(sales_only(open_extract(spark, source)["invoice_lines"]), *KEY, "invoice_date")
+    sales = non_null(sales_only(open_extract(spark, source)["invoice_lines"]), *KEY, "invoice_date")
     summaries = sales.groupBy("branch_code", F.trunc("invoice_date", "month").alias("month_start")).agg(
         F.count("*").alias("line_count"),
         # The sketch would skip empty text, which is a code like any other.

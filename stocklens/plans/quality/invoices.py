@@ -9,7 +9,7 @@ from stocklens.config import KEY
 from stocklens.functions.quantities import total, with_doubles
 from stocklens.functions.text import normal_code
 from stocklens.operators.joins import lookup, measured, repeat_rows
-from stocklens.operators.measures import having
+from stocklens.operators.measures import non_null
 from stocklens.operators.products import product_facts
 from stocklens.sources.extract import Source, open_extract
 from stocklens.sources.tables import SnapshotTable
@@ -76,7 +76,7 @@ def source_overlap_invoices(
 
     # The systems ran side by side only briefly; a narrow first pass spares all other days the shuffle.
     shared_days = measured(lines.groupBy("invoice_date").agg(pairs).where("pairs > 0").select("invoice_date"))
-    candidates = lookup(having(lines, *twin), shared_days, "invoice_date", "left_semi")
+    candidates = lookup(non_null(lines, *twin), shared_days, "invoice_date", "left_semi")
     twins = candidates.select("line_id", "data_type", *twin).distinct().groupBy(*twin).agg(pairs)
     return with_doubles(
         twins.where("pairs > 0")
@@ -96,7 +96,7 @@ def invoice_code_repairs(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_extract(spark, source)
     known = product_facts(tables["product_master"])
     unknown = (
-        having(tables["invoice_lines"], "product_code")
+        non_null(tables["invoice_lines"], "product_code")
         .groupBy("product_code")
         .agg(F.count("*").alias("line_count"), total("quantity_invoiced").alias("quantity"))
         .join(known, "product_code", "left_anti")

@@ -12,7 +12,7 @@ from stocklens.functions.quantities import or_zero, with_doubles, zero_filled
 from stocklens.operators import recency
 from stocklens.operators.balances import quant_figures
 from stocklens.operators.joins import lookup
-from stocklens.operators.measures import having, keyed, per_key
+from stocklens.operators.measures import keyed, non_null, per_key
 from stocklens.operators.position import holdings, key_spine
 from stocklens.operators.products import categorised_products
 from stocklens.sources.extract import Source, open_extract
@@ -41,7 +41,7 @@ def report_exclusions(spark: SparkSession, source: Source) -> DataFrame:
     explained = lookup(keys, _master_rows(tables["product_master"]), "product_code").select(
         *KEY, reason.alias("reason"), or_zero("total_physical").alias("hidden_physical")
     )
-    return with_doubles(having(explained, "reason"))
+    return with_doubles(non_null(explained, "reason"))
 
 
 def report_key_fanout(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stocklens.functions.quantities import total
 from stocklens.operators.codes import SYSTEM_A, SYSTEM_B
-from stocklens.operators.measures import having, stack
+from stocklens.operators.measures import non_null, stack
 from stocklens.sources.extract import Extract, Source, open_extract
 from stocklens.sources.schemas import SCHEMAS, TEXT
 from stocklens.sources.tables import SnapshotTable
@@ -95,7 +95,7 @@ def _pointers(tables: Extract, link: Link) -> DataFrame:
 
 
 def _candidates(tables: Extract, target: Target) -> DataFrame:
-    return having(tables[target.table], target.column).select(*_address(target, target.column))
+    return non_null(tables[target.table], target.column).select(*_address(target, target.column))
 
 
 def _address(target: Target, column: str, erp: str | None = None) -> list[Column]:

@@ -15,7 +15,7 @@ from stocklens.functions.quantities import from_ticks, ticks, total, with_double
 from stocklens.operators.balances import quants_at
 from stocklens.operators.codes import SYSTEM_A, locations, product_codes
 from stocklens.operators.joins import lookup, measured
-from stocklens.operators.measures import having
+from stocklens.operators.measures import non_null
 from stocklens.operators.products import product_facts
 from stocklens.operators.ranking import quantiles_from_counts, with_row_number
 from stocklens.sources.extract import Source, open_extract
@@ -51,7 +51,7 @@ def staging_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     reasons = F.explode(F.array(*(F.when(is_staged_for(reason), reason) for reason in STAGING_REASONS)))
     places = locations(tables, SYSTEM_A).select("location_id", "branch_code", reasons.alias("staging_reason"))
     return with_doubles(
-        lookup(tables["stock_quants"], having(places, "staging_reason"), "location_id", "inner")
+        lookup(tables["stock_quants"], non_null(places, "staging_reason"), "location_id", "inner")
         .groupBy("branch_code", "staging_reason")
         .agg(
             F.count("*").alias("quant_count"),

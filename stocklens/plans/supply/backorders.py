@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stocklens.functions.dates import days_from
 from stocklens.operators.graphs import chain_ends
 from stocklens.operators.joins import lookup
-from stocklens.operators.measures import having
+from stocklens.operators.measures import non_null
 from stocklens.sources.extract import Source, open_extract
 
 
@@ -25,7 +25,7 @@ def backorder_chains(spark: SparkSession, source: Source) -> DataFrame:
         F.when(state.isin("done", "cancel"), 0).otherwise(1).alias("open"),
         F.when(state == "done", F.col("date_done")).alias("done"),
     )
-    links = lookup(having(pickings, "target"), pickings.select("node").toDF("target"), "target", "left_semi")
+    links = lookup(non_null(pickings, "target"), pickings.select("node").toDF("target"), "target", "left_semi")
     backorders = (
         chain_ends(links)
         .join(pickings, "node")

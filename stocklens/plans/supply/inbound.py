@@ -13,7 +13,7 @@ from stocklens.functions.dates import days_from, moment
 from stocklens.functions.quantities import not_negative, ratio, with_doubles
 from stocklens.operators import orders
 from stocklens.operators.graphs import shortest_paths
-from stocklens.operators.measures import having
+from stocklens.operators.measures import non_null
 from stocklens.operators.ranking import quantiles_from_counts
 from stocklens.sources.extract import Source, open_extract
 from stocklens.sources.workspace import materialize
@@ -22,8 +22,8 @@ from stocklens.sources.workspace import materialize
 def supplier_lead_times(spark: SparkSession, source: Source) -> DataFrame:
     """Days from order to first receipt per supplier, with exact quantiles, and the share on time."""
     tables = open_extract(spark, source)
-    purchases = having(orders.headers(tables, orders.PURCHASE), "supplier_id")
-    received = having(orders.with_first_receipt(purchases, orders.done_pickings(tables)), "actual_days")
+    purchases = non_null(orders.headers(tables, orders.PURCHASE), "supplier_id")
+    received = non_null(orders.with_first_receipt(purchases, orders.done_pickings(tables)), "actual_days")
     counts = received.groupBy("supplier_id", "actual_days").agg(
         F.count("*").alias("count"),
         F.count("planned_days").alias("planned"),
@@ -44,7 +44,7 @@ def supplier_lead_times(spark: SparkSession, source: Source) -> DataFrame:
 def supplier_fill_rates(spark: SparkSession, source: Source) -> DataFrame:
     """How completely each supplier delivered its finished orders. A surplus on one line fills no other."""
     tables = open_extract(spark, source)
-    finished = having(orders.headers(tables, orders.PURCHASE), "supplier_id").where(F.col("order_status") == "done")
+    finished = non_null(orders.headers(tables, orders.PURCHASE), "supplier_id").where(F.col("order_status") == "done")
     lines = orders.lines(tables, orders.PURCHASE).where(F.col("ordered_quantity") > 0)
     missing = F.least(not_negative(orders.open_quantity()), F.col("ordered_quantity"))
     by_order = lines.groupBy("order_id").agg(

@@ -22,7 +22,7 @@ from stocklens.operators.balances import quant_figures, stock_figures
 from stocklens.operators.codes import SYSTEM_A, product_codes
 from stocklens.operators.graphs import shortest_paths
 from stocklens.operators.joins import lookup, measured, spread_out
-from stocklens.operators.measures import having, keyed, per_key
+from stocklens.operators.measures import keyed, non_null, per_key
 from stocklens.operators.products import product_facts
 from stocklens.plans.forecasting.demand import FORECAST_DAYS, upcoming_demand
 from stocklens.sources.extract import Extract, Source, open_extract
@@ -97,7 +97,7 @@ def cheapest_steps(positions: DataFrame, routes: DataFrame, weeks: int, costs: P
     terms = ("supplier_id", "lead_weeks", "unit_cost")
     taken = cheapest_allocation(needs.select(*KEY, "due", "demand", *terms, offers), "product_code")
 
-    steps = having(taken.select("product_code", *terms, "units", F.inline(_steps_of(F.col("offer")))), "action")
+    steps = non_null(taken.select("product_code", *terms, "units", F.inline(_steps_of(F.col("offer")))), "action")
     return per_key(steps, key=steps.drop("units").columns)
 
 
@@ -131,7 +131,7 @@ def planning_positions(tables: Extract, as_of: date) -> DataFrame:
 
 def _purchase_terms(tables: Extract, as_of: date) -> DataFrame:
     """Per product: its `unit_cost`, and of those it was bought from, the fastest supplier and its `lead_days`."""
-    purchases = having(orders.headers(tables, orders.PURCHASE), "supplier_id")
+    purchases = non_null(orders.headers(tables, orders.PURCHASE), "supplier_id")
     pickings = orders.done_pickings(tables).where(F.col("date_done") < moment(as_of))
     suppliers = orders.median_lead_days(orders.with_first_receipt(purchases, pickings))
 

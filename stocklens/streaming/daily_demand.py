@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stocklens.functions.dates import day_of
 from stocklens.functions.quantities import or_zero, with_doubles
-from stocklens.operators.measures import having, stack
+from stocklens.operators.measures import non_null, stack
 from stocklens.operators.sales import sold_and_returned
 from stocklens.streaming.runner import FILES_PER_BATCH, StreamRun, in_range_of, merged_into
 
@@ -28,7 +28,7 @@ def stream_daily_demand(
 ) -> DataFrame:
     """Keep each branch's daily lines, sales and returns current; late lines correct past days."""
     run = StreamRun(spark, source, target, files_per_batch, interval)
-    feed = having(run.feed("invoice_lines"), "invoice_date").select(
+    feed = non_null(run.feed("invoice_lines"), "invoice_date").select(
         "line_id",
         F.shiftright("line_id", 6).alias("block"),
         *DAY_KEY,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stocklens.config import KEY
 from stocklens.functions.quantities import with_doubles
-from stocklens.operators.measures import having, per_key
+from stocklens.operators.measures import non_null, per_key
 from stocklens.operators.recency import move_dates
 from stocklens.sources.extract import open_extract
 from stocklens.sources.tables import WITHDRAWN
@@ -47,7 +47,7 @@ def stream_location_balance(
 ) -> DataFrame:
     """Keep the stock of each product at each location current. A balance that reaches 0 is deleted."""
     run = StreamRun(spark, source, target, files_per_batch, interval)
-    moves = having(run.feed("stock_moves"), "product_id", "location_id", "location_dest_id", "quantity")
+    moves = non_null(run.feed("stock_moves"), "product_id", "location_id", "location_dest_id", "quantity")
 
     def posting(location: str, change: Column) -> Column:
         return F.struct(F.col(location).alias("location_id"), change.alias("balance"))

@@ -16,7 +16,7 @@ from stocklens.config import DEFAULT_AS_OF, KEY
 from stocklens.functions.dates import day_of, days_from
 from stocklens.functions.quantities import with_doubles
 from stocklens.operators.ledger import done_moves, with_product_code
-from stocklens.operators.measures import having, keyed, stack
+from stocklens.operators.measures import keyed, non_null, stack
 from stocklens.operators.sales import sales_only
 from stocklens.sources.extract import Extract, open_extract
 from stocklens.sources.tables import WITHDRAWN
@@ -44,8 +44,8 @@ def stream_uninvoiced_shipments(
     still_open = run.table("open_shipments", ["move_id"], shipments.schema)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        new_shipments = having(batch, "move_id").select(*shipments.columns)
-        new_invoices = having(batch, "invoice_date").select(*invoices.columns).distinct()
+        new_shipments = non_null(batch, "move_id").select(*shipments.columns)
+        new_invoices = non_null(batch, "invoice_date").select(*invoices.columns).distinct()
         in_reach = invoiced.read(in_range_of(_clearing_days(new_shipments), "invoice_date"))
         opened = _match(new_shipments, stack(in_reach, new_invoices), "left_anti")
         cleared = _match(still_open.read(), new_invoices, "left_semi").withColumn(WITHDRAWN, F.lit(True))
@@ -65,7 +65,7 @@ def _shipments(tables: Extract) -> DataFrame:
 
 
 def _invoices(lines: DataFrame) -> DataFrame:
-    lines = having(sales_only(lines), *KEY, "invoice_date").where(F.col("data_type") == "erp_b")
+    lines = non_null(sales_only(lines), *KEY, "invoice_date").where(F.col("data_type") == "erp_b")
     return lines.select("invoice_date", *KEY, F.col("quantity_invoiced").alias("quantity"))
 
 
