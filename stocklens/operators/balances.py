@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from stocklens.config import KEY
 from stocklens.functions.locations import is_internal, is_staging, is_transit
-from stocklens.operators.codes import SYSTEM_A, locations, product_codes
+from stocklens.operators.codes import CODE_TABLES, SYSTEM_A, locations, product_codes
 from stocklens.operators.joins import lookup
 from stocklens.operators.measures import keyed, per_key
 from stocklens.sources.extract import Extract
 
+QUANT_TABLES = ("stock_quants", "stock_locations", *CODE_TABLES)
+
 
 def on_hand_stock(balances: DataFrame) -> DataFrame:
     """The rows of the distribution-centre and branch stock views, stacked and not summed."""
@@ -31,6 +33,7 @@ def stock_figures(balances: DataFrame, *names: str) -> DataFrame:
 
 def located_stock(tables: Extract) -> DataFrame:
     """Every quant with its product and branch codes, and whether it is in transit or staged."""
+    tables.open(*QUANT_TABLES)
     placed = lookup(tables["stock_quants"], locations(tables, SYSTEM_A), "location_id")
     return lookup(placed, product_codes(tables, SYSTEM_A), "product_id").select(
         "quant_id",
@@ -49,6 +52,7 @@ def quants_at(tables: Extract, at: Column) -> DataFrame:
 
 def quant_figures(tables: Extract, at: Column, **figures: Column) -> DataFrame:
     """Figures of the quants whose location meets `at`, with their keys, for `per_key`."""
+    tables.open(*QUANT_TABLES)
     rows = quants_at(tables, at).withColumns(figures).select("product_id", "branch_code", *figures)
     return lookup(rows, product_codes(tables, SYSTEM_A), "product_id", grain=["branch_code"]).drop("product_id")
 

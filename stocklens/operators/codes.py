@@ -15,6 +15,8 @@ from stocklens.sources.extract import Extract
 SYSTEM_A = "a"
 SYSTEM_B = "b"
 
+CODE_TABLES = ("erp_products", "erp_branches")
+
 
 def product_codes(tables: Extract, erp: str) -> DataFrame:
     products = tables["erp_products"].where(F.col("erp") == erp)

@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from stocklens.config import KEY
 from stocklens.functions.dates import day_of, moment
 from stocklens.functions.quantities import zero_filled
-from stocklens.operators.codes import SYSTEM_B, location_branches, product_codes
+from stocklens.operators.codes import CODE_TABLES, SYSTEM_B, location_branches, product_codes
 from stocklens.operators.joins import lookup
 from stocklens.operators.measures import non_null, per_key
 from stocklens.sources.extract import Extract
 
+MOVE_TABLES = ("stock_moves", "stock_locations", *CODE_TABLES)
+
 
 def done_moves(tables: Extract) -> DataFrame:
     """Completed, dated moves with their `from_branch` and `to_branch`, null outside the company."""
+    tables.open(*MOVE_TABLES)
     moves = non_null(tables["stock_moves"], "move_date").where(F.col("move_state") == "done")
     branches = location_branches(tables, SYSTEM_B)
     moves = lookup(moves, branches.toDF("location_id", "from_branch"), "location_id")

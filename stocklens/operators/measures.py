@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from stocklens.config import KEY
 
+_SKETCH_SHARDS = 256
+
 
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of all parts; a column that a part lacks is null in its rows."""
@@ -34,6 +36,15 @@ def per_key(*parts: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     return rows.groupBy(*key).agg(*figures) if figures else rows.distinct()
 
 
+def in_shards(rows: DataFrame, *group: Column | str) -> GroupedData:
+    """Group rows for building sketches, which are then to be merged per `group`.
+
+    Every task sends on a sketch for each of its groups. Merging these in shards first keeps a
+    single task from receiving one from every task of a very large scan.
+    """
+    return rows.withColumn("shard", F.spark_partition_id() % _SKETCH_SHARDS).groupBy(*group, "shard")
+
+
 def non_null(rows: DataFrame, *names: str) -> DataFrame:
     """The rows in which all named columns are filled. Unlike `dropna`, this reaches the scan."""
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in names))

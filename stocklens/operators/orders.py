@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from stocklens.functions.dates import days_from, seconds_from
 from stocklens.functions.quantities import or_zero
-from stocklens.operators.codes import SYSTEM_A, branch_codes, product_codes
+from stocklens.operators.codes import CODE_TABLES, SYSTEM_A, branch_codes, product_codes
 from stocklens.operators.joins import lookup
 from stocklens.operators.measures import non_null
 from stocklens.operators.ranking import quantiles_from_counts
 from stocklens.operators.timeline import with_nearest_event_days
 from stocklens.sources.extract import Extract
 
+ORDER_TABLES = ("order_headers", "order_lines", *CODE_TABLES)
+
 PURCHASE = "purchase"
 TRANSFER = "transfer"
 
@@ -36,6 +38,7 @@ def lines(tables: Extract, order_type: str) -> DataFrame:
 
 def awaited_lines(tables: Extract, *order_types: str) -> DataFrame:
     """Lines of confirmed purchases or shipped transfers, with their `eta` and the key they are bound for."""
+    tables.open(*ORDER_TABLES)
     is_awaited = reduce(
         operator.or_,
         ((F.col("order_type") == kind) & (F.col("order_status") == AWAITED_STATUS[kind]) for kind in order_types),

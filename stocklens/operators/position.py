@@ -11,7 +11,7 @@ from stocklens.config import KEY, SALES_HORIZONS, Corrections
 from stocklens.functions.locations import is_staging, is_transit
 from stocklens.functions.quantities import ratio, zero_filled
 from stocklens.operators import recency
-from stocklens.operators.balances import on_hand_stock, quant_figures, stock_figures
+from stocklens.operators.balances import QUANT_TABLES, on_hand_stock, quant_figures, stock_figures
 from stocklens.operators.codes import is_merchandise
 from stocklens.operators.joins import fan_out
 from stocklens.operators.measures import per_key, stack
@@ -58,6 +58,7 @@ def holdings(tables: Extract, internal_staging: bool = False) -> DataFrame:
 
 def key_spine(tables: Extract) -> DataFrame:
     """The keys with holdings or an invoice of any date, null codes included, and their holdings."""
+    tables.open("invoice_lines", "stock_balances", "open_purchases", *QUANT_TABLES)
     invoiced = tables["invoice_lines"].select(*KEY, F.lit(True).alias("listed"))
     return per_key(holdings(tables), invoiced).where("listed")
 
@@ -70,7 +71,7 @@ def invoice_summary(invoices: DataFrame, as_of: date) -> DataFrame:
 
 def key_summary(tables: Extract, as_of: date, corrections: Corrections = Corrections()) -> DataFrame:
     """One row per key seen in any source, `listed` or not, with its exact sums and latest dates."""
-    tables.check()
+    tables.open()
     sources = [
         holdings(tables, corrections.internal_staging),
         recency.order_receipts(tables),

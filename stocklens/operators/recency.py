@@ -17,6 +17,7 @@ from stocklens.functions.dates import day_of
 from stocklens.operators import codes, orders
 from stocklens.operators.codes import SYSTEM_A, SYSTEM_B
 from stocklens.operators.joins import lookup
+from stocklens.operators.ledger import MOVE_TABLES
 from stocklens.operators.measures import non_null
 from stocklens.sources.extract import Extract
 
@@ -26,6 +27,7 @@ def order_receipts(tables: Extract) -> DataFrame:
 
     Pickings name an order and not a line, so all products of an order share its receipts.
     """
+    tables.open("stock_pickings", *orders.ORDER_TABLES)
     shift = F.make_dt_interval(hours=F.lit(tables.conventions.receipt_shift_hours))
     latest = (F.max("date_done") + shift).alias("order_receipt")
     by_name = orders.done_pickings(tables).groupBy("order_name").agg(latest)
@@ -45,6 +47,7 @@ def move_dates(tables: Extract, *kinds: str) -> DataFrame:
     A move from the suppliers is a receipt at its destination's branch, and a move to the buyers a
     shipment at its source's. A direct delivery is both. The moves are read once.
     """
+    tables.open(*MOVE_TABLES)
     source, destination = F.col("location_id"), F.col("location_dest_id")
     test_and_place = {
         "move_receipt": (source == tables.conventions.supplier_location, destination),
@@ -73,6 +76,7 @@ def invoice_dates(invoices: DataFrame) -> DataFrame:
 
 def transfer_arrivals(tables: Extract) -> DataFrame:
     """Every transfer line at its destination. Its eta counts unless the status denies arrival."""
+    tables.open(*orders.ORDER_TABLES)
     destinations = codes.branch_codes(tables, SYSTEM_A, "destination_branch_id")
     transfers = lookup(orders.headers(tables, orders.TRANSFER), destinations, "destination_branch_id")
     transfers = transfers.select("order_id", "branch_code", "eta", "order_status")

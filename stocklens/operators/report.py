@@ -40,9 +40,9 @@ def with_indicators(position: DataFrame, elapsed_lead_times: bool = False) -> Da
     )
 
 
-def report_rows(tables: Extract, summary: DataFrame) -> DataFrame:
+def report_rows(tables: Extract, summary: DataFrame, corrections: Corrections = Corrections()) -> DataFrame:
     """The report's rows for the keys of a `key_summary`, without numbers."""
-    return with_indicators(_reportable(stock_position(tables, summary)))
+    return with_indicators(_reportable(stock_position(tables, summary, corrections)), corrections.elapsed_lead_times)
 
 
 def number_rows(rows: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ def around_origins(
         return F.col("invoice_date").between(F.date_sub(first, days_before), F.date_add(last, days_from - 1))
 
     lines = lines.where(close_to(F.lit(min(origins)), F.lit(max(origins))))
-    days = per_key(_in_parts(lines), key=[*KEY, "invoice_date", *grain])
+    days = per_key(_in_parts(lines).drop("quantity_invoiced"), key=[*KEY, "invoice_date", *grain])
     # A key's days are brought side by side first. Their copies are then summed where they are made,
     # without being shuffled.
     return (
@@ -117,13 +117,13 @@ def around_origins(
 
 
 def _in_parts(lines: DataFrame) -> DataFrame:
-    """Swap `quantity_invoiced`, unless that is done, for its `whole` units and its `fraction` in ticks.
+    """Split `quantity_invoiced`, unless that is done, into its `whole` units and its `fraction` in ticks.
 
     Spark unpacks and repacks every decimal sum for every row, in or out of its window. Adding up
     the two parts as integers is just as exact, and lighter to compute and shuffle.
     """
-    if "quantity_invoiced" not in lines.columns:
+    if "whole" in lines.columns:
         return lines
     quantity = F.col("quantity_invoiced")
     parts = {"whole": quantity.cast("long"), "fraction": (quantity * TICKS_PER_UNIT).cast("long") % TICKS_PER_UNIT}
-    return lines.withColumns(parts).drop("quantity_invoiced")
+    return lines.withColumns(parts)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.operators.measures import keyed
+from stocklens.operators.measures import in_shards, keyed
 from stocklens.operators.ranking import with_row_number
 
 # Theta sketches of 2^12 hashes are exact for smaller ranges, and otherwise within about 0.01.
@@ -18,8 +18,9 @@ def branch_similarity(rows: DataFrame) -> DataFrame:
     Each branch is first reduced to one sketch of fixed size. Only sketches are compared, so a
     product that sells everywhere adds no work.
     """
-    ranges = keyed(rows).groupBy("branch_code")
-    ranges = ranges.agg(F.theta_sketch_agg(F.xxhash64("product_code"), RANGE_PRECISION).alias("range"))
+    sketch = F.theta_sketch_agg(F.xxhash64("product_code"), RANGE_PRECISION).alias("range")
+    shards = in_shards(keyed(rows), "branch_code").agg(sketch)
+    ranges = shards.groupBy("branch_code").agg(F.theta_union_agg("range", RANGE_PRECISION).alias("range"))
     ranges = with_row_number(ranges, "number", [F.asc("branch_code")])
 
     later = ranges.where(F.col("number") > 1).toDF("second_branch", "second_range", "second_number")

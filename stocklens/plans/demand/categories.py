@@ -43,7 +43,10 @@ def category_sales_growth(spark: SparkSession, source: Source, as_of: date = DEF
 
 
 def seasonal_indices(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, years: int = 2) -> DataFrame:
-    """Month-of-year demand factors per category, for adjusting the flat trailing rates to the season."""
+    """Month-of-year demand factors per category, for adjusting the flat trailing rates to the season.
+
+    A month's index is its daily rate over the category's daily rate in the last `years` years.
+    """
     tables = open_extract(spark, source)
     days = (as_of - add_months(as_of, -12 * years)).days
     days_in_month = Counter((as_of - timedelta(days=age)).month for age in range(1, days + 1))

@@ -23,7 +23,10 @@ CLASS_B_PERCENT = 95
 
 
 def top_sellers(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, top: int = 10) -> DataFrame:
-    """The best-selling products of each category at each branch in the last 30 days, with their stock."""
+    """The best-selling products of each category at each branch in the last 30 days, with their stock.
+
+    `category_share` is a product's part of all net sales in its category at that branch.
+    """
     tables = open_extract(spark, source)
     sold = per_key(sales.sales_figures(tables["invoice_lines"], as_of, 30, "sold_30d")).where("sold_30d > 0")
     sold = lookup(sold, categorised_products(tables["product_master"]), "product_code", "inner")
@@ -49,7 +52,10 @@ def top_sellers(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF
 def abc_classification(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, days: int = 365
 ) -> DataFrame:
-    """Class products A, B or C by their share of the cost of goods sold, to focus stock control."""
+    """Class products A, B or C by their share of the cost of goods sold, to focus stock control.
+
+    From the highest value down, class A makes up the first 80% of the total and class B the next 15%.
+    """
     tables = open_extract(spark, source)
     sold = sales.product_sales(tables["invoice_lines"], as_of, days, "sold")
     costed = sold.join(product_facts(tables["product_master"], "unit_cost"), "product_code")

@@ -46,7 +46,11 @@ def weekly_demand_series(
 
 
 def demand_patterns(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, weeks: int = 52) -> DataFrame:
-    """Class demand as smooth, erratic, intermittent or lumpy, to show where an average rate misleads."""
+    """Class demand as smooth, erratic, intermittent or lumpy, to show where an average rate misleads.
+
+    Only weeks with positive net sales count. Demand is smooth if they are frequent and alike in size,
+    erratic if only frequent, intermittent if only alike, and lumpy if neither.
+    """
     demand = weekly_demand(open_extract(spark, source)["invoice_lines"], as_of, weeks)
     size = ticks("quantity")
     keys = (
@@ -95,7 +99,11 @@ def demand_trend(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_O
 def demand_spikes(
     spark: SparkSession, source: Source, days: int = 60, deviations: int = 4, min_selling_days: int = 10
 ) -> DataFrame:
-    """Days on which a product sold far above its level of the `days` days before; they distort the rates."""
+    """Days on which a product sold far above its level of the `days` days before; they distort the rates.
+
+    A spike is more than `deviations` standard deviations above the mean of those days, counting days
+    without lines as 0. At least `min_selling_days` of them must have had sales.
+    """
     demand = daily_demand(open_extract(spark, source)["invoice_lines"]).withColumns(
         {"day": F.unix_date("invoice_date"), "size": ticks("quantity")}
     )

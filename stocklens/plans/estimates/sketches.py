@@ -11,7 +11,7 @@ from stocklens.config import COVER_HORIZON, DEFAULT_AS_OF, KEY
 from stocklens.functions.quantities import ratio
 from stocklens.operators.cover import stock_and_sales
 from stocklens.operators.joins import lookup
-from stocklens.operators.measures import keyed, non_null, rollup_level
+from stocklens.operators.measures import in_shards, keyed, non_null, rollup_level
 from stocklens.operators.products import categorised_products
 from stocklens.operators.sales import recent_lines, sales_only
 from stocklens.operators.similarity import branch_similarity
@@ -35,11 +35,14 @@ def approx_active_products(spark: SparkSession, source: Source, target: str | No
     combine them for any other selection with ``hll_union_agg``.
     """
     sales = non_null(sales_only(open_extract(spark, source)["invoice_lines"]), *KEY, "invoice_date")
-    summaries = sales.groupBy("branch_code", F.trunc("invoice_date", "month").alias("month_start")).agg(
+    shards = in_shards(sales, "branch_code", F.trunc("invoice_date", "month").alias("month_start")).agg(
         F.count("*").alias("line_count"),
         # The sketch would skip empty text, which is a code like any other.
         F.hll_sketch_agg(F.xxhash64("product_code"), DISTINCT_PRECISION).alias("products"),
     )
+    summaries = shards.groupBy("branch_code", "month_start").agg(
+        F.sum("line_count").alias("line_count"), F.hll_union_agg("products").alias("products")
+    )
     stored = SnapshotTable(spark, target or fresh_folder(spark, "active_products")).replace(summaries)
     totals = stored.cube("branch_code", "month_start").agg(
         rollup_level("branch", "month"),
@@ -68,15 +71,13 @@ def approx_frequent_products(spark: SparkSession, source: Source, share: float =
     The cut is made a tenth lower, so that counting error cannot hide a product that qualifies.
     """
     cut = share * 0.9
-    most = int(1 / cut) + 1
-    counters = F.lit(max(TRACKED_PRODUCTS, int(100 / share)))
-    branches = (
-        keyed(open_extract(spark, source)["invoice_lines"])
-        .groupBy("branch_code")
-        .agg(
-            F.count("*").alias("branch_lines"),
-            F.call_function("approx_top_k", F.col("product_code"), F.lit(most), counters).alias("leaders"),
-        )
+    counters = max(TRACKED_PRODUCTS, int(100 / share))
+    shards = in_shards(keyed(open_extract(spark, source)["invoice_lines"]), "branch_code").agg(
+        F.count("*").alias("lines"), F.expr(f"approx_top_k_accumulate(product_code, {counters})").alias("sketch")
+    )
+    branches = shards.groupBy("branch_code").agg(
+        F.sum("lines").alias("branch_lines"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {int(2 / cut)})").alias("leaders"),
     )
     leaders = F.inline("leaders").alias("product_code", "estimated_lines")
     frequent = F.col("estimated_lines") >= F.col("branch_lines") * cut

@@ -19,12 +19,20 @@ from stocklens.sources.extract import Source, open_extract
 
 
 def stock_ledger(spark: SparkSession, source: Source) -> DataFrame:
-    """Quantity in, quantity out and closing balance per product, branch and day with a movement."""
+    """Quantity in, quantity out and closing balance per product, branch and day with a movement.
+
+    Completed moves count where they cross into or out of a branch. Balances start from 0 and may be
+    negative.
+    """
     return with_doubles(ledger.stock_ledger(open_extract(spark, source)))
 
 
 def stockout_spells(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Periods during which a branch had none of a product, and how long each lasted."""
+    """Periods during which a branch had none of a product, and how long each lasted.
+
+    A spell is a run of days with a ledger balance of 0 or less. One that lasts to `as_of` has no
+    `restocked_date`.
+    """
     stocked = F.col("closing_balance") > 0
     # The rows of one spell are those with the same number of stocked rows before them.
     spells = (
@@ -52,7 +60,10 @@ def stockout_spells(spark: SparkSession, source: Source, as_of: date = DEFAULT_A
 def inventory_turnover(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, days: int = 180
 ) -> DataFrame:
-    """Stock turns and days in stock per product and branch, from time-weighted balances."""
+    """Stock turns and days in stock per product and branch, from time-weighted balances.
+
+    Turnover is the quantity issued in the last `days` days over their mean stock, a negative one as 0.
+    """
     start = F.lit(as_of - timedelta(days=days))
     days_held = _days_held_since(start)
     stocked = F.col("closing_balance") > 0

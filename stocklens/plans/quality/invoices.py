@@ -54,7 +54,12 @@ class InvoiceStore:
 
 
 def invoice_fact_load(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Load the invoice feed into a fact table and a quarantine, and account for every row written."""
+    """Load the invoice feed into a fact table and a quarantine, and account for every row written.
+
+    Of identical rows one goes on and the others are a "repeat". A line is "loaded" if it has a product,
+    branch, date and quantity and the master knows its product; otherwise its outcome names the first
+    fault. Returned are the lines and quantity per source system and outcome.
+    """
     tables = open_extract(spark, source)
     store = InvoiceStore(spark, target or fresh_folder(spark, "invoice_facts"))
     store.load(tables["invoice_lines"], tables["product_master"])

@@ -19,9 +19,13 @@ from stocklens.sources.extract import Source, open_extract
 
 
 def report_exclusions(spark: SparkSession, source: Source) -> DataFrame:
-    """The product and branch pairs that some input knows and the report omits, with the reason."""
+    """The product and branch pairs that some input knows and the report omits, with the reason.
+
+    A pair may have no product code, be staged without being merchandise, be seen only in movements, or
+    have a product that is not in the master or has no category. `hidden_physical` is its stock on hand.
+    """
     tables = open_extract(spark, source)
-    tables.check()
+    tables.open()
     movements = (
         recency.order_receipts(tables),
         recency.move_dates(tables, "move_receipt", "move_shipment"),
@@ -70,7 +74,7 @@ def correction_impact(spark: SparkSession, source: Source) -> DataFrame:
     It shows what dashboards will notice before they are moved to the corrected report.
     """
     tables = open_extract(spark, source)
-    tables.check()
+    tables.open()
     elsewhere = quant_figures(tables, is_staging() & ~is_internal(), staged_elsewhere=F.col("quantity"))
     invoiced = per_key(recency.invoice_dates(tables["invoice_lines"])).withColumn("listed", F.lit(True))
     others = per_key(

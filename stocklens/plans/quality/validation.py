@@ -66,7 +66,7 @@ def input_validation(spark: SparkSession, source: Source, target: str | None = N
     An input with a missing or mistyped column raises `SchemaMismatch` before anything is counted.
     """
     tables = open_extract(spark, source)
-    tables.check(*{side.table for side in (*LINKS, *TARGETS)})
+    tables.open(*{side.table for side in (*LINKS, *TARGETS)})
     pointers = stack(*(_pointers(tables, link) for link in LINKS)).groupBy("link", *_ADDRESS).count()
     candidates = stack(*(_candidates(tables, pointee) for pointee in TARGETS)).groupBy(*_ADDRESS).count()
     candidates = candidates.toDF(*(f"own_{name}" for name in _ADDRESS), "matches")

@@ -40,7 +40,12 @@ def inventory_report(
     target: str | None = None,
     corrections: Corrections = Corrections(),
 ) -> DataFrame:
-    """Stock, sales rates, last movement dates and days of cover for every product at every branch."""
+    """Stock, sales rates, last movement dates and days of cover for every product at every branch.
+
+    It lists the keys of `key_spine` whose product has a category, numbered by branch and then product.
+    Days of cover and the sale condition go by the 60-day rate. See `publish_report` for how it is
+    stored.
+    """
     target = target or fresh_folder(spark, "inventory_report")
     return with_doubles(publish_report(spark, source, target, as_of, corrections))
 

@@ -21,14 +21,21 @@ from stocklens.sources.extract import Source, open_extract
 def sales_velocity(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, horizons: Sequence[int] = SALES_HORIZONS
 ) -> DataFrame:
-    """Average units sold per calendar day over each trailing window, per product and branch."""
+    """Average units sold per calendar day over each trailing window, per product and branch.
+
+    A window ends the day before `as_of`. Returns count against sales, so a rate may be negative.
+    """
     return sales.sales_velocity(open_extract(spark, source)["invoice_lines"], as_of, horizons)
 
 
 def days_of_cover(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, horizon: int = COVER_HORIZON
 ) -> DataFrame:
-    """How many days the physical and the sellable stock of each on-hand row will last."""
+    """How many days the physical and the sellable stock of each on-hand row will last.
+
+    At a rate of 0 the days are null, and `day_of_supply_with_overflow` is 9999999 so that it sorts
+    last.
+    """
     tables = open_extract(spark, source)
     stock = zero_filled(on_hand_stock(tables["stock_balances"]), "physical_stock", "sales_stock")
     sold = per_key(sales.sales_figures(tables["invoice_lines"], as_of, horizon, f"sold_{horizon}d"))

@@ -3,19 +3,21 @@
 Beside the mart's rows lies the exact per-key summary they were made from. A refresh reads only the
 new invoice lines, adds them to the summaries of their keys and rewrites only those keys' rows.
 
-The summary is stored last, together with the load time it is complete up to. A run that stops
-earlier leaves that mark where it was; the next run starts from the same summary and replaces the
-same rows, so every line counts exactly once.
+A refresh stores the summary last, together with the load time it is complete up to. One that stops
+earlier leaves that mark where it was; the next starts from the same summary and replaces the same
+rows, so every line counts exactly once.
 """
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import asdict
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocklens.config import DEFAULT_AS_OF, KEY
+from stocklens.config import DEFAULT_AS_OF, KEY, Corrections
 from stocklens.functions.dates import moment
 from stocklens.functions.quantities import with_doubles
 from stocklens.operators.joins import join_with_nulls
@@ -28,32 +30,28 @@ from stocklens.sources.workspace import fresh_folder, materialize
 
 
 class RefreshableMart:
-    """The report's rows, without numbers, in a folder that later invoice loads are merged into."""
+    """The rows of the report for `as_of`, without numbers, in a folder that later invoice loads are merged into."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, as_of: date, corrections: Corrections = Corrections()):
         self.rows = KeyedTable(spark, f"{folder}/rows", KEY)
         self.summary = KeyedTable(spark, f"{folder}/summary", KEY)
+        self.as_of = as_of
+        self.corrections = corrections
+        self._edition = {"as_of": as_of.isoformat(), "corrections": asdict(corrections)}
 
     @property
-    def as_of(self) -> date | None:
-        """The report date of the stored mart; None unless its last build ran to the end."""
-        if self.summary.exists and self.rows.notes["build"] == self.summary.notes["build"]:
-            return date.fromisoformat(self.summary.notes["as_of"])
-        return None
+    def is_built(self) -> bool:
+        """Whether the folder's last build was for this date and these corrections, and ran to its end."""
+        notes = self.summary.notes
+        return notes.get("edition") == self._edition and notes["build"] == self.rows.notes.get("build")
 
-    def build(self, tables: Extract, as_of: date, loaded_before: date | datetime) -> None:
+    def build(self, tables: Extract, loaded_before: date | datetime) -> None:
         """Store the mart afresh, from the invoice lines loaded before the given time."""
-        invoices = tables["invoice_lines"].where(F.col("loaded_at") < moment(loaded_before))
-        summary = materialize(key_summary(tables.replacing(invoice_lines=invoices), as_of))
-        notes = {
-            "build": self.rows.notes.get("build", 0) + 1,
-            "as_of": as_of.isoformat(),
-            "loaded_before": loaded_before.isoformat(),
-            "refresh": 0,
-        }
-        history = {"refresh_action": F.lit("kept"), "refresh": F.lit(0)}
-        self.rows.replace(report_rows(tables, summary).withColumns(history), notes)
-        self.summary.replace(summary, notes)
+        known = tables.replacing(invoice_lines=tables["invoice_lines"].where(_loaded_before(loaded_before)))
+        notes = {"edition": self._edition, "build": uuid.uuid4().hex, "mark": loaded_before.isoformat(), "refresh": 0}
+        self.summary.replace(key_summary(known, self.as_of, self.corrections), notes)
+        rows = report_rows(tables, self.summary.read(), self.corrections)
+        self.rows.replace(rows.withColumns({"refresh_action": F.lit("kept"), "refresh": F.lit(0)}), notes)
 
     def refresh(self, tables: Extract) -> None:
         """Merge in the lines loaded since the last build or refresh, whatever dates they bear.
@@ -61,37 +59,29 @@ class RefreshableMart:
         Lines with the same `loaded_at` must reach the invoice table together. The other tables must
         be those the mart was built from; a new snapshot of them calls for a new build.
         """
-        if self.as_of is None:
-            raise FileNotFoundError(f"{self.rows.path} must be built before it can be refreshed")
-        batch = tables["invoice_lines"].where(F.col("loaded_at") >= moment(self._loaded_before()))
-        newest = batch.agg(F.max("loaded_at")).first()[0]
+        if not self.is_built:
+            raise FileNotFoundError(f"{self.rows.path} must be built for {self.as_of} before it can be refreshed")
+        batch = tables["invoice_lines"].where(~_loaded_before(datetime.fromisoformat(self.summary.notes["mark"])))
+        (newest,) = batch.agg(F.max("loaded_at")).first()
         if newest is None:
             return
-        notes = {
-            **self.summary.notes,
-            "loaded_before": (newest + timedelta(microseconds=1)).isoformat(),
-            "refresh": self.summary.notes["refresh"] + 1,
-        }
-
-        added = materialize(invoice_summary(batch.where(F.col("loaded_at") <= moment(newest)), self.as_of))
-        stored = self.summary.read()
-        touched = join_with_nulls(stored, added, KEY, "left_semi").withColumn("was_listed", F.col("listed"))
-        merged = materialize(per_key(touched, added))
-
-        rows = join_with_nulls(report_rows(tables, merged), merged.select(*KEY, "was_listed"), KEY, "inner")
-        action = F.when(F.col("was_listed"), "updated").otherwise("inserted")
-        history = {"refresh_action": action, "refresh": F.lit(notes["refresh"])}
-        self.rows.upsert(rows.withColumns(history).drop("was_listed"), notes)
-        self.summary.upsert(merged.to(stored.schema), notes)
+        mark = newest + timedelta(microseconds=1)
+        notes = {**self.summary.notes, "mark": mark.isoformat(), "refresh": self.summary.notes["refresh"] + 1}
 
-    def read(self) -> DataFrame:
-        """The mart's rows; `refresh_action` says what the latest refresh did to each."""
-        latest = F.col("refresh") == self.rows.notes["refresh"]
-        action = F.when(latest, F.col("refresh_action")).otherwise("kept")
-        return self.rows.read().withColumn("refresh_action", action).drop("refresh")
+        added = materialize(invoice_summary(batch.where(_loaded_before(mark)), self.as_of))
+        touched = join_with_nulls(self.summary.read(), added, KEY, "left_semi")
+        merged = materialize(per_key(touched.withColumn("was_listed", F.col("listed")), added))
+
+        action = F.when(F.col("was_listed"), "updated").otherwise("inserted").alias("refresh_action")
+        actions = merged.select(*KEY, action, F.lit(notes["refresh"]).alias("refresh"))
+        self.rows.upsert(join_with_nulls(report_rows(tables, merged, self.corrections), actions, KEY, "inner"), notes)
+        self.summary.upsert(merged.to(self.summary.schema), notes)
 
-    def _loaded_before(self) -> datetime:
-        return datetime.fromisoformat(self.summary.notes["loaded_before"])
+    def read(self) -> DataFrame:
+        """The mart's rows; `refresh_action` says whether the latest refresh kept, updated or inserted each."""
+        rows = self.rows.read()
+        action = F.when(F.col("refresh") == self.rows.notes["refresh"], F.col("refresh_action")).otherwise("kept")
+        return rows.withColumn("refresh_action", action).drop("refresh")
 
 
 def inventory_mart_refresh(
@@ -99,6 +89,7 @@ def inventory_mart_refresh(
     source: Source,
     as_of: date = DEFAULT_AS_OF,
     target: str | None = None,
+    corrections: Corrections = Corrections(),
     open_days: int = 7,
 ) -> DataFrame:
     """Merge newly loaded and late invoices into the stored mart, with the outcome of a full rebuild.
@@ -107,8 +98,12 @@ def inventory_mart_refresh(
     `open_days` days before that date.
     """
     tables = open_extract(spark, source)
-    mart = RefreshableMart(spark, target or fresh_folder(spark, "inventory_mart"))
-    if mart.as_of != as_of:
-        mart.build(tables, as_of, loaded_before=as_of - timedelta(days=open_days))
+    mart = RefreshableMart(spark, target or fresh_folder(spark, "inventory_mart"), as_of, corrections)
+    if not mart.is_built:
+        mart.build(tables, loaded_before=as_of - timedelta(days=open_days))
     mart.refresh(tables)
     return with_doubles(mart.read())
+
+
+def _loaded_before(mark: date | datetime) -> Column:
+    return F.col("loaded_at") < moment(mark)

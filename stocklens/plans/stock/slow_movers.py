@@ -21,7 +21,11 @@ from stocklens.sources.extract import Source, open_extract
 
 
 def slow_mover_ranking(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Rank each branch's stocked products from slowest to fastest, by whole days of supply."""
+    """Rank each branch's stocked products from slowest to fastest, by whole days of supply.
+
+    Supply is sellable stock at the 60-day rate. Products without net sales come first, larger stocks
+    ahead.
+    """
     stocked = stock_and_sales(open_extract(spark, source), as_of).where(F.col("sales_stock") > 0)
     whole_days = whole_quotient(F.col("sales_stock") * COVER_HORIZON, F.col("sold_60d"))
     supply_days = F.when(F.col("sold_60d") > 0, whole_days).otherwise(ENDLESS_COVER).alias("supply_days")
@@ -31,7 +35,11 @@ def slow_mover_ranking(spark: SparkSession, source: Source, as_of: date = DEFAUL
 
 
 def dead_stock(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, days: int = 180) -> DataFrame:
-    """Stock unsold at its branch for `days` days, its cost, and how many other branches still sell it."""
+    """Stock unsold at its branch for `days` days, its cost, and how many other branches still sell it.
+
+    Only lines with a positive quantity dated before `as_of` are sales. Stock that never sold has no
+    date.
+    """
     tables = open_extract(spark, source)
     sales = keyed(sales_only(tables["invoice_lines"])).where(F.col("invoice_date") < F.lit(as_of))
     keys = per_key(

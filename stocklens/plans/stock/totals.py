@@ -40,7 +40,11 @@ def network_stock(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stock_rollup(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Stock, sales and days of inventory by branch, by category, by both and overall, none counted twice."""
+    """Stock, sales and days of inventory by branch, by category, by both and overall, none counted twice.
+
+    Each product counts in one category; those without any are left out. `rollup_level` names the
+    grouping.
+    """
     tables = open_extract(spark, source)
     stock = stock_figures(tables["stock_balances"], "physical_stock", "sales_stock")
     keys = per_key(

@@ -25,7 +25,10 @@ AGE_LIMITS = (30, 60, 90, 180)
 
 
 def stock_aging(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Quantity and cost of the stock in internal locations by age band, per branch and category."""
+    """Quantity and cost of the stock in internal locations by age band, per branch and category.
+
+    Quants of products without a cost add nothing to the value, and are counted as `uncosted_quants`.
+    """
     tables = open_extract(spark, source)
     quants = quants_at(tables, is_internal()).where(F.col("quantity") > 0)
     quants = quants.select(

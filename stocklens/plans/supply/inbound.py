@@ -20,7 +20,10 @@ from stocklens.sources.workspace import materialize
 
 
 def supplier_lead_times(spark: SparkSession, source: Source) -> DataFrame:
-    """Days from order to first receipt per supplier, with exact quantiles, and the share on time."""
+    """Days from order to first receipt per supplier, with exact quantiles, and the share on time.
+
+    An order's receipt is the first completed picking with its name that is not earlier than the order.
+    """
     tables = open_extract(spark, source)
     purchases = non_null(orders.headers(tables, orders.PURCHASE), "supplier_id")
     received = non_null(orders.with_first_receipt(purchases, orders.done_pickings(tables)), "actual_days")
@@ -78,7 +81,11 @@ def overdue_inbound(spark: SparkSession, source: Source, as_of: date = DEFAULT_A
 
 
 def transfer_routes(spark: SparkSession, source: Source) -> DataFrame:
-    """The fastest way to move stock between any two branches, over the lanes of past transfers."""
+    """The fastest way to move stock between any two branches, over the lanes of past transfers.
+
+    A lane takes the median planned hours of its transfers that arrived. `direct_hours` is the pair's
+    own lane.
+    """
     lanes = materialize(orders.transfer_lanes(open_extract(spark, source)))
     routes = shortest_paths(lanes.toDF("origin", "destination", "cost"))
     return routes.toDF("from_branch", "to_branch", "total_hours", "legs").join(

@@ -32,7 +32,11 @@ from stocklens.sources.extract import Extract, Source, open_extract
 
 
 def supply_vs_demand(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Sellable and inbound stock against 60 days of demand, to show where a branch will run short."""
+    """Sellable and inbound stock against 60 days of demand, to show where a branch will run short.
+
+    Inbound is what is in transit or on order. The verdict is "short", "covered", or
+    "covered_by_inbound" if the stock alone would not do.
+    """
     tables = open_extract(spark, source)
     keys = stock_and_sales(
         tables,

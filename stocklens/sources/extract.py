@@ -15,50 +15,64 @@ from stocklens.sources.schemas import SCHEMAS, conform
 class Extract:
     """Hands out input tables by name, each opened once and checked against its declared schema."""
 
-    def __init__(
-        self, spark: SparkSession, load: Callable[[str], DataFrame], conventions: Conventions = Conventions()
-    ):
+    def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame], conventions: Conventions = Conventions()):
         self.spark = spark
         self.conventions = conventions
         self._load = load
         self._opened: dict[str, DataFrame] = {}
 
-    @classmethod
-    def from_folder(
-        cls, spark: SparkSession, folder: str, conventions: Conventions = Conventions()
-    ) -> Extract:
-        """Tables are Parquet files or folders named ``<table>.parquet``."""
-        return cls(spark, lambda name: spark.read.parquet(table_path(folder, name)), conventions)
+    @staticmethod
+    def from_folder(spark: SparkSession, folder: str, conventions: Conventions = Conventions()) -> Extract:
+        """Tables are Parquet files or folders named ``<table>.parquet``. Any of them can be read as a feed."""
+        return _FolderExtract(spark, folder, conventions)
 
-    @classmethod
-    def from_catalog(
-        cls, spark: SparkSession, database: str, conventions: Conventions = Conventions()
-    ) -> Extract:
+    @staticmethod
+    def from_catalog(spark: SparkSession, database: str, conventions: Conventions = Conventions()) -> Extract:
         """Tables are tables or views of one database in the session's catalog."""
-        return cls(spark, lambda name: spark.table(f"{database}.{name}"), conventions)
+        return Extract(spark, lambda name: spark.table(f"{database}.{name}"), conventions)
 
-    @classmethod
+    @staticmethod
     def from_frames(
-        cls, spark: SparkSession, frames: Mapping[str, DataFrame], conventions: Conventions = Conventions()
+        spark: SparkSession, frames: Mapping[str, DataFrame], conventions: Conventions = Conventions()
     ) -> Extract:
-        """Tables are DataFrames from any reader, such as JDBC. Only those a job reads are needed."""
-        return cls(spark, frames.__getitem__, conventions)
+        """Tables are DataFrames from any reader, and feeds streaming ones. Only those a job reads are needed."""
+        return Extract(spark, frames.__getitem__, conventions)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = conform(name, self._load(name))
         return self._opened[name]
 
-    def check(self, *names: str) -> None:
-        """Open the named tables, or else all, side by side, so that a bad input stops a job before it starts."""
+    def open(self, *names: str) -> None:
+        """Open the named tables, or else all, side by side. Listing files and reading a schema is mostly waiting."""
         with ThreadPoolExecutor(len(SCHEMAS)) as pool:
-            list(pool.map(self.__getitem__, names or SCHEMAS))
+            list(pool.map(self.__getitem__, [name for name in names or SCHEMAS if name not in self._opened]))
+
+    def feed(self, name: str, files_per_batch: int) -> DataFrame:
+        """A table as a stream of the rows that arrive in it."""
+        if not self[name].isStreaming:
+            raise ValueError(f"Input table {name} is neither in a folder nor given as a stream")
+        return self[name]
 
     def replacing(self, **frames: DataFrame) -> Extract:
-        """The same extract with some tables swapped for others."""
-        return Extract(
-            self.spark, lambda name: frames[name] if name in frames else self[name], self.conventions
-        )
+        """The same tables with some swapped for others."""
+        return Extract(self.spark, lambda name: frames[name] if name in frames else self[name], self.conventions)
+
+
+class _FolderExtract(Extract):
+    def __init__(self, spark: SparkSession, folder: str, conventions: Conventions):
+        super().__init__(spark, lambda name: spark.read.parquet(f"{folder}/{name}.parquet"), conventions)
+        self._folder = folder
+
+    def feed(self, name: str, files_per_batch: int) -> DataFrame:
+        path = f"{self._folder}/{name}.parquet"
+        is_folder = files.is_folder(self.spark, path)
+        if not is_folder or files.last_match(self.spark, f"{path}/[^._]*"):
+            self.open(name)
+        # By default a file is skipped if it turns up with a modification time a week behind the newest.
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        # The file source takes a single file only in the form of a pattern.
+        return reader.schema(SCHEMAS[name]).parquet(path if is_folder else f"{self._folder}/{{{name}.parquet}}")
 
 
 # What every job accepts as its input: an extract, or the folder that holds one.
@@ -67,19 +81,3 @@ Source = Extract | str
 
 def open_extract(spark: SparkSession, source: Source) -> Extract:
     return source if isinstance(source, Extract) else Extract.from_folder(spark, source)
-
-
-def table_path(folder: str, name: str) -> str:
-    return f"{folder}/{name}.parquet"
-
-
-def read_feed(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
-    """A table of a folder as a stream of the files that arrive in it, with its declared schema."""
-    path = table_path(folder, name)
-    is_folder = files.is_folder(spark, path)
-    if not is_folder or files.last_match(spark, f"{path}/[^._]*"):
-        conform(name, spark.read.parquet(path))
-    # By default a file is skipped if it turns up with a modification time a week behind the newest.
-    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    # The file source takes a single file only in the form of a pattern.
-    return reader.parquet(path if is_folder else f"{folder}/{{{name}.parquet}}")

@@ -14,6 +14,7 @@ from stocklens.functions.dates import day_of
 from stocklens.functions.quantities import or_zero, with_doubles
 from stocklens.operators.measures import non_null, stack
 from stocklens.operators.sales import sold_and_returned
+from stocklens.sources.extract import Source
 from stocklens.streaming.runner import FILES_PER_BATCH, StreamRun, in_range_of, merged_into
 
 DAY_KEY = ("branch_code", "invoice_date")
@@ -21,7 +22,7 @@ DAY_KEY = ("branch_code", "invoice_date")
 
 def stream_daily_demand(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,

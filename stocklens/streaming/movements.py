@@ -9,14 +9,14 @@ from stocklens.config import KEY
 from stocklens.functions.quantities import with_doubles
 from stocklens.operators.measures import non_null, per_key
 from stocklens.operators.recency import move_dates
-from stocklens.sources.extract import open_extract
+from stocklens.sources.extract import Source
 from stocklens.sources.tables import WITHDRAWN
 from stocklens.streaming.runner import FILES_PER_BATCH, StreamRun, merged_into
 
 
 def stream_last_movement(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
@@ -26,10 +26,10 @@ def stream_last_movement(
     The table is its own state: taking the later of two dates gives the same however often it is done.
     """
     run = StreamRun(spark, source, target, files_per_batch, interval)
-    tables, feed = open_extract(spark, source), run.feed("stock_moves")
+    feed = run.feed("stock_moves")
 
     def dates(moves: DataFrame) -> DataFrame:
-        return move_dates(tables.replacing(stock_moves=moves), "move_receipt", "move_shipment").select(
+        return move_dates(run.inputs.replacing(stock_moves=moves), "move_receipt", "move_shipment").select(
             *KEY, F.col("move_receipt").alias("last_po_date"), F.col("move_shipment").alias("last_so_date")
         )
 
@@ -40,7 +40,7 @@ def stream_last_movement(
 
 def stream_location_balance(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stocklens.operators.measures import per_key
-from stocklens.sources.extract import read_feed
+from stocklens.sources.extract import Source, open_extract
 from stocklens.sources.tables import WITHDRAWN, KeyedTable
 from stocklens.sources.workspace import fresh_folder
 
@@ -27,19 +27,19 @@ _STATE_SETTINGS = {
 
 
 class StreamRun:
-    """One job's stream: its feeds, the tables it keeps under `target`, and its progress."""
+    """One job's stream: its inputs, the tables it keeps under `target`, and its progress."""
 
     def __init__(
         self,
         spark: SparkSession,
-        source: str,
+        source: Source,
         target: str | None,
         files_per_batch: int,
         interval: str | None,
         as_of: date | None = None,
     ):
         self.spark = spark
-        self.source = source
+        self.inputs = open_extract(spark, source)
         self.target = target or fresh_folder(spark, "stream")
         if as_of:
             # Totals over windows that end on one report date are of no use for another.
@@ -48,7 +48,7 @@ class StreamRun:
         self.trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     def feed(self, name: str) -> DataFrame:
-        return read_feed(self.spark, self.source, name, self.files_per_batch)
+        return self.inputs.feed(name, self.files_per_batch)
 
     def table(self, name: str, key: Sequence[str], schema: StructType) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.target}/{name}", key, schema)

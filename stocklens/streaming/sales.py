@@ -12,7 +12,7 @@ from stocklens.functions.quantities import or_zero, ratio, with_doubles
 from stocklens.operators.balances import stock_figures
 from stocklens.operators.measures import keyed, per_key
 from stocklens.operators.sales import daily_rates, trailing_windows, window_totals
-from stocklens.sources.extract import open_extract
+from stocklens.sources.extract import Source
 from stocklens.sources.tables import WITHDRAWN
 from stocklens.sources.workspace import materialize
 from stocklens.streaming.runner import FILES_PER_BATCH, StreamRun
@@ -20,7 +20,7 @@ from stocklens.streaming.runner import FILES_PER_BATCH, StreamRun
 
 def stream_sales_velocity(
     spark: SparkSession,
-    source: str,
+    source: Source,
     as_of: date = DEFAULT_AS_OF,
     target: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
@@ -35,7 +35,7 @@ def stream_sales_velocity(
 
 def stream_low_cover_alerts(
     spark: SparkSession,
-    source: str,
+    source: Source,
     as_of: date = DEFAULT_AS_OF,
     target: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
@@ -47,7 +47,7 @@ def stream_low_cover_alerts(
     An alert is withdrawn when returns or late lines make it untrue.
     """
     run = StreamRun(spark, source, target, files_per_batch, interval, as_of)
-    stock = materialize(per_key(stock_figures(open_extract(spark, source)["stock_balances"], "sales_stock")))
+    stock = materialize(per_key(stock_figures(run.inputs["stock_balances"], "sales_stock")))
     lines = keyed(run.feed("invoice_lines")).where(F.col("invoice_date") >= F.date_sub(F.lit(as_of), COVER_HORIZON))
     windows = trailing_windows(as_of, [COVER_HORIZON]) | {"sold_since": F.col("invoice_date") >= F.lit(as_of)}
 

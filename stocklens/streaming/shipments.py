@@ -18,11 +18,11 @@ from stocklens.functions.quantities import with_doubles
 from stocklens.operators.ledger import done_moves, with_product_code
 from stocklens.operators.measures import keyed, non_null, stack
 from stocklens.operators.sales import sales_only
-from stocklens.sources.extract import Extract, open_extract
+from stocklens.sources.extract import Extract, Source
 from stocklens.sources.tables import WITHDRAWN
 from stocklens.streaming.runner import FILES_PER_BATCH, StreamRun, in_range_of
 
-# An invoice clears a shipment of the same goods if it is dated on that day or this many days after.
+# An invoice clears a shipment of the same goods if it is dated on that day or up to this many days after.
 GRACE_DAYS = 7
 
 _GOODS = (*KEY, "quantity")
@@ -30,7 +30,7 @@ _GOODS = (*KEY, "quantity")
 
 def stream_uninvoiced_shipments(
     spark: SparkSession,
-    source: str,
+    source: Source,
     as_of: date = DEFAULT_AS_OF,
     target: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
@@ -38,7 +38,7 @@ def stream_uninvoiced_shipments(
 ) -> DataFrame:
     """Keep a list of the goods that left system b without being invoiced within a week."""
     run = StreamRun(spark, source, target, files_per_batch, interval)
-    shipments = _shipments(open_extract(spark, source).replacing(stock_moves=run.feed("stock_moves")))
+    shipments = _shipments(run.inputs.replacing(stock_moves=run.feed("stock_moves")))
     invoices = _invoices(run.feed("invoice_lines"))
     invoiced = run.table("invoiced", invoices.columns, invoices.schema)
     still_open = run.table("open_shipments", ["move_id"], shipments.schema)

@@ -12,7 +12,6 @@ from stocklens.plans.quality.validation import input_validation
 from stocklens.plans.report.balances import product_attributes
 from stocklens.plans.report.mart import inventory_report, inventory_report_corrected
 from stocklens.plans.report.movements import last_receipt_from_moves
-from stocklens.sources.extract import read_feed
 from stocklens.sources.relations import RELATIONS, extract_from_relations
 from stocklens.sources.schemas import SCHEMAS
 from tests.support import assert_matches_sql, rows_of, write_extract
@@ -44,10 +43,10 @@ def test_a_bad_input_stops_the_job_and_names_every_problem(spark, tables, tmp_pa
 
 def test_a_feed_is_checked_too_but_may_be_empty(spark, tables, tmp_path):
     (tmp_path / "invoice_lines.parquet").mkdir()
-    assert read_feed(spark, str(tmp_path), "invoice_lines", 1).isStreaming
+    assert Extract.from_folder(spark, str(tmp_path)).feed("invoice_lines", 1).isStreaming
     tables["stock_moves"].drop("move_state").write.parquet(str(tmp_path / "stock_moves.parquet"))
     with pytest.raises(SchemaMismatch, match="move_state"):
-        read_feed(spark, str(tmp_path), "stock_moves", 1)
+        Extract.from_folder(spark, str(tmp_path)).feed("stock_moves", 1)
 
 
 def test_tables_can_come_from_a_catalog(spark, tables, messy_data):
@@ -72,7 +71,7 @@ def test_the_report_runs_on_separate_relations(spark, sample_data):
 def test_a_relation_without_a_needed_column_is_refused(spark, tables):
     extract = extract_from_relations(spark, {"a_pickings": tables["stock_pickings"]})
     with pytest.raises(SchemaMismatch, match="a_pickings lacks the columns state"):
-        extract.check("stock_pickings")
+        extract.open("stock_pickings")
 
 
 def test_conventions_adapt_jobs_to_another_setup(spark, tmp_path):

@@ -9,8 +9,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from stocklens import Extract
+from stocklens import Corrections, Extract
 from stocklens.config import DEFAULT_AS_OF
+from stocklens.crosscheck import sql_for
 from stocklens.plans.quality.invoices import InvoiceStore, invoice_fact_load
 from stocklens.plans.report.export import IncompleteExport, export_report
 from stocklens.plans.report.mart import publish_report
@@ -18,7 +19,15 @@ from stocklens.plans.report.rate_history import backfill_rates
 from stocklens.plans.report.refresh import RefreshableMart, inventory_mart_refresh
 from stocklens.sources.tables import DatedTable, SnapshotTable
 from stocklens.sources.text_files import read_csv
-from tests.support import add_file, assert_matches_sql, rows_of, stopping_before_publish, write_extract
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_same_rows,
+    exactly,
+    rows_of,
+    stopping_before_publish,
+    write_extract,
+)
 
 
 @pytest.fixture(scope="module")
@@ -40,9 +49,9 @@ def test_a_rerun_replaces_the_mart_and_a_stopped_run_does_not(spark, report, emp
 
 
 def test_a_stopped_refresh_applies_its_batch_exactly_once(spark, messy_data, tmp_path):
-    with stopping_before_publish("summary"):
+    with stopping_before_publish("rows"):
         inventory_mart_refresh(spark, messy_data, target=str(tmp_path))
-    assert RefreshableMart(spark, str(tmp_path)).as_of is None
+    assert not RefreshableMart(spark, str(tmp_path), DEFAULT_AS_OF).is_built
     with stopping_before_publish("summary", after=1):
         inventory_mart_refresh(spark, messy_data, target=str(tmp_path))
 
@@ -51,6 +60,13 @@ def test_a_stopped_refresh_applies_its_batch_exactly_once(spark, messy_data, tmp
         assert_matches_sql(refreshed, "inventory_mart_refresh", messy_data)
 
 
+def test_a_corrected_mart_is_refreshed_into_the_corrected_report(spark, messy_data, tmp_path):
+    mart = inventory_mart_refresh(spark, messy_data, target=str(tmp_path), corrections=Corrections.all())
+    expected = exactly(messy_data, sql_for("inventory_report_corrected"))
+    assert_same_rows(mart.drop("refresh_action").collect(), [row[:-1] for row in expected])
+    assert not RefreshableMart(spark, str(tmp_path), DEFAULT_AS_OF).is_built
+
+
 def test_each_refresh_reports_its_own_batch(spark, tmp_path):
     def line(number: int, code: str, loaded_at: str) -> tuple:
         return number, code, "B1", "2025-08-01", 60, "erp_a", loaded_at

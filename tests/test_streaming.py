@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pytest
 
+from stocklens import Extract
 from stocklens.config import KEY
 from stocklens.sources.tables import KeyedTable
 from stocklens.streaming.daily_demand import stream_daily_demand
@@ -81,6 +82,18 @@ def test_an_alert_is_raised_and_withdrawn(spark, tmp_path):
     assert alerts_after(invoice(3, "2025-09-01", -1)) == []
 
 
+def test_a_feed_may_be_any_streaming_dataframe_and_state_is_kept_on_disk(spark, messy_data, tmp_path):
+    moves = spark.read.parquet(f"{messy_data}/stock_moves.parquet")
+    with pytest.raises(ValueError, match="nor given as a stream"):
+        stream_location_balance(spark, Extract.from_frames(spark, {"stock_moves": moves}))
+
+    moves.write.json(str(tmp_path / "in"))
+    feed = spark.readStream.schema(moves.schema).json(str(tmp_path / "in"))
+    balances = stream_location_balance(spark, Extract.from_frames(spark, {"stock_moves": feed}), str(tmp_path / "out"))
+    assert_matches_sql(balances, "stream_location_balance", messy_data)
+    assert any((tmp_path / "out/progress/state").rglob("*.changelog"))
+
+
 def test_each_report_date_has_its_own_rates(spark, tmp_path):
     folder = write_extract(tmp_path / "in", invoice_lines=[invoice(1, "2025-08-25", 7)])
     for as_of, rate in [(date(2025, 9, 1), 1), (date(2025, 9, 2), 0)]:
