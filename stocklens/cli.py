@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+import logging
 import sys
 import typing
 from collections.abc import Sequence
@@ -22,6 +23,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     jobs = all_jobs()
     arguments = _parser(jobs).parse_args(argv)
     job = jobs[arguments.job]
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("stocklens").setLevel(logging.INFO)
     try:
         result = job(build_session(), arguments.source, **_keywords(job, arguments))
     except SchemaMismatch as mismatch:

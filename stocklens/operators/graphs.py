@@ -1,4 +1,4 @@
-"""Following references of any depth: chains, trees, clusters and routes.
+"""Following links to any depth: chains, trees, clusters and routes.
 
 Every pass at least doubles the distance covered, so the number of passes is the logarithm of the
 longest path. Loops are allowed everywhere. Each pass is stored in the shared folder, which keeps

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: str | Sequence[str],
-    how: str = "left",
+    how: Literal["left", "inner", "left_semi"] = "left",
     grain: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join rows to a table that has one row, or a bounded number, per key. Null matches nothing.
@@ -46,6 +47,8 @@ def lookup(
     on = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
+    if how != "left":
+        rows = non_null(rows, *on)
     if grain is not None and not rows.isStreaming:
         rows = per_key(rows, key=[*on, *grain])
     # Spark cannot split a join that reuses the partitioning of an aggregate. A null-safe condition

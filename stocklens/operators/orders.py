@@ -22,6 +22,7 @@ ORDER_TABLES = ("order_headers", "order_lines", *CODE_TABLES)
 
 PURCHASE = "purchase"
 TRANSFER = "transfer"
+LANE = ("from_branch", "to_branch")
 
 # Statuses of transfers that have reached their destination, and of orders that are still awaited.
 ARRIVED_STATUSES = ("received", "done")
@@ -79,14 +80,16 @@ def median_lead_days(purchases: DataFrame) -> DataFrame:
     return quantiles_from_counts(counts, ["supplier_id"], "actual_days", {"median_days": Fraction(1, 2)}, deliveries)
 
 
-def transfer_lanes(tables: Extract) -> DataFrame:
-    """The median whole `hours` from `from_branch` to `to_branch`, over transfers that arrived."""
-    transfers = headers(tables, TRANSFER).where(
-        F.col("order_status").isin(*ARRIVED_STATUSES) & (F.col("eta") > F.col("ordered_at"))
-    )
+def arrived_transfers(tables: Extract) -> DataFrame:
+    """Headers of the transfers that arrived, with their `from_branch` and a different `to_branch`."""
+    transfers = headers(tables, TRANSFER).where(F.col("order_status").isin(*ARRIVED_STATUSES))
     for id_name, code_name in (("source_branch_id", "from_branch"), ("destination_branch_id", "to_branch")):
         transfers = lookup(transfers, branch_codes(tables, SYSTEM_A, id_name, code_name), id_name, "inner")
-    lane = ["from_branch", "to_branch"]
+    return transfers.where(F.col("from_branch") != F.col("to_branch"))
+
+
+def transfer_lanes(tables: Extract) -> DataFrame:
+    """The median whole `hours` from `from_branch` to `to_branch`, over transfers that arrived."""
     hours = F.ceil(seconds_from("ordered_at", "eta") / 3600).cast("long").alias("hours")
-    counts = transfers.where(F.col("from_branch") != F.col("to_branch")).groupBy(*lane, hours).count()
-    return quantiles_from_counts(counts, lane, "hours", {"hours": Fraction(1, 2)})
+    counts = arrived_transfers(tables).where(F.col("eta") > F.col("ordered_at")).groupBy(*LANE, hours).count()
+    return quantiles_from_counts(counts, LANE, "hours", {"hours": Fraction(1, 2)})

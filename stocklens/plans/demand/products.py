@@ -1,4 +1,4 @@
-"""Which products matter: by units sold, by cost of goods sold and by returns."""
+"""Which products matter: by units sold, by cost of goods sold, as launches and by returns."""
 
 from __future__ import annotations
 
@@ -7,12 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stocklens.config import DEFAULT_AS_OF, KEY
+from stocklens.config import COVER_HORIZON, DEFAULT_AS_OF, KEY
+from stocklens.functions.dates import days_from
 from stocklens.functions.quantities import from_ticks, or_zero, ratio, ticks, with_doubles
 from stocklens.operators import sales
 from stocklens.operators.balances import stock_figures
 from stocklens.operators.joins import lookup, measured
-from stocklens.operators.measures import non_null, per_key
+from stocklens.operators.measures import keyed, non_null, per_key
 from stocklens.operators.products import categorised_products, product_facts
 from stocklens.operators.ranking import with_running_total
 from stocklens.sources.extract import Source, open_extract
@@ -77,6 +78,26 @@ def abc_classification(
     )
 
 
+def launch_adjusted_rates(
+    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, horizon: int = COVER_HORIZON
+) -> DataFrame:
+    """Sales rates of products that are new at a branch, over the days since their first sale there.
+
+    The report divides by the whole horizon, so a launch looks slow and its stock seems to last.
+    """
+    lines = keyed(open_extract(spark, source)["invoice_lines"]).where(F.col("invoice_date") < F.lit(as_of))
+    first_sale = F.min(F.when(F.col("quantity_invoiced") > 0, F.col("invoice_date"))).alias("first_sale_date")
+    keys = sales.window_totals(lines, sales.trailing_windows(as_of, [horizon]), first_sale)
+    days_on_sale = days_from("first_sale_date", F.lit(as_of))
+    return keys.where(days_on_sale < horizon).select(
+        *KEY,
+        "first_sale_date",
+        days_on_sale.alias("days_on_sale"),
+        *sales.daily_rates([horizon]),
+        ratio(f"sold_{horizon}d", days_on_sale).alias("avg_day_since_launch"),
+    )
+
+
 def return_rates(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, days: int = 180) -> DataFrame:
     """Returns as a share of gross sales per product and for its category; net rates hide them."""
     tables = open_extract(spark, source)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.config import KEY
-from stocklens.functions.quantities import total, with_doubles
+from stocklens.functions.dates import days_from
+from stocklens.functions.quantities import not_negative, total, with_doubles
 from stocklens.functions.text import normal_code
 from stocklens.operators.joins import lookup, measured, repeat_rows
 from stocklens.operators.measures import non_null
 from stocklens.operators.products import product_facts
+from stocklens.operators.ranking import quantiles_from_counts
 from stocklens.sources.extract import Source, open_extract
 from stocklens.sources.tables import SnapshotTable
 from stocklens.sources.workspace import fresh_folder
@@ -111,6 +115,24 @@ def invoice_code_repairs(spark: SparkSession, source: Source) -> DataFrame:
     return with_doubles(lookup(unknown.select("*", normal), suggestions, "normal").drop("normal"))
 
 
+def invoice_load_delays(spark: SparkSession, source: Source) -> DataFrame:
+    """How many days after their date each source system's lines reach the warehouse, per invoice month.
+
+    Until they do, the shortest sales rates are too low. Lines loaded ahead of their date have no delay.
+    """
+    lines = non_null(open_extract(spark, source)["invoice_lines"], "invoice_date")
+    month = F.trunc("invoice_date", "month").alias("month_start")
+    delay = not_negative(days_from("invoice_date", "loaded_at")).alias("delay")
+    return quantiles_from_counts(
+        lines.groupBy("data_type", month, delay).count(),
+        ["data_type", "month_start"],
+        "delay",
+        {"median_days": Fraction(1, 2), "p99_days": Fraction(99, 100), "most_days": Fraction(1)},
+        total("count").alias("line_count"),
+        total("count", F.col("delay") > 0).alias("late_lines"),
+    )
+
+
 def _placed(lines: DataFrame) -> DataFrame:
     loaded = F.col("outcome") == "loaded"
     return lines.withColumns(

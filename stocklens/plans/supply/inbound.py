@@ -12,11 +12,9 @@ from stocklens.config import DEFAULT_AS_OF, KEY
 from stocklens.functions.dates import days_from, moment
 from stocklens.functions.quantities import not_negative, ratio, with_doubles
 from stocklens.operators import orders
-from stocklens.operators.graphs import shortest_paths
 from stocklens.operators.measures import non_null
 from stocklens.operators.ranking import quantiles_from_counts
 from stocklens.sources.extract import Source, open_extract
-from stocklens.sources.workspace import materialize
 
 
 def supplier_lead_times(spark: SparkSession, source: Source) -> DataFrame:
@@ -78,16 +76,3 @@ def overdue_inbound(spark: SparkSession, source: Source, as_of: date = DEFAULT_A
             days_from(F.min("eta"), F.lit(as_of)).alias("most_days_late"),
         )
     )
-
-
-def transfer_routes(spark: SparkSession, source: Source) -> DataFrame:
-    """The fastest way to move stock between any two branches, over the lanes of past transfers.
-
-    A lane takes the median planned hours of its transfers that arrived. `direct_hours` is the pair's
-    own lane.
-    """
-    lanes = materialize(orders.transfer_lanes(open_extract(spark, source)))
-    routes = shortest_paths(lanes.toDF("origin", "destination", "cost"))
-    return routes.toDF("from_branch", "to_branch", "total_hours", "legs").join(
-        lanes.withColumnRenamed("hours", "direct_hours"), ["from_branch", "to_branch"], "left"
-    )

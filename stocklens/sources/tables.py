@@ -10,6 +10,7 @@ retention job what may go.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -26,6 +27,8 @@ from stocklens.sources import files
 # In the changes given to `KeyedTable.upsert`, true in this optional column deletes the row's key.
 WITHDRAWN = "withdrawn"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -77,6 +80,7 @@ class _VersionedFolder:
         marker = f"{self.path}/versions/{version.number:010d}.json"
         files.create_text(self.spark, marker, json.dumps(asdict(version)))
         self._version = version
+        _log.info("Published version %d of %s %s", version.number, self.path, version.notes or "")
 
     def _published(self) -> _Version:
         if not self.exists:
@@ -129,6 +133,7 @@ class DatedTable(_VersionedFolder):
         return set(map(date.fromisoformat, self.notes.get("dates", [])))
 
     def replace_dates(self, rows: DataFrame, dates: Sequence[date]) -> None:
+        """Make `rows` the whole content of the given dates, and leave all other dates as they are."""
         days = {day.isoformat() for day in dates}
         # Partitioning by a copy leaves the date in the files, so folders of different runs can
         # be read in one scan.

@@ -7,7 +7,7 @@ windows are common. Only the ids that identify rows are kept filled and unique.
 from __future__ import annotations
 
 import random
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date, datetime, time, timedelta
 
 from stocklens.config import DEFAULT_AS_OF
@@ -53,6 +53,9 @@ def messy_tables(seed: int) -> dict[str, list]:
         "stock_moves": [draw.move(n) for n in range(1200)],
         "invoice_lines": invoices + draw.choices(invoices[:40], k=90),
     }
+    for header, line in draw.shuttle(range(1000, 1020)):
+        tables["order_headers"].append(header)
+        tables["order_lines"].append(line)
     for rows in tables.values():
         draw.shuffle(rows)
     return tables
@@ -110,6 +113,15 @@ class _Draw(random.Random):
         ids = self.pointer(ORDER_IDS), self.pointer(PRODUCT_IDS, [1, 2, 3] * 12), self.pointer(BRANCH_IDS)
         return n, kind, *ids, self.quantity(), self.quantity()
 
+    def shuttle(self, ids: range) -> Iterator[tuple[tuple, tuple]]:
+        """Headers and lines of transfers that take one product back and forth between two branches."""
+        arrived = self.instant()
+        for n in ids:
+            placed = self.instant(arrived + timedelta(days=self.choice([0, 28])))
+            arrived = self.instant(placed)
+            header = n, "transfer", None, "done", None, 1 + n % 2, 2 - n % 2, placed, arrived
+            yield header, (n, "transfer", n, 1, None, self.quantity())
+
     def picking(self, n: int, header: tuple) -> tuple:
         _, _, name, *_, placed, _ = header
         state = self.pick(["done"] * 4 + ["cancel", "assigned", "Done"])

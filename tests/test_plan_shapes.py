@@ -6,14 +6,18 @@ import re
 
 import pytest
 
+from stocklens import Extract
+from stocklens.config import KEY
 from stocklens.plans.demand.products import top_sellers
+from stocklens.plans.demand.series import demand_trend
 from stocklens.plans.history.ledger import fifo_holding_time, stock_ledger, stockout_spells
 from stocklens.plans.report.assembly import stock_position
 from stocklens.plans.report.balances import located_stock
 from stocklens.plans.report.movements import last_receipt_from_moves
 from stocklens.plans.report.rates import days_of_cover, sales_velocity
 from stocklens.plans.supply.replenishment import rebalancing_transfers
-from tests.support import AS_IF_LARGE, executed_plan, settings
+from stocklens.streaming.sales import stream_sales_velocity
+from tests.support import AS_IF_LARGE, executed_plan, rows_of, settings, write_extract
 
 
 @pytest.fixture(autouse=True)
@@ -54,6 +58,23 @@ def test_filters_reach_the_scans(spark, sample_data):
     assert "StringStartsWith(default_code,P)" in scans(plan, "erp_products")[0]
 
 
+def test_invoices_partitioned_by_date_are_pruned_and_can_be_streamed(spark, tmp_path):
+    lines = [(n, "P1", "B1", day, 60) for n, day in enumerate(["2024-01-01", "2025-08-31", None])]
+    tables = Extract.from_folder(spark, write_extract(tmp_path / "flat", invoice_lines=lines))
+    tables["invoice_lines"].write.partitionBy("invoice_date").parquet(str(tmp_path / "invoice_lines.parquet"))
+
+    (scan,) = scans(executed_plan(demand_trend(spark, str(tmp_path))), "invoice_lines")
+    assert re.search(r"PartitionFilters: \[[^]]*>= 2024-09-02", scan)
+    assert rows_of(stream_sales_velocity(spark, str(tmp_path)), "avg_day_60") == [(1,)]
+
+
+def test_invoices_bucketed_by_key_need_no_shuffle(spark, sample_data):
+    invoices = Extract.from_folder(spark, sample_data)["invoice_lines"]
+    spark.sql("CREATE DATABASE bucketed")
+    invoices.write.bucketBy(4, *KEY).saveAsTable("bucketed.invoice_lines")
+    assert shuffles(executed_plan(demand_trend(spark, Extract.from_catalog(spark, "bucketed")))) == 0
+
+
 def test_tables_are_broadcast_only_within_the_threshold(spark, sample_data):
     assert shuffles(executed_plan(located_stock(spark, sample_data))) == 0
     with settings(spark, AS_IF_LARGE):
