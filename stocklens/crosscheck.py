@@ -1,14 +1,15 @@
 """Plain SQL statements of the jobs' results, for checking them in DuckDB.
 
-Each ``.sql`` file lies beside the job it describes and reads the input tables by name. A first
-line ``-- uses: a, b`` makes the results of ``a.sql`` and ``b.sql`` available as tables too.
+Each ``.sql`` file lies beside the job it describes and reads the input tables by name. A line
+``-- uses: a, b`` makes the results of ``a.sql`` and ``b.sql`` available as tables too.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
@@ -25,7 +26,7 @@ def sql_for(name: str) -> str:
 def _with_used(name: str) -> dict[str, str]:
     text = _FILES[name].read_text(encoding="utf-8")
     statements: dict[str, str] = {}
-    if text.startswith(_USES):
-        for used in text.splitlines()[0].removeprefix(_USES).split(","):
-            statements |= _with_used(used.strip())
+    for names in _USES.findall(text):
+        for used in names.split(", "):
+            statements |= _with_used(used)
     return statements | {name: text}

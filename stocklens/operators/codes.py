@@ -31,9 +31,7 @@ def merchandise_codes(tables: Extract, erp: str) -> DataFrame:
     return product_codes(tables, erp).where(is_merchandise(tables))
 
 
-def branch_codes(
-    tables: Extract, erp: str, id_name: str = "branch_id", code_name: str = "branch_code"
-) -> DataFrame:
+def branch_codes(tables: Extract, erp: str, id_name: str = "branch_id", code_name: str = "branch_code") -> DataFrame:
     branches = tables["erp_branches"].where(F.col("erp") == erp)
     return branches.select(F.col("branch_id").alias(id_name), F.col("branch_code").alias(code_name))
 

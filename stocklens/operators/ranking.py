@@ -18,9 +18,7 @@ from stocklens.operators.joins import lookup, measured
 from stocklens.sources.workspace import materialize
 
 
-def with_row_number(
-    rows: DataFrame, name: str, order: Sequence[Column], within: str | None = None
-) -> DataFrame:
+def with_row_number(rows: DataFrame, name: str, order: Sequence[Column], within: str | None = None) -> DataFrame:
     """Number rows 1..n without gaps: all together, or per value of the filled column `within`."""
     sliced = _sliced(rows, order, within)
     slices = sliced.groupBy("_group", "_slice").agg(

@@ -108,16 +108,12 @@ def transfer_dates(tables: Extract) -> DataFrame:
 
 def last_purchase(ignore_null_dates: bool = False) -> Column:
     """A key's last receipt in either system. System a's counts from the start of its day."""
-    return _latest(
-        {"order_receipt": day_of("order_receipt"), "move_receipt": F.col("move_receipt")}, ignore_null_dates
-    )
+    return _latest({"order_receipt": day_of("order_receipt"), "move_receipt": F.col("move_receipt")}, ignore_null_dates)
 
 
 def last_sale(ignore_null_dates: bool = False) -> Column:
     """A key's last invoice or shipment."""
-    return _latest(
-        {"invoice_date": F.col("invoice_date"), "move_shipment": F.col("move_shipment")}, ignore_null_dates
-    )
+    return _latest({"invoice_date": F.col("invoice_date"), "move_shipment": F.col("move_shipment")}, ignore_null_dates)
 
 
 def _latest(dates: dict[str, Column], ignore_null_dates: bool) -> Column:

@@ -43,15 +43,14 @@ def assortment_recommendations(
     current = product_facts(tables["product_master"], "product_category", "replaced_by").where("replaced_by IS NULL")
     # Each product's votes are cast and added up in one partition, so they are never shuffled.
     peer_sales = sold.toDF("product_code", "peer", "sold").repartition("product_code").join(current, "product_code")
+    daily_at_peers = ratio(F.sum(F.col("weight") * F.col("sold")), F.sum("weight") * days)
     candidates = (
         lookup(peer_sales, _peer_weights(sold), "peer", "inner")
         .groupBy(*KEY, "product_category")
         .agg(
             F.round(F.sum("weight"), 9).alias("score"),
             F.count("*").alias("selling_peers"),
-            F.round(ratio(F.sum(F.col("weight") * F.col("sold")) * 30, F.sum("weight") * days), 4).alias(
-                "peer_quantity_30d"
-            ),
+            F.round(daily_at_peers * 30, 4).alias("peer_quantity_30d"),
         )
         .join(carried, list(KEY), "left_anti")
     )

@@ -13,5 +13,6 @@ WITH RECURSIVE walks(product_code, reached, visited) AS (
     SELECT product_code, sum(units) AS units FROM aged_lines WHERE age BETWEEN 1 AND 180 GROUP BY ALL
 )
 SELECT product_code, current_code, hops, coalesce(units, 0)::DOUBLE AS own_sold_180d,
-       if(current_code IS NULL, NULL, sum(coalesce(units, 0)) OVER (PARTITION BY current_code))::DOUBLE AS family_sold_180d
+       if(current_code IS NULL, NULL, sum(coalesce(units, 0)) OVER (PARTITION BY current_code))::DOUBLE
+           AS family_sold_180d
 FROM product_facts LEFT JOIN ends USING (product_code) LEFT JOIN sold USING (product_code)

@@ -11,5 +11,6 @@ WITH valued AS (
     WINDOW by_worth AS (ORDER BY worth DESC, product_code)
 )
 SELECT product_code, worth::DOUBLE AS usage_value, value_rank, so_far::DOUBLE / total::DOUBLE AS cumulative_share,
-       CASE WHEN so_far - worth < total * 0.80 THEN 'A' WHEN so_far - worth < total * 0.95 THEN 'B' ELSE 'C' END AS abc_class
+       CASE WHEN so_far - worth < total * 0.80 THEN 'A' WHEN so_far - worth < total * 0.95 THEN 'B' ELSE 'C' END
+           AS abc_class
 FROM ranked

@@ -50,9 +50,7 @@ def top_sellers(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF
     )
 
 
-def abc_classification(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, days: int = 365
-) -> DataFrame:
+def abc_classification(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, days: int = 365) -> DataFrame:
     """Class products A, B or C by their share of the cost of goods sold, to focus stock control.
 
     From the highest value down, class A makes up the first 80% of the total and class B the next 15%.

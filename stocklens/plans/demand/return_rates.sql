@@ -7,7 +7,7 @@ WITH gross AS (
 )
 SELECT product_code, product_category, sold::DOUBLE AS sold_quantity, returned::DOUBLE AS returned_quantity,
        returned::DOUBLE / nullif(sold, 0)::DOUBLE AS return_rate,
-       if(product_category IS NULL, NULL, (sum(returned) OVER category)::DOUBLE / nullif(sum(sold) OVER category, 0)::DOUBLE)
-           AS category_return_rate
+       if(product_category IS NULL, NULL,
+          (sum(returned) OVER category)::DOUBLE / nullif(sum(sold) OVER category, 0)::DOUBLE) AS category_return_rate
 FROM gross
 WINDOW category AS (PARTITION BY product_category)

@@ -23,7 +23,7 @@ ACTIVE_DAYS = 180
 
 
 def rolling_origins(latest: date, step_days: int, count: int) -> list[date]:
-    """`count` dates, latest first. Each one's outcome over `step_days` is known on the one after it."""
+    """`count` dates going back from `latest`. What follows each for `step_days` is known on all later ones."""
     return [latest - timedelta(days=step_days * steps) for steps in range(count)]
 
 

@@ -2,7 +2,8 @@
 WITH daily AS (
     SELECT product_code, branch_code, invoice_date, sum(units) AS units FROM keyed_lines WHERE age > 0 GROUP BY ALL
 ), demands AS (
-    SELECT *, invoice_date - lag(invoice_date) OVER (PARTITION BY product_code, branch_code ORDER BY invoice_date) AS gap
+    SELECT *,
+           invoice_date - lag(invoice_date) OVER (PARTITION BY product_code, branch_code ORDER BY invoice_date) AS gap
     FROM daily
     WHERE units > 0
 ), series AS (

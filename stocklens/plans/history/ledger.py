@@ -57,9 +57,7 @@ def stockout_spells(spark: SparkSession, source: Source, as_of: date = DEFAULT_A
     )
 
 
-def inventory_turnover(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, days: int = 180
-) -> DataFrame:
+def inventory_turnover(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, days: int = 180) -> DataFrame:
     """Stock turns and days in stock per product and branch, from time-weighted balances.
 
     Turnover is the quantity issued in the last `days` days over their mean stock, a negative one as 0.
@@ -79,9 +77,7 @@ def inventory_turnover(
     return with_doubles(keys.withColumn("turnover", ratio("issued_quantity", "average_stock")))
 
 
-def lost_sales_estimate(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, days: int = 180
-) -> DataFrame:
+def lost_sales_estimate(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, days: int = 180) -> DataFrame:
     """What a branch would have issued on the recent days when it had none of a product.
 
     A day offers a chance to sell if it ends with stock or something goes out on it. The rate over

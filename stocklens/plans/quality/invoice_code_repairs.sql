@@ -4,8 +4,10 @@ WITH unmatched AS (
     WHERE product_code IS NOT NULL
     GROUP BY ALL
 ), spellings AS (
-    SELECT code, translate(trim(code, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS normal, in_master
-    FROM (SELECT default_code, true FROM product_master UNION SELECT product_code, false FROM unmatched) t(code, in_master)
+    SELECT code, in_master,
+           translate(trim(code, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS normal
+    FROM (SELECT default_code, true FROM product_master
+          UNION SELECT product_code, false FROM unmatched) t(code, in_master)
 )
 SELECT product_code, line_count, quantity, if(count(meant.code) = 1, min(meant.code), NULL) AS suggested_code
 FROM unmatched

@@ -1,7 +1,8 @@
 WITH checked AS (
     SELECT data_type, quantity_invoiced,
            CASE WHEN row_number() OVER (
-                        PARTITION BY line_id, product_code, branch_code, invoice_date, quantity_invoiced, data_type, loaded_at
+                        PARTITION BY line_id, product_code, branch_code, invoice_date, quantity_invoiced,
+                                     data_type, loaded_at
                      ) > 1 THEN 'repeat'
                 WHEN coalesce(product_code, '') = '' THEN 'no_product'
                 WHEN coalesce(branch_code, '') = '' THEN 'no_branch'

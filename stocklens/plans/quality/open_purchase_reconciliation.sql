@@ -1,6 +1,8 @@
 -- uses: coded_order_lines
 WITH delivered AS (
-    SELECT product_code, branch_code, coalesce(sum(purchase_quantity_po), 0) AS reported FROM open_purchases GROUP BY ALL
+    SELECT product_code, branch_code, coalesce(sum(purchase_quantity_po), 0) AS reported
+    FROM open_purchases
+    GROUP BY ALL
 ), ordered AS (
     SELECT product_code, branch_code, sum(outstanding) AS awaited
     FROM coded_order_lines

@@ -37,6 +37,12 @@ def export_report(report: DataFrame, target: str) -> DataFrame:
     return manifest
 
 
+def read_export(spark: SparkSession, target: str) -> DataFrame:
+    """The rows of the export that is published at `target`, with the report's own types."""
+    export = SnapshotTable(spark, target)
+    return read_csv(spark, f"{export.folder}/branches", export.schema)
+
+
 def branch_report_export(
     spark: SparkSession,
     source: Source,

@@ -1,4 +1,6 @@
--- uses: product_attributes, keyed_stock, open_purchase_quantity, staging_stock, in_transit_stock, sales_velocity, last_receipt_from_orders, last_receipt_from_moves, last_sale_from_invoices, last_sale_from_moves, last_transfer_date
+-- uses: product_attributes, keyed_stock, open_purchase_quantity, staging_stock, in_transit_stock, sales_velocity
+-- uses: last_receipt_from_orders, last_receipt_from_moves, last_sale_from_invoices, last_sale_from_moves
+-- uses: last_transfer_date
 WITH listed AS (
     SELECT product AS product_code, branch AS branch_code FROM stock_balances
     UNION SELECT product_code, branch_code FROM open_purchases

@@ -1,4 +1,5 @@
--- uses: key_spine, product_attributes, on_hand_stock, open_purchase_quantity, staging_stock, in_transit_stock, sales_velocity, last_purchase_date, last_sale_date, last_transfer_date
+-- uses: key_spine, product_attributes, on_hand_stock, open_purchase_quantity, staging_stock, in_transit_stock
+-- uses: sales_velocity, last_purchase_date, last_sale_date, last_transfer_date
 SELECT branch_code, product_code, product_name, product_category, sub_category AS product_sub_category,
        ifnull(physical_stock, 0) AS physical_stock_quantity,
        ifnull(sales_stock, 0) AS sale_stock_quantity,

@@ -1,4 +1,5 @@
--- uses: key_spine, product_attributes, on_hand_stock, open_purchase_quantity, staging_stock, in_transit_stock, sales_velocity, aged_lines
+-- uses: key_spine, product_attributes, on_hand_stock, open_purchase_quantity, staging_stock, in_transit_stock
+-- uses: sales_velocity, aged_lines
 WITH youngest AS (
     SELECT product_code, branch_code, min(age) AS age
     FROM aged_lines

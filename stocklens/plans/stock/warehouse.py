@@ -65,9 +65,7 @@ def staging_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def cycle_count_sample(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, one_in: int = 50
-) -> DataFrame:
+def cycle_count_sample(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, one_in: int = 50) -> DataFrame:
     """Draw one in `one_in` of each branch's stock records, rounded up, for a physical count.
 
     Auditors can repeat the draw: a quant's ticket is the SHA-256 of ``<as_of>:<quant_id>``, and the

@@ -13,6 +13,7 @@ WITH ordered AS (
 )
 SELECT product_code, branch_code, stock::DOUBLE AS sales_stock, inbound::DOUBLE AS inbound_quantity,
        demand::DOUBLE AS demand_60d, (stock + inbound - demand)::DOUBLE AS gap_quantity,
-       CASE WHEN gap_quantity < 0 THEN 'short' WHEN stock >= demand THEN 'covered' ELSE 'covered_by_inbound' END AS verdict
+       CASE WHEN gap_quantity < 0 THEN 'short' WHEN stock >= demand THEN 'covered' ELSE 'covered_by_inbound' END
+           AS verdict
 FROM sides
 WHERE product_code IS NOT NULL AND branch_code IS NOT NULL

@@ -45,9 +45,7 @@ SCHEMAS = {
         unit_cost=QUANTITY,
         replaced_by=TEXT,
     ),
-    "stock_balances": _schema(
-        product=TEXT, branch=TEXT, stock_view=TEXT, available_spot=QUANTITY, physical=QUANTITY
-    ),
+    "stock_balances": _schema(product=TEXT, branch=TEXT, stock_view=TEXT, available_spot=QUANTITY, physical=QUANTITY),
     "stock_quants": _schema(quant_id=ID, product_id=ID, location_id=ID, quantity=QUANTITY, in_date=MOMENT),
     "open_purchases": _schema(product_code=TEXT, branch_code=TEXT, purchase_quantity_po=QUANTITY),
     "order_headers": _schema(
@@ -70,9 +68,7 @@ SCHEMAS = {
         ordered_quantity=QUANTITY,
         received_quantity=QUANTITY,
     ),
-    "stock_pickings": _schema(
-        picking_id=ID, origin=TEXT, picking_state=TEXT, date_done=MOMENT, backorder_id=ID
-    ),
+    "stock_pickings": _schema(picking_id=ID, origin=TEXT, picking_state=TEXT, date_done=MOMENT, backorder_id=ID),
     "stock_moves": _schema(
         move_id=ID,
         product_id=ID,

@@ -13,12 +13,11 @@ from stocklens import Corrections, Extract
 from stocklens.config import DEFAULT_AS_OF
 from stocklens.crosscheck import sql_for
 from stocklens.plans.quality.invoices import InvoiceStore, invoice_fact_load
-from stocklens.plans.report.export import IncompleteExport, export_report
+from stocklens.plans.report.export import IncompleteExport, export_report, read_export
 from stocklens.plans.report.mart import publish_report
 from stocklens.plans.report.rate_history import backfill_rates
 from stocklens.plans.report.refresh import RefreshableMart, inventory_mart_refresh
 from stocklens.sources.tables import DatedTable, SnapshotTable
-from stocklens.sources.text_files import read_csv
 from tests.support import (
     add_file,
     assert_matches_sql,
@@ -88,7 +87,7 @@ def test_each_refresh_reports_its_own_batch(spark, tmp_path):
 def test_an_export_reads_back_as_the_report(spark, report, tmp_path):
     manifest = export_report(report, str(tmp_path))
     branches = Path(SnapshotTable(spark, str(tmp_path)).folder, "branches")
-    assert rows_of(read_csv(spark, str(branches), report.schema)) == rows_of(report)
+    assert rows_of(read_export(spark, str(tmp_path))) == rows_of(report)
     assert len(list(branches.glob("branch=*"))) == manifest.count()
 
     names = {}
