@@ -1,4 +1,4 @@
-"""Stock added up over the branch network, over categories and over the location tree."""
+"""Stock added up over the branch network and over categories."""
 
 from __future__ import annotations
 
@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.config import COVER_HORIZON, DEFAULT_AS_OF, KEY
-from stocklens.functions.quantities import or_zero, ratio, total, with_doubles
+from stocklens.functions.quantities import ratio, total, with_doubles
 from stocklens.operators.balances import stock_figures
-from stocklens.operators.codes import SYSTEM_A
-from stocklens.operators.graphs import ancestor_pairs
 from stocklens.operators.joins import lookup
-from stocklens.operators.measures import per_key, rollup_level, stack
+from stocklens.operators.measures import per_key, rollup_level
 from stocklens.operators.products import categorised_products
 from stocklens.operators.sales import sales_figures
 from stocklens.sources.extract import Source, open_extract
@@ -60,37 +58,3 @@ def stock_rollup(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_O
     )
     days = ratio(F.col("physical_stock") * COVER_HORIZON, "sold_60d").alias("day_of_inventory")
     return with_doubles(groups.select("rollup_level", *dimensions, "stocked_products", *sums, days))
-
-
-def location_tree_stock(spark: SparkSession, source: Source) -> DataFrame:
-    """The stock under every node of system a's location tree, from bins up to whole sites.
-
-    Locations on a loop of parents all belong to each other's subtrees.
-    """
-    tables = open_extract(spark, source)
-    tree = tables["stock_locations"].where(F.col("erp") == SYSTEM_A).select("location_id", "parent_id")
-    links = lookup(tree.toDF("node", "target"), tree.select("location_id").toDF("target"), "target", "left_semi")
-    itself = tree.select(F.col("location_id").alias("node"), F.col("location_id").alias("ancestor"))
-    subtrees = stack(ancestor_pairs(links), itself)
-
-    quants = tables["stock_quants"].select(
-        F.col("location_id").alias("node"), "product_id", F.lit(1).alias("quant_count"), "quantity"
-    )
-    # With each product's locations in one partition, its copies for their ancestors are merged
-    # where they are made, and only one row per location leaves a task.
-    holdings = per_key(quants, key=["node", "product_id"]).repartition("product_id")
-    below = per_key(lookup(holdings, subtrees, "node", "inner").drop("node"), key=["ancestor", "product_id"])
-    sums = per_key(
-        below.withColumn("product_ids", F.col("product_id").isNotNull().cast("int")).drop("product_id"),
-        subtrees.select("ancestor", F.lit(1).alias("subtree_locations")),
-        subtrees.select(F.col("node").alias("ancestor"), F.lit(1).alias("at_or_above")),
-        key=["ancestor"],
-    )
-    return with_doubles(
-        sums.select(
-            F.col("ancestor").alias("location_id"),
-            (F.col("at_or_above") - 1).cast("int").alias("ancestor_count"),
-            "subtree_locations",
-            *(or_zero(name).alias(name) for name in ("quant_count", "product_ids", "quantity")),
-        )
-    )

@@ -10,7 +10,8 @@ import pytest
 
 from stocklens import Corrections
 from stocklens.plans.report.mart import inventory_report
-from tests.support import write_extract
+from stocklens.plans.report.movements import last_receipt_from_moves, last_sale_from_moves
+from tests.support import rows_of, write_extract
 
 AS_OF = date(2024, 3, 31)
 
@@ -270,6 +271,13 @@ def test_all_products_of_an_order_share_its_latest_receipt(shown):
     assert shown("P_SHARED", column) == shown("P_UNSOLD", column) == [(datetime(2024, 3, 9),)]
 
 
+def test_a_direct_delivery_is_both_receipt_and_sale_at_no_branch(spark, tmp_path):
+    moves = [(1, 1, SUPPLIERS, BUYERS, "2024-03-01 17:00", None, "cancel")]
+    folder = write_extract(tmp_path, erp_products=[(1, "b", "P1")], stock_moves=moves)
+    for job in (last_receipt_from_moves, last_sale_from_moves):
+        assert rows_of(job(spark, folder)) == [("P1", None, datetime(2024, 3, 1, 17))]
+
+
 def test_products_without_a_category_leave_no_gap_in_the_numbers(shown, reports):
     assert shown("P_NO_CATEGORY") == []
     assert [row["row_number"] for row in reports[None]] == list(range(1, len(reports[None]) + 1))
