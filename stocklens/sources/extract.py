@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stocklens.config import Conventions
 from stocklens.sources import files
-from stocklens.sources.schemas import SCHEMAS, conform
+from stocklens.sources.schemas import SCHEMAS, SchemaMismatch, conform
 
 
 class Extract:
@@ -40,7 +41,12 @@ class Extract:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = conform(name, self._load(name))
+            try:
+                rows = self._load(name)
+            except (AnalysisException, KeyError) as error:
+                reason = f"no DataFrame is given for {error}" if isinstance(error, KeyError) else error
+                raise SchemaMismatch(f"Input table {name} cannot be opened: {reason}") from error
+            self._opened[name] = conform(name, rows)
         return self._opened[name]
 
     def open(self, *names: str) -> None:

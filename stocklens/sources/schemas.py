@@ -91,7 +91,7 @@ SCHEMAS = {
 
 
 class SchemaMismatch(ValueError):
-    """An input lacks a declared column or holds it with another type."""
+    """An input is missing, lacks a declared column or holds one with another type."""
 
 
 def conform(name: str, rows: DataFrame) -> DataFrame:

@@ -41,6 +41,13 @@ def test_a_bad_input_stops_the_job_and_names_every_problem(spark, tables, tmp_pa
     assert not list(tmp_path.iterdir())
 
 
+def test_a_missing_table_is_named(spark, tmp_path):
+    with pytest.raises(SchemaMismatch, match="product_master cannot be opened: .*Path does not exist"):
+        product_attributes(spark, str(tmp_path))
+    with pytest.raises(SchemaMismatch, match="no DataFrame is given for 'product_master'"):
+        product_attributes(spark, Extract.from_frames(spark, {}))
+
+
 def test_a_feed_is_checked_too_but_may_be_empty(spark, tables, tmp_path):
     (tmp_path / "invoice_lines.parquet").mkdir()
     assert Extract.from_folder(spark, str(tmp_path)).feed("invoice_lines", 1).isStreaming

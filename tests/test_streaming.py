@@ -69,6 +69,16 @@ def test_stops_before_and_after_publishing_lose_and_double_nothing(spark, tmp_pa
     assert_matches_sql(run(), job.__name__, folder)
 
 
+def test_copies_count_once_across_batches_whose_layers_have_been_merged(spark, tmp_path):
+    lines = messy_tables(seed=4)["invoice_lines"]
+    folder = write_extract(tmp_path / "in")
+    for batch in range(9):
+        add_file(folder, "invoice_lines", lines[batch::9] + lines[:20])
+    result = stream_daily_demand(spark, folder, target=str(tmp_path / "out"), files_per_batch=1)
+    assert_matches_sql(result, "stream_daily_demand", folder)
+    assert KeyedTable(spark, str(tmp_path / "out/seen_lines"), ["block"]).unused_folders()
+
+
 def test_an_alert_is_raised_and_withdrawn(spark, tmp_path):
     folder = write_extract(
         tmp_path / "in", stock_balances=[("P1", "B1", "branch", 10)], invoice_lines=[invoice(1, "2025-08-01", 60)]
