@@ -14,6 +14,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(target)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, for readers that do not know the cluster's default file system."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toUri().toASCIIString()
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path, in name order, that matches a glob pattern."""
     file_system, target = _resolve(spark, pattern)
