@@ -47,3 +47,8 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def offsets(sizes: np.ndarray) -> np.ndarray:
     """Where each part begins when parts of these sizes are laid end to end."""
     return np.cumsum(sizes) - sizes
+
+
+def logistic(log_odds: np.ndarray) -> np.ndarray:
+    """Probabilities from log odds of any size."""
+    return np.exp(-np.logaddexp(0, -log_odds))

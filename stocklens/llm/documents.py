@@ -48,10 +48,12 @@ def document_key() -> list[Column]:
     return [nulls_last("doc_id").alias("doc"), F.xxhash64(text_or_empty()).alias("text_hash")]
 
 
-def with_fields(rows: DataFrame, result: Column) -> DataFrame:
-    """Add each field of a struct as a column."""
+def with_fields(rows: DataFrame, result: Column, finish: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Add each field of a struct as a column. The struct is `result`, or what `finish` makes of it."""
     name = _unused_name()
     rows = rows.withColumn(name, result)
+    if finish:
+        rows = rows.withColumn(name, finish(F.col(name)))
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 

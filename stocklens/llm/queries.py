@@ -1,14 +1,82 @@
-"""Each operator applied to its whole table in a folder of Parquet tables, reported one row per input row."""
+"""Each operator applied to its whole table in a folder of Parquet tables.
+
+The folder holds `documents`, `labels`, `benchmark`, `embeddings` and `pages`. Texts are reported by
+their digests; the operators themselves return the texts, spans and files.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocklens.llm.documents import read_table
+from stocklens.llm.decontamination import mark_contamination
+from stocklens.llm.documents import read_table, text_or_empty
+from stocklens.llm.licenses import scan_licenses
+from stocklens.llm.packing import pack_documents
+from stocklens.llm.quality import QualityModel, fit_quality_model, score_quality
 from stocklens.llm.simhash import near_duplicate_groups
 from stocklens.llm.substring_dedup import remove_repeated_passages
 from stocklens.llm.suffix_dedup import remove_repeated_bytes
+from stocklens.llm.tokens import with_token_counts
+from stocklens.llm.top_k import quantized, top_products
+from stocklens.llm.toxicity import fit_toxicity_model, score_toxicity
+from stocklens.llm.warc import chunk_table, record_table, write_archives
+from stocklens.sources import files
+from stocklens.sources.workspace import fresh_folder
+
+# The three commonest notices, whose places the licence report counts on their own.
+BASE_NOTICES = ("cc by", "general public license", "all rights reserved")
+
+# What `top_k_search` returns, by comparing every query with every row in DuckDB.
+TOP_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE vec_id IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+), products AS (
+    SELECT query.vec_id AS query_id, other.vec_id, list_dot_product(query.vector, other.vector)::BIGINT AS score
+    FROM vectors AS query JOIN vectors AS other ON query.vec_id <> other.vec_id
+    WHERE query.vec_id % 20 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM products
+QUALIFY rank <= 20
+"""
+
+# What `substring_dedup` returns where ids are unique, by spelling out every window in DuckDB.
+LATER_PASSAGES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS position, len(words) AS n_words FROM texts
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS passage
+    FROM words
+), starts AS (
+    SELECT doc_id, word, position,
+        position + 49 <= n_words AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeated
+    FROM windows
+), covered AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY position ROWS 49 PRECEDING) AS removed FROM starts
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY position) FILTER (NOT removed), '')) AS kept_sha256
+FROM (SELECT doc_id FROM texts) LEFT JOIN covered USING (doc_id)
+GROUP BY doc_id
+"""
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good, by a model that has not seen the third marked `held_out`."""
+    scored = score_quality(read_table(spark, folder, "documents"), quality_model(spark, folder))
+    return _predictions(scored, _held_out_of_quality())
+
+
+def quality_model(spark: SparkSession, folder: str) -> QualityModel:
+    """The model that the folder's labels teach, apart from those held out to test it."""
+    labels = read_table(spark, folder, "labels").where(~_held_out_of_quality())
+    return fit_quality_model(read_table(spark, folder, "documents"), labels.withColumn("label", F.col("quality")))
 
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,6 +90,62 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def top_k_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest inner products of each embedding whose id is divisible by 20, in steps of 1/64."""
+    vectors = read_table(spark, folder, "embeddings").withColumn("vector", quantized(F.col("embedding"), 64))
+    return top_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document in the training sequences of `sequence_layout`."""
+    return sequence_layout(read_table(spark, folder, "documents"))
+
+
+def sequence_layout(docs: DataFrame) -> DataFrame:
+    """Sequences of 2,048 tokens, none of which holds a source twice or two copies of a text."""
+    copies = F.when(text_or_empty() != "", F.xxhash64(text_or_empty()))
+    return pack_documents(with_token_counts(docs.withColumn("cluster_id", copies)), capacity=2048)
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names, and as `score` how far they restrict its use."""
+    scanned = scan_licenses(read_table(spark, folder, "documents"))
+    base = F.filter("notices", lambda notice: notice["phrase"].isin(*BASE_NOTICES))
+    return scanned.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.word").alias("first_word"),
+        F.array_max("base.word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("base.license")), ",").alias("base_labels"),
+        F.array_join("licenses", ",").alias("labels"),
+        F.col("restriction").alias("score"),
+    )
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the pages in the shared working folder, and report what reading the archives back finds."""
+    target = fresh_folder(spark, "warc")
+    archives = write_archives(read_table(spark, folder, "pages"), target, min_revisit_bytes=100)
+    files.remove_at_exit(spark, target)
+    return record_table(chunk_table(archives)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "n_chunks", "intact"
+    )
+
+
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, whether it contains a passage of the benchmark, and of which items."""
+    marked = mark_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return marked.select("doc_id", "contaminated", F.size("item_ids").alias("n_items"), "item_ids", "min_edits")
+
+
+def toxicity_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, by a model that has not seen the fifth marked `held_out`."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, folds=5)
+    labels = read_table(spark, folder, "labels").where(~held_out).withColumn("label", F.col("toxic"))
+    return _predictions(score_toxicity(docs, fit_toxicity_model(docs, labels)), held_out)
+
+
 def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash over three-word shingles, and its group of fingerprints linked within two bits."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=3, max_distance=2)
@@ -35,3 +159,17 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_passages(read_table(spark, folder, "documents"), window_words=50).select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
     )
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the checksum of `doc_id` leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _held_out_of_quality() -> Column:
+    return _in_fold(1, folds=3)
+
+
+def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
