@@ -1,6 +1,6 @@
 """Telling prose from junk with a regularised quadratic discriminant (Friedman, 1989).
 
-Each class is a Gaussian over a dozen statistics of the text. None depends on a word list, so one
+Each class is a Gaussian over eleven statistics of the text. None depends on a word list, so one
 model serves every language that separates its words by spaces.
 """
 
@@ -69,7 +69,7 @@ def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     pooling: float = 0.5,
-    shrinkage: float = 0.05,
+    shrinkage: float = 0.01,
     max_examples: int = MAX_EXAMPLES,
 ) -> QualityModel:
     """Learn from at most `max_examples` labels (`doc_id`, `label`), in which 1 is good and 0 is junk.

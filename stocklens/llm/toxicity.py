@@ -92,13 +92,12 @@ def fit_toxicity_model(
     examples = stored(labelled_texts(docs, labels, max_examples))
     held_back = F.pmod(F.hash("doc_id"), F.lit(_CALIBRATION_SHARE)) == 0
     lessons = examples.where(~held_back)
-    candidates = map_blocks(lambda texts: [_words_and_stems(text) for text in texts], "array<string>", text_characters())
-    uses = lessons.withColumn("terms", candidates).select("doc_id", "label", F.explode("terms").alias("term"))
-    counts = stored(uses.groupBy("term").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")))
+    by_label = F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
+    counts = stored(_term_uses(lessons).groupBy("term").agg(*by_label))
 
-    toxic_uses = lessons.where("label = 1").withColumn("terms", candidates).select("doc_id", F.explode("terms").alias("term"))
-    toxic_share = lessons.agg(F.avg("label")).first()[0]
-    learned = _covering_terms(_enriched(counts, toxic_share), toxic_uses) if 0 < (toxic_share or 0) < 1 else {}
+    learned, toxic_share = {}, lessons.agg(F.avg("label")).first()[0] or 0
+    if 0 < toxic_share < 1:
+        learned = _covering_terms(_enriched(counts, toxic_share), _term_uses(lessons.where("label = 1")))
     model = ToxicityModel(dict.fromkeys(seed_terms, 1.0) | learned, SEED_HARMLESS, max_edits)
     model = replace(model, harmless=model.harmless | _harmless_words(counts, model))
     return replace(model, weights=_calibrated_weights(examples.where(held_back), model))
@@ -177,6 +176,11 @@ def _predictors(evidence: float, words: int) -> list[float]:
     return [1.0, math.log1p(evidence), math.log1p(words)]
 
 
+def _term_uses(examples: DataFrame) -> DataFrame:
+    terms = map_blocks(lambda texts: [_words_and_stems(text) for text in texts], "array<string>", text_characters())
+    return examples.withColumn("terms", terms).select("doc_id", "label", F.explode("terms").alias("term"))
+
+
 def _words_and_stems(text: str) -> list[str]:
     words = set(_WORD.findall(text.lower()))
     return [*words, *{word[:_STEM_LETTERS] + STEM_MARK for word in words if len(word) >= _STEM_LETTERS}]
@@ -190,7 +194,8 @@ def _enriched(counts: DataFrame, toxic_share: float) -> DataFrame:
     scored = counts.select("term", precision.alias("precision"), surprise.alias("surprise"))
     tested = counts.where(toxic >= _LEAST_UNEXPLAINED).count()
     leaning = scored.where(F.col("precision") > max(_LEAST_PRECISION, toxic_share))
-    return leaning.where(F.col("surprise") > math.log1p(tested)).orderBy(F.desc("surprise"), "term").limit(_MAX_CANDIDATES)
+    significant = leaning.where(F.col("surprise") > math.log1p(tested))
+    return significant.orderBy(F.desc("surprise"), "term").limit(_MAX_CANDIDATES)
 
 
 def _covering_terms(candidates: DataFrame, toxic_uses: DataFrame) -> dict[str, float]:
@@ -215,7 +220,7 @@ def _harmless_words(counts: DataFrame, model: ToxicityModel) -> set[str]:
 
 def _calibrated_weights(examples: DataFrame, model: ToxicityModel) -> tuple[float, float, float]:
     """Logistic regression with a unit Gaussian prior around the model's weights, on a histogram of the examples."""
-    predictors = examples.select("label", map_blocks(_Scanner(model).predictors, "array<double>", text_characters()).alias("x"))
+    predictors = examples.withColumn("x", map_blocks(_Scanner(model).predictors, "array<double>", text_characters()))
     cells = predictors.groupBy(F.transform("x", lambda value: F.round(value, 1)), "label").count().collect()
     if not cells:
         return model.weights
