@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from stocklens.config import KEY
 from stocklens.functions.locations import is_internal, is_staging, is_transit
 from stocklens.operators.codes import CODE_TABLES, SYSTEM_A, locations, product_codes
-from stocklens.operators.joins import lookup
-from stocklens.operators.measures import keyed, per_key
+from stocklens.operators.joins import lookup, lookup_figures
+from stocklens.operators.measures import Figures, keyed, per_key
 from stocklens.sources.extract import Extract
 
 QUANT_TABLES = ("stock_quants", "stock_locations", *CODE_TABLES)
@@ -50,11 +50,11 @@ def quants_at(tables: Extract, at: Column) -> DataFrame:
     return lookup(tables["stock_quants"], locations(tables, SYSTEM_A).where(at), "location_id", "inner")
 
 
-def quant_figures(tables: Extract, at: Column, **figures: Column) -> DataFrame:
+def quant_figures(tables: Extract, at: Column, **figures: Column) -> Figures:
     """Figures of the quants whose location meets `at`, with their keys, for `per_key`."""
     tables.open(*QUANT_TABLES)
     rows = quants_at(tables, at).withColumns(figures).select("product_id", "branch_code", *figures)
-    return lookup(rows, product_codes(tables, SYSTEM_A), "product_id", grain=["branch_code"]).drop("product_id")
+    return lookup_figures(rows, product_codes(tables, SYSTEM_A), "product_id", ["branch_code"])
 
 
 def in_transit_stock(tables: Extract) -> DataFrame:

@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame
 from stocklens.config import COVER_HORIZON, KEY
 from stocklens.functions.quantities import zero_filled
 from stocklens.operators.balances import stock_figures
-from stocklens.operators.measures import keyed, per_key
+from stocklens.operators.measures import Figures, keyed, per_key
 from stocklens.operators.sales import sales_figures
 from stocklens.sources.extract import Extract
 
 
-def stock_and_sales(tables: Extract, as_of: date, *other_quantities: DataFrame) -> DataFrame:
+def stock_and_sales(tables: Extract, as_of: date, *other_quantities: DataFrame | Figures) -> DataFrame:
     """`sales_stock`, `sold_60d` and any other quantities per whole key that has one; 0 for the rest."""
     sums = per_key(
         stock_figures(tables["stock_balances"], "sales_stock"),
         sales_figures(tables["invoice_lines"], as_of, COVER_HORIZON, "sold_60d"),
-        *map(keyed, other_quantities),
+        *other_quantities,
     )
-    return zero_filled(sums, *(name for name in sums.columns if name not in KEY))
+    return zero_filled(keyed(sums), *(name for name in sums.columns if name not in KEY))

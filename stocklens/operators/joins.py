@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.functions.quantities import or_zero
-from stocklens.operators.measures import non_null, per_key, stack
+from stocklens.operators.measures import Figures, non_null, per_key, stack
 from stocklens.sources.workspace import materialize
 
 # The most rows of one key that a single task is left to produce.
@@ -32,30 +32,35 @@ def measured(table: DataFrame) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: str | Sequence[str],
-    how: Literal["left", "inner", "left_semi"] = "left",
-    grain: Sequence[str] | None = None,
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: Literal["left", "inner", "left_semi"] = "left"
 ) -> DataFrame:
     """Join rows to a table that has one row, or a bounded number, per key. Null matches nothing.
 
     A table that is small enough is broadcast. Otherwise both sides are shuffled, in a form that
-    lets adaptive execution split a hot key's rows over many tasks. Callers that go on to apply
-    `per_key` can name the `grain` they need, besides `on`, to have the rows reduced to it first.
+    lets adaptive execution split a hot key's rows over many tasks. The rows are the same either way.
     """
     on = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
     if how != "left":
         rows = non_null(rows, *on)
-    if grain is not None and not rows.isStreaming:
-        rows = per_key(rows, key=[*on, *grain])
     # Spark cannot split a join that reuses the partitioning of an aggregate. A null-safe condition
     # always gets its own shuffle, and means the same here as the table has no null keys.
     return join_with_nulls(rows, non_null(table, *on), on, how)
 
 
+def lookup_figures(
+    rows: DataFrame, table: DataFrame, on: str, grain: Sequence[str], how: Literal["left", "inner"] = "left"
+) -> Figures:
+    """Swap column `on` for the table's other columns, in rows whose columns beyond `grain` are figures.
+
+    If the table cannot be broadcast, the rows are added up first, so that a hot key sends few.
+    """
+    if not fits_broadcast(table) and not rows.isStreaming:
+        rows = per_key(rows, key=[on, *grain])
+    return Figures(lookup(rows, table, on, how).drop(on))
+
+
 def fan_out(rows: DataFrame, repeats: DataFrame, on: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Left join to a table that may repeat a key any number of times.
 

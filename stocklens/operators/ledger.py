@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stocklens.config import KEY
 from stocklens.functions.dates import day_of, moment
 from stocklens.functions.quantities import zero_filled
 from stocklens.operators.codes import CODE_TABLES, SYSTEM_B, location_branches, product_codes
-from stocklens.operators.joins import lookup
-from stocklens.operators.measures import non_null, per_key
+from stocklens.operators.joins import lookup, lookup_figures
+from stocklens.operators.measures import Figures, non_null, per_key
 from stocklens.sources.extract import Extract
 
 MOVE_TABLES = ("stock_moves", "stock_locations", *CODE_TABLES)
@@ -27,10 +27,36 @@ def done_moves(tables: Extract) -> DataFrame:
     return lookup(moves, branches.toDF("location_dest_id", "to_branch"), "location_dest_id")
 
 
-def with_product_code(tables: Extract, moves: DataFrame, grain: list[str] | None = None) -> DataFrame:
-    """Swap `product_id` for `product_code`, leaving out products without one. See `lookup` for `grain`."""
-    products = non_null(product_codes(tables, SYSTEM_B), "product_code")
-    return lookup(moves, products, "product_id", "inner", grain).drop("product_id")
+def with_product_code(tables: Extract, moves: DataFrame) -> DataFrame:
+    """Swap `product_id` for `product_code`, leaving out products without one."""
+    return lookup(moves, _coded_products(tables), "product_id", "inner").drop("product_id")
+
+
+def figures_by_code(tables: Extract, moves: DataFrame, *grain: str) -> Figures:
+    """The same for rows whose columns beyond `grain` are figures for `per_key`."""
+    return lookup_figures(moves, _coded_products(tables), "product_id", grain, "inner")
+
+
+def move_sides(tables: Extract) -> DataFrame:
+    """Each completed move once for the branch that it enters, as `incoming`, and once for the one that it leaves.
+
+    `other_location_id` and `other_branch` are where the goods come from or go to.
+    """
+    moves = done_moves(tables).where((F.col("quantity") > 0) & ~F.col("from_branch").eqNullSafe(F.col("to_branch")))
+
+    def by_side(if_incoming: str, if_outgoing: str) -> Column:
+        return F.when(F.col("incoming"), F.col(if_incoming)).otherwise(F.col(if_outgoing))
+
+    sides = moves.withColumn("incoming", F.explode(F.lit([True, False]))).select(
+        "product_id",
+        "move_date",
+        "quantity",
+        "incoming",
+        by_side("to_branch", "from_branch").alias("branch_code"),
+        by_side("from_branch", "to_branch").alias("other_branch"),
+        by_side("location_id", "location_dest_id").alias("other_location_id"),
+    )
+    return non_null(sides, "branch_code")
 
 
 def by_ledger_date() -> WindowSpec:
@@ -40,16 +66,14 @@ def by_ledger_date() -> WindowSpec:
 
 def stock_ledger(tables: Extract) -> DataFrame:
     """`quantity_in`, `quantity_out` and `closing_balance` per key and `ledger_date` with a move."""
-    quantity = F.col("quantity")
-    moves = done_moves(tables).where((quantity > 0) & ~F.col("from_branch").eqNullSafe(F.col("to_branch")))
-    sides = moves.withColumn("incoming", F.explode(F.lit([True, False]))).select(
+    sides = move_sides(tables).select(
         "product_id",
-        F.when(F.col("incoming"), F.col("to_branch")).otherwise(F.col("from_branch")).alias("branch_code"),
+        "branch_code",
         day_of("move_date").alias("ledger_date"),
-        F.when(F.col("incoming"), quantity).alias("quantity_in"),
-        F.when(~F.col("incoming"), quantity).alias("quantity_out"),
+        F.when(F.col("incoming"), F.col("quantity")).alias("quantity_in"),
+        F.when(~F.col("incoming"), F.col("quantity")).alias("quantity_out"),
     )
-    sides = with_product_code(tables, non_null(sides, "branch_code"), grain=["branch_code", "ledger_date"])
+    sides = figures_by_code(tables, sides, "branch_code", "ledger_date")
     days = zero_filled(per_key(sides, key=[*KEY, "ledger_date"]), "quantity_in", "quantity_out")
     change = F.col("quantity_in") - F.col("quantity_out")
     return days.withColumn("closing_balance", F.sum(change).over(by_ledger_date()))
@@ -60,3 +84,7 @@ def balance_periods(tables: Extract, as_of: date) -> DataFrame:
     moves = tables["stock_moves"].where(F.col("move_date") < moment(as_of))
     next_date = F.lead("ledger_date").over(by_ledger_date())
     return stock_ledger(tables.replacing(stock_moves=moves)).withColumn("until", F.coalesce(next_date, F.lit(as_of)))
+
+
+def _coded_products(tables: Extract) -> DataFrame:
+    return non_null(product_codes(tables, SYSTEM_B), "product_code")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -14,12 +14,27 @@ from stocklens.config import KEY
 _SKETCH_SHARDS = 256
 
 
+class Figures:
+    """Rows of figures that may already be partly added up.
+
+    How far is left to whoever plans them, so they can be read only through `per_key`, whose result
+    is the same either way.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> Figures:
+        """Apply a change that does not depend on how far the rows are added up, such as dropping a column."""
+        return Figures(change(self._rows))
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of all parts; a column that a part lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
-def per_key(*parts: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+def per_key(*parts: DataFrame | Figures, key: Sequence[str] = KEY) -> DataFrame:
     """One row per key found in any part: numbers add up, dates take the latest, flags any true.
 
     A figure is null for a key that its part does not have, and null is a key value like any other.
@@ -27,7 +42,7 @@ def per_key(*parts: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     are shuffled, so a hot key costs one row per task, and repeats in one part never multiply
     another. A result can be passed in again to merge newer rows into it.
     """
-    rows = stack(*parts)
+    rows = stack(*(part._rows if isinstance(part, Figures) else part for part in parts))
     figures = [
         (F.sum if isinstance(field.dataType, NumericType) else F.max)(field.name).alias(field.name)
         for field in rows.schema

@@ -14,7 +14,7 @@ from stocklens.operators import recency
 from stocklens.operators.balances import QUANT_TABLES, on_hand_stock, quant_figures, stock_figures
 from stocklens.operators.codes import is_merchandise
 from stocklens.operators.joins import fan_out
-from stocklens.operators.measures import per_key, stack
+from stocklens.operators.measures import Figures, per_key, stack
 from stocklens.operators.products import product_attributes
 from stocklens.operators.sales import trailing_windows, window_totals
 from stocklens.sources.extract import Extract
@@ -31,7 +31,7 @@ RATE_NAMES = {days: f"average_sale_{days}day_quantity" for days in SALES_HORIZON
 MEASURES = (*QUANTITY_NAMES.values(), *RATE_NAMES.values())
 
 
-def holdings(tables: Extract, internal_staging: bool = False) -> DataFrame:
+def holdings(tables: Extract, internal_staging: bool = False) -> Figures:
     """Rows for `per_key` from the stock views, open purchases and quants in transit or staged.
 
     `listed` says that a row earns its key a place in the report. All do, except staged goods that
@@ -47,13 +47,14 @@ def holdings(tables: Extract, internal_staging: bool = False) -> DataFrame:
         transit_quantity=F.when(in_transit, F.col("quantity")),
         staging_quantity=F.when(staged, F.col("quantity")),
     )
-    return stack(
+    others = stack(
         on_hand_stock(tables["stock_balances"]).select(
             *KEY, listed, F.lit(1).alias("balance_rows"), F.col("physical_stock").alias("total_physical")
         ),
         tables["open_purchases"].select(*KEY, listed, F.lit(1).alias("purchase_rows")),
-        quants.withColumn("listed", F.col("in_transit") | is_merchandise(tables)).drop("in_transit"),
     )
+    is_listed = F.col("in_transit") | is_merchandise(tables)
+    return quants.transform(lambda rows: stack(others, rows.withColumn("listed", is_listed).drop("in_transit")))
 
 
 def key_spine(tables: Extract) -> DataFrame:

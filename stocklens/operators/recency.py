@@ -16,13 +16,13 @@ from stocklens.config import KEY
 from stocklens.functions.dates import day_of
 from stocklens.operators import codes, orders
 from stocklens.operators.codes import SYSTEM_A, SYSTEM_B
-from stocklens.operators.joins import lookup
+from stocklens.operators.joins import lookup, lookup_figures
 from stocklens.operators.ledger import MOVE_TABLES
-from stocklens.operators.measures import non_null
+from stocklens.operators.measures import Figures, non_null
 from stocklens.sources.extract import Extract
 
 
-def order_receipts(tables: Extract) -> DataFrame:
+def order_receipts(tables: Extract) -> Figures:
     """`order_receipt`: for merchandise bought in system a, the local time of the latest receipt.
 
     Pickings name an order and not a line, so all products of an order share its receipts.
@@ -41,7 +41,7 @@ def order_receipts(tables: Extract) -> DataFrame:
     return _of_merchandise(tables, SYSTEM_A, lines)
 
 
-def move_dates(tables: Extract, *kinds: str) -> DataFrame:
+def move_dates(tables: Extract, *kinds: str) -> Figures:
     """`move_receipt`, `move_shipment` or both: when system b moved merchandise, in any state.
 
     A move from the suppliers is a receipt at its destination's branch, and a move to the buyers a
@@ -125,6 +125,5 @@ def _latest(dates: dict[str, Column], ignore_null_dates: bool) -> Column:
     return F.when(undated, None).otherwise(latest)
 
 
-def _of_merchandise(tables: Extract, erp: str, rows: DataFrame) -> DataFrame:
-    merchandise = codes.merchandise_codes(tables, erp)
-    return lookup(rows, merchandise, "product_id", "inner", grain=["branch_code"]).drop("product_id")
+def _of_merchandise(tables: Extract, erp: str, rows: DataFrame) -> Figures:
+    return lookup_figures(rows, codes.merchandise_codes(tables, erp), "product_id", ["branch_code"], "inner")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from stocklens.config import DEFAULT_AS_OF, KEY
 from stocklens.functions.dates import add_months
-from stocklens.functions.quantities import ratio, spread_over, total, with_doubles
-from stocklens.operators.joins import lookup
-from stocklens.operators.measures import keyed
+from stocklens.functions.quantities import or_zero, ratio, spread_over, total, with_doubles
+from stocklens.operators.joins import lookup_figures
+from stocklens.operators.measures import keyed, per_key
 from stocklens.operators.products import categorised_products
 from stocklens.operators.sales import recent_lines
 from stocklens.sources.extract import Source, open_extract
@@ -25,11 +25,9 @@ def category_sales_growth(spark: SparkSession, source: Source, as_of: date = DEF
     lines = lines.select(*KEY, F.trunc("invoice_date", "month").alias("month_start"), "quantity_invoiced")
     categories = categorised_products(tables["product_master"])
     series = ("branch_code", "product_category")
-    months = (
-        lookup(lines, categories, "product_code", grain=["branch_code", "month_start"])
-        .groupBy(*series, "month_start")
-        .agg(total("quantity_invoiced").alias("quantity"))
-    )
+    figures = lookup_figures(lines, categories, "product_code", ["branch_code", "month_start"])
+    months = per_key(figures, key=[*series, "month_start"])
+    months = months.select(*series, "month_start", or_zero("quantity_invoiced").alias("quantity"))
 
     month_number = F.year("month_start") * 12 + F.month("month_start")
     a_year_earlier = Window.partitionBy(*series).orderBy(month_number).rangeBetween(-12, -12)
@@ -53,8 +51,8 @@ def seasonal_indices(spark: SparkSession, source: Source, as_of: date = DEFAULT_
 
     lines = recent_lines(tables["invoice_lines"], as_of, days)
     lines = lines.select("product_code", F.month("invoice_date").alias("month"), "quantity_invoiced")
-    lines = lookup(lines, categorised_products(tables["product_master"]), "product_code", "inner", grain=["month"])
-    months = lines.groupBy("product_category", "month").agg(total("quantity_invoiced").alias("sold"))
+    figures = lookup_figures(lines, categorised_products(tables["product_master"]), "product_code", ["month"], "inner")
+    months = per_key(figures, key=["product_category", "month"]).withColumn("sold", or_zero("quantity_invoiced"))
 
     calendar = [
         F.struct(

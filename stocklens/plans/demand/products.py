@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stocklens.config import COVER_HORIZON, DEFAULT_AS_OF, KEY
-from stocklens.functions.dates import days_from
-from stocklens.functions.quantities import from_ticks, or_zero, ratio, ticks, with_doubles
+from stocklens.functions.dates import days_from, in_days_before
+from stocklens.functions.quantities import from_ticks, or_zero, ratio, ticks, total, with_doubles
 from stocklens.operators import sales
 from stocklens.operators.balances import stock_figures
 from stocklens.operators.joins import lookup, measured
@@ -82,17 +82,30 @@ def launch_adjusted_rates(
     """Sales rates of products that are new at a branch, over the days since their first sale there.
 
     The report divides by the whole horizon, so a launch looks slow and its stock seems to last.
+    Returns from before the first sale count in the report's rate, but not in that since the launch.
     """
     lines = keyed(open_extract(spark, source)["invoice_lines"]).where(F.col("invoice_date") < F.lit(as_of))
-    first_sale = F.min(F.when(F.col("quantity_invoiced") > 0, F.col("invoice_date"))).alias("first_sale_date")
-    keys = sales.window_totals(lines, sales.trailing_windows(as_of, [horizon]), first_sale)
+    # All that lies before the horizon counts as one day, so a key has few rows from here on.
+    day = F.greatest("invoice_date", F.date_sub(F.lit(as_of), horizon + 1)).alias("day")
+    days = lines.groupBy(*KEY, day).agg(
+        F.sum("quantity_invoiced").alias("quantity"), F.bool_or(F.col("quantity_invoiced") > 0).alias("sold")
+    )
+    launch = F.min(F.when(F.col("sold"), F.col("day"))).over(Window.partitionBy(*KEY))
+    keys = (
+        days.withColumn("first_sale_date", launch)
+        .groupBy(*KEY, "first_sale_date")
+        .agg(
+            total("quantity", in_days_before("day", as_of, horizon)).alias(f"sold_{horizon}d"),
+            total("quantity", F.col("day") >= F.col("first_sale_date")).alias("sold_since_launch"),
+        )
+    )
     days_on_sale = days_from("first_sale_date", F.lit(as_of))
     return keys.where(days_on_sale < horizon).select(
         *KEY,
         "first_sale_date",
         days_on_sale.alias("days_on_sale"),
         *sales.daily_rates([horizon]),
-        ratio(f"sold_{horizon}d", days_on_sale).alias("avg_day_since_launch"),
+        ratio("sold_since_launch", days_on_sale).alias("avg_day_since_launch"),
     )
 
 

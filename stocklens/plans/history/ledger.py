@@ -77,28 +77,44 @@ def inventory_turnover(spark: SparkSession, source: Source, as_of: date = DEFAUL
     return with_doubles(keys.withColumn("turnover", ratio("issued_quantity", "average_stock")))
 
 
-def lost_sales_estimate(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, days: int = 180) -> DataFrame:
-    """What a branch would have issued on the recent days when it had none of a product.
-
-    A day offers a chance to sell if it ends with stock or something goes out on it. The rate over
-    those days is applied to the empty ones, which the report's rates count as days without demand.
+def lost_sales_estimate(
+    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, days: int = 180, min_stocked_days: int = 14
+) -> DataFrame:
+    """What a branch would have issued on the recent days that it began and ended without a product.
+
+    `daily_rate` is what went out per day on the `stocked_days`, those that began with stock. With
+    fewer than `min_stocked_days` of them it is the product's rate over all branches, and null if
+    those have too few as well. What still went out on the `empty_days` is not counted as lost.
     """
     start = F.lit(as_of - timedelta(days=days))
-    days_held = _days_held_since(start)
-    issued = F.when(F.col("ledger_date") >= start, F.col("quantity_out")).otherwise(0)
-    empty_days = total(days_held - (issued > 0).cast("int"), F.col("closing_balance") <= 0)
+    closing, issued = F.col("closing_balance"), F.col("quantity_out")
+    opening = closing - F.col("quantity_in") + issued
+    # A ledger row stands for its own day, and for the quiet days after it on which its balance holds.
+    own_day = (F.col("ledger_date") >= start).cast("int")
+    quiet_days = _days_held_since(start) - own_day
+    stocked, empty = opening > 0, (opening <= 0) & (closing <= 0)
     keys = (
         ledger.balance_periods(open_extract(spark, source), as_of)
         .groupBy(*KEY)
         .agg(
-            (F.sum(days_held) - empty_days).cast("int").alias("available_days"),
-            empty_days.cast("int").alias("empty_days"),
-            F.sum(issued).alias("issued_quantity"),
+            (total(own_day, stocked) + total(quiet_days, closing > 0)).cast("int").alias("stocked_days"),
+            (total(own_day, empty) + total(quiet_days, closing <= 0)).cast("int").alias("empty_days"),
+            total(issued * own_day, stocked).alias("issued_when_stocked"),
+            total(issued * own_day, empty).alias("issued_when_empty"),
         )
-        .where((F.col("empty_days") > 0) & (F.col("issued_quantity") > 0))
     )
-    lost = ratio(F.col("issued_quantity") * F.col("empty_days"), "available_days")
-    return with_doubles(keys.withColumn("lost_quantity", lost))
+
+    def rate(quantity: Column, stocked_days: Column) -> Column:
+        return F.when(stocked_days >= min_stocked_days, ratio(quantity, stocked_days))
+
+    own = F.col("issued_when_stocked"), F.col("stocked_days")
+    pooled = (F.sum(figure).over(Window.partitionBy("product_code")) for figure in own)
+    missed = F.col("daily_rate") * F.col("empty_days") - F.col("issued_when_empty")
+    return with_doubles(
+        keys.withColumn("daily_rate", F.coalesce(rate(*own), rate(*pooled)))
+        .withColumn("lost_quantity", F.when(missed < 0, 0.0).otherwise(missed))
+        .where(F.col("empty_days") > 0)
+    )
 
 
 def fifo_holding_time(spark: SparkSession, source: Source) -> DataFrame:

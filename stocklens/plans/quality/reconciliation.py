@@ -10,7 +10,7 @@ from stocklens.functions.locations import is_internal
 from stocklens.functions.quantities import or_zero, with_doubles, zero_filled
 from stocklens.operators import orders
 from stocklens.operators.balances import on_hand_stock, quant_figures
-from stocklens.operators.ledger import done_moves, with_product_code
+from stocklens.operators.ledger import done_moves, figures_by_code
 from stocklens.operators.measures import keyed, non_null, per_key
 from stocklens.sources.extract import Source, open_extract
 
@@ -66,7 +66,7 @@ def invoice_shipment_reconciliation(spark: SparkSession, source: Source) -> Data
     )
     moves = done_moves(tables).where(delivered | returned)
     shipped = moves.select("product_id", F.trunc("move_date", "month").alias("month_start"), F.inline(bookings))
-    shipped = with_product_code(tables, shipped, grain=["branch_code", "month_start"])
+    shipped = figures_by_code(tables, shipped, "branch_code", "month_start")
 
     months = non_null(per_key(invoiced, shipped, key=month_key), *month_key)
     by_month = Window.partitionBy(*KEY).orderBy("month_start")

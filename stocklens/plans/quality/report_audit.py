@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from stocklens.config import KEY
 from stocklens.functions import indicators
-from stocklens.functions.locations import is_internal, is_staging
 from stocklens.functions.quantities import or_zero, with_doubles, zero_filled
 from stocklens.operators import recency
-from stocklens.operators.balances import quant_figures
 from stocklens.operators.joins import lookup
 from stocklens.operators.measures import keyed, non_null, per_key
 from stocklens.operators.position import holdings, key_spine
@@ -32,7 +30,8 @@ def report_exclusions(spark: SparkSession, source: Source) -> DataFrame:
         recency.transfer_arrivals(tables),
     )
     invoiced = tables["invoice_lines"].select(*KEY, F.lit(True).alias("listed"))
-    keys = per_key(holdings(tables), invoiced, *(rows.select(*KEY) for rows in movements))
+    moved = (part.transform(lambda rows: rows.select(*KEY)) for part in movements)
+    keys = per_key(holdings(tables), invoiced, *moved)
 
     unlisted = ~F.col("listed").eqNullSafe(True)
     reason = (
@@ -71,20 +70,23 @@ def report_key_fanout(spark: SparkSession, source: Source) -> DataFrame:
 def correction_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Per branch, how many of the report's keys each correction would change if switched on alone.
 
-    It shows what dashboards will notice before they are moved to the corrected report.
+    It shows what dashboards will notice before they are moved to the corrected report. A key changes
+    if any of its rows does, or if it leaves the report. Keys without a branch can only leave.
     """
     tables = open_extract(spark, source)
     tables.open()
-    elsewhere = quant_figures(tables, is_staging() & ~is_internal(), staged_elsewhere=F.col("quantity"))
-    invoiced = per_key(recency.invoice_dates(tables["invoice_lines"])).withColumn("listed", F.lit(True))
+    internal = per_key(holdings(tables, internal_staging=True)).select(
+        *KEY, F.col("listed").alias("still_listed"), F.col("staging_quantity").alias("internal_quantity")
+    )
+    invoiced = per_key(recency.invoice_dates(tables["invoice_lines"]))
+    invoiced = invoiced.withColumns({"listed": F.lit(True), "still_listed": F.lit(True)})
     others = per_key(
         holdings(tables),
-        elsewhere,
         recency.order_receipts(tables),
         recency.move_dates(tables, "move_receipt", "move_shipment"),
         recency.transfer_dates(tables),
     )
-    keys = keyed(per_key(invoiced, others)).where("listed")
+    keys = per_key(invoiced, others, internal).where("listed")
     keys = lookup(keys, categorised_products(tables["product_master"]), "product_code", "inner")
     keys = keys.withColumns({"purchased": recency.last_purchase(), "sold": recency.last_sale()})
 
@@ -97,11 +99,13 @@ def correction_impact(spark: SparkSession, source: Source) -> DataFrame:
     changes = {
         "arrived_transfers": F.col("last_arrived_date").isNotNull(),
         "elapsed_lead_times": lead_time(elapsed=True) != lead_time(elapsed=False),
-        "internal_staging": F.col("staged_elsewhere") != 0,
+        "internal_staging": or_zero("staging_quantity") != or_zero("internal_quantity"),
         "ignore_null_dates": is_hidden("purchased", recency.last_purchase(ignore_null_dates=True))
         | is_hidden("sold", recency.last_sale(ignore_null_dates=True)),
         "sum_on_hand": F.col("balance_rows") > 1,
     }
+    changes = {correction: changed & F.col("branch_code").isNotNull() for correction, changed in changes.items()}
+    changes["internal_staging"] |= ~F.col("still_listed").eqNullSafe(True)
     counts = (F.count_if(changed).alias(correction) for correction, changed in changes.items())
     return keys.groupBy("branch_code").agg(F.count("*").alias("report_keys"), *counts)
 

@@ -14,8 +14,8 @@ from stocklens.functions.locations import STAGING_REASONS, is_internal, is_stage
 from stocklens.functions.quantities import from_ticks, ticks, total, with_doubles
 from stocklens.operators.balances import quants_at
 from stocklens.operators.codes import SYSTEM_A, locations, product_codes
-from stocklens.operators.joins import lookup, measured
-from stocklens.operators.measures import non_null
+from stocklens.operators.joins import lookup, lookup_figures, measured
+from stocklens.operators.measures import non_null, per_key
 from stocklens.operators.products import product_facts
 from stocklens.operators.ranking import quantiles_from_counts, with_row_number
 from stocklens.sources.extract import Source, open_extract
@@ -35,7 +35,8 @@ def stock_aging(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF
         "product_id", "branch_code", _age_band(as_of).alias("age_band"), F.lit(1).alias("quants"), "quantity"
     )
     facts = product_facts(tables["product_master"], "product_category", "unit_cost")
-    quants = lookup(quants, product_codes(tables, SYSTEM_A), "product_id", grain=["branch_code", "age_band"])
+    figures = lookup_figures(quants, product_codes(tables, SYSTEM_A), "product_id", ["branch_code", "age_band"])
+    quants = per_key(figures, key=["product_code", "branch_code", "age_band"])
     return with_doubles(
         lookup(quants, facts, "product_code")
         .groupBy("branch_code", "product_category", "age_band")

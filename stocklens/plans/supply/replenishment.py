@@ -25,8 +25,8 @@ from stocklens.operators import orders
 from stocklens.operators.balances import quant_figures, stock_figures
 from stocklens.operators.codes import SYSTEM_A, product_codes
 from stocklens.operators.cover import stock_and_sales
-from stocklens.operators.joins import lookup
-from stocklens.operators.measures import keyed, per_key
+from stocklens.operators.joins import lookup, lookup_figures
+from stocklens.operators.measures import keyed, non_null, per_key
 from stocklens.operators.sales import daily_demand, recent_lines
 from stocklens.sources.extract import Extract, Source, open_extract
 
@@ -51,11 +51,12 @@ def supply_vs_demand(spark: SparkSession, source: Source, as_of: date = DEFAULT_
     return with_doubles(keys.withColumns(results).drop("sold_60d"))
 
 
-def run_out_dates(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, days: int = 90) -> DataFrame:
-    """The first of the next `days` days that a key's stock will not cover, at its 60-day sales rate.
+def run_out_dates(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The first day that the stock of each selling key will not cover, at its 60-day sales rate.
 
     Unlike days of supply, this counts purchases and transfers from the day they are due, provided
     that is in time. Overdue ones are not relied on. `next_arrival_date` is the first that comes too late.
+    `run_out_date` is null only if the stock outlasts the calendar, which ends with the year 9999.
     """
     tables = open_extract(spark, source)
     due = orders.awaited_lines(tables, orders.PURCHASE, orders.TRANSFER)
@@ -73,10 +74,11 @@ def run_out_dates(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_
             "next_day": F.lead("day").over(by_day),
         }
     )
-    gaps = steps.where(F.col("days_covered") < F.least("next_day", F.lit(days)))
+    gaps = non_null(steps, "days_covered").where("next_day IS NULL OR days_covered < next_day")
+    covered = F.min("days_covered")
     return gaps.groupBy(*KEY).agg(
         spread_over(F.max("sold_60d"), COVER_HORIZON).alias("avg_day_60"),
-        F.date_add(F.lit(as_of), F.min("days_covered").cast("int")).alias("run_out_date"),
+        F.when(covered <= (date.max - as_of).days, F.date_add(F.lit(as_of), covered.cast("int"))).alias("run_out_date"),
         F.date_add(F.lit(as_of), F.min("next_day")).alias("next_arrival_date"),
     )
 
@@ -153,6 +155,6 @@ def _planned_lead_days(tables: Extract) -> DataFrame:
     planned = planned.select("order_id", seconds_from("ordered_at", "eta").alias("seconds"))
     lines = lookup(orders.lines(tables, orders.PURCHASE), planned, "order_id", "inner")
     lines = lines.select("product_id", "seconds", F.lit(1).alias("lines"))
-    lead_days = ratio(F.sum("seconds"), F.sum("lines")) / timedelta(days=1).total_seconds()
-    coded = lookup(lines, product_codes(tables, SYSTEM_A), "product_id", "inner", grain=[])
-    return coded.groupBy("product_code").agg(lead_days.alias("lead_days"))
+    lead_days = ratio("seconds", "lines") / timedelta(days=1).total_seconds()
+    coded = lookup_figures(lines, product_codes(tables, SYSTEM_A), "product_id", [], "inner")
+    return per_key(coded, key=["product_code"]).select("product_code", lead_days.alias("lead_days"))
