@@ -2,13 +2,12 @@
 
 Trailing averages swing with every bulk sale. The model instead multiplies a key's typical sale
 size, a geometric mean, by a learned mix of how often it sold in six trailing windows. One mix is
-fitted for all keys by weighted least squares, which takes a single pass over the training cases.
+fitted for all keys and the whole history by weighted least squares, in a single pass over the cases.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -23,7 +22,6 @@ from stocklens.sources.tables import SnapshotTable
 from stocklens.sources.workspace import fresh_folder
 
 FORECAST_DAYS = 30
-TRAINING_ORIGINS = 4
 
 
 def demand_forecast(
@@ -34,25 +32,23 @@ def demand_forecast(
     The returned forecast is made only from earlier lines, and stands beside the actual quantity
     and what the report's 60-day rate would have said.
     """
-    origins = features.rolling_origins(as_of, FORECAST_DAYS, TRAINING_ORIGINS + 2)
-    cases = _cases(open_extract(spark, source)["invoice_lines"], origins)
+    cases = _cases(open_extract(spark, source)["invoice_lines"], as_of)
     upcoming = _forecast(cases, as_of).select("origin", *KEY, "forecast_quantity")
     SnapshotTable(spark, target or fresh_folder(spark, "demand_forecast")).replace(upcoming)
-    tested = _forecast(cases, origins[1])
+    tested = _forecast(cases, as_of - timedelta(days=FORECAST_DAYS))
     return with_doubles(tested.select(*KEY, "forecast_quantity", "baseline_quantity", "actual_quantity"))
 
 
 def upcoming_demand(invoices: DataFrame, as_of: date) -> DataFrame:
     """Each active key's `forecast_quantity` for the 30 days from `as_of`."""
-    cases = _cases(invoices, features.rolling_origins(as_of, FORECAST_DAYS, TRAINING_ORIGINS + 1))
-    return _forecast(cases, as_of).select(*KEY, "forecast_quantity")
+    return _forecast(_cases(invoices, as_of), as_of).select(*KEY, "forecast_quantity")
 
 
-def _cases(invoices: DataFrame, origins: Sequence[date]) -> DataFrame:
+def _cases(invoices: DataFrame, as_of: date) -> DataFrame:
     mean_log_size = ratio(total("log_sizes", features.before_origin()), total("sales", features.before_origin()))
     cases = features.sales_history(
         invoices,
-        origins,
+        as_of,
         FORECAST_DAYS,
         or_zero(F.exp(mean_log_size)).alias("typical_size"),
         recent_quantity=features.before_origin(COVER_HORIZON),

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.config import KEY
-from stocklens.functions.dates import in_days_before
-from stocklens.functions.quantities import total
+from stocklens.functions.dates import days_from, in_days_before
+from stocklens.functions.quantities import ratio, total
 from stocklens.operators.measures import keyed
 from stocklens.operators.sales import around_origins, window_totals
 from stocklens.sources.workspace import materialize
@@ -22,27 +22,27 @@ HISTORY_DAYS = max(COUNT_WINDOWS)
 ACTIVE_DAYS = 180
 
 
-def rolling_origins(latest: date, step_days: int, count: int) -> list[date]:
-    """`count` dates going back from `latest`. What follows each for `step_days` is known on all later ones."""
-    return [latest - timedelta(days=step_days * steps) for steps in range(count)]
+def sales_history(lines: DataFrame, latest: date, step_days: int, *others: Column, **windows: Column) -> DataFrame:
+    """One stored row per `origin` and active key, for origins `step_days` apart over the whole history.
 
+    `sales_Nd` counts the key's sales in the N days before the origin, scaled up where the history
+    is shorter than that. `others` and `windows` are as for `window_totals`. They work on days, with
+    the number of `sales` and the sum of their `log_sizes`, and also see the `step_days` days that
+    start on the origin, which are thus known on every later origin.
+    """
+    origins, first_day = _rolling_origins(keyed(lines), latest, step_days)
+    days_known = days_from(F.lit(first_day), "origin")
 
-def sales_history(
-    lines: DataFrame, origins: Sequence[date], days_ahead: int, *others: Column, **windows: Column
-) -> DataFrame:
-    """One stored row per `origin` and active key, from a single scan.
+    def sales_in(days: int) -> Column:
+        return ratio(total("sales", before_origin(days)) * days, F.least(days_known, F.lit(days)))
 
-    `sales_Nd` counts the key's sales in the N days before the origin. `others` and `windows` are as
-    for `window_totals`. They work on days, with the number of `sales` and the sum of their
-    `log_sizes`, and also see the `days_ahead` days that start on the origin.
-    """
     quantity = F.col("quantity_invoiced")
     figures = quantity, (quantity > 0).cast("int").alias("sales"), F.log(quantity).alias("log_sizes")
     cases = window_totals(
-        around_origins(keyed(lines).select(*KEY, "invoice_date", *figures), origins, HISTORY_DAYS, days_ahead),
+        around_origins(keyed(lines).select(*KEY, "invoice_date", *figures), origins, HISTORY_DAYS, step_days),
         windows,
         F.bool_or(before_origin(ACTIVE_DAYS)).alias("active"),
-        *(total("sales", before_origin(days)).alias(f"sales_{days}d") for days in COUNT_WINDOWS),
+        *(sales_in(days).alias(f"sales_{days}d") for days in COUNT_WINDOWS),
         *others,
         key=["origin", *KEY],
     )
@@ -56,3 +56,13 @@ def before_origin(days: int = HISTORY_DAYS) -> Column:
 def weighted_sum(features: Sequence[Column], weights: Sequence[float]) -> Column:
     """A fitted linear model as a plain expression."""
     return sum((feature * float(weight) for feature, weight in zip(features, weights, strict=True)), F.lit(0.0))
+
+
+def _rolling_origins(lines: DataFrame, latest: date, step_days: int) -> tuple[list[date], date]:
+    """`latest`, the origin before it and every one that follows a step with lines; and the first day with a line."""
+    steps_back = F.floor((days_from("invoice_date", F.lit(latest)) - 1) / step_days)
+    earlier = lines.where(F.col("invoice_date") < F.lit(latest))
+    # One row per step, so the calendar bounds their number.
+    first_days = dict(earlier.groupBy(steps_back).agg(F.min("invoice_date")).collect())
+    origins = [latest - timedelta(days=step_days * steps) for steps in {0, 1, *first_days}]
+    return origins, min(first_days.values(), default=latest)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -18,7 +18,6 @@ from stocklens.sources.tables import SnapshotTable
 from stocklens.sources.workspace import fresh_folder
 
 IDLE_DAYS = 60
-TRAINING_ORIGINS = 3
 
 
 def no_sale_risk(
@@ -26,14 +25,13 @@ def no_sale_risk(
 ) -> DataFrame:
     """Store each active key's risk of not selling in the 60 days from `as_of`, and test the model.
 
-    Returned are the risks for the 60 days before, learned only from still earlier lines, beside
+    Returned are the risks for the 60 days before, learned from all still earlier lines, beside
     what happened.
     """
-    origins = features.rolling_origins(as_of, IDLE_DAYS, TRAINING_ORIGINS + 2)
     age = F.when(features.before_origin(), days_from("invoice_date", "origin"))
     cases = features.sales_history(
         sales_only(open_extract(spark, source)["invoice_lines"]),
-        origins,
+        as_of,
         IDLE_DAYS,
         F.min(age).alias("days_since_last"),
         F.max(age).alias("days_since_first"),
@@ -41,7 +39,7 @@ def no_sale_risk(
     )
     upcoming = _predict(cases, as_of).select("origin", *KEY, "idle_probability")
     SnapshotTable(spark, target or fresh_folder(spark, "no_sale_risk")).replace(upcoming)
-    return _predict(cases, origins[1]).select(*KEY, "idle_probability", "went_idle")
+    return _predict(cases, as_of - timedelta(days=IDLE_DAYS)).select(*KEY, "idle_probability", "went_idle")
 
 
 def _predict(cases: DataFrame, origin: date) -> DataFrame:
