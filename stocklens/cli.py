@@ -51,6 +51,8 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
             if dataclasses.is_dataclass(default):
                 for field, value in dataclasses.asdict(default).items():
                     _add_option(command, field, type(value), value)
+            elif option == "target":
+                command.add_argument("--target", required=True, help="folder of the table that the job keeps")
             else:
                 _add_option(command, option, types[option], date.today() if option == "as_of" else default)
     return parser

@@ -38,8 +38,12 @@ def branch_codes(tables: Extract, erp: str, id_name: str = "branch_id", code_nam
 
 def locations(tables: Extract, erp: str) -> DataFrame:
     """A system's locations with their usage, their flags and their `branch_code`."""
-    own = tables["stock_locations"].where(F.col("erp") == erp).drop("erp", "parent_id", "location_name")
-    return measured(lookup(own, branch_codes(tables, erp), "branch_id").drop("branch_id"))
+
+    def resolve() -> DataFrame:
+        own = tables["stock_locations"].where(F.col("erp") == erp).drop("erp", "parent_id", "location_name")
+        return measured(lookup(own, branch_codes(tables, erp), "branch_id").drop("branch_id"))
+
+    return tables.derived(f"locations of {erp}", ["stock_locations", "erp_branches"], resolve)
 
 
 def location_branches(tables: Extract, erp: str) -> DataFrame:

@@ -21,16 +21,22 @@ def publish_report(
     target: str,
     as_of: date | None = None,
     corrections: Corrections = Corrections(),
+    view: str | None = None,
 ) -> DataFrame:
     """Compute the report for `as_of`, by default today, and make it the table at `target`.
 
     Returns the stored rows, with exact quantities. An input with a missing or mistyped column
     raises `SchemaMismatch`. The previous report stays readable until the new one is complete.
+    The catalog `view`, if one is named, then switches to it, so dashboards can query a stable name.
     """
     as_of = as_of or date.today()
     report = build_report(open_extract(spark, source), as_of, corrections)
     notes = {"as_of": as_of.isoformat(), "corrections": asdict(corrections)}
-    return SnapshotTable(spark, target).replace(report, notes)
+    mart = SnapshotTable(spark, target)
+    stored = mart.replace(report, notes)
+    if view:
+        mart.expose_as(view)
+    return stored
 
 
 def inventory_report(
@@ -39,6 +45,7 @@ def inventory_report(
     as_of: date = DEFAULT_AS_OF,
     target: str | None = None,
     corrections: Corrections = Corrections(),
+    view: str | None = None,
 ) -> DataFrame:
     """Stock, sales rates, last movement dates and days of cover for every product at every branch.
 
@@ -47,11 +54,11 @@ def inventory_report(
     stored.
     """
     target = target or fresh_folder(spark, "inventory_report")
-    return with_doubles(publish_report(spark, source, target, as_of, corrections))
+    return with_doubles(publish_report(spark, source, target, as_of, corrections, view))
 
 
 def inventory_report_corrected(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, target: str | None = None
+    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, target: str | None = None, view: str | None = None
 ) -> DataFrame:
     """The report with all five corrections, so that transfer dates and lead times mean something."""
-    return inventory_report(spark, source, as_of, target, Corrections.all())
+    return inventory_report(spark, source, as_of, target, Corrections.all(), view)

@@ -1,10 +1,12 @@
 """Keeping the mart current during the day by merging in the invoices loaded since it was built.
 
-Beside the mart's rows lies the exact per-key summary they were made from. A refresh reads only the
-new invoice lines, adds them to the summaries of their keys and rewrites only those keys' rows.
+Beside the mart's rows lies the exact per-key summary they were made from. The invoice table is read
+as a stream of files, so each file is taken in once whatever its lines are stamped with. Every batch
+of files is stored as a numbered summary of its own. A refresh adds the batches that are new to the
+summaries of their keys, and rewrites only those keys' rows.
 
-A refresh stores the summary last, together with the load time it is complete up to. One that stops
-earlier leaves that mark where it was; the next starts from the same summary and replaces the same
+A refresh stores the summary last, together with the number of batches it holds. One that stops
+earlier leaves that number as it was; the next starts from the same summary and replaces the same
 rows, so every line counts exactly once.
 """
 
@@ -13,8 +15,9 @@ from __future__ import annotations
 import uuid
 from dataclasses import asdict
 from datetime import date, datetime, timedelta
+from itertools import count, takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.config import DEFAULT_AS_OF, KEY, Corrections
@@ -25,14 +28,19 @@ from stocklens.operators.measures import per_key
 from stocklens.operators.position import invoice_summary, key_summary
 from stocklens.operators.report import report_rows
 from stocklens.sources.extract import Extract, Source, open_extract
-from stocklens.sources.tables import KeyedTable
+from stocklens.sources.schemas import SCHEMAS
+from stocklens.sources.tables import KeyedTable, SnapshotTable, no_rows
 from stocklens.sources.workspace import fresh_folder, materialize
+from stocklens.streaming.runner import StreamRun
+
+_ALL_FILES = 2**31 - 1
 
 
 class RefreshableMart:
     """The rows of the report for `as_of`, without numbers, in a folder that later invoice loads are merged into."""
 
     def __init__(self, spark: SparkSession, folder: str, as_of: date, corrections: Corrections = Corrections()):
+        self.folder = folder
         self.rows = KeyedTable(spark, f"{folder}/rows", KEY)
         self.summary = KeyedTable(spark, f"{folder}/summary", KEY)
         self.as_of = as_of
@@ -46,30 +54,32 @@ class RefreshableMart:
         return notes.get("edition") == self._edition and notes["build"] == self.rows.notes.get("build")
 
     def build(self, tables: Extract, loaded_before: date | datetime) -> None:
-        """Store the mart afresh, from the invoice lines loaded before the given time."""
-        known = tables.replacing(invoice_lines=tables["invoice_lines"].where(_loaded_before(loaded_before)))
-        notes = {"edition": self._edition, "build": uuid.uuid4().hex, "mark": loaded_before.isoformat(), "refresh": 0}
-        self.summary.replace(key_summary(known, self.as_of, self.corrections), notes)
+        """Store the mart afresh, from the invoice lines loaded before the given time. The others await a refresh."""
+        notes = {"edition": self._edition, "build": uuid.uuid4().hex, "batches": 0, "refresh": 0}
+        self._take_in(tables, notes["build"], loaded_before)
+        no_invoices = tables.replacing(invoice_lines=no_rows(tables.spark, SCHEMAS["invoice_lines"]))
+        others = key_summary(no_invoices, self.as_of, self.corrections)
+        self.summary.replace(per_key(others, *self._batches(notes["build"], "built_in", first=0)), notes)
         rows = report_rows(tables, self.summary.read(), self.corrections)
         self.rows.replace(rows.withColumns({"refresh_action": F.lit("kept"), "refresh": F.lit(0)}), notes)
 
     def refresh(self, tables: Extract) -> None:
-        """Merge in the lines loaded since the last build or refresh, whatever dates they bear.
+        """Merge in the lines that the mart does not hold yet, whatever dates and load times they bear.
 
-        Lines with the same `loaded_at` must reach the invoice table together. The other tables must
-        be those the mart was built from; a new snapshot of them calls for a new build.
+        Files may only be added to the invoice table. The other tables must be those the mart was
+        built from; a new snapshot of them calls for a new build.
         """
         if not self.is_built:
             raise FileNotFoundError(f"{self.rows.path} must be built for {self.as_of} before it can be refreshed")
-        batch = tables["invoice_lines"].where(~_loaded_before(datetime.fromisoformat(self.summary.notes["mark"])))
-        (newest,) = batch.agg(F.max("loaded_at")).first()
-        if newest is None:
+        notes = dict(self.summary.notes)
+        self._take_in(tables, notes["build"])
+        batches = self._batches(notes["build"], "arrived", first=notes["batches"])
+        if not batches:
             return
-        mark = newest + timedelta(microseconds=1)
-        notes = {**self.summary.notes, "mark": mark.isoformat(), "refresh": self.summary.notes["refresh"] + 1}
+        notes |= {"batches": notes["batches"] + len(batches), "refresh": notes["refresh"] + 1}
 
-        added = materialize(invoice_summary(batch.where(_loaded_before(mark)), self.as_of))
-        touched = join_with_nulls(self.summary.read(), added, KEY, "left_semi")
+        added = batches[0] if len(batches) == 1 else materialize(per_key(*batches))
+        touched = self.summary.read(among=added.select(*KEY))
         merged = materialize(per_key(touched.withColumn("was_listed", F.col("listed")), added))
 
         action = F.when(F.col("was_listed"), "updated").otherwise("inserted").alias("refresh_action")
@@ -83,6 +93,27 @@ class RefreshableMart:
         action = F.when(F.col("refresh") == self.rows.notes["refresh"], F.col("refresh_action")).otherwise("kept")
         return rows.withColumn("refresh_action", action).drop("refresh")
 
+    def _take_in(self, tables: Extract, build: str, built_before: date | datetime | None = None) -> None:
+        """Summarise the files that this build has not seen, setting apart the lines that it is to start from."""
+        run = StreamRun(tables.spark, tables, f"{self.folder}/invoices/{build}", _ALL_FILES, interval=None)
+
+        def store(lines: DataFrame, number: int) -> None:
+            parts = {"arrived": lines}
+            if built_before:
+                early = (F.col("loaded_at") < moment(built_before)) & F.col("loaded_at").isNotNull()
+                parts = {"built_in": lines.where(early), "arrived": lines.where(~early)}
+            for kind, part in parts.items():
+                self._batch(build, kind, number).replace(invoice_summary(part, self.as_of))
+
+        run.process(run.feed("invoice_lines"), store)
+
+    def _batch(self, build: str, kind: str, number: int) -> SnapshotTable:
+        return SnapshotTable(self.rows.spark, f"{self.folder}/invoices/{build}/{kind}/{number}")
+
+    def _batches(self, build: str, kind: str, first: int) -> list[DataFrame]:
+        batches = (self._batch(build, kind, number) for number in count(first))
+        return [batch.read() for batch in takewhile(lambda batch: batch.exists, batches)]
+
 
 def inventory_mart_refresh(
     spark: SparkSession,
@@ -103,7 +134,3 @@ def inventory_mart_refresh(
         mart.build(tables, loaded_before=as_of - timedelta(days=open_days))
     mart.refresh(tables)
     return with_doubles(mart.read())
-
-
-def _loaded_before(mark: date | datetime) -> Column:
-    return F.col("loaded_at") < moment(mark)

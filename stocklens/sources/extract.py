@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from stocklens.config import Conventions
 from stocklens.sources import files
-from stocklens.sources.schemas import SCHEMAS, SchemaMismatch, conform
+from stocklens.sources.schemas import REPORT_TABLES, SCHEMAS, SchemaMismatch, conform
+from stocklens.sources.tables import SnapshotTable
 
 
 class Extract:
@@ -21,16 +23,21 @@ class Extract:
         self.conventions = conventions
         self._load = load
         self._opened: dict[str, DataFrame] = {}
+        self._derived: dict[tuple, DataFrame] = {}
 
     @staticmethod
     def from_folder(spark: SparkSession, folder: str, conventions: Conventions = Conventions()) -> Extract:
-        """Tables are Parquet files or folders named ``<table>.parquet``. Any of them can be read as a feed."""
-        return _FolderExtract(spark, folder, conventions)
+        """Tables are Parquet files or folders named ``<table>.parquet``. Any of them can be read as a feed.
+
+        The folder may also be the target of `load_extract`, of which the latest load is then read.
+        """
+        loads = SnapshotTable(spark, folder)
+        return _FolderExtract(spark, loads.folder if loads.exists else folder, conventions)
 
     @staticmethod
     def from_catalog(spark: SparkSession, database: str, conventions: Conventions = Conventions()) -> Extract:
-        """Tables are tables or views of one database in the session's catalog."""
-        return Extract(spark, lambda name: spark.table(f"{database}.{name}"), conventions)
+        """Tables are tables or views of one database in the session's catalog. Tables can be read as feeds."""
+        return _CatalogExtract(spark, database, conventions)
 
     @staticmethod
     def from_frames(
@@ -50,9 +57,9 @@ class Extract:
         return self._opened[name]
 
     def open(self, *names: str) -> None:
-        """Open the named tables, or else all, side by side. Listing files and reading a schema is mostly waiting."""
+        """Open the named tables, or else the report's, side by side. Opening one is mostly waiting."""
         with ThreadPoolExecutor(len(SCHEMAS)) as pool:
-            list(pool.map(self.__getitem__, [name for name in names or SCHEMAS if name not in self._opened]))
+            list(pool.map(self.__getitem__, [name for name in names or REPORT_TABLES if name not in self._opened]))
 
     def feed(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of the rows that arrive in it."""
@@ -62,7 +69,35 @@ class Extract:
 
     def replacing(self, **frames: DataFrame) -> Extract:
         """The same tables with some swapped for others."""
-        return Extract(self.spark, lambda name: frames[name] if name in frames else self[name], self.conventions)
+        other = Extract(self.spark, lambda name: frames[name] if name in frames else self[name], self.conventions)
+        other._derived = self._derived
+        return other
+
+    def current(self, name: str) -> DataFrame:
+        """A table as it stands now, and not as it was when first opened."""
+        return Extract(self.spark, self._load)[name]
+
+    def derived(self, label: str, sources: Sequence[str], build: Callable[[], DataFrame]) -> DataFrame:
+        """What `build` makes of the named tables, built once for as long as they are not replaced."""
+        key = (label, *(self[name] for name in sources))
+        if key not in self._derived:
+            self._derived[key] = build()
+        return self._derived[key]
+
+
+class _CatalogExtract(Extract):
+    def __init__(self, spark: SparkSession, database: str, conventions: Conventions):
+        super().__init__(spark, lambda name: spark.table(f"{database}.{name}"), conventions)
+        self._database = database
+
+    def feed(self, name: str, files_per_batch: int) -> DataFrame:
+        self.open(name)
+        return conform(name, _feed_reader(self.spark, files_per_batch).table(f"{self._database}.{name}"))
+
+    def current(self, name: str) -> DataFrame:
+        self.open(name)
+        self.spark.catalog.refreshTable(f"{self._database}.{name}")
+        return super().current(name)
 
 
 class _FolderExtract(Extract):
@@ -75,12 +110,16 @@ class _FolderExtract(Extract):
         is_folder = files.is_folder(self.spark, path)
         if not is_folder or files.last_match(self.spark, f"{path}/[^._]*"):
             self.open(name)
-        # By default a file is skipped if it turns up with a modification time a week behind the newest.
-        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        reader = _feed_reader(self.spark, files_per_batch)
         # The file source takes a single file only in the form of a pattern.
         return reader.schema(SCHEMAS[name]).parquet(path if is_folder else f"{self._folder}/{{{name}.parquet}}")
 
 
+def _feed_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # By default a file is skipped if it turns up with a modification time a week behind the newest.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 # What every job accepts as its input: an extract, or the folder that holds one.
 Source = Extract | str
 

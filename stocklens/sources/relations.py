@@ -1,4 +1,4 @@
-"""Running the report straight on the ERP databases' own relations.
+"""Running jobs straight on the ERP databases' own relations.
 
 An extract keeps relations of like shape in one table, such as the products of both systems. Where
 the eighteen relations are at hand separately, for instance through Spark's JDBC reader, this module
@@ -13,21 +13,28 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stocklens.config import Conventions
 from stocklens.sources.extract import Extract
-from stocklens.sources.schemas import FLAG, SCHEMAS, SchemaMismatch
+from stocklens.sources.schemas import FLAG, ID, QUANTITY, SCHEMAS, SchemaMismatch
 
 
 @dataclass(frozen=True)
 class Relation:
-    """Where a relation goes: its `kept` columns, those `renamed` on the way, and the `tags` that mark its rows."""
+    """Where a relation goes, the columns that the report reads `kept` or `renamed`, and the `tags` of its rows."""
 
     table: str
     kept: tuple[str, ...]
     renamed: Mapping[str, str] = field(default_factory=dict)
     tags: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def columns(self) -> dict[str, str]:
+        """The relation's own name for each of its columns, with the table's."""
+        theirs = {ours: name for name, ours in self.renamed.items()}
+        return {theirs.get(ours, ours): ours for ours in SCHEMAS[self.table].names if ours not in self.tags}
+
 
 _STOCK = ("product", "branch", "available_spot", "physical")
 _FLAGS = tuple(column.name for column in SCHEMAS["stock_locations"] if column.dataType == FLAG)
@@ -63,27 +70,44 @@ RELATIONS = {
 
 
 def extract_from_relations(
-    spark: SparkSession, relations: Mapping[str, DataFrame], conventions: Conventions = Conventions()
+    spark: SparkSession,
+    relations: Mapping[str, DataFrame],
+    conventions: Conventions = Conventions(),
+    report_only: bool = False,
 ) -> Extract:
-    """An extract for the report and its steps, from DataFrames named as in `RELATIONS`.
+    """An extract from DataFrames named as in `RELATIONS`.
 
-    Columns are cast to the declared types, as databases differ in their widths. Those that only
-    other jobs need are null.
+    Databases differ in their widths, so a column may have any type that widens to the declared one
+    without loss. A column that is missing or has another type raises `SchemaMismatch`. With
+    `report_only`, those that the report does not read may be missing; no other job may then be run.
     """
 
     def load(table: str) -> DataFrame:
-        parts = (_as_table(name, relations[name]) for name, relation in RELATIONS.items() if relation.table == table)
-        return reduce(DataFrame.unionByName, parts)
+        names = (name for name, relation in RELATIONS.items() if relation.table == table)
+        return reduce(DataFrame.unionByName, (_as_table(name, relations[name], report_only) for name in names))
 
     return Extract(spark, load, conventions)
 
 
-def _as_table(name: str, rows: DataFrame) -> DataFrame:
-    relation = RELATIONS[name]
-    names = {column: column for column in relation.kept} | dict(relation.renamed)
-    if missing := [column for column in names if column not in rows.columns]:
+def _as_table(name: str, rows: DataFrame, report_only: bool) -> DataFrame:
+    relation, declared = RELATIONS[name], SCHEMAS[RELATIONS[name].table]
+    needed = [*relation.kept, *relation.renamed] if report_only else relation.columns
+    if missing := [column for column in needed if column not in rows.columns]:
         raise SchemaMismatch(f"Relation {name} lacks the columns {', '.join(missing)}")
-    values = {ours: F.col(theirs) for theirs, ours in names.items()}
-    values |= {column: F.lit(tag) for column, tag in relation.tags.items()}
-    declared = SCHEMAS[relation.table]
+
+    values = {column: F.lit(tag) for column, tag in relation.tags.items()}
+    for theirs, ours in relation.columns.items():
+        if theirs in rows.columns:
+            found, wanted = rows.schema[theirs].dataType, declared[ours].dataType
+            if not _widens(found, wanted):
+                raise SchemaMismatch(
+                    f"Relation {name}: column {theirs} is {found.simpleString()}, not {wanted.simpleString()}"
+                )
+            values[ours] = F.col(theirs)
     return rows.select(*(values.get(one.name, F.lit(None)).cast(one.dataType).alias(one.name) for one in declared))
+
+
+def _widens(found: T.DataType, wanted: T.DataType) -> bool:
+    if wanted == QUANTITY and isinstance(found, T.DecimalType):
+        return found.scale <= wanted.scale and found.precision - found.scale <= wanted.precision - wanted.scale
+    return found == wanted or (wanted in (ID, QUANTITY) and found in (T.ByteType(), T.ShortType(), T.IntegerType()))

@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve input tables.
+"""Declared schemas of the input tables.
 
 The data comes from two ERP systems, ``a`` and ``b``. Their ids overlap and are unrelated; only
 product and branch codes are shared.
@@ -15,6 +15,7 @@ ID = T.LongType()
 TEXT = T.StringType()
 FLAG = T.BooleanType()
 QUANTITY = T.DecimalType(18, 4)
+WEEKS = T.IntegerType()
 DAY = T.DateType()
 MOMENT = T.TimestampNTZType()
 
@@ -89,6 +90,19 @@ SCHEMAS = {
     ),
 }
 
+# The twelve tables above make up an extract. Only the replenishment plan reads the others.
+REPORT_TABLES = tuple(SCHEMAS)
+
+SCHEMAS |= {
+    "freight_rates": _schema(lane_id=ID, from_branch=TEXT, to_branch=TEXT, lead_weeks=WEEKS, cost_per_kg=QUANTITY),
+    "supplier_prices": _schema(
+        offer_id=ID, product_code=TEXT, supplier_id=ID, to_branch=TEXT, lead_weeks=WEEKS, unit_price=QUANTITY
+    ),
+    "planning_costs": _schema(
+        cost_id=ID, product_code=TEXT, weight_kg=QUANTITY, holding_cost=QUANTITY, shortage_cost=QUANTITY
+    ),
+}
+
 
 class SchemaMismatch(ValueError):
     """An input is missing, lacks a declared column or holds one with another type."""

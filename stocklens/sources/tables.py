@@ -87,10 +87,6 @@ class _VersionedFolder:
             raise FileNotFoundError(f"Nothing has been stored in {self.path} yet")
         return self._version
 
-    def _no_rows(self) -> DataFrame:
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-        return self.spark.range(1).select(*nulls).limit(0)
-
 
 class SnapshotTable(_VersionedFolder):
     """A table that every run replaces as a whole."""
@@ -146,7 +142,7 @@ class DatedTable(_VersionedFolder):
     def read(self, first: date = date.min, last: date = date.max) -> DataFrame:
         parts = [part for day, part in self._version.parts.items() if first <= date.fromisoformat(day) <= last]
         if not parts:
-            return self._no_rows()
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self._location, parts))
 
 
@@ -181,9 +177,13 @@ class KeyedTable(_VersionedFolder):
         if span > 1:
             self._merge(first=layer - span + 1, last=layer)
 
-    def read(self, keys: Column | None = None) -> DataFrame:
-        """The current rows, or those whose key meets a condition, which then limits the scan of every layer."""
-        return _remaining(self._newest_rows(1, keys)) if self.exists else self._no_rows()
+    def read(self, keys: Column | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those whose key meets a condition, which then limits the scan of every layer.
+
+        With `among`, only rows that agree with one of its rows are read, and no others are shuffled
+        if it can be broadcast. Its columns must be ones that no upsert changes for a key.
+        """
+        return _remaining(self._newest_rows(1, keys, among)) if self.exists else no_rows(self.spark, self.schema)
 
     def _merge(self, first: int, last: int) -> None:
         rows = self._newest_rows(first)
@@ -192,10 +192,10 @@ class KeyedTable(_VersionedFolder):
         merged = self._write((rows if below else _remaining(rows)).repartitionByRange(*self.key))
         self._publish(below | {str(last): merged}, self.schema, self.notes)
 
-    def _newest_rows(self, first_layer: int, keys: Column | None = None) -> DataFrame:
+    def _newest_rows(self, first_layer: int, keys: Column | None = None, among: DataFrame | None = None) -> DataFrame:
         reader = self.spark.read.schema(self.schema.add(WITHDRAWN, "boolean"))
         rows, *later = (
-            reader.parquet(self._location(part))
+            _among(reader.parquet(self._location(part)), among)
             .where(F.lit(True) if keys is None else keys)
             .withColumn("_layer", F.lit(int(layer)))
             for layer, part in self._version.parts.items()
@@ -210,5 +210,17 @@ class KeyedTable(_VersionedFolder):
         return rows.drop("_layer")
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    return spark.range(1).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema)).limit(0)
+
+
+def _among(rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    if wanted is None:
+        return rows
+    matches = [F.col(f"layer.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in wanted.columns]
+    return rows.alias("layer").join(wanted.alias("wanted"), matches, "left_semi")
+
+
 def _remaining(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(WITHDRAWN).eqNullSafe(True)).drop(WITHDRAWN)

@@ -2,7 +2,7 @@
 
 A copy may follow its original after any delay, so no watermark can bound the ids to remember.
 Instead of one state entry per line, a stored table keeps one bit per `line_id`, 64 to a row.
-Loaders number lines in rising order, so a batch consults only a narrow range of that table.
+Loaders number lines in rising order, so a batch consults only a few narrow ranges of that table.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from stocklens.functions.quantities import or_zero, with_doubles
 from stocklens.operators.measures import non_null, stack
 from stocklens.operators.sales import sold_and_returned
 from stocklens.sources.extract import Source
-from stocklens.streaming.runner import FILES_PER_BATCH, StreamRun, in_range_of, merged_into
+from stocklens.sources.workspace import cached
+from stocklens.streaming.runner import FILES_PER_BATCH, StreamRun, merge_into, near_values_of
 
 DAY_KEY = ("branch_code", "invoice_date")
 
@@ -40,16 +41,14 @@ def stream_daily_demand(
     seen = run.table("seen_lines", ["block"], feed.select("block", _line_bit().alias("seen")).schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        known = seen.read(in_range_of(batch, "block"))
-        # The days are stored first, with the batch's id. If the run stops before its lines are
-        # marked as seen, that id keeps the repeated batch from being added a second time.
-        if days.notes.get("batch") != batch_id:
-            lines = batch.distinct().join(known, "block", "left")
-            added = _daily_totals(lines.where(or_zero("seen").bitwiseAND(_line_bit()) == 0))
-            days.upsert(merged_into(days, added), {"batch": batch_id})
-        bits = stack(known, batch.select("block", _line_bit().alias("seen"), F.lit(True).alias("changed")))
-        blocks = bits.groupBy("block").agg(F.bit_or("seen").alias("seen"), F.max("changed").alias("changed"))
-        seen.upsert(blocks.where("changed").drop("changed"))
+        with cached(batch.distinct()) as lines, cached(_bitmaps(lines.withColumn("seen", _line_bit()))) as arrived:
+            known = seen.read(near_values_of(arrived, "block"), among=arrived.select("block"))
+            # The days are stored first, with the batch's id. If the run stops before its lines are
+            # marked as seen, that id keeps the repeated batch from being added a second time.
+            if days.notes.get("batch") != batch_id:
+                unseen = lines.join(known, "block", "left").where(or_zero("seen").bitwiseAND(_line_bit()) == 0)
+                merge_into(days, _daily_totals(unseen), {"batch": batch_id})
+            seen.upsert(_bitmaps(stack(known, arrived)))
 
     run.process(feed, apply_batch)
     return with_doubles(days.read())
@@ -59,6 +58,10 @@ def _line_bit() -> Column:
     return F.expr("shiftleft(1L, int(line_id & 63))")
 
 
+def _bitmaps(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("block").agg(F.bit_or("seen").alias("seen"))
+
+
 def _daily_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*DAY_KEY).agg(
         F.count("*").alias("line_count"), *sold_and_returned(), F.count_if("late").alias("late_lines")

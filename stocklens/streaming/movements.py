@@ -11,7 +11,7 @@ from stocklens.operators.measures import non_null, per_key
 from stocklens.operators.recency import move_dates
 from stocklens.sources.extract import Source
 from stocklens.sources.tables import WITHDRAWN
-from stocklens.streaming.runner import FILES_PER_BATCH, StreamRun, merged_into
+from stocklens.streaming.runner import FILES_PER_BATCH, StreamRun, merge_into
 
 
 def stream_last_movement(
@@ -29,12 +29,12 @@ def stream_last_movement(
     feed = run.feed("stock_moves")
 
     def dates(moves: DataFrame) -> DataFrame:
-        return move_dates(run.inputs.replacing(stock_moves=moves), "move_receipt", "move_shipment").select(
+        return per_key(move_dates(run.inputs.replacing(stock_moves=moves), "move_receipt", "move_shipment")).select(
             *KEY, F.col("move_receipt").alias("last_po_date"), F.col("move_shipment").alias("last_so_date")
         )
 
     latest = run.table("last_movements", KEY, dates(feed).schema)
-    run.process(feed, lambda batch, _: latest.upsert(merged_into(latest, dates(batch))))
+    run.process(feed, lambda batch, _: merge_into(latest, dates(batch)))
     return latest.read()
 
 

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
+from stocklens.functions.quantities import whole_quotient
 from stocklens.operators.measures import per_key
 from stocklens.sources.extract import Source, open_extract
 from stocklens.sources.tables import WITHDRAWN, KeyedTable
-from stocklens.sources.workspace import fresh_folder
+from stocklens.sources.workspace import cached, fresh_folder
 
 # The most files that one micro-batch takes in, so that a backlog is worked off in steps.
 FILES_PER_BATCH = 1000
+# The most ranges that a stored table is searched in for the values of one batch.
+_SCAN_RANGES = 64
 
 # Unless the session has chosen otherwise, state is kept on disk and checkpointed as changes.
 _STATE_SETTINGS = {
@@ -66,30 +71,34 @@ class StreamRun:
                 self.spark.conf.unset(name)
         query.awaitTermination()
 
-    def maintain(
-        self,
-        name: str,
-        key: Sequence[str],
-        aggregate: DataFrame,
-        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
-        """Upsert the changed keys of a streaming aggregate, after `finish`, into a table; return the table.
+    def maintain(self, name: str, key: Sequence[str], aggregate: DataFrame) -> DataFrame:
+        """Upsert the changed keys of a streaming aggregate into a table, and return the table.
 
         Spark's state holds the running totals, so the table only ever gets final values, and a
         batch that is applied twice does no harm.
         """
-        table = self.table(name, key, finish(aggregate).drop(WITHDRAWN).schema)
-        self.process(aggregate, lambda changes, _: table.upsert(finish(changes)))
+        table = self.table(name, key, aggregate.drop(WITHDRAWN).schema)
+        self.process(aggregate, lambda changes, _: table.upsert(changes))
         return table.read()
 
 
-def in_range_of(batch: DataFrame, name: str) -> Column:
-    """Whether a column lies within its range in a batch, as a filter that lets a scan skip files."""
-    lowest, highest = batch.agg(F.min(name), F.max(name)).first()
-    return F.col(name).between(F.lit(lowest), F.lit(highest))
+def near_values_of(batch: DataFrame, name: str) -> Column:
+    """A filter on a date or integer column that keeps a batch's values and lets a scan skip most others.
+
+    It is a few narrow ranges, so that one old value does not bring in everything since.
+    """
+    value = F.col(name)
+    number = F.unix_date(value) if batch.schema[name].dataType == DateType() else value
+    lowest, highest = batch.agg(F.min(number), F.max(number)).first()
+    if lowest is None:
+        return F.lit(False)
+    stretch = whole_quotient(number - lowest, F.lit((highest - lowest) // _SCAN_RANGES + 1))
+    ranges = batch.groupBy(stretch).agg(F.min(value), F.max(value)).collect()
+    return reduce(operator.or_, (value.between(F.lit(first), F.lit(last)) for _, first, last in ranges))
 
 
-def merged_into(table: KeyedTable, rows: DataFrame) -> DataFrame:
-    """The keys of `rows` with their figures and the table's combined as by `per_key`, ready to upsert."""
-    combined = per_key(table.read(), rows.withColumn("changed", F.lit(True)), key=table.key)
-    return combined.where("changed").to(table.schema)
+def merge_into(table: KeyedTable, rows: DataFrame, notes: Mapping | None = None) -> None:
+    """Combine `rows` with the stored figures of their keys as by `per_key`. No other key is shuffled or written."""
+    with cached(rows) as changes:
+        stored = table.read(among=changes.select(*table.key))
+        table.upsert(per_key(stored, changes, key=table.key).to(table.schema), notes)

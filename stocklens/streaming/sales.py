@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from stocklens.config import COVER_HORIZON, DEFAULT_AS_OF, KEY
 from stocklens.functions.quantities import or_zero, ratio, with_doubles
 from stocklens.operators.balances import stock_figures
+from stocklens.operators.joins import lookup
 from stocklens.operators.measures import keyed, per_key
 from stocklens.operators.sales import daily_rates, trailing_windows, window_totals
 from stocklens.sources.extract import Source
 from stocklens.sources.tables import WITHDRAWN
-from stocklens.sources.workspace import materialize
+from stocklens.sources.workspace import cached
 from stocklens.streaming.runner import FILES_PER_BATCH, StreamRun
 
 
@@ -44,23 +45,54 @@ def stream_low_cover_alerts(
 ) -> DataFrame:
     """Keep a list of what will run out within `warn_days`, as invoices from `as_of` on use up the stock.
 
-    An alert is withdrawn when returns or late lines make it untrue.
+    An alert is withdrawn when returns, late lines or new stock make it untrue. A batch reconsiders
+    only its own keys, unless the stock views have changed; then all are judged from their stored sales.
     """
     run = StreamRun(spark, source, target, files_per_batch, interval, as_of)
-    stock = materialize(per_key(stock_figures(run.inputs["stock_balances"], "sales_stock")))
     lines = keyed(run.feed("invoice_lines")).where(F.col("invoice_date") >= F.date_sub(F.lit(as_of), COVER_HORIZON))
     windows = trailing_windows(as_of, [COVER_HORIZON]) | {"sold_since": F.col("invoice_date") >= F.lit(as_of)}
+    totals = window_totals(lines, windows)
 
-    def alerts(changed_sales: DataFrame) -> DataFrame:
-        remaining, sold = or_zero("sales_stock") - or_zero("sold_since"), or_zero(f"sold_{COVER_HORIZON}d")
-        (rate,) = daily_rates([COVER_HORIZON])
-        is_low = (sold > 0) & (remaining * COVER_HORIZON < sold * warn_days)
-        return changed_sales.join(stock, list(KEY), "left").select(
-            *KEY,
-            remaining.alias("remaining_stock"),
-            rate,
-            ratio(remaining, rate).alias("days_left"),
-            (~is_low).alias(WITHDRAWN),
-        )
-
-    return with_doubles(run.maintain("alerts", KEY, window_totals(lines, windows), alerts))
+    def current_stock() -> DataFrame:
+        return stock_figures(run.inputs.current("stock_balances"), "sales_stock")
+
+    sales = run.table("sales", KEY, totals.schema)
+    alerts = run.table("alerts", KEY, _judged(sales.read(), current_stock(), warn_days).drop(WITHDRAWN).schema)
+
+    def reconsider(changed_sales: DataFrame | None = None) -> None:
+        stock = current_stock()
+        basis = {"stock": _checksum(stock), "warn_days": warn_days}
+        if alerts.notes != basis:
+            alerts.replace(_judged(sales.read(), stock, warn_days).where(~F.col(WITHDRAWN)).drop(WITHDRAWN), basis)
+        elif changed_sales is not None:
+            own_stock = lookup(stock, changed_sales.select(*KEY), KEY, "left_semi")
+            alerts.upsert(_judged(changed_sales, own_stock, warn_days), basis)
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        with cached(batch) as changed_sales:
+            sales.upsert(changed_sales)
+            reconsider(changed_sales)
+
+    if sales.exists:
+        reconsider()
+    run.process(totals, apply_batch)
+    return with_doubles(alerts.read())
+
+
+def _judged(sales: DataFrame, stock: DataFrame, warn_days: int) -> DataFrame:
+    """An alert for each key of `sales`, withdrawn unless the key's cover is low."""
+    remaining, sold = or_zero("sales_stock") - or_zero("sold_since"), or_zero(f"sold_{COVER_HORIZON}d")
+    (rate,) = daily_rates([COVER_HORIZON])
+    is_low = (sold > 0) & (remaining * COVER_HORIZON < sold * warn_days)
+    return sales.join(per_key(stock), list(KEY), "left").select(
+        *KEY,
+        remaining.alias("remaining_stock"),
+        rate,
+        ratio(remaining, rate).alias("days_left"),
+        (~is_low).alias(WITHDRAWN),
+    )
+
+
+def _checksum(rows: DataFrame) -> str:
+    """Changes when the rows do, in whatever order they come. It takes a scan and no shuffle of rows."""
+    return str(rows.agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(28,0)"))).first()[0])

@@ -20,7 +20,8 @@ from stocklens.operators.measures import keyed, non_null, stack
 from stocklens.operators.sales import sales_only
 from stocklens.sources.extract import Extract, Source
 from stocklens.sources.tables import WITHDRAWN
-from stocklens.streaming.runner import FILES_PER_BATCH, StreamRun, in_range_of
+from stocklens.sources.workspace import cached
+from stocklens.streaming.runner import FILES_PER_BATCH, StreamRun, near_values_of
 
 # An invoice clears a shipment of the same goods if it is dated on that day or up to this many days after.
 GRACE_DAYS = 7
@@ -44,13 +45,16 @@ def stream_uninvoiced_shipments(
     still_open = run.table("open_shipments", ["move_id"], shipments.schema)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        new_shipments = non_null(batch, "move_id").select(*shipments.columns)
-        new_invoices = non_null(batch, "invoice_date").select(*invoices.columns).distinct()
-        in_reach = invoiced.read(in_range_of(_clearing_days(new_shipments), "invoice_date"))
-        opened = _match(new_shipments, stack(in_reach, new_invoices), "left_anti")
-        cleared = _match(still_open.read(), new_invoices, "left_semi").withColumn(WITHDRAWN, F.lit(True))
-        still_open.upsert(stack(opened, cleared))
-        invoiced.upsert(new_invoices)
+        with (
+            cached(non_null(batch, "move_id").select(*shipments.columns)) as new_shipments,
+            cached(non_null(batch, "invoice_date").select(*invoices.columns).distinct()) as new_invoices,
+        ):
+            in_time = near_values_of(_clearing_days(new_shipments), "invoice_date")
+            in_reach = invoiced.read(in_time, among=new_shipments.select(*_GOODS))
+            opened = _match(new_shipments, stack(in_reach, new_invoices), "left_anti")
+            cleared = _match(still_open.read(among=new_invoices.select(*_GOODS)), new_invoices, "left_semi")
+            still_open.upsert(stack(opened, cleared.withColumn(WITHDRAWN, F.lit(True))))
+            invoiced.upsert(new_invoices)
 
     run.process(stack(shipments, invoices), apply_batch)
     overdue = F.col("ship_date") < F.lit(as_of - timedelta(days=GRACE_DAYS))
@@ -70,8 +74,8 @@ def _invoices(lines: DataFrame) -> DataFrame:
 
 
 def _clearing_days(shipments: DataFrame) -> DataFrame:
-    first_and_last = F.array("ship_date", F.date_add("ship_date", GRACE_DAYS))
-    return shipments.select(F.explode(first_and_last).alias("invoice_date"))
+    days = F.array(*(F.date_add("ship_date", days_after) for days_after in range(GRACE_DAYS + 1)))
+    return shipments.select(F.explode(days).alias("invoice_date"))
 
 
 def _match(shipments: DataFrame, invoices: DataFrame, how: str) -> DataFrame:

@@ -58,7 +58,16 @@ def messy_tables(seed: int) -> dict[str, list]:
         tables["order_lines"].append(line)
     for rows in tables.values():
         draw.shuffle(rows)
-    return tables
+    leads = [0, 0, 1, 1, 2, 14, -1]
+    return tables | {
+        "freight_rates": [(n, draw.key()[1], draw.key()[1], draw.pick(leads), draw.quantity()) for n in range(40)],
+        "supplier_prices": [
+            (n, draw.key()[0], n % 5, draw.key()[1], draw.pick(leads), draw.quantity()) for n in range(400)
+        ],
+        "planning_costs": [
+            (n, code, draw.quantity(), draw.pick(["0.01", 0]), draw.pick([50, 900])) for n, code in enumerate(PRODUCTS[1:])
+        ],
+    }
 
 
 class _Draw(random.Random):

@@ -12,8 +12,9 @@ from stocklens.plans.quality.validation import input_validation
 from stocklens.plans.report.balances import product_attributes
 from stocklens.plans.report.mart import inventory_report, inventory_report_corrected
 from stocklens.plans.report.movements import last_receipt_from_moves
+from stocklens.sources.loading import load_extract
 from stocklens.sources.relations import RELATIONS, extract_from_relations
-from stocklens.sources.schemas import SCHEMAS
+from stocklens.sources.schemas import REPORT_TABLES, SCHEMAS
 from tests.support import assert_matches_sql, rows_of, write_extract
 
 
@@ -71,8 +72,10 @@ def test_the_report_runs_on_separate_relations(spark, sample_data):
         renamed = (F.col(ours).alias(theirs) for theirs, ours in relation.renamed.items())
         relations[name] = rows.select(*relation.kept, *renamed)
     relations["a_products"] = relations["a_products"].withColumn("id", F.col("id").cast("int"))
-    report = inventory_report_corrected(spark, extract_from_relations(spark, relations))
+    report = inventory_report_corrected(spark, extract_from_relations(spark, relations, report_only=True))
     assert_matches_sql(report, "inventory_report_corrected", sample_data)
+    with pytest.raises(SchemaMismatch, match="invoices lacks the columns line_id, data_type, loaded_at"):
+        extract_from_relations(spark, relations).open("invoice_lines")
 
 
 def test_a_relation_without_a_needed_column_is_refused(spark, tables):
@@ -81,6 +84,37 @@ def test_a_relation_without_a_needed_column_is_refused(spark, tables):
         extract.open("stock_pickings")
 
 
+def as_views(tables: Extract) -> dict[str, str]:
+    for name, relation in RELATIONS.items():
+        rows = tables[relation.table]
+        for column, tag in relation.tags.items():
+            rows = rows.where(F.col(column) == tag)
+        rows.select(*relation.columns.values()).toDF(*relation.columns).createOrReplaceTempView(f"source_{name}")
+    return {name: f"source_{name}" for name in RELATIONS}
+
+
+def test_a_load_copies_every_row_and_a_rerun_doubles_none(spark, tables, tmp_path):
+    for _ in range(2):
+        manifest = load_extract(spark, as_views(tables), str(tmp_path))
+    loaded = Extract.from_folder(spark, str(tmp_path))
+    given = tables.replacing(stock_balances=tables["stock_balances"].where("stock_view <> 'other'"))
+    counts = dict(manifest.groupBy("table_name").sum("row_count").collect())
+    for name in REPORT_TABLES:
+        rows = rows_of(given[name])
+        assert (rows_of(loaded[name]), counts[name]) == (rows, len(rows))
+
+
+def test_a_load_stops_before_writing_if_a_relation_is_missing_or_mistyped(spark, tables, tmp_path):
+    names = as_views(tables)
+    with pytest.raises(SchemaMismatch, match="b_moves cannot be opened as nowhere"):
+        load_extract(spark, names | {"b_moves": "nowhere"}, str(tmp_path))
+    zoned = spark.table(names["b_moves"]).withColumn("date", F.col("date").cast("timestamp"))
+    zoned.createOrReplaceTempView("zoned_moves")
+    with pytest.raises(SchemaMismatch, match="b_moves: column date is timestamp, not timestamp_ntz"):
+        load_extract(spark, names | {"b_moves": "zoned_moves"}, str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
 def test_conventions_adapt_jobs_to_another_setup(spark, tmp_path):
     folder = write_extract(
         tmp_path,

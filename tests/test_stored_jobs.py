@@ -13,6 +13,7 @@ from stocklens import Corrections, Extract
 from stocklens.config import DEFAULT_AS_OF
 from stocklens.crosscheck import sql_for
 from stocklens.plans.quality.invoices import InvoiceStore, invoice_fact_load
+from stocklens.plans.report.editions import publish_edition
 from stocklens.plans.report.export import IncompleteExport, export_report, read_export
 from stocklens.plans.report.mart import publish_report
 from stocklens.plans.report.rate_history import backfill_rates
@@ -84,6 +85,38 @@ def test_each_refresh_reports_its_own_batch(spark, tmp_path):
     assert refresh() == [("P1", 2, "updated"), ("P2", 1, "kept"), ("P3", 1, "inserted")]
 
 
+def test_copies_and_lines_with_old_load_times_are_merged_even_across_a_stop(spark, tmp_path):
+    first, late = ((n, code, "B1", "2025-08-01", 60, "erp_a", f"2025-08-{n}") for n, code in ((30, "P1"), (10, "P2")))
+    folder = write_extract(tmp_path / "in", product_master=[("P1", "Tools"), ("P2", "Tools")], invoice_lines=[first])
+    target = str(tmp_path / "mart")
+    inventory_mart_refresh(spark, folder, target=target)
+    add_file(folder, "invoice_lines", [first])
+    with stopping_before_publish("summary"):
+        inventory_mart_refresh(spark, folder, target=target)
+    add_file(folder, "invoice_lines", [late])
+
+    mart = inventory_mart_refresh(spark, folder, target=target)
+    assert rows_of(mart, "average_sale_60day_quantity", "refresh_action") == [(1, "inserted"), (2, "updated")]
+    rebuilt = exactly(folder, sql_for("inventory_report"))
+    assert_same_rows(mart.drop("refresh_action").collect(), [row[:-1] for row in rebuilt])
+
+
+def test_the_view_follows_each_edition_but_not_a_stopped_one(spark, tmp_path):
+    def publish() -> list[tuple]:
+        changes = publish_edition(spark, folder, str(tmp_path / "mart"), "editions", DEFAULT_AS_OF)
+        return rows_of(changes, "branch_code", "change_type", "old_rate", "new_rate")
+
+    lines = [(1, "P1", "B1", "2025-08-01", 60), (2, "P1", "B2", "2025-08-01", 60), (3, "P1", None, "2025-08-01", 60)]
+    folder = write_extract(tmp_path / "in", product_master=[("P1", "Tools")], invoice_lines=lines)
+    assert publish() == [("B1", "added", None, 1), ("B2", "added", None, 1), (None, "added", None, 0)]
+    add_file(folder, "invoice_lines", [lines[0], (4, "P1", "B3", "2025-08-01", 30)])
+    with stopping_before_publish("mart"):
+        publish()
+    assert spark.table("editions").count() == 3
+    assert publish() == [("B1", "changed", 1, 2), ("B3", "added", None, 0.5)]
+    assert (spark.table("editions").count(), len(spark.table("editions").columns)) == (4, 27)
+
+
 def test_an_export_reads_back_as_the_report(spark, report, tmp_path):
     manifest = export_report(report, str(tmp_path))
     branches = Path(SnapshotTable(spark, str(tmp_path)).folder, "branches")

@@ -3,25 +3,34 @@
 from __future__ import annotations
 
 import os
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from stocklens import Extract
 from stocklens.config import KEY
+from stocklens.sources import files
 from stocklens.sources.tables import KeyedTable
+from stocklens.sources.workspace import shared_folder
 from stocklens.streaming.daily_demand import stream_daily_demand
 from stocklens.streaming.movements import stream_last_movement, stream_location_balance
+from stocklens.streaming.runner import near_values_of
 from stocklens.streaming.sales import stream_low_cover_alerts, stream_sales_velocity
 from stocklens.streaming.shipments import stream_uninvoiced_shipments
 from tests.messy import messy_tables
 from tests.support import (
+    AS_IF_LARGE,
     add_file,
     assert_matches_sql,
+    executed_plan,
+    frame,
     rows_of,
+    settings,
     stopping_after_publish,
     stopping_before_publish,
     write_extract,
@@ -92,6 +101,53 @@ def test_an_alert_is_raised_and_withdrawn(spark, tmp_path):
     assert alerts_after(invoice(3, "2025-09-01", -1)) == []
 
 
+def test_a_resumed_run_judges_all_alerts_by_the_stock_as_it_stands(spark, tmp_path):
+    def remaining_after(change: int) -> list[tuple]:
+        add_file(folder, "stock_balances", [("P1", "B1", "branch", change)])
+        return rows_of(stream_low_cover_alerts(spark, tables, target=str(tmp_path / "out")), "remaining_stock")
+
+    folder = write_extract(tmp_path / "in", invoice_lines=[invoice(1, "2025-08-01", 60)])
+    tables = Extract.from_folder(spark, folder)
+    assert [remaining_after(change) for change in (1, 1000, -999)] == [[(1,)], [], [(2,)]]
+
+
+def test_a_small_batch_with_one_old_key_reads_and_shuffles_little_of_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(1_000_000).withColumn("units", F.lit(1)))
+    table.upsert(spark.range(0, 1_000_000, 2).withColumn("units", F.lit(2)))
+    batch = frame(spark, [(7,), (999_990,), (999_993,)], "id long")
+    assert table.read(near_values_of(batch, "id")).count() == 5
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        touched = table.read(among=batch)
+        assert rows_of(touched) == [(7, 1), (999_990, 2), (999_993, 1)]
+        plan = executed_plan(touched)
+    assert plan.count("FileScan") == len(re.findall("BroadcastHashJoin .*LeftSemi", plan))
+
+
+@pytest.mark.parametrize("job", [stream_last_movement, stream_daily_demand, stream_uninvoiced_shipments])
+def test_batches_leave_no_working_tables_or_cached_rows(spark, tmp_path, job):
+    def working_tables() -> int:
+        return len(files.matching_names(spark, f"{shared_folder(spark)}/stocklens/working-*"))
+
+    folder = write_extract(tmp_path / "in")
+    for number in range(2):
+        add_file(folder, "invoice_lines", [invoice(number, "2025-08-01", 1)])
+        add_file(folder, "stock_moves", [shipment(number, "2025-08-01", 1)])
+    before = working_tables()
+    with settings(spark, AS_IF_LARGE):
+        job(spark, folder, target=str(tmp_path / "out"), files_per_batch=1)
+    assert working_tables() - before <= 1
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_a_catalog_table_can_be_a_feed(spark, messy_data):
+    spark.sql("CREATE DATABASE feeds")
+    Extract.from_folder(spark, messy_data)["invoice_lines"].write.saveAsTable("feeds.invoice_lines")
+    rates = stream_sales_velocity(spark, Extract.from_catalog(spark, "feeds"))
+    assert_matches_sql(rates, "stream_sales_velocity", messy_data)
+
+
 def test_a_feed_may_be_any_streaming_dataframe_and_state_is_kept_on_disk(spark, messy_data, tmp_path):
     moves = spark.read.parquet(f"{messy_data}/stock_moves.parquet")
     with pytest.raises(ValueError, match="nor given as a stream"):
