@@ -1,85 +1,83 @@
-"""Sharing limited supplies among competing needs at the least total price: a transportation problem per group."""
+"""The cheapest way to route supplies to needs over arcs without limits, by the network simplex method."""
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # This module travels with its tasks, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def cheapest_allocation(needs: DataFrame, group: str) -> DataFrame:
-    """Meet each row's `demand` from its `offers`, and return the row once per `offer` taken, with its `units`.
+def cheapest_flows(tails: np.ndarray, heads: np.ndarray, costs: np.ndarray, supplies: Sequence[int]) -> dict[int, int]:
+    """The flow on each arc that has any, such that every node sends out its supply, negative for a need.
 
-    The rows of a group list the same sources in the same order, each with a `price`, null where it
-    cannot serve the row, and the units `available` to the whole group, null for no limit. Every row
-    needs one offer without a limit. A group is solved in one task, and so must be small.
+    Costs are integers and not negative. One further node, numbered `len(supplies)`, is the outside,
+    which gives and takes any amount. For every other node i, arc 2i must lead from the outside to
+    it and arc 2i + 1 back.
     """
-    columns = needs.drop("offers").columns
-    schema = needs.select(*columns, F.get("offers", 0).alias("offer"), F.col("demand").alias("units")).schema
-
-    def allocate(rows):
-        rows = rows.sort_by([(name, "ascending") for name in columns])
-        offers = pc.list_flatten(rows["offers"])
-        price, available = (
-            pc.struct_field(offers, name).to_numpy().reshape(len(rows), -1) for name in ("price", "available")
-        )
-        demand = rows["demand"].to_numpy()
-        supply = np.nan_to_num(available[0], nan=demand.sum()).astype(np.int64)
-        flows = cheapest_flows(np.nan_to_num(np.rint(price.T * 1e9), nan=np.inf), supply, demand)
-        source, need = flows.nonzero()
-        taken = rows.select(columns).take(need).append_column("offer", offers.take(need * len(supply) + source))
-        return taken.append_column("units", pa.array(flows[source, need], rows["demand"].type))
-
-    return needs.groupBy(group).applyInArrow(allocate, schema)
-
-
-def cheapest_flows(price: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
-    """Units from each source to each need at the least total price, by successive shortest paths.
-
-    Prices are whole numbers or infinite, and the supply must be able to meet all demand.
-    """
-    flows, spare, unmet = np.zeros(price.shape, np.int64), supply.copy(), demand.copy()
-    while unmet.any():
-        served_by, released_by = _cheapest_paths(price, flows, spare)
-        for need in np.flatnonzero(unmet):
-            # A source with nothing to spare takes units back from another need, which gets them elsewhere.
-            source = served_by[need]
-            given, taken = [(source, need)], []
-            while (other := released_by[source]) >= 0:
-                taken.append((source, other))
-                source = served_by[other]
-                given.append((source, other))
-            units = min(unmet[need], spare[source], *(flows[pair] for pair in taken))
-            for pair in given:
-                flows[pair] += units
-            for pair in taken:
-                flows[pair] -= units
-            spare[source] -= units
-            unmet[need] -= units
-    return flows
-
-
-def _cheapest_paths(price: np.ndarray, flows: np.ndarray, spare: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bellman-Ford from the spare units: each need's best source, and the need each source takes back from."""
-    at_source, at_need = np.where(spare > 0, 0.0, np.inf), np.full(price.shape[1], np.inf)
-    released_by, served_by = np.full(len(at_source), -1), np.full(len(at_need), -1)
-    refund = np.where(flows > 0, -price, np.inf)
+    tree = _SpanningTree(tails.tolist(), heads.tolist(), costs.tolist(), supplies)
     while True:
-        _relax(at_need, served_by, price.T + at_source)
-        if not _relax(at_source, released_by, refund + at_need):
-            return served_by, released_by
-
-
-def _relax(distance: np.ndarray, previous: np.ndarray, offers: np.ndarray) -> bool:
-    best = offers.min(axis=1)
-    better = best < distance
-    distance[better], previous[better] = best[better], offers.argmin(axis=1)[better]
-    return better.any()
+        prices = np.array(tree.prices)
+        savings = prices[heads] - prices[tails] - costs
+        promising = np.flatnonzero(savings > 0)
+        if not len(promising):
+            return {arc: flow for arc, flow in zip(tree.arcs, tree.flows) if flow}
+        for arc in promising[np.argsort(-savings[promising], kind="stable")].tolist():
+            tree.try_arc(arc)
+
+
+class _SpanningTree:
+    """The arcs in use, each kept at its end farther from the outside, and the price of a unit at every node."""
+
+    def __init__(self, tails: list[int], heads: list[int], costs: list[int], supplies: Sequence[int]):
+        self.tails, self.heads, self.costs = tails, heads, costs
+        outside = len(supplies)
+        self.arcs = [2 * node + (supply > 0) for node, supply in enumerate(supplies)]
+        self.flows = [abs(supply) for supply in supplies]
+        self.prices = [-costs[arc] if arc % 2 else costs[arc] for arc in self.arcs] + [0]
+        self.parents, self.depths = [outside] * outside, [1] * outside + [0]
+        self.children = [set() for _ in supplies] + [set(range(outside))]
+
+    def try_arc(self, arc: int) -> None:
+        """If the arc saves anything, send all that the tree allows round the cycle it closes, and swap it in."""
+        tail, head = self.tails[arc], self.heads[arc]
+        saving = self.prices[head] - self.prices[tail] - self.costs[arc]
+        if saving <= 0:
+            return
+        to_tail, from_head = self._paths_up(tail, head)
+        cycle = [(node, self.heads[self.arcs[node]] == node) for node in reversed(to_tail)]
+        cycle += [(node, self.tails[self.arcs[node]] == node) for node in from_head]
+        # Of arcs that run dry together the first leaves, which keeps the method from going in circles.
+        leaving = min((node for node, forward in cycle if not forward), key=self.flows.__getitem__)
+        amount = self.flows[leaving]
+        for node, forward in cycle:
+            self.flows[node] += amount if forward else -amount
+
+        path, parent, change = (to_tail, head, saving) if leaving in to_tail else (from_head, tail, -saving)
+        for node in path[: path.index(leaving) + 1]:
+            self.children[self.parents[node]].remove(node)
+            self.children[parent].add(node)
+            self.parents[node], parent = parent, node
+            self.arcs[node], arc = arc, self.arcs[node]
+            self.flows[node], amount = amount, self.flows[node]
+        moved = [path[0]]
+        for node in moved:
+            self.prices[node] += change
+            self.depths[node] = self.depths[self.parents[node]] + 1
+            moved.extend(self.children[node])
+
+    def _paths_up(self, one: int, other: int) -> tuple[list[int], list[int]]:
+        """The nodes from each of two up to, but without, the first that they share."""
+        first, second = [], []
+        while one != other:
+            if self.depths[one] >= self.depths[other]:
+                first.append(one)
+                one = self.parents[one]
+            else:
+                second.append(other)
+                other = self.parents[other]
+        return first, second

@@ -1,60 +1,67 @@
 """A week-by-week plan of purchases and transfers for the whole branch network.
 
-Each branch's forecast for a week is a need. It can be met from a lot that the company owns, there or
-at another branch, or from outside: by buying, directly or through a distribution centre, or by going
-short. Products compete for nothing, so each is planned on its own, over its branches and weeks.
+Spark nets each branch's stock, arrivals and forecast per week. Lanes and offers have no limits, so
+products compete for nothing and each is planned on its own. Those that no branch will lack are
+settled right there; each of the others is a small flow problem over the real lanes and weeks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from stocklens.config import DEFAULT_AS_OF, DEFAULT_LEAD_DAYS, KEY
-from stocklens.functions.dates import days_from, moment
-from stocklens.functions.quantities import not_negative, or_zero
+from stocklens.functions.dates import moment, week_number
+from stocklens.functions.quantities import from_ticks, not_negative, or_zero, ticks
 from stocklens.operators import orders
-from stocklens.operators.allocation import cheapest_allocation
 from stocklens.operators.balances import quant_figures, stock_figures
-from stocklens.operators.codes import SYSTEM_A, product_codes
-from stocklens.operators.graphs import shortest_paths
-from stocklens.operators.joins import lookup, measured, spread_out
+from stocklens.operators.joins import spread_out
 from stocklens.operators.measures import keyed, non_null, per_key
 from stocklens.operators.products import product_facts
+from stocklens.operators.weekly_network import STEP_COLUMNS, cheapest_steps
 from stocklens.plans.forecasting.demand import FORECAST_DAYS, upcoming_demand
 from stocklens.sources.extract import Extract, Source, open_extract
+from stocklens.sources.workspace import materialize
+
+# Every task needs all lanes, once for each week. Beyond this many arcs they would not fit its memory.
+MAX_LANE_WEEKS = 2_000_000
 
 
 @dataclass(frozen=True)
-class PlanCosts:
-    """Costs per unit, as multiples of the product's purchase cost."""
+class AssumedCosts:
+    """What is assumed where `planning_costs` has no figure for a product.
+
+    The shares are of its dearest offer, or else of its cost in the product master, or else of 1.
+    """
 
-    # Suppliers charge extra for delivering to a shop instead of a distribution centre.
-    shop_delivery: float = 0.08
-    transfer_per_leg: float = 0.02
-    transfer_per_day: float = 0.005
-    holding_per_week: float = 0.005
-    shortage: float = 3.0
-    # What stock is still worth when the plan ends; it keeps goods from being hauled at any price.
-    leftover_value: float = 0.75
+    weight_kg: float = 1.0
+    holding_share: float = 0.005
+    shortage_share: float = 3.0
 
 
 def network_replenishment_plan(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, weeks: int = 8, costs: PlanCosts = PlanCosts()
+    spark: SparkSession,
+    source: Source,
+    as_of: date = DEFAULT_AS_OF,
+    weeks: int = 8,
+    assumed: AssumedCosts = AssumedCosts(),
 ) -> DataFrame:
     """The purchases and transfers that meet `weeks` weeks of forecast demand at the lowest cost.
 
-    One row per product, `action`, route and week, in whole units. A "purchase" is ordered, and a
-    "transfer" sent, in the week of `week_start` and arrives in that of `arrival_week_start`. A
-    "shortage" is demand that nothing can reach in time. `cost` is null for a product without one.
+    One row per product and step. A step starts in the week of `week_start` and ends in that of
+    `arrival_week_start`. Its `action` is to "purchase" at a supplier's offer, to "transfer" on a
+    freight lane, to "hold" stock at a branch, or to accept a "shortage". Goods on a lane cost
+    holding as well as freight. The steps' `cost` adds up to the total that was minimised.
     """
     tables = open_extract(spark, source)
-    centres = tables.conventions.distribution_centre_prefix
-    routes = shortest_paths(orders.transfer_lanes(tables).toDF("origin", "destination", "cost"))
-    steps = cheapest_steps(planning_positions(tables, as_of), routes, weeks, costs, centres)
+    steps = plan_steps(tables, weekly_balances(tables, as_of, weeks), weeks, assumed)
 
     def start_of(week: str) -> Column:
         return F.date_add(F.lit(as_of), F.col(week) * 7).alias(f"{week}_start")
@@ -63,153 +70,116 @@ def network_replenishment_plan(
         "product_code",
         start_of("week"),
         "action",
-        F.when(F.col("action") == "purchase", F.col("supplier_id")).alias("supplier_id"),
+        "supplier_id",
         "from_branch",
         "to_branch",
         start_of("arrival_week"),
-        F.col("units").cast("double").alias("quantity"),
-        (F.col("units") * F.col("cost") * F.col("unit_cost")).alias("cost"),
+        from_ticks("ticks").alias("quantity"),
+        (from_ticks("ticks") * F.col("unit_cost")).alias("cost"),
     )
 
 
-def cheapest_steps(positions: DataFrame, routes: DataFrame, weeks: int, costs: PlanCosts, centres: str) -> DataFrame:
-    """The `units` and relative `cost` of each step, from `planning_positions` and `shortest_paths` in hours.
+def weekly_balances(tables: Extract, as_of: date, weeks: int) -> DataFrame:
+    """Per key and `week` from 0, the `ticks` that arrive less those forecast to sell.
 
-    `centres` is what the codes of distribution centres start with.
-    """
-    own_lots = F.array(
-        F.struct("branch_code", F.lit(0).alias("week"), F.col("stock").alias("units")),
-        F.struct("branch_code", F.col("order_week").alias("week"), F.col("on_order").alias("units")),
-    )
-    # A product has one row, and so at most two lots, per branch.
-    lots = F.collect_list(F.filter(own_lots, lambda lot: lot["units"] > 0)).over(Window.partitionBy("product_code"))
-    branches = positions.withColumn("lots", F.sort_array(F.flatten(lots)))
-
-    # Rounding the running total, and not each week, keeps slow sellers from vanishing.
-    due_before, due_through = (F.round(F.col("weekly_demand") * (F.col("due") + ended)) for ended in (0, 1))
-    needs = (
-        lookup(branches, _inbound(routes, costs), "branch_code")
-        .withColumn("due", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
-        .withColumn("demand", (due_through - due_before).cast("long"))
-        .where(F.col("demand") > 0)
-    )
-    offers = F.array_append(_own_offers(weeks, costs), _outside_offer(costs, centres)).alias("offers")
-    terms = ("supplier_id", "lead_weeks", "unit_cost")
-    taken = cheapest_allocation(needs.select(*KEY, "due", "demand", *terms, offers), "product_code")
-
-    steps = non_null(taken.select("product_code", *terms, "units", F.inline(_steps_of(F.col("offer")))), "action")
-    return per_key(steps, key=steps.drop("units").columns)
-
-
-def planning_positions(tables: Extract, as_of: date) -> DataFrame:
-    """What the plan starts from, per key.
-
-    That is `weekly_demand`, the `stock` there or on the road to it, what is `on_order` for
-    `order_week`, and the product's `supplier_id`, `lead_weeks` and `unit_cost`. Open purchases are
-    expected by their latest eta, or a lead time from now if that has passed.
+    Sellable stock and transfers on the road are there in week 0. Each purchase line arrives in the
+    week of its eta. Open purchases beyond those, such as overdue ones, take the default lead time.
     """
+    due = orders.awaited_lines(tables, orders.PURCHASE).where((F.col("eta") >= moment(as_of)) & (orders.open_quantity() > 0))
+    dated = keyed(due).select(*KEY, week_number("eta", as_of).alias("week"), orders.open_quantity().alias("dated"))
     keys = per_key(
         upcoming_demand(tables["invoice_lines"], as_of),
         stock_figures(tables["stock_balances"], "sales_stock"),
         quant_figures(tables, F.col("is_transit_to"), sales_stock=F.col("quantity")),
         tables["open_purchases"],
-        orders.awaited_lines(tables, orders.PURCHASE).where(F.col("eta") >= moment(as_of)).select(*KEY, "eta"),
-    )
-    keys = spread_out(keyed(keys), "product_code").join(_purchase_terms(tables, as_of), "product_code", "left")
-    lead_weeks = _whole_weeks(F.coalesce("lead_days", F.lit(DEFAULT_LEAD_DAYS)))
-    return keys.select(
-        *KEY,
-        (or_zero("forecast_quantity") * 7 / FORECAST_DAYS).alias("weekly_demand"),
-        F.floor(not_negative("sales_stock")).cast("long").alias("stock"),
-        F.floor(not_negative("purchase_quantity_po")).cast("long").alias("on_order"),
-        F.coalesce(_whole_weeks(days_from(F.lit(as_of), "eta")), lead_weeks).alias("order_week"),
-        "supplier_id",
-        lead_weeks.alias("lead_weeks"),
-        "unit_cost",
+        dated.drop("week"),
     )
 
-
-def _purchase_terms(tables: Extract, as_of: date) -> DataFrame:
-    """Per product: its `unit_cost`, and of those it was bought from, the fastest supplier and its `lead_days`."""
-    purchases = non_null(orders.headers(tables, orders.PURCHASE), "supplier_id")
-    pickings = orders.done_pickings(tables).where(F.col("date_done") < moment(as_of))
-    suppliers = orders.median_lead_days(orders.with_first_receipt(purchases, pickings))
-
-    offers = lookup(orders.lines(tables, orders.PURCHASE), purchases, "order_id", "inner")
-    offers = lookup(offers.select("product_id", "supplier_id").distinct(), suppliers, "supplier_id", "inner")
-    fastest = F.min(F.struct(F.col("median_days").alias("lead_days"), "supplier_id")).alias("fastest")
-    chosen = lookup(offers, product_codes(tables, SYSTEM_A), "product_id").groupBy("product_code").agg(fastest)
-    unit_costs = product_facts(tables["product_master"], "unit_cost")
-    return chosen.select("product_code", "fastest.*").join(unit_costs, "product_code", "full")
-
-
-def _inbound(routes: DataFrame, costs: PlanCosts) -> DataFrame:
-    """Per branch, a map of the `routes` to it by their origin."""
-    days = F.col("cost") / 24
-    cost = F.col("legs") * costs.transfer_per_leg + days * costs.transfer_per_day
-    entry = F.struct("origin", _route(F.col("origin"), _whole_weeks(days), cost))
-    by_destination = routes.groupBy(F.col("destination").alias("branch_code"))
-    return measured(by_destination.agg(F.map_from_entries(F.collect_list(entry)).alias("routes")))
-
-
-def _route(origin: Column, weeks: Column | int = 0, cost: Column | float = 0.0) -> Column:
-    return F.struct(origin.alias("origin"), F.lit(weeks).alias("weeks"), F.lit(cost).alias("cost"))
-
-
-def _offer(action: str | None, cost: Column, route: Column, ready: Column, available: Column | None = None) -> Column:
-    """Units that are at a route's origin from week `ready`. There is no price if they would come too late."""
-    in_time = ready + route["weeks"] <= F.col("due")
-    return F.struct(
-        F.when(in_time, cost + route["cost"]).alias("price"),
-        F.lit(available).cast("long").alias("available"),
-        F.lit(action).cast("string").alias("action"),
-        cost.cast("double").alias("cost"),
-        route.alias("route"),
+    def in_week(week: int, quantity: Column) -> Column:
+        return F.when(F.col("week") == week, ticks(not_negative(quantity))).otherwise(0)
+
+    undated = or_zero("purchase_quantity_po") - or_zero("dated")
+    demand = ticks((or_zero("forecast_quantity") * 7 / FORECAST_DAYS).cast("decimal(28,4)"))
+    net = in_week(0, F.col("sales_stock")) + in_week(int(DEFAULT_LEAD_DAYS // 7), undated) - demand
+    every_week = keyed(keys).withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
+    return per_key(
+        every_week.select(*KEY, "week", net.alias("ticks")),
+        dated.where(F.col("week") < weeks).select(*KEY, "week", ticks("dated").alias("ticks")),
+        key=[*KEY, "week"],
     )
 
 
-def _own_offers(weeks: int, costs: PlanCosts) -> Column:
-    # Using up a lot forgoes its leftover value, but saves holding it until the plan ends.
-    cost = costs.leftover_value - costs.holding_per_week * (weeks - F.col("due"))
-
-    def offer(lot: Column) -> Column:
-        holder = lot["branch_code"]
-        route = F.when(holder == F.col("branch_code"), _route(holder)).otherwise(F.try_element_at("routes", holder))
-        return _offer(None, cost, route, lot["week"], lot["units"])
-
-    return F.transform("lots", offer)
-
-
-def _outside_offer(costs: PlanCosts, centres: str) -> Column:
-    """The cheapest of going short, buying directly and buying through a distribution centre."""
-
-    def purchase(route: Column) -> Column:
-        cost = F.when(route["origin"].startswith(centres), 1.0).otherwise(1 + costs.shop_delivery)
-        return _offer("purchase", cost, route, F.col("lead_weeks"))
-
-    here = _route(F.col("branch_code"))
-    from_centres = F.filter(F.map_values("routes"), lambda route: route["origin"].startswith(centres))
-    purchases = F.transform(F.array_append(F.coalesce(from_centres, F.array()), here), purchase)
-    offers = F.array_append(purchases, _offer("shortage", F.lit(costs.shortage), here, F.lit(0)))
-    return F.array_min(F.filter(offers, lambda offer: offer["price"].isNotNull()))
-
-
-def _steps_of(offer: Column) -> Column:
-    """What taking an offer means: its own action if it has one, and a transfer if it starts elsewhere."""
+def plan_steps(tables: Extract, balances: DataFrame, weeks: int, assumed: AssumedCosts = AssumedCosts()) -> DataFrame:
+    """Per product, the cheapest steps that even out `weekly_balances`, with the columns of `STEP_COLUMNS`."""
+    closing = F.sum("ticks").over(Window.partitionBy(*KEY).orderBy("week"))
+    products = (
+        spread_out(balances, "product_code")
+        .withColumn("closing", closing)
+        .groupBy("product_code")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("branch_code", "week", "ticks", "closing"))).alias("balances"),
+            (F.min("closing") < 0).alias("runs_short"),
+        )
+    )
+    products = materialize(_with_terms(products, tables, weeks, assumed))
 
-    def step(action: Column, origin: Column, destination: Column, start: Column, end: Column, cost: Column) -> Column:
-        fields = "action:string, from_branch:string, to_branch:string, week:int, arrival_week:int, cost:double"
-        return F.struct(action, origin, destination, start, end, cost).cast(f"struct<{fields}>")
+    held = products.where(~F.col("runs_short")).select("product_code", "holding_cost", F.inline("balances"))
+    settled = held.where(F.col("closing") > 0).select(
+        "product_code",
+        F.lit("hold").alias("action"),
+        F.col("branch_code").alias("from_branch"),
+        F.col("branch_code").alias("to_branch"),
+        "week",
+        (F.col("week") + 1).alias("arrival_week"),
+        F.col("holding_cost").alias("unit_cost"),
+        F.col("closing").cast("double").alias("ticks"),
+    )
 
-    route, branch, due = offer["route"], F.col("branch_code"), F.col("due")
-    sent = due - route["weeks"]
-    ordered = sent - F.when(offer["action"] == "purchase", F.col("lead_weeks")).otherwise(0)
-    return F.array(
-        step(offer["action"], F.lit(None), route["origin"], ordered, sent, offer["cost"]),
-        step(F.when(route["origin"] != branch, "transfer"), route["origin"], branch, sent, due, route["cost"]),
+    lanes, schema = _lanes(tables["freight_rates"], weeks), StructType.fromDDL(f"product_code string, {STEP_COLUMNS}")
+
+    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                (product,) = batch.slice(row, 1).to_pylist()
+                steps = [(product["product_code"], *step) for step in cheapest_steps(product, lanes, weeks)]
+                yield pa.RecordBatch.from_struct_array(pa.array(steps, to_arrow_type(schema)))
+
+    solved = spread_out(products.where("runs_short"), "product_code").mapInArrow(solve, schema)
+    return solved.unionByName(settled, allowMissingColumns=True)
+
+
+def _lanes(rates: DataFrame, weeks: int) -> list[tuple[str, str, int, float]]:
+    """The cheapest known rate for each two branches and lead time within the plan."""
+    usable = rates.where((F.col("from_branch") != F.col("to_branch")) & _in_time(weeks) & (F.col("cost_per_kg") >= 0))
+    cheapest = usable.groupBy("from_branch", "to_branch", "lead_weeks").agg(F.min("cost_per_kg").cast("double"))
+    lanes = cheapest.take(MAX_LANE_WEEKS // weeks + 1)
+    if len(lanes) * weeks > MAX_LANE_WEEKS:
+        raise ValueError(f"A plan of {weeks} weeks can have at most {MAX_LANE_WEEKS // weeks} lanes")
+    return sorted(map(tuple, lanes))
+
+
+def _with_terms(products: DataFrame, tables: Extract, weeks: int, assumed: AssumedCosts) -> DataFrame:
+    """Add each product's cheapest `offers` per branch and lead time, its weight and its costs."""
+    prices = non_null(tables["supplier_prices"], "product_code", "to_branch")
+    offers = (
+        prices.where(_in_time(weeks) & (F.col("unit_price") >= 0))
+        .groupBy("product_code", F.col("to_branch").alias("branch_code"), "lead_weeks")
+        .agg(F.min(F.struct(F.col("unit_price").cast("double").alias("unit_price"), "supplier_id")).alias("best"))
+        .groupBy("product_code")
+        .agg(F.sort_array(F.collect_list(F.struct("branch_code", "lead_weeks", "best.*"))).alias("offers"))
     )
+    for terms in (offers, tables["planning_costs"], product_facts(tables["product_master"], "unit_cost")):
+        products = products.join(terms, "product_code", "left")
+
+    value = F.coalesce(F.array_max("offers.unit_price"), F.when(F.col("unit_cost") > 0, F.col("unit_cost")), F.lit(1.0))
+    fallbacks = {
+        "weight_kg": F.lit(assumed.weight_kg),
+        "holding_cost": value * assumed.holding_share,
+        "shortage_cost": value * assumed.shortage_share,
+    }
+    known = {name: F.when(F.col(name) >= 0, F.col(name).cast("double")) for name in fallbacks}
+    return products.withColumns({name: F.coalesce(known[name], fallback) for name, fallback in fallbacks.items()})
 
 
-def _whole_weeks(days: Column) -> Column:
-    """Goods count for a week if they arrive in its first half."""
-    return F.round(days / 7).cast("int")
+def _in_time(weeks: int) -> Column:
+    return F.col("lead_weeks").between(0, weeks - 1)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import math
 import random
+import time
 from collections import Counter, defaultdict
 from itertools import product
 
@@ -12,99 +12,152 @@ import pytest
 
 from stocklens import Extract
 from stocklens.config import DEFAULT_AS_OF
-from stocklens.crosscheck import sql_for
+from stocklens.functions.quantities import TICKS_PER_UNIT
 from stocklens.operators.allocation import cheapest_flows
-from stocklens.plans.supply.network_plan import (
-    PlanCosts,
-    cheapest_steps,
-    network_replenishment_plan,
-    planning_positions,
-)
-from tests.support import exactly, frame, rows_of
+from stocklens.operators.weekly_network import cheapest_steps
+from stocklens.plans.supply.network_plan import network_replenishment_plan, plan_steps, weekly_balances
+from tests.support import exactly, frame, rows_of, write_extract
 
 WEEKS = 8
-POSITIONS = (
-    "product_code string, branch_code string, weekly_demand double, stock long, on_order long, order_week int, "
-    "lead_weeks int, supplier_id long, unit_cost double"
-)
-
-
-def branch(code: str, weekly_demand=0, stock=0, on_order=0, order_week=0, lead_weeks=1) -> tuple:
-    return "P1", code, weekly_demand, stock, on_order, order_week, lead_weeks
 
 
 @pytest.fixture
-def plan(spark):
-    def steps(*branches: tuple, weeks: int, hours: dict[tuple[str, str], int] | None = None) -> list[tuple]:
-        lanes = [(*lane, duration, 1) for lane, duration in (hours or {}).items()]
-        routes = frame(spark, lanes, "origin string, destination string, cost long, legs int")
-        chosen = cheapest_steps(frame(spark, branches, POSITIONS), routes, weeks, PlanCosts(), "DC")
-        return rows_of(chosen, "action", "week", "from_branch", "to_branch", "units")
+def plan(spark, tmp_path):
+    """The steps other than holding, for net arrivals per branch and week, offers and lanes."""
+
+    def steps(balances: dict[str, list[int]], offers=(), lanes=()) -> list[tuple]:
+        folder = write_extract(
+            tmp_path,
+            supplier_prices=[(n, "P1", n, *offer) for n, offer in enumerate(offers)],
+            freight_rates=[(n, *lane) for n, lane in enumerate(lanes)],
+            planning_costs=[(1, "P1", 2, "0.1", 100)],
+        )
+        rows = [("P1", branch, week, net) for branch, nets in balances.items() for week, net in enumerate(nets)]
+        table = frame(spark, rows, "product_code string, branch_code string, week int, ticks long")
+        chosen = plan_steps(Extract.from_folder(spark, folder), table, weeks=len(rows) // len(balances))
+        return rows_of(chosen.where("action <> 'hold'"), "action", "week", "from_branch", "to_branch", "ticks")
 
     return steps
 
 
 @pytest.mark.parametrize("seed", range(5))
 def test_flows_cost_as_little_as_the_best_of_all_assignments(seed):
-    rng = random.Random(seed)
+    rng, outside = random.Random(seed), 7
     for _ in range(20):
-        demand = np.array([rng.randint(1, 2) for _ in range(3)])
-        supply = np.array([*(rng.randint(1, 3) for _ in range(3)), demand.sum()])
-        price = np.array([[rng.choice([0, 1, 1, 2, 5, 9, np.inf]) for _ in demand] for _ in supply], float)
-        price[-1] = [rng.randint(3, 12) for _ in demand]
-
-        units = np.repeat(range(len(demand)), demand)
-        assignments = product(range(len(supply)), repeat=len(units))
-        possible = (chosen for chosen in assignments if (np.bincount(chosen, minlength=len(supply)) <= supply).all())
-        flows = cheapest_flows(price, supply, demand)
-        assert (flows >= 0).all() and (flows.sum(axis=0) == demand).all() and (flows.sum(axis=1) <= supply).all()
-        assert flows[flows > 0] @ price[flows > 0] == min(price[chosen, units].sum() for chosen in possible)
+        supplies = rng.sample([-2, -2, -1, 0, 0, 1, 2, 3], outside)
+        arcs = [(*ends, rng.randint(3, 12)) for node in range(outside) for ends in ((outside, node), (node, outside))]
+        arcs += [(*rng.sample(range(outside), 2), rng.choice([0, 1, 1, 2, 5, 9])) for _ in range(15)]
+        distance = np.where(np.eye(outside + 1), 0, np.inf)
+        for tail, head, cost in arcs:
+            distance[tail, head] = min(distance[tail, head], cost)
+        for via in range(outside + 1):
+            distance = np.minimum(distance, distance[:, [via]] + distance[via])
+
+        def cost_of(sources: tuple) -> float:
+            left = {node: supplies[node] - sources.count(node) for node in givers}
+            disposal = sum(units * distance[node, outside] if units >= 0 else np.inf for node, units in left.items())
+            return distance[sources, needs].sum() + disposal
+
+        givers = [node for node, supply in enumerate(supplies) if supply > 0]
+        needs = [node for node, supply in enumerate(supplies) for _ in range(-supply)]
+        flows, sent = cheapest_flows(*map(np.array, zip(*arcs)), supplies), Counter()
+        for arc, flow in flows.items():
+            sent.update({arcs[arc][0]: flow, arcs[arc][1]: -flow})
+        assert min(flows.values()) > 0 and [sent[node] for node in range(outside)] == supplies
+        best = min(map(cost_of, product([*givers, outside], repeat=len(needs))))
+        assert sum(flow * arcs[arc][2] for arc, flow in flows.items()) == best
 
 
 def test_stock_and_orders_are_used_before_anything_is_bought(plan):
-    assert plan(branch("BR1", 5, stock=7, on_order=5, order_week=2), weeks=3) == [("purchase", 0, None, "BR1", 3)]
+    assert plan({"BR1": [2, -5, 0]}, offers=[("BR1", 1, 10)]) == [("purchase", 0, None, "BR1", 3)]
 
 
 def test_demand_that_nothing_can_reach_in_time_is_a_shortage(plan):
-    steps = plan(branch("BR1", 2, lead_weeks=5), branch("BR2", stock=9), weeks=2, hours={("BR2", "BR1"): 168})
+    lanes = [("BR2", "BR1", 1, 1), ("BR2", "BR1", 0, -1), ("BR2", "BR1", None, 0)]
+    steps = plan({"BR1": [-2, -2], "BR2": [9, 0]}, offers=[("BR1", 5, 10), ("BR1", 0, -1)], lanes=lanes)
     assert steps == [("shortage", 0, None, "BR1", 2), ("transfer", 0, "BR2", "BR1", 2)]
 
 
 def test_a_branch_lends_stock_that_it_can_buy_again_in_time(plan):
-    steps = plan(branch("BR1", 1), branch("BR2", 1, stock=2), weeks=2, hours={("BR2", "BR1"): 24})
+    steps = plan({"BR1": [-1, -1], "BR2": [1, -1]}, [("BR1", 1, 10), ("BR2", 1, 10)], lanes=[("BR2", "BR1", 0, 1)])
     assert steps == [("purchase", 0, None, "BR1", 1), ("purchase", 0, None, "BR2", 1), ("transfer", 0, "BR2", "BR1", 1)]
 
 
 def test_purchases_go_through_a_centre_when_that_is_cheaper_and_there_is_time(plan):
-    steps = plan(branch("BR1", 1, stock=1), weeks=3, hours={("DC1", "BR1"): 100, ("DC2", "BR1"): 200})
+    offers, lanes = [("BR1", 1, 14), ("DC1", 1, 10), ("DC2", 1, 10)], [("DC1", "BR1", 1, 1), ("DC2", "BR1", 1, "1.5")]
+    steps = plan({"BR1": [0, -1, -1]}, offers, lanes)
     assert steps == [("purchase", 0, None, "BR1", 1), ("purchase", 0, None, "DC1", 1), ("transfer", 1, "DC1", "BR1", 1)]
 
 
+def test_a_slow_cheap_supplier_takes_over_once_it_can_deliver(plan):
+    steps = plan({"BR1": [0, -1, -2]}, offers=[("BR1", 1, 12), ("BR1", 2, 10)])
+    assert steps == [("purchase", 0, None, "BR1", 1), ("purchase", 0, None, "BR1", 2)]
+
+
+def test_each_open_purchase_counts_from_its_own_week_and_fractions_are_kept(spark, tmp_path):
+    folder = write_extract(
+        tmp_path,
+        erp_products=[(1, "a", "P1")],
+        erp_branches=[(1, "a", "BR1")],
+        order_headers=[
+            {"order_id": n, "order_type": "purchase", "order_status": "purchase", "eta": eta}
+            for n, eta in enumerate(["2025-09-01", "2025-11-10"])
+        ],
+        order_lines=[(0, "purchase", 0, 1, 1, 100), (1, "purchase", 1, 1, 1, 1)],
+        open_purchases=[("P1", "BR1", 101)],
+        stock_balances=[("P1", "BR1", "branch", "0.5")],
+        invoice_lines=[(1, "P1", "BR1", "2025-08-20", 60)],
+        supplier_prices=[(1, "P1", 1, "BR1", 0, 1)],
+        planning_costs=[(1, "P1", 1, 2, 100)],
+    )
+    held = [100.5 - 7 * week for week in range(WEEKS, 0, -1)]
+    steps = network_replenishment_plan(spark, folder, weeks=WEEKS)
+    assert rows_of(steps, "action", "quantity", "cost") == [("hold", units, 2 * units) for units in held]
+
+
+def test_one_product_at_hundreds_of_branches_is_planned_in_seconds():
+    rng, branches = random.Random(1), [f"B{n}" for n in range(320)]
+    lanes = [(branch, other, rng.randint(0, 2), rng.random()) for branch in branches for other in rng.sample(branches, 4)]
+    balances = [
+        {"branch_code": branch, "week": week, "ticks": rng.randint(0, 60) * (week == 0) - rng.randint(1, 9)}
+        for branch in branches
+        for week in range(WEEKS)
+    ]
+    offers = [{"branch_code": branch, "lead_weeks": 2, "unit_price": 5.0, "supplier_id": 1} for branch in branches[:9]]
+    terms = {"offers": offers, "weight_kg": 1.0, "holding_cost": 0.05, "shortage_cost": 20.0}
+    start = time.process_time()
+    steps = list(cheapest_steps({"balances": balances, **terms}, lanes, WEEKS))
+    assert time.process_time() - start < 10
+    assert {step[0] for step in steps} >= {"purchase", "transfer", "hold"}
+
+
 @pytest.mark.parametrize("data", ["sample_data", "messy_data"])
-def test_carrying_out_the_plan_never_takes_stock_below_zero(spark, request, data):
+def test_the_plan_accounts_for_every_unit_in_every_week(spark, request, data):
     folder = request.getfixturevalue(data)
-    changes = defaultdict(lambda: np.zeros(WEEKS))
-    for row in planning_positions(Extract.from_folder(spark, folder), DEFAULT_AS_OF).collect():
-        weekly = changes[row.product_code, row.branch_code]
-        weekly -= np.diff([math.floor(row.weekly_demand * week + 0.5) for week in range(WEEKS + 1)])
-        weekly[0] += row.stock
-        if row.order_week < WEEKS:
-            weekly[row.order_week] += row.on_order
-
-    hours = {route[:2]: route[2] for route in exactly(folder, sql_for("transfer_routes"))}
+    changes = defaultdict(lambda: np.zeros(WEEKS + 1, np.int64))
+    for row in weekly_balances(Extract.from_folder(spark, folder), DEFAULT_AS_OF, WEEKS).collect():
+        changes[row.product_code, row.branch_code][row.week] += int(row.ticks)
+
+    lanes = set(exactly(folder, "SELECT from_branch, to_branch, lead_weeks FROM freight_rates WHERE cost_per_kg >= 0"))
+    offers = "SELECT product_code, supplier_id, to_branch, lead_weeks, min(unit_price)::DOUBLE FROM supplier_prices"
+    prices = {offer[:4]: offer[4] for offer in exactly(folder, f"{offers} WHERE unit_price >= 0 GROUP BY ALL")}
     units = Counter()
     for step in network_replenishment_plan(spark, folder, weeks=WEEKS).collect():
         week, arrival = ((start - DEFAULT_AS_OF).days // 7 for start in (step.week_start, step.arrival_week_start))
-        assert 0 <= week <= arrival < WEEKS and step.quantity > 0
-        changes[step.product_code, step.to_branch][arrival] += step.quantity
+        assert 0 <= week <= arrival <= WEEKS - (step.action != "hold") and step.quantity > 0
+        changes[step.product_code, step.to_branch][arrival] += round(step.quantity * TICKS_PER_UNIT)
+        if step.from_branch is not None:
+            changes[step.product_code, step.from_branch][week] -= round(step.quantity * TICKS_PER_UNIT)
         if step.action == "transfer":
-            changes[step.product_code, step.from_branch][week] -= step.quantity
-            assert arrival - week == math.floor(hours[step.from_branch, step.to_branch] / 168 + 0.5)
+            assert (step.from_branch, step.to_branch, arrival - week) in lanes
+        if step.action == "purchase":
+            price = prices[step.product_code, step.supplier_id, step.to_branch, arrival - week]
+            assert step.cost == pytest.approx(step.quantity * price)
         units[step.action] += step.quantity
 
-    assert all(weekly.cumsum().min() >= 0 for weekly in changes.values())
+    assert not any(weekly[:WEEKS].any() for weekly in changes.values())
     assert units["transfer"] > 0 and units["purchase"] > 0
-    assert units["shortage"] < 0.25 * units.total()
+    assert units["shortage"] < 0.25 * (units.total() - units["hold"])
 
 
 def test_empty_tables_need_no_plan(spark, empty_data):
