@@ -1,4 +1,4 @@
-"""Following links to any depth: chains, trees, clusters and routes.
+"""Following links to any depth: chains, loops, clusters and routes.
 
 Every pass at least doubles the distance covered, so the number of passes is the logarithm of the
 longest path. Loops are allowed everywhere. Each pass is stored in the shared folder, which keeps
@@ -44,33 +44,15 @@ def chain_ends(links: DataFrame) -> DataFrame:
             return stack(*finished).select("node", F.col("target").alias("end"), "hops")
 
 
-def ancestor_pairs(links: DataFrame) -> DataFrame:
-    """Every (`node`, `ancestor`) that (`node`, `target`) links connect, one row each.
-
-    A node has at most one link. It is never its own ancestor, even on a loop.
-    """
-    frontier = materialize(
-        links.where(F.col("node") != F.col("target")).select(
-            "node", F.col("target").alias("ancestor"), F.lit(1).alias("distance")
-        )
-    )
-    pairs, reach = frontier, 1
-    while not frontier.isEmpty():
-        # A node inherits the known ancestors of the farthest one it has reached.
-        onward = pairs.toDF("ancestor", "onward_ancestor", "onward_distance")
-        farther = frontier.join(onward, "ancestor").select(
-            "node",
-            F.col("onward_ancestor").alias("ancestor"),
-            (F.col("onward_distance") + reach).alias("distance"),
-        )
-        pairs = materialize(
-            stack(pairs, farther.where(F.col("node") != F.col("ancestor")))
-            .groupBy("node", "ancestor")
-            .agg(F.min("distance").alias("distance"))
-        )
-        reach *= 2
-        frontier = pairs.where(F.col("distance") == reach)
-    return pairs.select("node", "ancestor")
+def loop_members(links: DataFrame) -> DataFrame:
+    """Each `node` that (`node`, `target`) links lead back to, with the lowest node on its `loop`."""
+    endless = links.join(chain_ends(links), "node", "left_anti")
+    walks = materialize(endless.select("node", "target", F.col("node").alias("loop")))
+    # A walk with more steps than there are nodes has reached its loop, and from there has seen all of it.
+    for _ in range(walks.count().bit_length()):
+        longer = lookup(walks, walks.toDF("target", "onward_target", "onward_loop"), "target")
+        walks = materialize(longer.select("node", "onward_target", F.least("loop", "onward_loop")).toDF(*walks.columns))
+    return walks.join(walks.select("target").distinct().toDF("node"), "node", "left_semi").select("node", "loop")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stocklens.config import DEFAULT_AS_OF, KEY
-from stocklens.functions.quantities import ratio
+from stocklens.functions.quantities import or_zero, ratio
 from stocklens.operators.balances import stock_figures
 from stocklens.operators.joins import lookup
 from stocklens.operators.measures import non_null, per_key, stack
@@ -41,18 +43,36 @@ def assortment_recommendations(
     sold = non_null(carried, "sold").select(*KEY, "sold")
 
     current = product_facts(tables["product_master"], "product_category", "replaced_by").where("replaced_by IS NULL")
-    # Each product's votes are cast and added up in one partition, so they are never shuffled.
-    peer_sales = sold.toDF("product_code", "peer", "sold").repartition("product_code").join(current, "product_code")
-    daily_at_peers = ratio(F.sum(F.col("weight") * F.col("sold")), F.sum("weight") * days)
+    weights = _peer_weights(sold)
+    ballots = lookup(sold.repartition("product_code").join(current, "product_code"), weights, "branch_code", "inner")
+
+    def summed(per_peer: Column, times: Column | None = None) -> Column:
+        return vector_to_array(Summarizer.sum(array_to_vector(per_peer), times))
+
+    # A sale adds its branch's vector of weights to its product's, so sales are never paired with branches.
+    votes = ballots.groupBy("product_code", "product_category").agg(
+        summed(F.col("weights")).alias("votes"),
+        summed(F.transform("weights", F.signum)).alias("peers"),
+        summed(F.col("weights"), F.col("sold").cast("double")).alias("weighted_sales"),
+    )
+    branches = weights.agg(F.sort_array(F.collect_list("branch_code"))).scalar()
     candidates = (
-        lookup(peer_sales, _peer_weights(sold), "peer", "inner")
-        .groupBy(*KEY, "product_category")
-        .agg(
-            F.round(F.sum("weight"), 9).alias("score"),
-            F.count("*").alias("selling_peers"),
-            F.round(daily_at_peers * 30, 4).alias("peer_quantity_30d"),
+        votes.join(carried.groupBy("product_code").agg(F.collect_list("branch_code").alias("carriers")), "product_code")
+        .withColumn("branch_code", branches)
+        .select(
+            "product_code",
+            "product_category",
+            "carriers",
+            F.inline(F.arrays_zip("branch_code", "votes", "peers", "weighted_sales")),
+        )
+        .where((F.col("votes") > 0) & ~F.array_contains("carriers", F.col("branch_code")))
+        .withColumns(
+            {
+                "score": F.round("votes", 9),
+                "selling_peers": F.round("peers").cast("long"),
+                "peer_quantity_30d": F.round(ratio("weighted_sales", F.col("votes") * days) * 30, 4),
+            }
         )
-        .join(carried, list(KEY), "left_anti")
     )
 
     best_first = Window.partitionBy("branch_code").orderBy(F.desc("score"), F.desc("peer_quantity_30d"), "product_code")
@@ -64,9 +84,11 @@ def assortment_recommendations(
 
 
 def _peer_weights(sold: DataFrame) -> DataFrame:
-    """How much each `peer` counts for a branch. A branch's weights add up to 1."""
-    pairs = branch_similarity(sold).where(F.col("similarity") > 0)
-    peers = stack(pairs.toDF("branch_code", "peer", "similarity"), pairs.toDF("peer", "branch_code", "similarity"))
+    """Per branch, how much it counts for every branch in code order. What counts for one branch adds up to 1."""
+    pairs = branch_similarity(sold)
+    itself = sold.select("branch_code", F.col("branch_code").alias("advised"), F.lit(0.0).alias("similarity")).distinct()
+    peers = stack(itself, pairs.toDF(*itself.columns), pairs.toDF("advised", "branch_code", "similarity"))
     likeness = F.col("similarity") ** SHARPNESS
-    weight = likeness / F.sum(likeness).over(Window.partitionBy("branch_code"))
-    return materialize(peers.select("peer", "branch_code", weight.alias("weight")))
+    peers = peers.withColumn("weight", or_zero(ratio(likeness, F.sum(likeness).over(Window.partitionBy("advised")))))
+    in_order = F.sort_array(F.collect_list(F.struct("advised", "weight")))["weight"]
+    return materialize(peers.groupBy("branch_code").agg(in_order.alias("weights")))

@@ -12,34 +12,38 @@ from pyspark.sql import functions as F
 
 from stocklens.functions.text import words_of
 from stocklens.operators.joins import lookup, measured
-from stocklens.operators.measures import non_null
+from stocklens.operators.measures import non_null, stack
 from stocklens.operators.products import product_facts
 from stocklens.sources.extract import Source, open_extract
 from stocklens.sources.workspace import materialize
 
 # A word's frequency in a category is mixed with this share of its frequency in the whole catalogue.
 SMOOTHING = 0.1
-# A stand-in word that every name has. It brings in each category's prior.
-EVERY_NAME = ""
 
 
 def category_prediction(spark: SparkSession, source: Source) -> DataFrame:
     """Predict each product's category from the other products, for those without one or likely misfiled."""
     products = product_facts(open_extract(spark, source)["product_master"], "product_category", "product_name")
     products = materialize(products.toDF("product_code", "known_category", "name"))
-    distinct_words = F.array_union(words_of("name"), F.lit([EVERY_NAME]))
-    words = products.select("product_code", "known_category", F.explode(distinct_words).alias("word"))
+    words = products.select("product_code", "known_category", F.explode(F.array_distinct(words_of("name"))).alias("word"))
+    by_category = non_null(products, "known_category").groupBy(F.col("known_category").alias("category"))
+    sizes = materialize(by_category.agg(F.count("*").alias("category_size")))
 
     own = F.col("known_category").eqNullSafe(F.col("category")).cast("int")
     uses, size = F.col("uses") - own, F.col("category_size") - own
     lift = (uses / size) / (F.col("all_uses") / products.count())
-    evidence = F.when(F.col("word") == EVERY_NAME, F.log(size)).otherwise(F.log1p(lift * (1 - SMOOTHING) / SMOOTHING))
+    from_words = lookup(words, _word_counts(sizes, words), "word", "inner").where(uses > 0)
+    # Every product is scored for every category, so the priors are added where the product is.
+    categories = sizes.agg(F.collect_list(F.struct("category", "category_size"))).scalar()
+    priors = products.withColumn("categories", categories).select("*", F.inline("categories")).where(size > 0)
     scores = (
-        lookup(words, _word_counts(products, words), "word", "inner")
-        .where(uses > 0)
+        stack(
+            from_words.select("product_code", "category", F.log1p(lift * (1 - SMOOTHING) / SMOOTHING).alias("evidence")),
+            priors.select("product_code", "category", F.log(size).alias("evidence")),
+        )
         .groupBy("product_code", "category")
         # A decimal sum is the same in any order, so ties always break the same way.
-        .agg(F.sum(evidence.cast("decimal(16,10)")).alias("score"))
+        .agg(F.sum(F.col("evidence").cast("decimal(16,10)")).alias("score"))
     )
 
     best_first = Window.partitionBy("product_code").orderBy(F.desc("score"), "category")
@@ -52,10 +56,9 @@ def category_prediction(spark: SparkSession, source: Source) -> DataFrame:
     return products.drop("name").join(predictions, "product_code", "left")
 
 
-def _word_counts(products: DataFrame, words: DataFrame) -> DataFrame:
+def _word_counts(sizes: DataFrame, words: DataFrame) -> DataFrame:
     """Per word and `category`: its `uses` there, its `all_uses` anywhere, and the `category_size`."""
     category = F.col("known_category").alias("category")
     counts = words.groupBy("word", category).agg(F.count("*").alias("uses"))
     counts = counts.withColumn("all_uses", F.sum("uses").over(Window.partitionBy("word")))
-    sizes = products.groupBy(category).agg(F.count("*").alias("category_size"))
     return measured(lookup(non_null(counts, "category"), sizes, "category"))

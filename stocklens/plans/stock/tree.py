@@ -1,9 +1,8 @@
 """Stock added up over the tree of warehouse locations.
 
-Sums roll up easily, but distinct products do not, and copying each product to every ancestor would
-multiply the quants by the tree's depth. Instead locations are numbered so that every subtree is a
-run of numbers. Of a product's locations within a run, only the first has its predecessor outside
-it, and so it alone counts.
+Sums roll up easily, but distinct products do not. So a product's locations are put in depth-first
+order. Each counts 1, and the common ancestor of every two neighbours counts -1. Over any subtree
+that holds the product, these add up to exactly 1.
 """
 
 from __future__ import annotations
@@ -13,11 +12,12 @@ from pyspark.sql import functions as F
 
 from stocklens.functions.quantities import or_zero, with_doubles
 from stocklens.operators.codes import SYSTEM_A
-from stocklens.operators.graphs import ancestor_pairs
-from stocklens.operators.joins import lookup, measured
-from stocklens.operators.measures import per_key, stack
-from stocklens.operators.ranking import with_row_number
+from stocklens.operators.forest import Forest
+from stocklens.operators.graphs import loop_members
+from stocklens.operators.joins import lookup, lookup_figures
+from stocklens.operators.measures import non_null, per_key
 from stocklens.sources.extract import Source, open_extract
+from stocklens.sources.workspace import materialize
 
 
 def location_tree_stock(spark: SparkSession, source: Source) -> DataFrame:
@@ -26,51 +26,48 @@ def location_tree_stock(spark: SparkSession, source: Source) -> DataFrame:
     Locations on a loop of parents all belong to each other's subtrees.
     """
     tables = open_extract(spark, source)
-    subtrees = _subtrees(tables["stock_locations"].where(F.col("erp") == SYSTEM_A))
-    sizes = subtrees.groupBy("ancestor").agg(F.count("*").alias("subtree_locations"))
-    numbers = _depth_first_numbers(subtrees, sizes)
-    members = lookup(subtrees, numbers, "node")
-    members = lookup(members, members.groupBy("ancestor").agg(F.min("number").alias("run_start")), "ancestor")
+    locations = _without_loops(tables["stock_locations"].where(F.col("erp") == SYSTEM_A))
+    nodes = locations.groupBy("node", "parent").agg(F.count("*").alias("locations"))
+    forest, sizes = Forest(nodes), nodes.drop("parent")
+    paths = forest.path_sums(forest.depth_first_steps().join(sizes, "node")).toDF("node", "number", "at_or_above")
 
-    quants = lookup(tables["stock_quants"], numbers.toDF("location_id", "number"), "location_id", "inner")
-    below = _holdings(quants).join(members, "number")
-    first_in_run = F.when(F.col("predecessor") < F.col("run_start"), F.col("products"))
-    sums = per_key(
-        below.select("ancestor", "quant_count", first_in_run.alias("product_ids"), "quantity"),
-        subtrees.select(F.col("node").alias("ancestor"), F.lit(1).alias("at_or_above")),
+    quants = tables["stock_quants"].select("location_id", "product_id", F.lit(1).alias("quant_count"), "quantity")
+    placed = lookup_figures(quants, locations.drop("parent"), "location_id", ["product_id"], "inner")
+    holdings = materialize(per_key(placed, key=["product_id", "node"]))
+    sums = forest.subtree_sums(
         sizes,
-        key=["ancestor"],
+        holdings.withColumn("product_ids", F.col("product_id").isNotNull().cast("long")).drop("product_id"),
+        _counted_twice(holdings, forest, paths.select("node", "number")),
     )
     return with_doubles(
-        sums.select(
-            F.col("ancestor").alias("location_id"),
+        lookup(lookup(locations, paths, "node"), sums, "node").select(
+            "location_id",
             (F.col("at_or_above") - 1).cast("int").alias("ancestor_count"),
-            "subtree_locations",
+            F.col("locations").alias("subtree_locations"),
             *(or_zero(name).alias(name) for name in ("quant_count", "product_ids", "quantity")),
         )
     )
 
 
-def _subtrees(locations: DataFrame) -> DataFrame:
-    """Every location as a `node` under each `ancestor`, itself included."""
+def _without_loops(locations: DataFrame) -> DataFrame:
+    """Each location's `node` and that node's `parent`. A loop is one node, and a root."""
     nodes = locations.select(F.col("location_id").alias("node"), F.col("parent_id").alias("target"))
-    links = lookup(nodes, nodes.select("node").toDF("target"), "target", "left_semi")
-    return stack(ancestor_pairs(links), nodes.select("node", F.col("node").alias("ancestor")))
-
-
-def _depth_first_numbers(subtrees: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Each `node`'s `number` in the order of the paths from the top, along which subtrees only get smaller."""
-    path = F.sort_array(F.collect_list(F.struct(-F.col("subtree_locations"), "ancestor")))
-    paths = lookup(subtrees, sizes, "ancestor").groupBy("node").agg(path["ancestor"].alias("path"))
-    return measured(with_row_number(paths, "number", [F.asc("path")]).drop("path"))
+    links = materialize(lookup(nodes, nodes.select("node").toDF("target"), "target", "left_semi").select("node", "target"))
+    loops = materialize(loop_members(links))
+    linked = lookup(lookup(nodes.select("node"), links, "node"), loops, "node")
+    return materialize(
+        lookup(linked, loops.toDF("target", "target_loop"), "target").select(
+            F.col("node").alias("location_id"),
+            F.coalesce("loop", "node").alias("node"),
+            F.when(F.col("loop").isNull(), F.coalesce("target_loop", "target")).alias("parent"),
+        )
+    )
 
 
-def _holdings(quants: DataFrame) -> DataFrame:
-    """Quants and `products` per location `number` and the `predecessor` that holds the same product, or 0."""
-    rows = quants.select("product_id", "number", F.lit(1).alias("quant_count"), "quantity")
+def _counted_twice(holdings: DataFrame, forest: Forest, numbers: DataFrame) -> DataFrame:
+    """Negative `product_ids` at the nodes where two neighbouring holdings of a product first meet."""
+    numbered = lookup(non_null(holdings, "product_id"), numbers, "node")
     # A product has at most one row per location here.
-    predecessor = F.lag("number", default=0).over(Window.partitionBy("product_id").orderBy("number"))
-    linked = per_key(rows, key=["product_id", "number"]).withColumns(
-        {"predecessor": predecessor, "products": F.col("product_id").isNotNull().cast("int")}
-    )
-    return per_key(linked.drop("product_id"), key=["number", "predecessor"])
+    earlier = F.lag("number").over(Window.partitionBy("product_id").orderBy("number"))
+    neighbours = non_null(numbered.withColumn("earlier", earlier), "earlier").groupBy("node", "earlier")
+    return forest.common_ancestors(neighbours.agg((-F.count("*")).alias("product_ids")), numbers)

@@ -74,8 +74,9 @@ def test_lookup_never_matches_null(spark):
     table = frame(spark, [(1, "one"), (None, "nothing")], "id long, name string")
     named = joins.lookup(rows, table, "id")
     assert rows_of(named, "units", "name") == [(10, "one"), (20, "one"), (30, None), (40, None)]
-    reduced = joins.lookup(rows, table, "id", "inner", grain=[])
-    assert rows_of(per_key(reduced.drop("id"), key=["name"])) == [("one", 30)]
+    assert rows_of(joins.lookup(rows, table, "id", "inner"), "units") == [(10,), (20,)]
+    assert rows_of(per_key(joins.lookup_figures(rows, table, "id", [], "inner"), key=["name"])) == [("one", 30)]
+    assert rows_of(per_key(joins.lookup_figures(rows, table, "id", []), key=["name"])) == [("one", 30), (None, 70)]
 
 
 def test_lookup_splits_a_hot_key_even_against_an_aggregate(spark):
@@ -187,10 +188,11 @@ def test_chain_ends_match_walking_the_links(spark):
     assert_same_rows(graphs.chain_ends(frame(spark, links.items(), "node long, target long")).collect(), expected)
 
 
-def test_ancestor_pairs_match_walking_the_links(spark):
+def test_loop_members_match_walking_the_links(spark):
     links = tangled_links()
-    expected = [(node, ancestor) for node in links for ancestor in walk(links, node)[1:]]
-    assert_same_rows(graphs.ancestor_pairs(frame(spark, links.items(), "node long, target long")).collect(), expected)
+    expected = [(node, min(walk(links, node))) for node in links if links.get(walk(links, node)[-1]) == node]
+    assert expected
+    assert_same_rows(graphs.loop_members(frame(spark, links.items(), "node long, target long")).collect(), expected)
 
 
 def test_connected_components_match_merging_sets(spark):
