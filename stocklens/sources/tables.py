@@ -16,7 +16,6 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -193,16 +192,18 @@ class KeyedTable(_VersionedFolder):
         self._publish(below | {str(last): merged}, self.schema, self.notes)
 
     def _newest_rows(self, first_layer: int, keys: Column | None = None, among: DataFrame | None = None) -> DataFrame:
-        reader = self.spark.read.schema(self.schema.add(WITHDRAWN, "boolean"))
-        rows, *later = (
-            _among(reader.parquet(self._location(part)), among)
-            .where(F.lit(True) if keys is None else keys)
-            .withColumn("_layer", F.lit(int(layer)))
-            for layer, part in self._version.parts.items()
-            if int(layer) >= first_layer
-        )
+        layers = {part: int(layer) for layer, part in self._version.parts.items() if int(layer) >= first_layer}
+
+        def scan(parts: Sequence[str], layer: Column) -> DataFrame:
+            found = self.spark.read.schema(self.schema.add(WITHDRAWN, "boolean")).parquet(*map(self._location, parts))
+            return _among(found.withColumn("_layer", layer).where(F.lit(True) if keys is None else keys), among)
+
+        oldest, *later = layers
+        rows = scan([oldest], F.lit(layers[oldest]))
         if later:
-            changes = reduce(DataFrame.unionByName, later)
+            # All later layers are one scan, in which a file's folder tells its layer.
+            numbers = F.create_map(*(F.lit(value) for part in later for value in (part, layers[part])))
+            changes = scan(later, numbers[F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))])
             newest = changes.groupBy(*self.key).agg(F.max("_layer").alias("_layer")).alias("newest")
             superseded = [F.col(f"stored.{name}").eqNullSafe(F.col(f"newest.{name}")) for name in self.key]
             superseded.append(F.col("stored._layer") < F.col("newest._layer"))
