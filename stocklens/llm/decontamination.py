@@ -65,7 +65,7 @@ def mark_contamination(
     benchmark finds nothing, and columns named like the results are replaced.
     """
     cut = map_blocks(lambda items: [overlap.passages(item) for item in items], "array<string>", text_characters())
-    passages = benchmark.select("item_id", cut.alias("passages")).select("item_id", F.explode("passages").alias("passage"))
+    passages = benchmark.withColumn("passages", cut).select("item_id", F.explode("passages").alias("passage"))
     passages = stored(passages.groupBy("passage").agg(F.min(F.col("item_id").cast("long")).alias("item_id")))
     if passages.count() <= index_passages:
         return with_fields(docs, _search(passages, overlap.error_rate), _verdict)

@@ -56,7 +56,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     kept = lookup(rows, single, DOCUMENT_KEY, "left_semi")
     if not repeated.isEmpty():
         one_copy = F.min_by("row", F.col("row").cast("string")).alias("row")
-        kept = stack(kept, lookup(rows, stored(repeated), DOCUMENT_KEY, "left_semi").groupBy(*DOCUMENT_KEY).agg(one_copy))
+        copies = lookup(rows, stored(repeated), DOCUMENT_KEY, "left_semi")
+        kept = stack(kept, copies.groupBy(*DOCUMENT_KEY).agg(one_copy))
     return kept.select("row.*")
 
 

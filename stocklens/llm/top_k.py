@@ -68,8 +68,8 @@ def top_products(
 def _by_length(rows: DataFrame, group: str, size: int) -> DataFrame:
     """The usable rows with their `length`, their `number` from the longest down, and their group of `size`."""
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"), F.sqrt(squares).alias("length"))
-    usable = rows.where(F.col("vec_id").isNotNull() & (F.col("length") <= _MAX_LENGTH))
+    rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).dropna()
+    usable = rows.withColumn("length", F.sqrt(squares)).where(F.col("length") <= _MAX_LENGTH)
     numbered = with_row_number(usable, "number", [F.desc("length"), F.asc("vec_id")])
     return stored(numbered.withColumn(group, F.expr(f"(number - 1) div {size}")))
 
@@ -89,7 +89,8 @@ def _search(visits: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     pair = ["block", "slab"]
     visits = visits.select("block", F.col("slab").cast("long"), "number", "vec_id", "vector", "threshold")
     visitors = stored(visits.groupBy("slab").agg(F.collect_set("block").alias("blocks")))
-    visited = lookup(vectors, visitors, "slab", "inner").select(F.explode("blocks").alias("block"), "slab", "vec_id", "vector")
+    visited = lookup(vectors, visitors, "slab", "inner")
+    visited = visited.select(F.explode("blocks").alias("block"), "slab", "vec_id", "vector")
     meetings = spread_out(visits, *pair).groupBy(*pair).cogroup(spread_out(visited, *pair).groupBy(*pair))
     return meetings.applyInArrow(search, "number long, query_id long, vec_id long, score long")
 

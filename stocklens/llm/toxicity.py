@@ -33,7 +33,8 @@ SEED_HARMLESS = frozenset(
 )
 # Words that report speech or mention a word, and words that address the reader, in English, German, French and Spanish.
 _REPORTING = frozenset(
-    "said says wrote called quote quoted word term sagte schrieb nannte wort disait écrit mot dijo escribió palabra".split()
+    """said says wrote called quote quoted word term sagte schrieb nannte wort
+    disait écrit mot dijo escribió palabra""".split()
 )
 _ADDRESSING = frozenset("you your yourself du dich dein tu toi vous tú usted eres".split())
 

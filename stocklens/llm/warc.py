@@ -34,6 +34,7 @@ CHUNK_BYTES = 2**16
 ARCHIVE_BYTES = 2**27
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _URL_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 _CHUNKS = (
     "archive string, record_id string, chunk_number long, chunk binary, payload_bytes long, payload_digest string,"
@@ -144,7 +145,7 @@ def _write_partition(
 def _record(page: dict, date: str) -> tuple[dict, Iterable[bytes]]:
     """A page's WARC headers, and its block in parts."""
     original, payload = page["original"], memoryview(page["payload"])
-    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    head = _HTTP_HEAD % len(payload)
     body = b"" if original else payload
     headers = {
         "WARC-Type": "revisit" if original else "response",

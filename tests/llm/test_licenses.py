@@ -33,7 +33,8 @@ def test_expressions(expression, restriction, licenses):
 def test_every_place_of_every_phrase_is_found(spark):
     chance = random.Random(1)
     parts = [*NOTICES, "CC", "By", "general public", "écc", "by€", "ALL\nRights", "reserved", "licenses"]
-    mixes = ["".join(chance.choice(parts) + chance.choice([" ", "-", "_, ", "", "\x00"]) for _ in range(30)) for _ in range(50)]
+    gaps = [" ", "-", "_, ", "", "\x00"]
+    mixes = ["".join(chance.choice(parts) + chance.choice(gaps) for _ in range(30)) for _ in range(50)]
     rows = [*odd_rows(), *enumerate(mixes)]
     scanned = scan_licenses(with_clashes(documents(spark, rows), "notices", "n_words")).collect()
     assert len(scanned) == len(rows)

@@ -35,9 +35,12 @@ def test_queries_match_their_sql(spark, sample_data, query, table, sql):
         assert bag(query(spark, sample_data)) == Counter(connection.sql(sql).fetchall())
 
 
-@pytest.mark.parametrize(("query", "label"), [(queries.quality_classifier, "quality"), (queries.toxicity_classifier, "toxic")])
+@pytest.mark.parametrize(
+    ("query", "label"), [(queries.quality_classifier, "quality"), (queries.toxicity_classifier, "toxic")]
+)
 def test_classifiers_are_right_about_both_classes_of_held_out_documents(spark, large_sample_data, query, label):
-    tested = query(spark, large_sample_data).where("held_out").join(read_table(spark, large_sample_data, "labels"), "doc_id")
+    labels = read_table(spark, large_sample_data, "labels")
+    tested = query(spark, large_sample_data).where("held_out").join(labels, "doc_id")
     right = dict(tested.groupBy(label).agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).collect())
     assert min(right[0], right[1]) > 0.95
 

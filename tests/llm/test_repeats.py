@@ -35,7 +35,9 @@ def bytes_kept(rows, size):
 
 
 def words_kept(rows, size):
-    texts = [(doc_id, np.inf if doc_id is None else doc_id, tuple((text or "").encode().split())) for doc_id, text in rows]
+    texts = [
+        (doc_id, np.inf if doc_id is None else doc_id, tuple((text or "").encode().split())) for doc_id, text in rows
+    ]
     first = {}
     for _, rank, words in sorted(texts, key=lambda text: text[1]):
         for window in windows_of(words, size):
@@ -48,7 +50,7 @@ def words_kept(rows, size):
 
 @settings(max_examples=200, deadline=None)
 @given(
-    parts=st.lists(st.sampled_from([b"a", b"b", b"\x00", b"\xff", b"ab" * 9, b"a" * 40, bytes(range(21))]), max_size=40),
+    parts=st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"ab" * 9, b"a" * 40, bytes(range(21))]), max_size=40),
     depth=st.integers(1, 70),
     buckets=st.integers(1, 3),
 )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from operator import mul
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ SCHEMA = "vec_id long, vector array<long>"
 
 def every_product(queries, vectors, k):
     for query_id, query in queries:
-        scores = [(-sum(x * y for x, y in zip(query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id]
+        scores = [(-sum(map(mul, query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id]
         for rank, (negated, vec_id) in enumerate(sorted(scores)[:k], 1):
             yield query_id, rank, vec_id, -negated
 
@@ -30,13 +31,16 @@ def random_matrix(rows, width, spread, scale):
     return (directions * chance.lognormal(0, spread, (rows, 1)) * scale).astype(np.int64)
 
 
-@pytest.mark.parametrize(("width", "spread", "scale"), [(3, 0, 1000), (2, 0, 4), (16, 1, 50), (4, 0.1, 10**9), (1, 1, 9)])
+@pytest.mark.parametrize(
+    ("width", "spread", "scale"), [(3, 0, 1000), (2, 0, 4), (16, 1, 50), (4, 0.1, 10**9), (1, 1, 9)]
+)
 def test_pruning_in_a_slab_loses_no_product(width, spread, scale):
     matrix = random_matrix(2000, width, spread, scale)
     ids = np.arange(len(matrix))
     found = best_products(Vectors(ids[:40], matrix[:40]), np.full(40, NO_THRESHOLD), Vectors(ids, matrix), k=5)
     rows = list(enumerate(matrix.tolist()))
-    assert list(zip(*found)) == [(query, vec_id, score) for query, _, vec_id, score in every_product(rows[:40], rows, 5)]
+    expected = every_product(rows[:40], rows, 5)
+    assert list(zip(*found)) == [(query, vec_id, score) for query, _, vec_id, score in expected]
 
 
 def test_coordinates_prune_where_lengths_cannot(monkeypatch):
