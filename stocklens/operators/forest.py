@@ -47,8 +47,9 @@ class Forest:
     def depth_first_steps(self) -> DataFrame:
         """Per `node`, a `step` whose path sums number the nodes so that every subtree is a run of numbers."""
         sizes = self.subtree_sums(self.nodes.select("node", F.lit(1).alias("size")))
-        lined_up = with_running_total(self.nodes.join(sizes, "node"), "size", [F.asc_nulls_first("parent"), F.asc("node")])
-        lined_up = materialize(lined_up.select("node", "parent", (F.col("running_total") - F.col("size")).alias("before")))
+        by_family = [F.asc_nulls_first("parent"), F.asc("node")]
+        lined_up = with_running_total(self.nodes.join(sizes, "node"), "size", by_family)
+        lined_up = materialize(lined_up.selectExpr("node", "parent", "running_total - size AS before"))
         eldest = lined_up.groupBy("parent").agg(F.min("before").alias("before_eldest"))
         step = F.col("before") - or_zero("before_eldest") + 1
         return lookup(lined_up, eldest, "parent").select("node", step.alias("step"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Mapping, Sequence
+from operator import itemgetter
 
 import numpy as np
 from pyspark import cloudpickle
@@ -20,6 +21,7 @@ STEP_COLUMNS = (
 
 # Costs are rounded to this many parts of the highest, so that the solver compares them exactly.
 _COST_STEPS = 2**40
+_OFFER_TERMS = itemgetter("branch_code", "lead_weeks", "unit_price", "supplier_id")
 
 
 def cheapest_steps(product: Mapping, lanes: Sequence[tuple[str, str, int, float]], weeks: int) -> Iterator[tuple]:
@@ -29,7 +31,8 @@ def cheapest_steps(product: Mapping, lanes: Sequence[tuple[str, str, int, float]
     two branches, its weeks and its cost per kilogram.
     """
     offers, holding = product["offers"] or [], product["holding_cost"]
-    branches = sorted({row["branch_code"] for row in (*product["balances"], *offers)}.union(*(lane[:2] for lane in lanes)))
+    own_branches = {row["branch_code"] for row in (*product["balances"], *offers)}
+    branches = sorted(own_branches.union(*(lane[:2] for lane in lanes)))
     first_node = {branch: number * weeks for number, branch in enumerate(branches)}
     outside = len(branches) * weeks
 
@@ -39,12 +42,12 @@ def cheapest_steps(product: Mapping, lanes: Sequence[tuple[str, str, int, float]
         for week in range(weeks):
             arcs.append((outside, first + week, "shortage", None, None, branch, week, week, product["shortage_cost"]))
             arcs.append((first + week, outside, "hold", None, branch, branch, week, weeks, holding * (weeks - week)))
-    for offer in offers:
-        branch, lead, price, supplier = (offer[name] for name in ("branch_code", "lead_weeks", "unit_price", "supplier_id"))
+    for branch, lead, price, supplier in map(_OFFER_TERMS, offers):
         for due in range(lead, weeks):
             arcs.append((outside, first_node[branch] + due, "purchase", supplier, None, branch, due - lead, due, price))
     for origin, destination, lead, cost_per_kg in (*lanes, *((branch, branch, 1, 0.0) for branch in branches)):
-        action, cost = "hold" if origin == destination else "transfer", cost_per_kg * product["weight_kg"] + holding * lead
+        action = "hold" if origin == destination else "transfer"
+        cost = cost_per_kg * product["weight_kg"] + holding * lead
         tail, head = first_node[origin], first_node[destination] + lead
         for week in range(weeks - lead):
             arcs.append((tail + week, head + week, action, None, origin, destination, week, week + lead, cost))

@@ -86,7 +86,7 @@ def assortment_recommendations(
 def _peer_weights(sold: DataFrame) -> DataFrame:
     """Per branch, how much it counts for every branch in code order. What counts for one branch adds up to 1."""
     pairs = branch_similarity(sold)
-    itself = sold.select("branch_code", F.col("branch_code").alias("advised"), F.lit(0.0).alias("similarity")).distinct()
+    itself = sold.selectExpr("branch_code", "branch_code AS advised", "0D AS similarity").distinct()
     peers = stack(itself, pairs.toDF(*itself.columns), pairs.toDF("advised", "branch_code", "similarity"))
     likeness = F.col("similarity") ** SHARPNESS
     peers = peers.withColumn("weight", or_zero(ratio(likeness, F.sum(likeness).over(Window.partitionBy("advised")))))

@@ -25,20 +25,22 @@ def category_prediction(spark: SparkSession, source: Source) -> DataFrame:
     """Predict each product's category from the other products, for those without one or likely misfiled."""
     products = product_facts(open_extract(spark, source)["product_master"], "product_category", "product_name")
     products = materialize(products.toDF("product_code", "known_category", "name"))
-    words = products.select("product_code", "known_category", F.explode(F.array_distinct(words_of("name"))).alias("word"))
+    distinct_words = F.array_distinct(words_of("name"))
+    words = products.select("product_code", "known_category", F.explode(distinct_words).alias("word"))
     by_category = non_null(products, "known_category").groupBy(F.col("known_category").alias("category"))
     sizes = materialize(by_category.agg(F.count("*").alias("category_size")))
 
     own = F.col("known_category").eqNullSafe(F.col("category")).cast("int")
     uses, size = F.col("uses") - own, F.col("category_size") - own
     lift = (uses / size) / (F.col("all_uses") / products.count())
+    evidence = F.log1p(lift * (1 - SMOOTHING) / SMOOTHING)
     from_words = lookup(words, _word_counts(sizes, words), "word", "inner").where(uses > 0)
     # Every product is scored for every category, so the priors are added where the product is.
     categories = sizes.agg(F.collect_list(F.struct("category", "category_size"))).scalar()
     priors = products.withColumn("categories", categories).select("*", F.inline("categories")).where(size > 0)
     scores = (
         stack(
-            from_words.select("product_code", "category", F.log1p(lift * (1 - SMOOTHING) / SMOOTHING).alias("evidence")),
+            from_words.select("product_code", "category", evidence.alias("evidence")),
             priors.select("product_code", "category", F.log(size).alias("evidence")),
         )
         .groupBy("product_code", "category")

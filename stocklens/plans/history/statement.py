@@ -45,7 +45,8 @@ def month_end_stock_statement(spark: SparkSession, source: Source, as_of: date =
     # A month with moves also gives the rows of the quiet months that follow it.
     by_month = Window.partitionBy(*_ACCOUNT).orderBy("month_start")
     after_the_last = F.add_months(F.trunc(F.lit(as_of - timedelta(days=1)), "month"), 1)
-    months_held = _month_number(F.coalesce(F.lead("month_start").over(by_month), after_the_last)) - _month_number("month_start")
+    next_month = F.coalesce(F.lead("month_start").over(by_month), after_the_last)
+    months_held = _month_number(next_month) - _month_number("month_start")
     months = months.withColumns({"closing": F.sum("change").over(by_month), "months_held": months_held})
 
     def unless_quiet(name: str) -> Column:

@@ -42,7 +42,7 @@ def sales_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         shared = (F.max(column).alias(f"{age}_{name}") for name, column in _SALES_FIGURES.items())
         return edition.groupBy(*KEY).agg(F.count("*").alias(f"{age}_rows"), *shared)
 
-    unchanged = F.col("old_rate").eqNullSafe(F.col("new_rate")) & F.col("old_last_sale").eqNullSafe(F.col("new_last_sale"))
+    unchanged = F.expr("old_rate <=> new_rate AND old_last_sale <=> new_last_sale")
     change = F.when(F.col("old_rows").isNull(), "added").when(F.col("new_rows").isNull(), "removed")
     return (
         per_key(figures(old, "old"), figures(new, "new"))

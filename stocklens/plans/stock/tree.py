@@ -52,7 +52,8 @@ def location_tree_stock(spark: SparkSession, source: Source) -> DataFrame:
 def _without_loops(locations: DataFrame) -> DataFrame:
     """Each location's `node` and that node's `parent`. A loop is one node, and a root."""
     nodes = locations.select(F.col("location_id").alias("node"), F.col("parent_id").alias("target"))
-    links = materialize(lookup(nodes, nodes.select("node").toDF("target"), "target", "left_semi").select("node", "target"))
+    known = nodes.select("node").toDF("target")
+    links = materialize(lookup(nodes, known, "target", "left_semi").select("node", "target"))
     loops = materialize(loop_members(links))
     linked = lookup(lookup(nodes.select("node"), links, "node"), loops, "node")
     return materialize(

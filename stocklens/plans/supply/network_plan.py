@@ -85,8 +85,9 @@ def weekly_balances(tables: Extract, as_of: date, weeks: int) -> DataFrame:
     Sellable stock and transfers on the road are there in week 0. Each purchase line arrives in the
     week of its eta. Open purchases beyond those, such as overdue ones, take the default lead time.
     """
-    due = orders.awaited_lines(tables, orders.PURCHASE).where((F.col("eta") >= moment(as_of)) & (orders.open_quantity() > 0))
-    dated = keyed(due).select(*KEY, week_number("eta", as_of).alias("week"), orders.open_quantity().alias("dated"))
+    due = keyed(orders.awaited_lines(tables, orders.PURCHASE))
+    due = due.where((F.col("eta") >= moment(as_of)) & (orders.open_quantity() > 0))
+    dated = due.select(*KEY, week_number("eta", as_of).alias("week"), orders.open_quantity().alias("dated"))
     keys = per_key(
         upcoming_demand(tables["invoice_lines"], as_of),
         stock_figures(tables["stock_balances"], "sales_stock"),

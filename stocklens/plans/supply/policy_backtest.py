@@ -55,10 +55,11 @@ def reorder_policy_backtest(
     )
 
     def replay(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch.slice(low, _KEYS_AT_ONCE) for batch in batches for low in range(0, len(batch), _KEYS_AT_ONCE)):
-            daily = _daily_ticks(block["sales"], days, max(cover_days))
-            for cover in cover_days:
-                yield pa.record_batch({name: block[name] for name in KEY} | _replay(daily, cover, lead_weeks))
+        for batch in batches:
+            for block in (batch.slice(low, _KEYS_AT_ONCE) for low in range(0, len(batch), _KEYS_AT_ONCE)):
+                daily = _daily_ticks(block["sales"], days, max(cover_days))
+                for cover in cover_days:
+                    yield pa.record_batch({name: block[name] for name in KEY} | _replay(daily, cover, lead_weeks))
 
     return keys.where(F.col("last_day") >= COVER_HORIZON).mapInArrow(replay, _RESULT)
 

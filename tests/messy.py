@@ -65,7 +65,8 @@ def messy_tables(seed: int) -> dict[str, list]:
             (n, draw.key()[0], n % 5, draw.key()[1], draw.pick(leads), draw.quantity()) for n in range(400)
         ],
         "planning_costs": [
-            (n, code, draw.quantity(), draw.pick(["0.01", 0]), draw.pick([50, 900])) for n, code in enumerate(PRODUCTS[1:])
+            (n, code, draw.quantity(), draw.pick(["0.01", 0]), draw.pick([50, 900]))
+            for n, code in enumerate(PRODUCTS[1:])
         ],
     }
 

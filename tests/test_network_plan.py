@@ -117,7 +117,7 @@ def test_each_open_purchase_counts_from_its_own_week_and_fractions_are_kept(spar
 
 def test_one_product_at_hundreds_of_branches_is_planned_in_seconds():
     rng, branches = random.Random(1), [f"B{n}" for n in range(320)]
-    lanes = [(branch, other, rng.randint(0, 2), rng.random()) for branch in branches for other in rng.sample(branches, 4)]
+    lanes = [(one, other, rng.randint(0, 2), rng.random()) for one in branches for other in rng.sample(branches, 4)]
     balances = [
         {"branch_code": branch, "week": week, "ticks": rng.randint(0, 60) * (week == 0) - rng.randint(1, 9)}
         for branch in branches

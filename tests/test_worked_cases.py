@@ -12,6 +12,7 @@ import pytest
 
 from stocklens.config import DEFAULT_AS_OF
 from stocklens.jobs import all_jobs
+from stocklens.plans.stock.tree import location_tree_stock
 from tests.support import assert_same_rows, write_extract
 
 # Products 1 and 2 are P1 and P2 in both systems. Locations 1 to 3 lie in branches B1 to B3.
@@ -25,7 +26,8 @@ CASES: dict[str, tuple] = {}
 
 
 def case(job: str, columns: str, expected: list[tuple], options: dict | None = None, **tables: list) -> None:
-    CASES[job] = (columns.split(), expected, options or {}, {name: rows + tables.pop(name, []) for name, rows in CODES.items()} | tables)
+    tables |= {name: rows + tables.get(name, []) for name, rows in CODES.items()}
+    CASES[job] = (columns.split(), expected, options or {}, tables)
 
 
 def ago(days: int) -> date:
@@ -56,8 +58,8 @@ def purchase(number: int, status: str, ordered: object = None, eta: object = Non
     return number, "purchase", f"PO{number}", status, 7, None, None, ordered, eta
 
 
-def transfer(number: int, status: str, source: int, destination: int, ordered: object = None, eta: object = None) -> tuple:
-    return number, "transfer", None, status, None, source, destination, ordered, eta
+def transfer(number: int, status: str, start: int, end: int, ordered: object = None, eta: object = None) -> tuple:
+    return number, "transfer", None, status, None, start, end, ordered, eta
 
 
 def line(number: int, kind: str, order: int, ordered: int, received: int | None = None) -> tuple:
@@ -328,7 +330,8 @@ case(
 )
 case(
     "month_end_stock_statement",
-    "branch_code month_start opening_value purchase_value sale_value transfer_value loss_value closing_value uncosted_moves",
+    "branch_code month_start opening_value purchase_value sale_value transfer_value loss_value"
+    " closing_value uncosted_moves",
     [
         ("B1", date(2025, 6, 1), 0, 20, -2, 0, 0, 18, 1),
         ("B1", date(2025, 7, 1), 18, 0, 0, 0, 0, 18, 0),
@@ -412,7 +415,7 @@ case(
     [("B1", "B2", 2, 1, 2), ("B2", "B3", 3, 1, 3), ("B1", "B3", 5, 1, 5)],
     order_headers=[
         transfer(number, "done", *lane, "2025-01-01", f"2025-01-01 {eta}")
-        for number, (lane, eta) in enumerate([((1, 2), "01:01"), ((1, 2), "09:00"), ((2, 3), "03:00"), ((1, 3), "05:00")])
+        for number, (*lane, eta) in enumerate([(1, 2, "01:01"), (1, 2, "09:00"), (2, 3, "03:00"), (1, 3, "05:00")])
     ],
 )
 case(
@@ -441,7 +444,7 @@ case(
     "successor_demand",
     "product_code current_code hops family_sold_180d",
     [("P1", "P9", 2, 5), ("P2", "P9", 1, 5), ("P3", None, None, None)],
-    product_master=[{"default_code": old, "replaced_by": new} for old, new in [("P1", "P2"), ("P2", "P9"), ("P3", "P3")]],
+    product_master=[{"default_code": f"P{old}", "replaced_by": f"P{new}"} for old, new in [(1, 2), (2, 9), (3, 3)]],
     invoice_lines=sales((180, 2), (181, 9)) + sales((1, 3), product="P2"),
 )
 # The only case has its origin on 1 August, 14 days after the first sale.
@@ -488,3 +491,17 @@ def outcomes(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("name", CASES)
 def test_job_gives_the_rows_worked_out_by_hand(outcomes, name):
     assert_same_rows(outcomes[name].result(), CASES[name][1])
+
+
+def test_a_long_chain_below_a_long_loop_is_summed_exactly(spark, tmp_path):
+    size = 300
+    loop = [place(number, parent_id=(number + 1) % size) for number in range(size)]
+    chain = [place(number, parent_id=number - 1) for number in range(size, 2 * size)]
+    quants = [(number, number % 7, number, 1) for number in range(2 * size)]
+    result = location_tree_stock(spark, write_extract(tmp_path, stock_locations=loop + chain, stock_quants=quants))
+
+    def row(number: int) -> tuple:
+        above, below = (size - 1, 2 * size) if number < size else (number, 2 * size - number)
+        return number, above, below, below, min(below, 7), below
+
+    assert_same_rows(result.collect(), map(row, range(2 * size)))
