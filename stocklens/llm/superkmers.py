@@ -260,7 +260,8 @@ def _sort_buckets(scheme: WindowScheme, batches: Iterable[pa.RecordBatch]) -> It
 
         rows = settled.drop_null()
         sizes = np.diff(run_starts(rows["bucket"].to_numpy()), append=len(rows))
-        rows = rows.filter(np.repeat(sizes > 1, sizes))
+        # One that is alone in its bucket may still repeat within itself, unless all of it is known to go.
+        rows = rows.filter(pc.or_(pa.array(np.repeat(sizes > 1, sizes)), pc.invert(rows["repeated"])))
         if len(rows):
             windows = rows["windows"].to_numpy()
             row, start = np.repeat(np.arange(len(rows)), windows), ranges(rows["start"].to_numpy(), windows)

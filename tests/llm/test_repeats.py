@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from bisect import bisect_left
 from collections import Counter
 
@@ -76,6 +77,19 @@ def test_later_passages_are_removed_however_crowded_the_buckets(spark, size, buc
     assert found == Counter(words_kept(odd_rows(), size))
 
 
+@pytest.mark.parametrize(("size", "bucket_rows"), [(200, 1000), (24, 3)])
+def test_stutters_that_just_overlap_themselves_are_found(spark, size, bucket_rows):
+    chance = random.Random(size)
+
+    def stutter() -> str:
+        unit = "".join(chance.choices("abcd", k=chance.randint(1, 12)))
+        return (unit * 2 * size)[: size + len(unit) + chance.randint(-2, 5)]
+
+    rows = [(doc_id, "".join(stutter() for _ in range(1 + doc_id % 3))) for doc_id in range(500)]
+    result = remove_repeated_bytes(documents(spark, rows), size, bucket_rows)
+    assert bag(result, "doc_id", "n_bytes", "n_removed", "kept") == Counter(bytes_kept(rows, size))
+
+
 def test_byte_matches_overlap_but_never_cross_documents(spark):
     rows = [(1, "xxabc"), (2, "deyy"), (3, "abcde"), (4, "-ooooooo-"), (5, "12345+12345"), (6, "qqqqq")]
     result = remove_repeated_bytes(documents(spark, rows).coalesce(1), min_bytes=5).collect()
