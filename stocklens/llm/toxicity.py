@@ -49,7 +49,7 @@ _STEM_LETTERS = 5
 # A learned term must be this precise, and must occur in toxic examples that few better terms explain.
 _LEAST_PRECISION, _LEAST_UNEXPLAINED, _TERMS_TO_EXPLAIN = 0.75, 2, 3
 _MAX_CANDIDATES, _MAX_HARMLESS = 10_000, 100_000
-# One in so many examples is kept from the lexicon, to show how it does on texts that it has not seen.
+# The weights are fitted on one in so many examples, scanned with a lexicon that has not seen them.
 _CALIBRATION_SHARE = 4
 # Weights of 1, log(1 + evidence) and log(1 + words) before any label is seen: one plain hit is not enough.
 _PRIOR_WEIGHTS = (-7.0, 8.0, 0.0)
@@ -92,16 +92,9 @@ def fit_toxicity_model(
     """
     examples = stored(labelled_texts(docs, labels, max_examples))
     held_back = F.pmod(F.hash("doc_id"), F.lit(_CALIBRATION_SHARE)) == 0
-    lessons = examples.where(~held_back)
-    by_label = F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
-    counts = stored(_term_uses(lessons).groupBy("term").agg(*by_label))
-
-    learned, toxic_share = {}, lessons.agg(F.avg("label")).first()[0] or 0
-    if 0 < toxic_share < 1:
-        learned = _covering_terms(_enriched(counts, toxic_share), _term_uses(lessons.where("label = 1")))
-    model = ToxicityModel(dict.fromkeys(seed_terms, 1.0) | learned, SEED_HARMLESS, max_edits)
-    model = replace(model, harmless=model.harmless | _harmless_words(counts, model))
-    return replace(model, weights=_calibrated_weights(examples.where(held_back), model))
+    seeds = ToxicityModel(dict.fromkeys(seed_terms, 1.0), SEED_HARMLESS, max_edits)
+    weights = _calibrated_weights(examples.where(held_back), _with_learned_words(seeds, examples.where(~held_back)))
+    return replace(_with_learned_words(seeds, examples), weights=weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -177,6 +170,17 @@ def _predictors(evidence: float, words: int) -> list[float]:
     return [1.0, math.log1p(evidence), math.log1p(words)]
 
 
+def _with_learned_words(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
+    toxic_share = examples.agg(F.avg("label")).first()[0] or 0
+    if not 0 < toxic_share < 1:
+        return model
+    by_label = F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
+    counts = stored(_term_uses(examples).groupBy("term").agg(*by_label))
+    learned = _covering_terms(_enriched(counts, toxic_share), _term_uses(examples.where("label = 1")))
+    model = replace(model, terms={**model.terms, **learned})
+    return replace(model, harmless=model.harmless | _harmless_words(counts, model))
+
+
 def _term_uses(examples: DataFrame) -> DataFrame:
     terms = map_blocks(lambda texts: [_words_and_stems(text) for text in texts], "array<string>", text_characters())
     return examples.withColumn("terms", terms).select("doc_id", "label", F.explode("terms").alias("term"))

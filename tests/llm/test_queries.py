@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocklens.llm import queries
-from stocklens.llm.documents import read_table
+from stocklens.llm.documents import read_table, stored
 from tests.llm.corpora import bag
 from tests.llm.test_repeats import bytes_kept
 from tests.llm.test_simhash import plain_fingerprint
@@ -35,14 +35,24 @@ def test_queries_match_their_sql(spark, sample_data, query, table, sql):
         assert bag(query(spark, sample_data)) == Counter(connection.sql(sql).fetchall())
 
 
-@pytest.mark.parametrize(
-    ("query", "label"), [(queries.quality_classifier, "quality"), (queries.toxicity_classifier, "toxic")]
-)
-def test_classifiers_are_right_about_both_classes_of_held_out_documents(spark, large_sample_data, query, label):
-    labels = read_table(spark, large_sample_data, "labels")
-    tested = query(spark, large_sample_data).where("held_out").join(labels, "doc_id")
+def worst_class_accuracy(tested, label):
     right = dict(tested.groupBy(label).agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).collect())
-    assert min(right[0], right[1]) > 0.95
+    return min(right[0], right[1])
+
+
+def held_out(spark, query, folder):
+    return stored(query(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id"))
+
+
+def test_quality_is_right_about_both_classes_of_held_out_documents(spark, large_sample_data):
+    assert worst_class_accuracy(held_out(spark, queries.quality_classifier, large_sample_data), "quality") > 0.99
+
+
+def test_toxicity_is_right_about_both_classes_of_held_out_documents(spark, large_sample_data):
+    tested = held_out(spark, queries.toxicity_classifier, large_sample_data)
+    assert worst_class_accuracy(tested.where("quality = 1"), "toxic") > 0.98
+    # About half the junk that is labelled toxic has no abusive word left in it.
+    assert worst_class_accuracy(tested, "toxic") > 0.9
 
 
 def test_suffix_array_dedup_reports_the_digest_of_what_is_kept(spark, sample_data, texts):
