@@ -136,7 +136,8 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, whether it contains a passage of the benchmark, and of which items."""
     marked = mark_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
-    return marked.select("doc_id", "contaminated", F.size("item_ids").alias("n_items"), "item_ids", "min_edits")
+    items = F.array_join(F.col("item_ids").cast("array<string>"), ",").alias("items")
+    return marked.select("doc_id", "contaminated", F.size("item_ids").alias("n_items"), items, "min_edits")
 
 
 def toxicity_classifier(spark: SparkSession, folder: str) -> DataFrame:
