@@ -48,6 +48,11 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another run in the meantime")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    file_system, target = _resolve(spark, path)
+    file_system.delete(target, True)
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     file_system, target = _resolve(spark, path)
     file_system.deleteOnExit(target)

@@ -29,16 +29,28 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/stocklens/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder for working tables that nothing reads after the block, at whose end it is removed."""
+    folder = fresh_folder(spark, "scratch")
+    try:
+        yield folder
+    finally:
+        files.remove(spark, folder)
+
+
+def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """Compute rows once and read them back from a working table, which goes when the session ends.
 
     This cuts lineage and fixes values that a recomputation could change. Unlike a checkpoint,
-    the table can be read by column and has a known size, which later joins are planned by.
+    the table can be read by column and has a known size, which later joins are planned by. In a
+    `scratch_folder` it goes with that folder.
     """
     spark = rows.sparkSession
-    folder = fresh_folder(spark, "working")
+    folder = f"{scratch}/{uuid.uuid4().hex}" if scratch else fresh_folder(spark, "working")
     rows.write.parquet(folder)
-    files.remove_at_exit(spark, folder)
+    if not scratch:
+        files.remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -10,9 +10,10 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from stocklens.sources import files
 from stocklens.sources.tables import DatedTable, KeyedTable, SnapshotTable
 from stocklens.sources.text_files import read_csv, write_csv
-from stocklens.sources.workspace import materialize, shared_folder
+from stocklens.sources.workspace import materialize, scratch_folder, shared_folder
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -117,3 +118,11 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(session)
     session.conf.get.return_value = "hdfs:///shared"
     assert shared_folder(session) == "hdfs:///shared"
+
+
+def test_scratch_tables_go_at_the_end_of_their_block_and_results_stay(spark):
+    with scratch_folder(spark) as scratch:
+        result = materialize(materialize(spark.range(3), scratch).where("id > 0"))
+        assert files.is_folder(spark, scratch)
+    assert not files.is_folder(spark, scratch)
+    assert rows_of(result) == [(1,), (2,)]
