@@ -7,12 +7,11 @@ Operators return every input row with all its columns; a result column replaces
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocklens.operators.joins import lookup
 from stocklens.sources.workspace import materialize
 
 # Tells documents apart even where ids are null or shared. Fully repeated rows share it, and their results.
@@ -61,10 +60,19 @@ def with_findings(docs: DataFrame, findings: DataFrame, result: Callable[[Column
     """Add the fields of `result(found)`, where `findings` has `found` for some document keys, once each."""
     *key, found = (_unused_name() for _ in range(len(DOCUMENT_KEY) + 1))
     keyed = docs.withColumns(dict(zip(key, document_key())))
-    joined = lookup(keyed, findings.select(*DOCUMENT_KEY, "found").toDF(*key, found), key)
+    joined = join_by_document(keyed, findings.select(*DOCUMENT_KEY, "found").toDF(*key, found), "left", key)
     return with_fields(joined, result(F.col(found))).drop(*key, found)
 
 
+def join_by_document(texts: DataFrame, facts: DataFrame, how: str, key: Sequence[str] = DOCUMENT_KEY) -> DataFrame:
+    """Join texts to a narrow table with at most one row per document.
+
+    That table grows with the corpus, so it is never broadcast. Hashing each partition of it spares
+    the texts from being sorted, and so from spilling.
+    """
+    return texts.join(facts.hint("shuffle_hash"), list(key), how)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write rows to a working table, and free the shuffle files that went into them.
 

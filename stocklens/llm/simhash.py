@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.llm.blocks import blocks, map_blocks, whole_groups
-from stocklens.llm.documents import DOCUMENT_KEY, document_key, stored, text_bytes, with_findings
+from stocklens.llm.documents import DOCUMENT_KEY, document_key, join_by_document, stored, text_bytes, with_findings
 from stocklens.llm.golay import INDEX_BITS, fuzzy_indices
 from stocklens.operators.graphs import connected_components
 from stocklens.operators.joins import lookup
@@ -53,7 +53,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     representatives = _groups(docs, shingle_words, max_distance, BUCKET_ROWS).where("is_representative")
     rows = docs.select(*document_key(), F.struct("*").alias("row"))
     single, repeated = (representatives.where(test).select(*DOCUMENT_KEY) for test in ("copies = 1", "copies > 1"))
-    kept = lookup(rows, single, DOCUMENT_KEY, "left_semi")
+    kept = join_by_document(rows, single, "left_semi")
     if not repeated.isEmpty():
         one_copy = F.min_by("row", F.col("row").cast("string")).alias("row")
         copies = lookup(rows, stored(repeated), DOCUMENT_KEY, "left_semi")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from stocklens.llm.arrays import gram_hashes, offsets, ranges, run_starts, sliding_minimum
 from stocklens.llm.blocks import blocks, whole_groups
-from stocklens.llm.documents import DOCUMENT_KEY, document_key, stored, text_bytes
+from stocklens.llm.documents import DOCUMENT_KEY, document_key, join_by_document, stored, text_bytes
 from stocklens.operators.joins import lookup
 from stocklens.operators.measures import stack
 
@@ -78,7 +78,7 @@ class WindowScheme(ABC):
 def repeated_windows(docs: DataFrame, scheme: WindowScheme, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """The keys of the documents with repeated windows, and in `found` their runs (`start`, `windows`)."""
     texts = docs.select(*document_key(), text_bytes().alias("text"))
-    wanted = lookup(texts, _shared_super_kmers(texts, scheme), DOCUMENT_KEY, "inner")
+    wanted = join_by_document(texts, _shared_super_kmers(texts, scheme), "inner")
     packed = stored(wanted.mapInArrow(partial(_pack, scheme), _PACKED))
 
     runs, sortable = [packed.where("repeated")], []
