@@ -73,8 +73,8 @@ def join_by_document(texts: DataFrame, facts: DataFrame, how: str, key: Sequence
     return texts.join(facts.hint("shuffle_hash"), list(key), how)
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write rows to a working table, and free the shuffle files that went into them.
+def stored(rows: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Write rows to a working table as `materialize` does, and free the shuffle files that went into them.
 
     Shuffles of text are as large as the corpus, and Spark would keep them until it collects garbage.
     """
@@ -82,7 +82,7 @@ def stored(rows: DataFrame) -> DataFrame:
     before = settings.get(_SHUFFLE_CLEANUP, "false")
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, scratch)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 

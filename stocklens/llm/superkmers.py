@@ -31,6 +31,7 @@ from stocklens.llm.blocks import blocks, whole_groups
 from stocklens.llm.documents import DOCUMENT_KEY, document_key, join_by_document, stored, text_bytes
 from stocklens.operators.joins import lookup
 from stocklens.operators.measures import stack
+from stocklens.sources.workspace import scratch_folder
 
 # The most super-k-mers that are sorted together.
 BUCKET_ROWS = 1000
@@ -78,28 +79,12 @@ class WindowScheme(ABC):
 def repeated_windows(docs: DataFrame, scheme: WindowScheme, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """The keys of the documents with repeated windows, and in `found` their runs (`start`, `windows`)."""
     texts = docs.select(*document_key(), text_bytes().alias("text"))
-    wanted = join_by_document(texts, _shared_super_kmers(texts, scheme), "inner")
-    packed = stored(wanted.mapInArrow(partial(_pack, scheme), _PACKED))
-
-    runs, sortable = [packed.where("repeated")], []
-    for minimiser in (scheme.size - scheme.size // 10, scheme.size):
-        travelling = packed.where(F.col("packed").isNotNull())
-        shares = travelling.groupBy("bucket").agg(F.ceil(F.count("*") / bucket_rows).alias("shares"))
-        crowded = stored(shares.where(F.col("shares") > 1))
-        marked = lookup(travelling, crowded, "bucket")
-        sortable.append(marked.where(F.col("shares").isNull()).drop("shares", "repeated"))
-        if crowded.isEmpty():
-            break
-        dealt = _gather_copies(marked.where(F.col("shares").isNotNull()))
-        packed = stored(dealt.mapInArrow(partial(_cut_again, scheme, minimiser), _PACKED))
-        runs.append(packed.where("repeated"))
-    else:
-        runs.append(_repeated_single_windows(packed.where(F.col("packed").isNotNull()), scheme))
-
-    buckets = stack(*sortable).repartition("bucket").sortWithinPartitions("bucket")
-    runs.append(buckets.mapInArrow(partial(_sort_buckets, scheme), _PLACE))
-    places = stack(*(part.select(*DOCUMENT_KEY, F.struct("start", "windows").alias("run")) for part in runs))
-    return stored(places.groupBy(*DOCUMENT_KEY).agg(F.collect_set("run").alias("found")))
+    with scratch_folder(docs.sparkSession) as scratch:
+        wanted = join_by_document(texts, _shared_super_kmers(texts, scheme, scratch), "inner")
+        packed = stored(wanted.mapInArrow(partial(_pack, scheme), _PACKED), scratch)
+        parts = _repeated_runs(packed, scheme, bucket_rows, scratch)
+        runs = stack(*(part.select(*DOCUMENT_KEY, F.struct("start", "windows").alias("run")) for part in parts))
+        return stored(runs.groupBy(*DOCUMENT_KEY).agg(F.collect_set("run").alias("found")))
 
 
 def covered_spans(runs: Iterable[dict] | None, window: int) -> list[tuple[int, int]]:
@@ -119,14 +104,36 @@ def without_spans(symbols: Sequence, spans: Sequence[tuple[int, int]]) -> list[S
     return [symbols[start:stop] for start, stop in zip(edges[::2], edges[1::2])]
 
 
-def _shared_super_kmers(texts: DataFrame, scheme: WindowScheme) -> DataFrame:
+def _shared_super_kmers(texts: DataFrame, scheme: WindowScheme, scratch: str) -> DataFrame:
     """Per document, the `places` of the super-k-mers whose minimiser occurs more than once."""
-    census = stored(texts.mapInArrow(partial(_take_census, scheme), _CENSUS))
-    # Only a minimiser's first row in each batch is shuffled, however often it occurs.
-    leaders = census.where("leads").withColumn("batches", F.count("*").over(Window.partitionBy("bucket")))
-    shared = stack(census.where("recurs"), leaders.where(~F.col("recurs") & (F.col("batches") > 1)).drop("batches"))
-    places = F.sort_array(F.collect_set(F.struct("start", "windows", "bucket")))
-    return stored(shared.groupBy(*DOCUMENT_KEY).agg(places.alias("places")))
+    with scratch_folder(texts.sparkSession) as census_folder:
+        census = stored(texts.mapInArrow(partial(_take_census, scheme), _CENSUS), census_folder)
+        # Only a minimiser's first row in each batch is shuffled, however often it occurs.
+        leaders = census.where("leads").withColumn("batches", F.count("*").over(Window.partitionBy("bucket")))
+        shared = stack(census.where("recurs"), leaders.where("NOT recurs AND batches > 1").drop("batches"))
+        places = F.sort_array(F.collect_set(F.struct("start", "windows", "bucket")))
+        return stored(shared.groupBy(*DOCUMENT_KEY).agg(places.alias("places")), scratch)
+
+
+def _repeated_runs(packed: DataFrame, scheme: WindowScheme, bucket_rows: int, scratch: str) -> Iterator[DataFrame]:
+    """The runs of repeated windows in packed super-k-mers, one table for each step that finds some."""
+    yield packed.where("repeated")
+    sortable = []
+    for minimiser in (scheme.size - scheme.size // 10, scheme.size):
+        travelling = packed.where(F.col("packed").isNotNull())
+        shares = travelling.groupBy("bucket").agg(F.ceil(F.count("*") / bucket_rows).alias("shares"))
+        crowded = stored(shares.where(F.col("shares") > 1), scratch)
+        marked = lookup(travelling, crowded, "bucket")
+        sortable.append(marked.where(F.col("shares").isNull()).drop("shares", "repeated"))
+        if crowded.isEmpty():
+            break
+        dealt = _gather_copies(marked.where(F.col("shares").isNotNull()))
+        packed = stored(dealt.mapInArrow(partial(_cut_again, scheme, minimiser), _PACKED), scratch)
+        yield packed.where("repeated")
+    else:
+        yield _repeated_single_windows(packed.where(F.col("packed").isNotNull()), scheme, scratch)
+    buckets = stack(*sortable).repartition("bucket").sortWithinPartitions("bucket")
+    yield buckets.mapInArrow(partial(_sort_buckets, scheme), _PLACE)
 
 
 def _gather_copies(crowded: DataFrame) -> DataFrame:
@@ -136,9 +143,9 @@ def _gather_copies(crowded: DataFrame) -> DataFrame:
     return dealt.select(*DOCUMENT_KEY, "start", "windows", "bucket", "packed")
 
 
-def _repeated_single_windows(windows: DataFrame, scheme: WindowScheme) -> DataFrame:
+def _repeated_single_windows(windows: DataFrame, scheme: WindowScheme, scratch: str) -> DataFrame:
     totals = windows.groupBy("packed").agg(F.count("*").alias("copies"), F.min("doc").alias("first_doc"))
-    repeated = lookup(windows, stored(totals.where(F.col("copies") > 1)), "packed", "inner")
+    repeated = lookup(windows, stored(totals.where(F.col("copies") > 1), scratch), "packed", "inner")
     return repeated.where(F.col("doc") > F.col("first_doc")) if scheme.keeps_first else repeated
 
 
