@@ -22,6 +22,7 @@ from stocklens.plans.catalogue.classification import category_prediction
 from stocklens.plans.demand.segments import seasonal_segments
 from stocklens.plans.forecasting.deliveries import receipt_date_forecast
 from stocklens.plans.forecasting.demand import demand_forecast
+from stocklens.plans.forecasting.features import sales_history
 from stocklens.plans.forecasting.idle_risk import no_sale_risk
 from stocklens.sources.tables import SnapshotTable
 from tests.support import assert_same_rows, exactly, rows_of, write_extract
@@ -109,6 +110,13 @@ def test_empty_tables_give_no_rows(spark, empty_data, job):
     assert job(spark, empty_data).collect() == []
 
 
+def test_even_the_oldest_lines_become_training_cases(spark, tmp_path):
+    lines = [(number, "P1", "B1", day, 1) for number, day in enumerate(["2015-01-01", "2025-08-31"])]
+    invoices = Extract.from_folder(spark, write_extract(tmp_path, invoice_lines=lines))["invoice_lines"]
+    (oldest,), (latest,) = rows_of(sales_history(invoices, date(2025, 9, 1), 30), "origin")
+    assert date(2015, 1, 1) < oldest <= date(2015, 1, 31) and latest == date(2025, 9, 1)
+
+
 def test_predicted_lead_times_beat_the_planned_ones(spark, large_sample_data):
     result = receipt_date_forecast(spark, large_sample_data).toPandas().dropna(subset=["planned_days", "actual_days"])
     actual = result.actual_days
