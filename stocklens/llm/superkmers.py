@@ -44,6 +44,7 @@ _PACKED = f"{_PLACE}, bucket long, packed binary, repeated boolean"
 _STRIDE = 2**15
 _PACKING_BYTES = 2**22
 _SORTING_BYTES = 2**19
+_LOTS_PER_SHARE = 8
 
 
 @dataclass(frozen=True)
@@ -137,8 +138,8 @@ def _repeated_runs(packed: DataFrame, scheme: WindowScheme, bucket_rows: int, sc
 
 
 def _gather_copies(crowded: DataFrame) -> DataFrame:
-    """Put copies of a super-k-mer next to each other, dealt over as many tasks as its bucket has `shares`."""
-    share = F.pmod(F.xxhash64(*DOCUMENT_KEY, "start"), F.col("shares"))
+    """Put copies of a super-k-mer next to each other, in lots that are a fraction of a bucket's size."""
+    share = F.pmod(F.xxhash64(*DOCUMENT_KEY, "start"), F.col("shares") * _LOTS_PER_SHARE)
     dealt = crowded.repartition(F.col("packed"), share).sortWithinPartitions("packed")
     return dealt.select(*DOCUMENT_KEY, "start", "windows", "bucket", "packed")
 
