@@ -93,8 +93,11 @@ def near_values_of(batch: DataFrame, name: str) -> Column:
     if lowest is None:
         return F.lit(False)
     stretch = whole_quotient(number - lowest, F.lit((highest - lowest) // _SCAN_RANGES + 1))
-    ranges = batch.groupBy(stretch).agg(F.min(value), F.max(value)).collect()
-    return reduce(operator.or_, (value.between(F.lit(first), F.lit(last)) for _, first, last in ranges))
+    ranges: dict[int, tuple] = {}
+    for index, first, last in sorted(batch.groupBy(stretch).agg(F.min(value), F.max(value)).collect()):
+        # Neighbouring stretches become one range.
+        ranges[index] = (ranges.pop(index - 1, (first,))[0], last)
+    return reduce(operator.or_, (value.between(F.lit(first), F.lit(last)) for first, last in ranges.values()))
 
 
 def merge_into(table: KeyedTable, rows: DataFrame, notes: Mapping | None = None) -> None:
