@@ -483,7 +483,7 @@ def outcomes(request, spark, tmp_path_factory):
         columns, _, options, tables = CASES[name]
         return jobs[name](spark, write_extract(folder / name, **tables), **options).select(*columns).collect()
 
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params["name"] for item in request.session.items if "outcomes" in item.fixturenames]
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(run, name) for name in selected}
 
