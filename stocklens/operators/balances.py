@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stocklens.config import KEY
 from stocklens.functions.locations import is_internal, is_staging, is_transit
 from stocklens.operators.codes import CODE_TABLES, SYSTEM_A, locations, product_codes
-from stocklens.operators.joins import lookup, lookup_figures
+from stocklens.operators.joins import lookup, lookup_figures, salted_lookup
 from stocklens.operators.measures import Figures, keyed, per_key
 from stocklens.sources.extract import Extract
 
@@ -35,7 +35,7 @@ def located_stock(tables: Extract) -> DataFrame:
     """Every quant with its product and branch codes, and whether it is in transit or staged."""
     tables.open(*QUANT_TABLES)
     placed = lookup(tables["stock_quants"], locations(tables, SYSTEM_A), "location_id")
-    return lookup(placed, product_codes(tables, SYSTEM_A), "product_id").select(
+    return salted_lookup(placed, product_codes(tables, SYSTEM_A), "product_id").select(
         "quant_id",
         *KEY,
         "quantity",

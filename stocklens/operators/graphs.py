@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.functions.quantities import or_zero
-from stocklens.operators.joins import fits_broadcast, lookup
+from stocklens.operators.joins import fits_broadcast, salted_lookup
 from stocklens.operators.measures import stack
 from stocklens.sources.workspace import materialize
 
@@ -35,7 +35,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
     while True:
         onward = stack(pending, *finished).toDF("target", "onward_target", "onward_hops", "onward_ended")
         for _ in range(_BROADCAST_JUMPS if fits_broadcast(onward) else 1):
-            pending = lookup(pending, onward, "target").select("node", *jump)
+            pending = salted_lookup(pending, onward, "target").select("node", *jump)
         jumped = materialize(pending)
         finished.append(jumped.where("ended"))
         pending = jumped.where(~F.col("ended"))
@@ -50,7 +50,7 @@ def loop_members(links: DataFrame) -> DataFrame:
     walks = materialize(endless.select("node", "target", F.col("node").alias("loop")))
     # A walk with more steps than there are nodes has reached its loop, and from there has seen all of it.
     for _ in range(walks.count().bit_length()):
-        longer = lookup(walks, walks.toDF("target", "onward_target", "onward_loop"), "target")
+        longer = salted_lookup(walks, walks.toDF("target", "onward_target", "onward_loop"), "target")
         walks = materialize(longer.select("node", "onward_target", F.least("loop", "onward_loop")).toDF(*walks.columns))
     return walks.join(walks.select("target").distinct().toDF("node"), "node", "left_semi").select("node", "loop")
 
@@ -67,8 +67,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not merged or not edges.isEmpty():
         roots = chain_ends(edges.groupBy("node").agg(F.min("other").alias("target"))).select("node", "end")
         merged.append(roots.toDF("node", "target"))
-        for side in ("node", "other"):
-            edges = lookup(edges, roots.toDF(side, "end"), side)
+        degrees = {side: edges.groupBy(side).count() for side in ("node", "other")}
+        for side, counts in degrees.items():
+            edges = salted_lookup(edges, roots.toDF(side, "end"), side, counts=counts)
             edges = edges.withColumn(side, F.coalesce("end", side)).drop("end")
         edges = _descending(edges)
     labels = merged[0] if len(merged) == 1 else chain_ends(stack(*merged)).drop("hops")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.functions.quantities import or_zero
@@ -16,8 +16,6 @@ from stocklens.sources.workspace import materialize
 ROWS_PER_TASK = 50_000
 # Up to this many copies of a row are made where the row is.
 _FEW_COPIES = 8
-# Repeats compress so well that only a table this small is not worth checking for hot keys.
-_TINY_TABLE_BYTES = 2**19
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -49,6 +47,40 @@ def lookup(
     return join_with_nulls(rows, non_null(table, *on), on, how)
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str,
+    how: Literal["left", "inner", "left_semi"] = "left",
+    counts: DataFrame | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """`lookup` where one key, or null, may have much of the rows. It does not rely on adaptive execution.
+
+    If the table must be shuffled, a hot key's rows are dealt by their hash into shares, and its
+    entry in the table is copied to each. Finding those keys reads the rows once more, unless
+    `counts` has each key with its rough number of rows. Wrong counts never change the result.
+    """
+    if fits_broadcast(table):
+        return lookup(rows, table, on, how)
+    tasks = _shuffle_partitions(rows)
+    counts = rows.groupBy(on).count() if counts is None else counts.toDF(on, "count")
+    # A key beyond the `tasks` largest has less than one task's fair share, and this bounds the broadcast.
+    largest = counts.where(F.col("count") > rows_per_task).orderBy(F.desc("count")).limit(tasks)
+    needed = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(tasks))
+    hot_keys = materialize(largest.select(on, needed.alias("_shares")))
+    if hot_keys.isEmpty():
+        return lookup(rows, table, on, how)
+
+    def with_share(side: DataFrame, share: Column) -> DataFrame:
+        return join_with_nulls(side, F.broadcast(hot_keys), [on], "left").withColumn("_share", share).drop("_shares")
+
+    shares = F.coalesce("_shares", F.lit(1))
+    dealt = with_share(rows, F.pmod(F.xxhash64("*"), shares))
+    copied = with_share(non_null(table, on), F.explode(F.sequence(F.lit(0), shares - 1)))
+    return lookup(dealt, copied, [on, "_share"], how).drop("_share")
+
+
 def lookup_figures(
     rows: DataFrame, table: DataFrame, on: str, grain: Sequence[str], how: Literal["left", "inner"] = "left"
 ) -> Figures:
@@ -68,7 +100,8 @@ def fan_out(rows: DataFrame, repeats: DataFrame, on: Sequence[str], rows_per_tas
     and their repeats dealt into as many shares as they need.
     """
     on = list(on)
-    if fits_broadcast(repeats) and _estimated_bytes(repeats) <= _TINY_TABLE_BYTES:
+    # Repeats compress so well that their bytes say little about their number.
+    if fits_broadcast(repeats) and repeats.count() <= rows_per_task:
         return rows.join(F.broadcast(repeats), on, "left")
     shares = non_null(repeats, *on).groupBy(*on).agg(F.ceil(F.count("*") / rows_per_task).alias("shares"))
     hot_keys = materialize(shares.where(F.col("shares") > 1))
@@ -99,7 +132,7 @@ def repeat_rows(rows: DataFrame, times: str, rows_per_task: int = ROWS_PER_TASK)
 
 def spread_out(rows: DataFrame, *key: str) -> DataFrame:
     """Partition rows that are small but much work. Left to itself, Spark would merge them into few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return rows.repartition(_shuffle_partitions(rows), *key)
 
 
 def join_with_nulls(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -109,5 +142,9 @@ def join_with_nulls(rows: DataFrame, others: DataFrame, on: Sequence[str], how:
     return rows.join(others.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -16,7 +16,7 @@ from stocklens.config import KEY
 from stocklens.functions.dates import day_of
 from stocklens.operators import codes, orders
 from stocklens.operators.codes import SYSTEM_A, SYSTEM_B
-from stocklens.operators.joins import lookup, lookup_figures
+from stocklens.operators.joins import lookup, lookup_figures, salted_lookup
 from stocklens.operators.ledger import MOVE_TABLES
 from stocklens.operators.measures import Figures, non_null
 from stocklens.sources.extract import Extract
@@ -82,7 +82,7 @@ def transfer_arrivals(tables: Extract) -> DataFrame:
     transfers = transfers.select("order_id", "branch_code", "eta", "order_status")
     lines = lookup(orders.lines(tables, orders.TRANSFER), transfers, "order_id")
     status = F.col("order_status")
-    return lookup(lines, codes.product_codes(tables, SYSTEM_A), "product_id").select(
+    return salted_lookup(lines, codes.product_codes(tables, SYSTEM_A), "product_id").select(
         "order_line_id",
         *KEY,
         F.col("eta").alias("last_to_date_origin"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stocklens.functions.text import words_of
-from stocklens.operators.joins import lookup, measured
+from stocklens.operators.joins import lookup, measured, salted_lookup
 from stocklens.operators.measures import non_null, stack
 from stocklens.operators.products import product_facts
 from stocklens.sources.extract import Source, open_extract
@@ -34,7 +34,7 @@ def category_prediction(spark: SparkSession, source: Source) -> DataFrame:
     uses, size = F.col("uses") - own, F.col("category_size") - own
     lift = (uses / size) / (F.col("all_uses") / products.count())
     evidence = F.log1p(lift * (1 - SMOOTHING) / SMOOTHING)
-    from_words = lookup(words, _word_counts(sizes, words), "word", "inner").where(uses > 0)
+    from_words = salted_lookup(words, _word_counts(sizes, words), "word", "inner").where(uses > 0)
     # Every product is scored for every category, so the priors are added where the product is.
     categories = sizes.agg(F.collect_list(F.struct("category", "category_size"))).scalar()
     priors = products.withColumn("categories", categories).select("*", F.inline("categories")).where(size > 0)

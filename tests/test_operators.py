@@ -93,6 +93,37 @@ def test_lookup_splits_a_hot_key_even_against_an_aggregate(spark):
         assert "skew=true" in executed_plan(joins.lookup(rows, table, "key").agg(F.max("payload"), F.sum("count")))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_salted_lookup_spreads_a_hot_key_and_null_without_adaptive_execution(spark, how):
+    keys = [(n, [0, None, n][n % 3]) for n in range(3000)]
+    names = {key: f"name {key}" for key in [*range(1500), None]}
+    rows, table = frame(spark, keys, "id long, key long"), frame(spark, names.items(), "key long, name string")
+    named = [(n, key, None if key is None else names.get(key)) for n, key in keys]
+    matched = [row for row in named if row[2]]
+    expected = {"left": named, "inner": matched, "left_semi": [row[:2] for row in matched]}
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+        joined = joins.salted_lookup(rows, table, "key", how, rows_per_task=40)
+        assert_same_rows(rows_of(joined), expected[how])
+        assert largest_share_of_a_task(joined) < 0.15
+        assert largest_share_of_a_task(joins.lookup(rows, table, "key", how)) > 0.33
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_salted_lookup_gives_the_same_rows_whatever_the_counts(spark):
+    rows = frame(spark, [(n, n % 3) for n in range(90)], "id long, key long")
+    table = frame(spark, [(0, "a"), (0, "b"), (1, "c")], "key long, name string")
+    wrong = frame(spark, [(0, 10**9), (2, 10**6), (7, 10**6)], "key long, rows long")
+    assert rows_of(joins.salted_lookup(rows, table, "key", counts=wrong)) == rows_of(joins.lookup(rows, table, "key"))
+
+
+def test_fan_out_spreads_copies_that_take_few_bytes(spark, tmp_path):
+    frame(spark, [(0, "copy")] * 20_000, "k int, v string").write.parquet(str(tmp_path / "repeats"))
+    repeats = spark.read.parquet(str(tmp_path / "repeats"))
+    joined = joins.fan_out(frame(spark, [(0,)], "k int"), repeats, ["k"], rows_per_task=100)
+    assert joined.count() == 20_000
+    assert largest_share_of_a_task(joined) < 0.3
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_fan_out_spreads_a_mass_of_copies_and_keeps_every_row(spark):
     keys = [(key,) for key in [*range(60), None]]
