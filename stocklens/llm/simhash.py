@@ -16,7 +16,7 @@ from stocklens.llm.blocks import blocks, map_blocks, whole_groups
 from stocklens.llm.documents import DOCUMENT_KEY, document_key, join_by_document, stored, text_bytes, with_findings
 from stocklens.llm.golay import INDEX_BITS, fuzzy_indices
 from stocklens.operators.graphs import connected_components
-from stocklens.operators.joins import lookup
+from stocklens.operators.joins import lookup, salted_lookup
 from stocklens.operators.measures import stack
 
 # The most fingerprints that are compared under one Golay key.
@@ -83,7 +83,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 2, bucket_row
         raise ValueError(f"The keys cover distances from 0 to 3 bits, not {max_distance}")
     keyed = stored(fingerprints.mapInArrow(partial(_golay_keys, max_distance), "key long, fingerprint long"))
     crowded = stored(keyed.groupBy("key").count().where(F.col("count") > bucket_rows))
-    marked = lookup(keyed, crowded, "key")
+    marked = salted_lookup(keyed, crowded, "key", counts=crowded)
     in_crowds = marked.where(F.col("count").isNotNull()).select("fingerprint").distinct()
     buckets = stack(
         marked.where(F.col("count").isNull()).select("key", "fingerprint"),
@@ -105,9 +105,9 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int, bucket_rows:
     nodes = lookup(nodes, roots.toDF("fingerprint", "root"), "fingerprint")
     nodes = stored(nodes.withColumn("root", F.coalesce("root", "fingerprint")))
     leaders = nodes.groupBy("root").agg(F.min("first").alias("leader"))
-    leaders = stored(lookup(nodes, leaders, "root").select("fingerprint", "leader"))
+    leaders = stored(salted_lookup(nodes, leaders, "root").select("fingerprint", "leader"))
     return stored(
-        lookup(prints, leaders, "fingerprint").select(
+        salted_lookup(prints, leaders, "fingerprint").select(
             *DOCUMENT_KEY,
             "copies",
             "fingerprint",

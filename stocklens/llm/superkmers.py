@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from stocklens.llm.arrays import gram_hashes, offsets, ranges, run_starts, sliding_minimum
 from stocklens.llm.blocks import blocks, whole_groups
 from stocklens.llm.documents import DOCUMENT_KEY, document_key, join_by_document, stored, text_bytes
-from stocklens.operators.joins import lookup
+from stocklens.operators.joins import salted_lookup
 from stocklens.operators.measures import stack
 from stocklens.sources.workspace import scratch_folder
 
@@ -124,7 +124,8 @@ def _repeated_runs(packed: DataFrame, scheme: WindowScheme, bucket_rows: int, sc
         travelling = packed.where(F.col("packed").isNotNull())
         shares = travelling.groupBy("bucket").agg(F.ceil(F.count("*") / bucket_rows).alias("shares"))
         crowded = stored(shares.where(F.col("shares") > 1), scratch)
-        marked = lookup(travelling, crowded, "bucket")
+        sizes = crowded.select("bucket", F.col("shares") * bucket_rows)
+        marked = salted_lookup(travelling, crowded, "bucket", counts=sizes)
         sortable.append(marked.where(F.col("shares").isNull()).drop("shares", "repeated"))
         if crowded.isEmpty():
             break
@@ -146,7 +147,8 @@ def _gather_copies(crowded: DataFrame) -> DataFrame:
 
 def _repeated_single_windows(windows: DataFrame, scheme: WindowScheme, scratch: str) -> DataFrame:
     totals = windows.groupBy("packed").agg(F.count("*").alias("copies"), F.min("doc").alias("first_doc"))
-    repeated = lookup(windows, stored(totals.where(F.col("copies") > 1), scratch), "packed", "inner")
+    totals = stored(totals.where(F.col("copies") > 1), scratch)
+    repeated = salted_lookup(windows, totals, "packed", "inner", counts=totals.select("packed", "copies"))
     return repeated.where(F.col("doc") > F.col("first_doc")) if scheme.keeps_first else repeated
 
 

@@ -25,7 +25,7 @@ from pyspark.sql.types import DataType
 from stocklens.llm.blocks import BLOCK_BYTES, blocks
 from stocklens.llm.documents import nulls_last, stored
 from stocklens.llm.warc_format import read_chunks, write_record
-from stocklens.operators.joins import lookup, spread_out
+from stocklens.operators.joins import salted_lookup, spread_out
 from stocklens.operators.measures import stack
 from stocklens.sources import files
 
@@ -42,6 +42,8 @@ _CHUNKS = (
 )
 # About what a chunk's other columns take.
 _ROW_BYTES = 512
+# More pages than this with one payload are dealt to several tasks.
+_COPIES_PER_TASK = 1000
 
 
 def write_archives(
@@ -73,7 +75,10 @@ def write_archives(
     )
     groups = records.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
     originals = groups.agg(F.min(F.struct("rank", "page_id", "url")).alias("original"), F.count("*").alias("copies"))
-    records = lookup(records, stored(originals.where("copies > 1").drop("copies")), "digest")
+    originals = stored(originals.where("copies > 1"))
+    records = salted_lookup(
+        records, originals.drop("copies"), "digest", counts=originals.drop("original"), rows_per_task=_COPIES_PER_TASK
+    )
     records = records.withColumn("original", F.when(F.col("rank") > F.col("original.rank"), F.col("original")))
 
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -120,7 +125,7 @@ def record_table(chunks: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     responses = records.where(~is_revisit).groupBy(F.col("record_id").alias("response_id"))
     responses = responses.agg(F.min("page_id").alias("refers_to"), *(F.min(name).alias(name) for name in figures))
-    revisits = lookup(records.where(is_revisit).drop(*figures), responses, "response_id")
+    revisits = salted_lookup(records.where(is_revisit).drop(*figures), responses, "response_id")
     return stack(records.where(~is_revisit), revisits).drop("response_id")
 
 

@@ -13,6 +13,7 @@ import xxhash
 from stocklens.llm.golay import WORD_BITS, fuzzy_indices
 from stocklens.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from tests.llm.corpora import bag, documents, odd_rows, with_clashes
+from tests.support import AS_IF_LARGE, settings
 
 
 def signed(value):
@@ -80,6 +81,13 @@ def test_documents_get_the_smallest_id_of_their_group(spark):
     assert bag(kept, "doc_id") == Counter((smallest_id(min(group)),) for group in set(groups.values()))
 
 
+def test_a_mass_of_copies_is_one_group_when_nothing_fits_a_broadcast(spark):
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "if(id < 3, concat('text ', id), 'the same again') AS text")
+    with settings(spark, AS_IF_LARGE):
+        sizes = near_duplicate_groups(docs).groupBy("component_id").count().collect()
+    assert dict(sizes) == {0: 1, 1: 1, 2: 1, 3: 59_997}
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
