@@ -16,7 +16,7 @@ from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklens.llm.arrays import logistic
@@ -38,14 +38,15 @@ _REPORTING = frozenset(
 )
 _ADDRESSING = frozenset("you your yourself du dich dein tu toi vous tú usted eres".split())
 
-_WORD = re.compile(r"\w+")
+# The symbols that stand in for letters, as in "st*pid", do not end a word.
+_WORD = re.compile(r"\w+(?:[*@$]\w+)*")
 _QUOTATION = re.compile(r'"[^"\n]{1,300}"|“[^”\n]{1,300}”|„[^“\n]{1,300}“|«[^»\n]{1,300}»|^>.*', re.MULTILINE)
 
 _CONTEXT_WORDS = 4
 # What a hit's evidence is multiplied by.
 _PER_EDIT, _IF_QUOTED, _IF_REPORTED, _IF_ADDRESSED = 0.5, 0.15, 0.4, 2.0
 
-_STEM_LETTERS = 5
+_STEM_LETTERS, _LEAST_WORDS_PER_STEM = 5, 3
 # A learned term must be this precise, and must occur in toxic examples that few better terms explain.
 _LEAST_PRECISION, _LEAST_UNEXPLAINED, _TERMS_TO_EXPLAIN = 0.75, 2, 3
 _MAX_CANDIDATES, _MAX_HARMLESS = 10_000, 100_000
@@ -87,8 +88,9 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from at most `max_examples` labels (`doc_id`, `label`), in which 1 is toxic.
 
-    Words and stems that mark toxic examples join the seed terms. Near misses that clean examples
-    use are taken for real words. Without labels the model has the seed terms and the prior weights.
+    Words that mark toxic examples join the seed terms, and so do the stems of families of such words.
+    Near misses that clean examples use are taken for real words. Without labels the model has the
+    seed terms and the prior weights.
     """
     examples = stored(labelled_texts(docs, labels, max_examples))
     held_back = F.pmod(F.hash("doc_id"), F.lit(_CALIBRATION_SHARE)) == 0
@@ -177,7 +179,7 @@ def _with_learned_words(model: ToxicityModel, examples: DataFrame) -> ToxicityMo
     by_label = F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
     counts = stored(_term_uses(examples).groupBy("term").agg(*by_label))
     learned = _covering_terms(_enriched(counts, toxic_share), _term_uses(examples.where("label = 1")))
-    model = replace(model, terms={**model.terms, **learned})
+    model = replace(model, terms={**model.terms, **_without_narrow_stems(learned, counts)})
     return replace(model, harmless=model.harmless | _harmless_words(counts, model))
 
 
@@ -217,6 +219,17 @@ def _covering_terms(candidates: DataFrame, toxic_uses: DataFrame) -> dict[str, f
     return terms
 
 
+def _without_narrow_stems(terms: Mapping[str, float], counts: DataFrame) -> dict[str, float]:
+    """Swap a stem that few toxic words share for those words. That of "worthless" alone would just add "worthy"."""
+    stem = F.concat(F.substring("term", 1, _STEM_LETTERS), F.lit(STEM_MARK))
+    words = counts.where("toxic > clean").where(~F.col("term").endswith(STEM_MARK)).withColumn("stem", stem)
+    family = F.count("*").over(Window.partitionBy("stem"))
+    words = words.where(F.col("stem").isin(list(terms))).withColumn("family", family)
+    stem_of = dict(words.where(F.col("family") < _LEAST_WORDS_PER_STEM).select("term", "stem").collect())
+    spelled_out = {word: terms[narrow] for word, narrow in stem_of.items()}
+    return spelled_out | {term: terms[term] for term in terms.keys() - stem_of.values()}
+
+
 def _harmless_words(counts: DataFrame, model: ToxicityModel) -> set[str]:
     everyday = counts.where((F.col("clean") > F.col("toxic")) & ~F.col("term").endswith(STEM_MARK))
     near_misses = everyday.where(map_blocks(_Scanner(model).near_misses, "boolean", F.col("term")))

@@ -73,6 +73,12 @@ def test_misspelled_abuse_is_caught_and_everyday_words_are_not(spark, untrained)
     assert everyday.hits == []
 
 
+def test_a_symbol_in_place_of_a_letter_hides_no_insult(spark, untrained):
+    (masked,) = scan(spark, untrained, "You st*pid, p@thetic lo$er")
+    assert [(hit.term, hit.edits) for hit in masked.hits] == [("stupid", 1), ("pathetic", 1), ("loser", 1)]
+    assert masked.score > 0.5
+
+
 def test_quoting_an_insult_is_not_abuse(spark, untrained):
     abuse, *mentions = scan(
         spark,
@@ -97,6 +103,16 @@ def test_terms_are_learned_and_copies_of_a_toxic_text_do_not_taint_its_other_wor
     assert [int(row.score >= 0.5) for row in scored] == [label for _, _, label in unseen]
 
 
+def test_a_stem_is_learned_from_a_family_of_insults_but_not_from_a_single_one(spark):
+    def insults(doc_id):
+        return f" disgusting worthless snork{['ly', 'er', 'ish', 'ed'][doc_id % 4]}" if doc_id % 5 == 0 else ""
+
+    model = fit(spark, [(n, prose(n, 40) + insults(n), int(n % 5 == 0)) for n in range(400)])
+    praise, abuse = scan(spark, model, "Your disguise is worth your while, and worthy of you", "You snorking snorkface")
+    assert praise.hits == [] and praise.score < 0.5
+    assert [hit.term for hit in abuse.hits] == ["snork*", "snork*"] and abuse.score > 0.5
+
+
 def test_odd_rows_empty_tables_and_clashing_columns(spark, untrained):
     rows = [*odd_rows(), (999, f"{prose(1, 50_000)} you worthless scum")]
     scored = score_toxicity(with_clashes(documents(spark, rows), "score", "hits"), untrained).collect()
