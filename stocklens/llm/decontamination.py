@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -57,7 +58,7 @@ def mark_contamination(
     """Search every whole text for the items of a benchmark (`item_id`, `text`).
 
     Adds `contaminated`, the sorted `item_ids` found, and `min_edits`, the fewest edits of any
-    passage found. A passage that several items share is credited to the smallest id. The texts are
+    passage found. A passage that several items share is credited to each of them. The texts are
     read once for every `index_passages` passages, which does not change the result.
 
     Null and empty texts are clean, and null and empty items match nothing. Ids may be null or
@@ -66,7 +67,7 @@ def mark_contamination(
     """
     cut = map_blocks(lambda items: [overlap.passages(item) for item in items], "array<string>", text_characters())
     passages = benchmark.withColumn("passages", cut).select("item_id", F.explode("passages").alias("passage"))
-    passages = stored(passages.groupBy("passage").agg(F.min(F.col("item_id").cast("long")).alias("item_id")))
+    passages = stored(passages.select("passage", F.col("item_id").cast("long")).distinct())
     if passages.count() <= index_passages:
         return with_fields(docs, _search(passages, overlap.error_rate), _verdict)
 
@@ -84,24 +85,26 @@ def mark_contamination(
 
 
 def _in_blocks(passages: DataFrame, size: int) -> Iterator[DataFrame]:
-    numbered = with_row_number(passages, "number", [F.col("passage")])
+    numbered = with_row_number(passages, "number", [F.col("passage"), F.col("item_id")])
     for low in range(0, passages.count(), size):
         yield numbered.where(F.col("number").between(low + 1, low + size))
 
 
 def _search(block: DataFrame, error_rate: float) -> Column:
     """Index a bounded block of passages, and give each text's items among them with their fewest edits."""
-    rows = block.select("passage", "item_id").collect()
-    if not rows:
+    items_with = defaultdict(list)
+    for row in block.select("passage", "item_id").collect():
+        items_with[row.passage].append(row.item_id)
+    if not items_with:
         return F.array().cast(_MATCHES)
-    passages, item_ids = zip(*rows)
+    passages, item_ids = zip(*items_with.items())
     index = PassageIndex(passages, error_rate)
 
     def matches(texts: Sequence[str]) -> list[list[tuple]]:
         fewest: list[dict] = [{} for _ in texts]
         for text, passage, edits in index.occurrences([normalised(text) for text in texts]):
-            item_id = item_ids[passage]
-            fewest[text][item_id] = min(edits, fewest[text].get(item_id, edits))
+            for item_id in item_ids[passage]:
+                fewest[text][item_id] = min(edits, fewest[text].get(item_id, edits))
         return [list(found.items()) for found in fewest]
 
     return map_blocks(matches, _MATCHES, text_characters())

@@ -78,10 +78,10 @@ def test_whole_edited_and_partial_items_are_found(spark, index_passages):
     assert len(marked) == len(rows)
     assert sorted((row.doc_id, row.item_ids, row.min_edits) for row in marked if row.contaminated) == [
         (1001, [1], 0),
-        (1002, [2], 0),
-        (1002, [2], 0),
-        (1003, [1, 2], 0),
-        (1004, [2], 2),
+        (1002, [2, 3], 0),
+        (1002, [2, 3], 0),
+        (1003, [1, 2, 3], 0),
+        (1004, [2, 3], 2),
         (1005, [None], 0),
     ]
 
