@@ -59,6 +59,16 @@ def evaluate(expression: str) -> Terms:
     return operands.pop()
 
 
+def parsed_part(expression: str) -> str:
+    """The text up to the last identifier that `evaluate` reads, or nothing if the expression is malformed."""
+    try:
+        used = len(list(_postfix(_tokens(expression.lower()))))
+    except ValueError:
+        return ""
+    ends = [found.end() for found in _TOKEN.finditer(expression.lower()) if found[1] not in "()"]
+    return expression[: ends[used - 1]]
+
+
 def _terms_of(identifier: str) -> Terms:
     names = [name for name in (*RESTRICTION, *_ALIASES) if f"{identifier.rstrip('+')}-".startswith(f"{name}-")]
     name = max(names, key=len, default="unknown")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from stocklens.llm.blocks import map_blocks
 from stocklens.llm.documents import text_bytes, with_fields
-from stocklens.llm.license_expressions import RESTRICTION, evaluate
+from stocklens.llm.license_expressions import RESTRICTION, evaluate, parsed_part
 
 # Phrases of licence notices, with the family of licences that each points to.
 NOTICES = {
@@ -69,8 +69,9 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
 
     A-Z match in either case, and any ASCII character but a letter or digit separates words. Adds
     `n_words`, the `notices` and `tags` with the number of their first word, the `licenses` found,
-    and the highest `restriction` among them, from 0 to 1. A notice inside a longer one is listed but
-    does not count towards that. A text without findings has restriction 0, which is no permission.
+    and the highest `restriction` among them, from 0 to 1. A notice inside a longer one, or inside
+    a tag's expression, is listed but does not count towards that. A text without findings has
+    restriction 0, which is no permission.
 
     No row is shuffled and only the whole `text` is read, so other columns may hold anything and
     repeated rows get equal results. Null and empty texts have no words. An empty table gives an
@@ -94,10 +95,13 @@ def _scan(text: bytes, automaton: ahocorasick.Automaton, families: Mapping[str,
     words = text.translate(_FOLD).split()
     places = sorted(_phrase_places(_spaced(words), automaton), key=lambda place: (place[0], -place[1]))
     tags = list(_tags(text, [(start, stop) for start, stop, phrase in places if phrase == _TAG]))
+    expression_words = {tag.word: len(_WORD.findall(parsed_part(tag.expression).encode())) for tag in tags}
 
     notices, restrictions, reached = [], [tag.restriction for tag in tags], 0
     for start, stop, phrase in places:
-        if phrase != _TAG:
+        if phrase == _TAG:
+            reached = stop + expression_words[start]
+        else:
             notices.append(_Notice(start, phrase, families[phrase]))
             if stop > reached:
                 restrictions.append(RESTRICTION.get(families[phrase], RESTRICTION["unknown"]))

@@ -68,3 +68,15 @@ def test_the_strictest_finding_counts_but_not_one_inside_another(spark):
 
 def test_an_empty_table_has_no_findings(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
+
+
+def test_a_notice_within_a_tag_is_judged_by_the_tag_and_one_after_it_on_its_own(spark):
+    restrictions = {
+        "SPDX-License-Identifier: MIT OR CC-BY-NC-4.0": 0.1,
+        "SPDX-License-Identifier: (CC-BY-SA-4.0 OR CC-BY-NC) OR MIT": 0.1,
+        "SPDX-License-Identifier: MIT AND CC-BY-NC-4.0": 0.9,
+        "SPDX-License-Identifier: MIT OR CC-BY-NC-4.0 pictures CC BY-SA": 0.6,
+        "SPDX-License-Identifier: (MIT all rights reserved": 1.0,
+    }
+    scanned = scan_licenses(documents(spark, list(enumerate(restrictions)))).collect()
+    assert {row.text: row.restriction for row in scanned} == restrictions
