@@ -8,15 +8,20 @@ extra columns pass through unchanged whatever their names.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.llm.decontamination import mark_contamination
-from stocklens.llm.documents import read_table, stored
+from stocklens.llm.documents import freeing_shuffles, read_table, stored
 from stocklens.llm.quality import score_quality
 from stocklens.llm.queries import quality_model, sequence_layout
 from stocklens.llm.simhash import drop_near_duplicates
 from stocklens.llm.substring_dedup import remove_repeated_passages
+from stocklens.session import build_session
+from stocklens.sources.tables import SnapshotTable
+from stocklens.sources.workspace import scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,13 +68,51 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result in the shared folder for the next."""
+    """Apply the stages to the folder's documents, storing each result in the shared folder for the next.
+
+    Only the layout outlasts the call. `publish` also keeps the texts that it refers to.
+    """
+    *filters, (_, last_stage) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    with scratch_folder(spark) as scratch:
+        for _, stage in filters:
+            docs = stored(stage(spark, docs, sf_dir), scratch)
+        return stored(last_stage(spark, docs, sf_dir))
+
+
+def publish(spark: SparkSession, sf_dir: str, target: str, resume: bool = False) -> dict[str, DataFrame]:
+    """Apply the stages, keep each result as the `SnapshotTable` `<target>/<stage>`, and return them by stage.
+
+    The last but one holds the texts that the layout refers to. With `resume`, a stage is skipped if
+    its table was made from the present table of the stage before, so a stopped run goes on where
+    it ended. The tables in `sf_dir` must not have changed since.
+    """
+    docs, origin, results = read_table(spark, sf_dir, "documents"), sf_dir, {}
+    for name, stage in STAGES:
+        table = SnapshotTable(spark, f"{target}/{name}")
+        if not (resume and table.notes.get("made_from") == origin):
+            rows = stage(spark, docs, sf_dir)
+            with freeing_shuffles(spark):
+                table.replace(rows, {"made_from": origin})
+        results[name] = docs = table.read()
+        origin = table.folder
+    return results
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--target", required=True, help="folder that gets one table per stage")
+    parser.add_argument("--resume", action="store_true", help="go on after the last stage that finished")
+    arguments = parser.parse_args()
+    for name, rows in publish(build_session(), arguments.source, arguments.target, arguments.resume).items():
+        print(f"{name}: {rows.count()} rows")
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """What an operator reads, and the whole input as `row`, out of the way of the operator's own columns."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()

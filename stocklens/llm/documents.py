@@ -7,7 +7,8 @@ Operators return every input row with all its columns; a result column replaces
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,17 +75,23 @@ def join_by_document(texts: DataFrame, facts: DataFrame, how: str, key: Sequence
 
 
 def stored(rows: DataFrame, scratch: str | None = None) -> DataFrame:
-    """Write rows to a working table as `materialize` does, and free the shuffle files that went into them.
+    """Write rows to a working table as `materialize` does, and free the shuffle files that went into them."""
+    with freeing_shuffles(rows.sparkSession):
+        return materialize(rows, scratch)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each write in the block as soon as it ends.
 
     Shuffles of text are as large as the corpus, and Spark would keep them until it collects garbage.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP, "false")
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows, scratch)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def _unused_name() -> str:

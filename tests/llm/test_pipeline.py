@@ -76,3 +76,33 @@ def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark, tmp_path)
 
 def test_empty_tables_give_an_empty_layout(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], [])).count() == 0
+
+
+def test_a_resumed_run_repeats_only_the_stages_whose_input_is_newer(spark, tmp_path, monkeypatch):
+    started, broken = [], set()
+
+    def dropping(doc_id):
+        def stage(spark, docs, folder):
+            started.append(doc_id)
+            if doc_id in broken:
+                raise InterruptedError
+            return docs.where(F.col("doc_id") != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    def publish(folder, resume):
+        started.clear()
+        results = corpus_pipeline.publish(spark, folder, str(tmp_path / "target"), resume)
+        return [sorted(row.doc_id for row in rows.collect()) for rows in results.values()]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(doc_id) for doc_id in (0, 1, 2)])
+    old, new = (write_tables(spark, tmp_path / str(size), [(n, "") for n in range(size)], [], []) for size in (4, 5))
+    assert publish(old, resume=True) == [[1, 2, 3], [2, 3], [3]]
+
+    broken.add(1)
+    with pytest.raises(InterruptedError):
+        publish(new, resume=True)
+    broken.clear()
+    assert publish(new, resume=True) == [[1, 2, 3, 4], [2, 3, 4], [3, 4]] and started == [1, 2]
+    assert publish(new, resume=True)[-1] == [3, 4] and started == []
+    assert publish(new, resume=False)[-1] == [3, 4] and started == [0, 1, 2]
