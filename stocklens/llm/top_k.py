@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import isqrt
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,9 +16,12 @@ from stocklens.operators.joins import lookup, spread_out
 from stocklens.operators.measures import stack
 from stocklens.operators.ranking import with_row_number
 
-# A task holds one block of queries and one slab of vectors.
-BLOCK_QUERIES = 4096
-SLAB_VECTORS = 4096
+# A task holds one block of queries and one slab of vectors. Each has at most so many rows and components.
+_MOST_ROWS, _MOST_COMPONENTS = 2**15, 2**22
+_QUERIES_AT_ONCE = 4096
+_MEETINGS_PER_TASK = 4
+
+_FOUND = pa.schema(dict.fromkeys(["number", "query_id", "vec_id", "score"], pa.int64()))
 
 # The product of two vectors up to this length fits a long.
 _MAX_LENGTH = 3e9
@@ -31,14 +36,15 @@ def top_products(
     queries: DataFrame,
     vectors: DataFrame,
     k: int = 20,
-    block_queries: int = BLOCK_QUERIES,
-    slab_vectors: int = SLAB_VECTORS,
+    block_queries: int | None = None,
+    slab_vectors: int | None = None,
 ) -> DataFrame:
     """For each query the `k` vectors with the highest inner product, or all if there are fewer.
 
     Both tables have `vec_id` and an integer array `vector`; other columns are ignored. Returns
     `query_id`, `rank` from 1, `vec_id` and `score`. Ties go to the smaller id, and a query never
-    finds a vector with its own id. The sizes of blocks and slabs do not change the result.
+    finds a vector with its own id. The sizes of blocks and slabs do not change the result, and
+    `group_rows` chooses those that are not given.
 
     The slab of the longest vectors gives each query a threshold. After that a query visits only
     the slabs whose vectors are long enough to reach it, and `norm_buckets` prunes within each.
@@ -47,10 +53,14 @@ def top_products(
     than 3e9. Vectors with fewer components are padded with zeros. Repeated rows count each time, as
     candidates and as queries. If either table is empty, so is the result.
     """
-    if min(k, block_queries, slab_vectors) < 1:
+    if any(size is not None and size < 1 for size in (k, block_queries, slab_vectors)):
         raise ValueError("k and the sizes of blocks and slabs must be positive")
-    queries = _by_length(queries, "block", block_queries)
-    vectors = _by_length(vectors, "slab", slab_vectors)
+    queries, vectors = _by_length(queries), _by_length(vectors)
+    width = stack(queries, vectors).agg(F.max("width")).first()[0] or 1
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = group_rows(queries.count() * vectors.count(), width, tasks)
+    queries = queries.withColumn("block", F.expr(f"(number - 1) div {block_queries or rows}"))
+    vectors = vectors.withColumn("slab", F.expr(f"(number - 1) div {slab_vectors or rows}"))
     first = stored(_search(queries.withColumns({"slab": F.lit(0), "threshold": F.lit(NO_THRESHOLD)}), vectors, k))
 
     reached = first.groupBy("number").agg(F.when(F.count("*") == k, F.min("score")).alias("threshold"))
@@ -65,26 +75,38 @@ def top_products(
     return stack(first, rest).select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _by_length(rows: DataFrame, group: str, size: int) -> DataFrame:
-    """The usable rows with their `length`, their `number` from the longest down, and their group of `size`."""
+def group_rows(products: int, width: int, tasks: int) -> int:
+    """The size of blocks and slabs: as large as memory allows while every task still gets several meetings.
+
+    A vector is shuffled once per block and a query once per slab, so twice the size halves the shuffle.
+    """
+    keeps_tasks_busy = max(isqrt(products // (tasks * _MEETINGS_PER_TASK)), _QUERIES_AT_ONCE)
+    return min(keeps_tasks_busy, _MOST_ROWS, max(_MOST_COMPONENTS // width, 1))
+
+
+def _by_length(rows: DataFrame) -> DataFrame:
+    """The usable rows with their `length`, their `width` in components and their `number` from the longest down."""
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).dropna()
     usable = rows.withColumn("length", F.sqrt(squares)).where(F.col("length") <= _MAX_LENGTH)
     numbered = with_row_number(usable, "number", [F.desc("length"), F.asc("vec_id")])
-    return stored(numbered.withColumn(group, F.expr(f"(number - 1) div {size}")))
+    return stored(numbered.withColumn("width", F.size("vector")))
 
 
 def _search(visits: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """The best products of each visit, which is a query with a `slab` to search and a `threshold` to reach."""
 
     def search(queries: pa.Table, slab: pa.Table) -> pa.Table:
-        found = [np.zeros(0, np.int64)] * 3
-        if len(queries) and len(slab):
-            width = max(pc.max(pc.list_value_length(rows["vector"])).as_py() for rows in (queries, slab))
-            found = best_products(_matrix(queries, width), queries["threshold"].to_numpy(), _matrix(slab, width), k)
-        query, vec_id, score = found
-        asking = queries.select(["number", "vec_id"]).take(query)
-        return pa.table([*asking.columns, vec_id, score], ["number", "query_id", "vec_id", "score"])
+        if not (len(queries) and len(slab)):
+            return _FOUND.empty_table()
+        width = max(pc.max(pc.list_value_length(rows["vector"])).as_py() for rows in (queries, slab))
+        candidates, found = _matrix(slab, width), []
+        for low in range(0, len(queries), _QUERIES_AT_ONCE):
+            some = queries.slice(low, _QUERIES_AT_ONCE)
+            query, vec_id, score = best_products(_matrix(some, width), some["threshold"].to_numpy(), candidates, k)
+            asking = some.select(["number", "vec_id"]).take(query)
+            found.append(pa.table([*asking.columns, vec_id, score], schema=_FOUND))
+        return pa.concat_tables(found)
 
     pair = ["block", "slab"]
     visits = visits.select("block", F.col("slab").cast("long"), "number", "vec_id", "vector", "threshold")

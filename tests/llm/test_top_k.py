@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stocklens.llm import norm_buckets
 from stocklens.llm.norm_buckets import NO_THRESHOLD, Vectors, best_products
-from stocklens.llm.top_k import quantized, top_products
+from stocklens.llm.top_k import group_rows, quantized, top_products
 from tests.llm.corpora import bag, with_clashes
 
 SCHEMA = "vec_id long, vector array<long>"
@@ -67,6 +67,20 @@ def test_blocks_and_slabs_give_the_exact_result(spark, k, block, slab):
     assert bag(found) == Counter(every_product([row for row in usable if row[0] % 5 == 0], usable, k))
 
 
+def test_a_large_block_of_queries_is_searched_in_parts(spark):
+    rows = list(enumerate(random_matrix(9000, 4, 0.5, 30).tolist()))
+    queries = spark.createDataFrame(rows, SCHEMA).coalesce(2)
+    found = top_products(queries, queries.where("vec_id < 30"), k=2, block_queries=9000, slab_vectors=20)
+    assert bag(found) == Counter(every_product(rows, rows[:30], 2))
+
+
+@pytest.mark.parametrize(
+    ("products", "width", "rows"), [(0, 1, 4096), (8 * 10**10, 64, 10_000), (10**16, 64, 32_768), (10**16, 4096, 1024)]
+)
+def test_groups_grow_with_the_work_as_far_as_memory_allows(products, width, rows):
+    assert group_rows(products, width, tasks=200) == rows
+
+
 def test_empty_tables_give_no_products(spark):
     vectors = spark.createDataFrame([(1, [1])], SCHEMA).coalesce(1)
     assert top_products(vectors.limit(0), vectors).count() == top_products(vectors, vectors.limit(0)).count() == 0
