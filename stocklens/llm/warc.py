@@ -1,13 +1,14 @@
 """Writing web pages to WARC archives, and reading archives as a table of payload chunks.
 
 Tasks stream the files through pyarrow's file systems, so archives may lie on a shared mount, HDFS
-or an object store.
+or an object store. There pyarrow finds its own credentials, and does not read Hadoop's.
 """
 
 from __future__ import annotations
 
 import gzip
 import io
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
@@ -129,10 +130,15 @@ def record_table(chunks: DataFrame) -> DataFrame:
     return stack(records.where(~is_revisit), revisits).drop("response_id")
 
 
+def _file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path of a URI. What Hadoop calls `s3a` or `s3n`, pyarrow knows only as `s3`."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def _write_partition(
     folder: str, date: str, archive_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    file_system, path = FileSystem.from_uri(folder)
+    file_system, path = _file_system(folder)
     pages = (page for block in blocks(batches) for page in block.to_pylist())
     for first_page in pages:
         name = f"{uuid.uuid4().hex}.warc.gz"
@@ -181,7 +187,7 @@ def _record_id(page: dict, digest: str) -> str:
 def _read_partition(schema: pa.Schema, chunk_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for uri in (uri for batch in batches for uri in batch["archive"].to_pylist()):
-        file_system, path = FileSystem.from_uri(uri)
+        file_system, path = _file_system(uri)
         with file_system.open_input_stream(path, compression=None, buffer_size=BLOCK_BYTES) as raw:
             archive = gzip.GzipFile(fileobj=raw, mode="rb") if path.endswith(".gz") else io.BufferedReader(raw)
             for chunk in read_chunks(archive, chunk_bytes):
