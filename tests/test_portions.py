@@ -67,3 +67,8 @@ def assert_in_portions(rows: DataFrame) -> None:
 def test_idle_risk_builds_its_cases_in_portions(spark, folder, written):
     assert JOBS["no_sale_risk"](spark, folder).count() == len(PRODUCTS)
     assert_in_portions(first_with(written, "went_idle"))
+
+
+def test_the_forecast_builds_its_cases_in_portions(spark, folder, written):
+    assert JOBS["demand_forecast"](spark, folder).count() == len(PRODUCTS)
+    assert_in_portions(first_with(written, "typical_size"))
