@@ -24,3 +24,8 @@ def portion_count(rows: DataFrame) -> int:
     """The number of partitions that the rows need, at least one per core. This counts the rows."""
     spark = rows.sparkSession
     return max(math.ceil(rows.count() / portion_size(spark)), spark.sparkContext.defaultParallelism)
+
+
+def in_portions(rows: DataFrame, *key: str) -> DataFrame:
+    """The rows in `portion_count` partitions. Groups and windows within `key` need no further shuffle."""
+    return rows.repartition(portion_count(rows), *key)

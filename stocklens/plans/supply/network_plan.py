@@ -23,7 +23,8 @@ from stocklens.functions.quantities import from_ticks, not_negative, or_zero, ti
 from stocklens.operators import orders
 from stocklens.operators.balances import quant_figures, stock_figures
 from stocklens.operators.joins import spread_out
-from stocklens.operators.measures import keyed, non_null, per_key
+from stocklens.operators.measures import keyed, non_null, per_key, stack
+from stocklens.operators.portions import in_portions
 from stocklens.operators.products import product_facts
 from stocklens.operators.weekly_network import STEP_COLUMNS, cheapest_steps
 from stocklens.plans.forecasting.demand import FORECAST_DAYS, upcoming_demand
@@ -102,19 +103,19 @@ def weekly_balances(tables: Extract, as_of: date, weeks: int) -> DataFrame:
     undated = or_zero("purchase_quantity_po") - or_zero("dated")
     demand = ticks((or_zero("forecast_quantity") * 7 / FORECAST_DAYS).cast("decimal(28,4)"))
     net = in_week(0, F.col("sales_stock")) + in_week(int(DEFAULT_LEAD_DAYS // 7), undated) - demand
-    every_week = keyed(keys).withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
-    return per_key(
+    every_week = materialize(keyed(keys)).withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
+    changes = stack(
         every_week.select(*KEY, "week", net.alias("ticks")),
         dated.where(F.col("week") < weeks).select(*KEY, "week", ticks("dated").alias("ticks")),
-        key=[*KEY, "week"],
     )
+    return per_key(in_portions(changes, *KEY), key=[*KEY, "week"])
 
 
 def plan_steps(tables: Extract, balances: DataFrame, weeks: int, assumed: AssumedCosts = AssumedCosts()) -> DataFrame:
     """Per product, the cheapest steps that even out `weekly_balances`, with the columns of `STEP_COLUMNS`."""
     closing = F.sum("ticks").over(Window.partitionBy(*KEY).orderBy("week"))
     products = (
-        spread_out(balances, "product_code")
+        in_portions(materialize(balances), "product_code")
         .withColumn("closing", closing)
         .groupBy("product_code")
         .agg(

@@ -72,3 +72,9 @@ def test_idle_risk_builds_its_cases_in_portions(spark, folder, written):
 def test_the_forecast_builds_its_cases_in_portions(spark, folder, written):
     assert JOBS["demand_forecast"](spark, folder).count() == len(PRODUCTS)
     assert_in_portions(first_with(written, "typical_size"))
+
+
+def test_the_network_plan_nets_and_gathers_its_weeks_in_portions(spark, folder, written):
+    JOBS["network_replenishment_plan"](spark, folder, weeks=LINES // len(PRODUCTS))
+    for column in ("balances", "ticks", "typical_size"):
+        assert_in_portions(first_with(written, column))
