@@ -47,6 +47,16 @@ def lookup(
     return join_with_nulls(rows, non_null(table, *on), on, how)
 
 
+def unmatched(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """The rows of a summary for which `lookup` finds nothing in the table.
+
+    Spark may move an anti join below the summary's aggregate, where it shuffles and sorts every
+    input row and gives a hot key to one task. An outer join stays above it.
+    """
+    flagged = lookup(rows, table.select(on, F.lit(True).alias("_matched")), on)
+    return flagged.where(F.col("_matched").isNull()).drop("_matched")
+
+
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -11,7 +11,7 @@ from stocklens.config import KEY
 from stocklens.functions.dates import days_from
 from stocklens.functions.quantities import not_negative, total, with_doubles
 from stocklens.functions.text import normal_code
-from stocklens.operators.joins import lookup, measured, repeat_rows
+from stocklens.operators.joins import lookup, measured, repeat_rows, unmatched
 from stocklens.operators.measures import non_null
 from stocklens.operators.products import product_facts
 from stocklens.operators.ranking import quantiles_from_counts
@@ -104,12 +104,12 @@ def invoice_code_repairs(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_extract(spark, source)
     known = product_facts(tables["product_master"])
-    unknown = (
+    invoiced = (
         non_null(tables["invoice_lines"], "product_code")
         .groupBy("product_code")
         .agg(F.count("*").alias("line_count"), total("quantity_invoiced").alias("quantity"))
-        .join(known, "product_code", "left_anti")
     )
+    unknown = unmatched(invoiced, known, "product_code")
     normal = normal_code("product_code").alias("normal")
     suggestions = known.groupBy(normal).agg(F.when(F.count("*") == 1, F.min("product_code")).alias("suggested_code"))
     return with_doubles(lookup(unknown.select("*", normal), suggestions, "normal").drop("normal"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import timedelta
 
 import pytest
@@ -78,3 +79,12 @@ def test_the_network_plan_nets_and_gathers_its_weeks_in_portions(spark, folder,
     JOBS["network_replenishment_plan"](spark, folder, weeks=LINES // len(PRODUCTS))
     for column in ("balances", "ticks", "typical_size"):
         assert_in_portions(first_with(written, column))
+
+
+@pytest.mark.parametrize("values", [{}, support.AS_IF_LARGE])
+def test_code_repairs_join_totals_and_not_lines(spark, folder, values):
+    with support.settings(spark, values):
+        result = JOBS["invoice_code_repairs"](spark, folder)
+        above_scan = support.executed_plan(result).partition("FileScan parquet [product_code")[0]
+        assert re.findall("Exchange|Join|HashAggregate", above_scan)[-1] == "HashAggregate"
+        assert support.assert_matches_sql(result, "invoice_code_repairs", folder) == 5
