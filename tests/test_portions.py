@@ -88,3 +88,10 @@ def test_code_repairs_join_totals_and_not_lines(spark, folder, values):
         above_scan = support.executed_plan(result).partition("FileScan parquet [product_code")[0]
         assert re.findall("Exchange|Join|HashAggregate", above_scan)[-1] == "HashAggregate"
         assert support.assert_matches_sql(result, "invoice_code_repairs", folder) == 5
+
+
+def test_the_backtest_builds_its_cases_in_portions(spark, folder):
+    result = JOBS["horizon_backtest"](spark, folder)
+    tasks = re.findall(r"hashpartitioning\(product_code[^)]*, (\d+)\), (\w+)", support.executed_plan(result))
+    assert set(tasks) == {(str(LINES // PORTION), "REPARTITION_BY_NUM")}
+    support.assert_matches_sql(result, "horizon_backtest", folder)
