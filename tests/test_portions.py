@@ -95,3 +95,8 @@ def test_the_backtest_builds_its_cases_in_portions(spark, folder):
     tasks = re.findall(r"hashpartitioning\(product_code[^)]*, (\d+)\), (\w+)", support.executed_plan(result))
     assert set(tasks) == {(str(LINES // PORTION), "REPARTITION_BY_NUM")}
     support.assert_matches_sql(result, "horizon_backtest", folder)
+
+
+def test_past_rates_are_summed_in_portions(spark, folder, written):
+    support.assert_matches_sql(JOBS["sales_rate_backfill"](spark, folder), "sales_rate_backfill", folder)
+    assert_in_portions(first_with(written, "avg_day_7"))
