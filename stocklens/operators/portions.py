@@ -10,10 +10,13 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The session setting for how many rows one task is to sort or aggregate, and its default.
 PORTION_SETTING = "spark.stocklens.rowsPerPortion"
 ROWS_PER_PORTION = 500_000
+# Rows are counted in this many hash buckets to find those with many copies.
+_BUCKETS = 4096
 
 
 def portion_size(spark: SparkSession) -> int:
@@ -29,3 +32,20 @@ def portion_count(rows: DataFrame) -> int:
 def in_portions(rows: DataFrame, *key: str) -> DataFrame:
     """The rows in `portion_count` partitions. Groups and windows within `key` need no further shuffle."""
     return rows.repartition(portion_count(rows), *key)
+
+
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """The rows, each standing for a number of `copies` that the caller is to add up.
+
+    Rows that may have very many copies are combined where they are read, so that those never meet
+    in one task. All others pass as one copy, since combining them would hold all that a task reads.
+    """
+    bucket = F.pmod(F.xxhash64(*rows.columns), F.lit(_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = sum(sizes.values()) / _BUCKETS + portion_size(rows.sparkSession) / 10
+    crowded = [number for number, size in sizes.items() if size > limit]
+    single = rows.withColumn("copies", F.lit(1))
+    if not crowded:
+        return single
+    combined = rows.where(bucket.isin(crowded)).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return single.where(~bucket.isin(crowded)).unionByName(combined)

@@ -13,6 +13,7 @@ from stocklens.functions.quantities import not_negative, total, with_doubles
 from stocklens.functions.text import normal_code
 from stocklens.operators.joins import lookup, measured, repeat_rows, unmatched
 from stocklens.operators.measures import non_null
+from stocklens.operators.portions import portion_count, thin_copies
 from stocklens.operators.products import product_facts
 from stocklens.operators.ranking import quantiles_from_counts
 from stocklens.sources.extract import Source, open_extract
@@ -34,15 +35,22 @@ class InvoiceStore:
 
     def load(self, feed: DataFrame, master: DataFrame) -> None:
         """Replace both tables by the rows of the feed, each with its `outcome`."""
-        # Copies are counted before the shuffle, so one line delivered endlessly is a single row.
-        distinct = feed.groupBy(*feed.columns).agg((F.count("*") - 1).alias("repeats"))
+        # One line delivered endlessly is a single row from here on.
+        lines = thin_copies(feed)
         # The codes that the master lacks are usually few enough to broadcast, even if it is not.
         codes = feed.select("product_code").distinct()
-        unknown = measured(codes.join(product_facts(master), "product_code", "left_anti"))
-        checked = lookup(distinct, unknown.withColumn("unknown", F.lit(True)), "product_code")
-        placed = _placed(checked.select(*distinct.columns, _outcome().alias("outcome")))
+        unknown = measured(unmatched(codes, product_facts(master), "product_code"))
+        checked = lookup(lines, unknown.withColumn("unknown", F.lit(True)), "product_code")
+        # Ranges bring a line's remaining copies together, and leave each task few folders to write to.
+        placed = (
+            _placed(checked.withColumn("outcome", _outcome()))
+            .repartitionByRange(portion_count(feed), *_LAYOUT, *feed.columns)
+            .groupBy(*_LAYOUT, *feed.columns, "outcome")
+            .agg((F.sum("copies") - 1).alias("repeats"))
+            .select(*feed.columns, "repeats", "outcome", *_LAYOUT)
+        )
         with self.table.replacing(placed.schema) as folder:
-            placed.hint("rebalance", *_LAYOUT).write.partitionBy(*_LAYOUT).parquet(folder)
+            placed.write.partitionBy(*_LAYOUT).parquet(folder)
             written = feed.sparkSession.read.schema(placed.schema).parquet(folder)
             repeats = _placed(repeat_rows(written, "repeats").withColumn("outcome", F.lit("repeat")))
             repeats.write.mode("append").partitionBy(*_LAYOUT).parquet(folder)

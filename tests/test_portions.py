@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stocklens.config import DEFAULT_AS_OF
 from stocklens.jobs import all_jobs
+from stocklens.operators.portions import thin_copies
 from tests import support
 
 PORTION = 200
@@ -100,3 +101,15 @@ def test_the_backtest_builds_its_cases_in_portions(spark, folder):
 def test_past_rates_are_summed_in_portions(spark, folder, written):
     support.assert_matches_sql(JOBS["sales_rate_backfill"](spark, folder), "sales_rate_backfill", folder)
     assert_in_portions(first_with(written, "avg_day_7"))
+
+
+@pytest.mark.parametrize("copies", [0, 5 * PORTION])
+def test_facts_are_loaded_in_portions(spark, tmp_path, written, copies):
+    folder = write_invoices(tmp_path, [*range(LINES), *range(50), *[77] * copies])
+    support.assert_matches_sql(JOBS["invoice_fact_load"](spark, folder), "invoice_fact_load", folder)
+    assert_in_portions(first_with(written, "outcome"))
+
+
+def test_only_rows_with_many_copies_are_combined_early(spark):
+    rows = support.frame(spark, [(1, "a"), (1, "a"), (2, None)] + [(None, None)] * PORTION, "id long, name string")
+    assert support.rows_of(thin_copies(rows)) == [(1, "a", 1), (1, "a", 1), (2, None, 1), (None, None, PORTION)]
