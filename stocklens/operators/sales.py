@@ -74,9 +74,15 @@ def sold_and_returned() -> list[Column]:
 
 
 def daily_demand(invoices: DataFrame) -> DataFrame:
-    """Net `quantity` per key and `invoice_date` with a line. A key has at most one row per day."""
-    lines = non_null(invoices, *KEY, "invoice_date")
-    return lines.groupBy(*KEY, "invoice_date").agg(total("quantity_invoiced").alias("quantity"))
+    """Net `quantity` per key and `invoice_date` with a line. A key has at most one row per day.
+
+    The days come in portions of whole keys, so windows and groups by key need no further shuffle.
+    """
+    day = [*KEY, "invoice_date"]
+    lines = non_null(invoices, *day)
+    portions = portion_count(lines)
+    days = lines.repartition(portions, *day).groupBy(*day).agg(total("quantity_invoiced").alias("quantity"))
+    return days.repartition(portions, *KEY)
 
 
 def first_monday(as_of: date, weeks: int) -> date:

@@ -113,3 +113,9 @@ def test_facts_are_loaded_in_portions(spark, tmp_path, written, copies):
 def test_only_rows_with_many_copies_are_combined_early(spark):
     rows = support.frame(spark, [(1, "a"), (1, "a"), (2, None)] + [(None, None)] * PORTION, "id long, name string")
     assert support.rows_of(thin_copies(rows)) == [(1, "a", 1), (1, "a", 1), (2, None, 1), (None, None, PORTION)]
+
+
+def test_spikes_are_found_in_portions(spark, folder):
+    plan = support.executed_plan(JOBS["demand_spikes"](spark, folder))
+    tasks = re.findall(r"hashpartitioning\([^)]*, (\d+)\), (\w+)", plan)
+    assert tasks == [(str(LINES // PORTION), "REPARTITION_BY_NUM")] * 2
