@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stocklens.functions.dates import day_of
 from stocklens.functions.quantities import or_zero, with_doubles
 from stocklens.operators.measures import non_null, stack
+from stocklens.operators.portions import portion_count, thin_copies
 from stocklens.operators.sales import sold_and_returned
 from stocklens.sources.extract import Source
 from stocklens.sources.workspace import cached
@@ -41,7 +42,7 @@ def stream_daily_demand(
     seen = run.table("seen_lines", ["block"], feed.select("block", _line_bit().alias("seen")).schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as lines, cached(_bitmaps(lines.withColumn("seen", _line_bit()))) as arrived:
+        with cached(_each_once(batch)) as lines, cached(_bitmaps(lines.withColumn("seen", _line_bit()))) as arrived:
             known = seen.read(near_values_of(arrived, "block"), among=arrived.select("block"))
             # The days are stored first, with the batch's id. If the run stops before its lines are
             # marked as seen, that id keeps the repeated batch from being added a second time.
@@ -54,6 +55,11 @@ def stream_daily_demand(
     return with_doubles(days.read())
 
 
+def _each_once(batch: DataFrame) -> DataFrame:
+    """The batch's distinct lines, in portions of whole blocks."""
+    return thin_copies(batch).drop("copies").repartition(portion_count(batch), "block").distinct()
+
+
 def _line_bit() -> Column:
     return F.expr("shiftleft(1L, int(line_id & 63))")
 

@@ -119,3 +119,12 @@ def test_spikes_are_found_in_portions(spark, folder):
     plan = support.executed_plan(JOBS["demand_spikes"](spark, folder))
     tasks = re.findall(r"hashpartitioning\([^)]*, (\d+)\), (\w+)", plan)
     assert tasks == [(str(LINES // PORTION), "REPARTITION_BY_NUM")] * 2
+
+
+@pytest.mark.parametrize("copies", [0, 5 * PORTION])
+def test_a_batch_of_daily_demand_is_worked_off_in_portions(spark, tmp_path, copies):
+    folder = write_invoices(tmp_path / "in", [*range(LINES), *range(50), *[77] * copies])
+    result = JOBS["stream_daily_demand"](spark, folder, target=str(tmp_path / "out"))
+    support.assert_matches_sql(result, "stream_daily_demand", folder)
+    # Each task that held lines has written the blocks that it saw.
+    assert len(list(tmp_path.glob("out/seen_lines/data/*/*.parquet"))) >= LINES // PORTION
