@@ -34,6 +34,21 @@ def in_portions(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(portion_count(rows), *key)
 
 
+def spread_out(rows: DataFrame, portions: int) -> DataFrame:
+    """The same rows, in enough tasks that each holds few while they are shuffled into `portions`.
+
+    A task streams its rows to at most 200 partitions, by default. For more it holds all that it
+    reads, which in a scan can be tens of millions. Such rows are first streamed to 200 tasks,
+    unless they are already read by as many.
+    """
+    tasks = int(rows.sparkSession.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    if portions <= tasks or rows.rdd.getNumPartitions() >= tasks:
+        return rows
+    # Spark would merge this shuffle into the next if no column were dropped between them.
+    task = F.pmod(F.xxhash64(*rows.columns), F.lit(tasks)).cast("int")
+    return rows.withColumn("_task", task).repartitionById(tasks, "_task").drop("_task")
+
+
 def thin_copies(rows: DataFrame) -> DataFrame:
     """The rows, each standing for a number of `copies` that the caller is to add up.
 

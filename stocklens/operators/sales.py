@@ -13,7 +13,7 @@ from stocklens.config import KEY, SALES_HORIZONS
 from stocklens.functions.dates import in_days_before, in_days_starting, monday_of, week_number
 from stocklens.functions.quantities import TICKS_PER_UNIT, spread_over, total
 from stocklens.operators.measures import keyed, non_null, per_key
-from stocklens.operators.portions import portion_count
+from stocklens.operators.portions import portion_count, spread_out
 
 
 def trailing_windows(as_of: date | Column, horizons: Sequence[int] = SALES_HORIZONS) -> dict[str, Column]:
@@ -114,7 +114,8 @@ def around_origins(
     lines = lines.where(close_to(F.lit(min(origins)), F.lit(max(origins))))
     day, portions = [*KEY, "invoice_date", *grain], portion_count(lines)
     # Most lines are alone on their key's day, so summing them in the scan would hold nearly all it reads.
-    days = per_key(_in_parts(lines.repartition(portions, *day)).drop("quantity_invoiced"), key=day)
+    lines = spread_out(lines, portions).repartition(portions, *day)
+    days = per_key(_in_parts(lines).drop("quantity_invoiced"), key=day)
     # A key's days are brought side by side first. Their copies are then summed where they are made,
     # without being shuffled.
     return (

@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from stocklens.config import DEFAULT_AS_OF
 from stocklens.jobs import all_jobs
-from stocklens.operators.portions import thin_copies
+from stocklens.operators.portions import spread_out, thin_copies
 from tests import support
 
 PORTION = 200
 LINES = 4000
 PRODUCTS = [f"P{number}" for number in range(500)]
 JOBS = all_jobs()
+# A task that shuffles to more partitions than this holds its rows until it has read them all.
+UNBUFFERED = 200
+MANY_PORTIONS = 250
 
 
 @pytest.fixture(autouse=True)
@@ -27,6 +30,11 @@ def small_portions(spark):
     spark.conf.unset("spark.stocklens.rowsPerPortion")
 
 
+@pytest.fixture
+def many_portions(spark, small_portions):
+    spark.conf.set("spark.stocklens.rowsPerPortion", LINES // MANY_PORTIONS)
+
+
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory) -> str:
     return write_invoices(tmp_path_factory.mktemp("portions"), range(LINES))
@@ -66,6 +74,11 @@ def assert_in_portions(rows: DataFrame) -> None:
     assert max(sizes) / sum(sizes) <= 2 * PORTION / LINES
 
 
+def shuffle_widths(rows: DataFrame) -> list[int]:
+    """The number of partitions of each shuffle, from the scan on."""
+    return [int(width) for width in reversed(re.findall(r"- Exchange .*, (\d+)\), ", support.executed_plan(rows)))]
+
+
 def test_idle_risk_builds_its_cases_in_portions(spark, folder, written):
     assert JOBS["no_sale_risk"](spark, folder).count() == len(PRODUCTS)
     assert_in_portions(first_with(written, "went_idle"))
@@ -76,6 +89,13 @@ def test_the_forecast_builds_its_cases_in_portions(spark, folder, written):
     assert_in_portions(first_with(written, "typical_size"))
 
 
+def test_the_forecast_scans_without_holding_its_lines(spark, folder, written, many_portions):
+    result = JOBS["demand_forecast"](spark, folder)
+    assert shuffle_widths(first_with(written, "typical_size")) == [UNBUFFERED, MANY_PORTIONS, MANY_PORTIONS]
+    with support.settings(spark, {"spark.stocklens.rowsPerPortion": str(LINES)}):
+        support.assert_same_rows(result.collect(), JOBS["demand_forecast"](spark, folder).collect())
+
+
 def test_the_network_plan_nets_and_gathers_its_weeks_in_portions(spark, folder, written):
     JOBS["network_replenishment_plan"](spark, folder, weeks=LINES // len(PRODUCTS))
     for column in ("balances", "ticks", "typical_size"):
@@ -115,6 +135,19 @@ def test_only_rows_with_many_copies_are_combined_early(spark):
     assert support.rows_of(thin_copies(rows)) == [(1, "a", 1), (1, "a", 1), (2, None, 1), (None, None, PORTION)]
 
 
+def test_spreading_keeps_every_row_and_parts_a_hot_key(spark):
+    values = [("P1", number) for number in range(LINES)] + [("P1", 1), (None, None), (None, None)]
+    spread = spread_out(support.frame(spark, values, "product_code string, quantity long"), MANY_PORTIONS)
+    support.assert_same_rows(spread.collect(), values)
+    assert_in_portions(spread)
+
+
+@pytest.mark.parametrize(("tasks", "portions"), [(1, UNBUFFERED), (UNBUFFERED, MANY_PORTIONS)])
+def test_rows_are_not_spread_where_no_task_would_hold_less(spark, tasks, portions):
+    rows = spark.range(LINES, numPartitions=tasks)
+    assert spread_out(rows, portions) is rows
+
+
 def test_spikes_are_found_in_portions(spark, folder):
     plan = support.executed_plan(JOBS["demand_spikes"](spark, folder))
     tasks = re.findall(r"hashpartitioning\([^)]*, (\d+)\), (\w+)", plan)
