@@ -118,6 +118,13 @@ def test_the_backtest_builds_its_cases_in_portions(spark, folder):
     support.assert_matches_sql(result, "horizon_backtest", folder)
 
 
+def test_the_backtest_scans_without_holding_its_lines(spark, folder, many_portions):
+    result = JOBS["horizon_backtest"](spark, folder)
+    # The 24 lines of 31 August follow the last origin's 30 days, which makes one portion fewer.
+    assert shuffle_widths(result)[:-1] == [UNBUFFERED, MANY_PORTIONS - 1, MANY_PORTIONS - 1]
+    support.assert_matches_sql(result, "horizon_backtest", folder)
+
+
 def test_past_rates_are_summed_in_portions(spark, folder, written):
     support.assert_matches_sql(JOBS["sales_rate_backfill"](spark, folder), "sales_rate_backfill", folder)
     assert_in_portions(first_with(written, "avg_day_7"))
