@@ -130,6 +130,11 @@ def test_past_rates_are_summed_in_portions(spark, folder, written):
     assert_in_portions(first_with(written, "avg_day_7"))
 
 
+def test_past_rates_are_scanned_without_holding_their_lines(spark, folder, written, many_portions):
+    support.assert_matches_sql(JOBS["sales_rate_backfill"](spark, folder), "sales_rate_backfill", folder)
+    assert shuffle_widths(first_with(written, "avg_day_7")) == [UNBUFFERED, MANY_PORTIONS, MANY_PORTIONS]
+
+
 @pytest.mark.parametrize("copies", [0, 5 * PORTION])
 def test_facts_are_loaded_in_portions(spark, tmp_path, written, copies):
     folder = write_invoices(tmp_path, [*range(LINES), *range(50), *[77] * copies])
