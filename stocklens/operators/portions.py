@@ -23,10 +23,14 @@ def portion_size(spark: SparkSession) -> int:
     return int(spark.conf.get(PORTION_SETTING, str(ROWS_PER_PORTION)))
 
 
+def portions_for(spark: SparkSession, row_count: int) -> int:
+    """The number of partitions that so many rows need, at least one per core."""
+    return max(math.ceil(row_count / portion_size(spark)), spark.sparkContext.defaultParallelism)
+
+
 def portion_count(rows: DataFrame) -> int:
     """The number of partitions that the rows need, at least one per core. This counts the rows."""
-    spark = rows.sparkSession
-    return max(math.ceil(rows.count() / portion_size(spark)), spark.sparkContext.defaultParallelism)
+    return portions_for(rows.sparkSession, rows.count())
 
 
 def in_portions(rows: DataFrame, *key: str) -> DataFrame:

@@ -13,7 +13,7 @@ from stocklens.config import KEY, SALES_HORIZONS
 from stocklens.functions.dates import in_days_before, in_days_starting, monday_of, week_number
 from stocklens.functions.quantities import TICKS_PER_UNIT, spread_over, total
 from stocklens.operators.measures import keyed, non_null, per_key
-from stocklens.operators.portions import portion_count, spread_out
+from stocklens.operators.portions import portion_count, portions_for, spread_out
 
 
 def trailing_windows(as_of: date | Column, horizons: Sequence[int] = SALES_HORIZONS) -> dict[str, Column]:
@@ -106,26 +106,44 @@ def around_origins(
     `lines` are reduced by `per_key` to their key, `invoice_date` and `grain`, ready for
     `window_totals`. A day is close if it is up to `days_before` days before the origin or among the
     `days_from` days that start on it.
+
+    The result comes in portions of whole keys, sized for their lines or for their pairs of key and
+    origin, whichever are more. Rarely sold products make many more such pairs than they have lines.
     """
 
     def close_to(first: Column, last: Column) -> Column:
         return F.col("invoice_date").between(F.date_sub(first, days_before), F.date_add(last, days_from - 1))
 
+    spark, origins = lines.sparkSession, sorted(set(origins))
     lines = lines.where(close_to(F.lit(min(origins)), F.lit(max(origins))))
-    day, portions = [*KEY, "invoice_date", *grain], portion_count(lines)
+    line_count, pair_count = _lines_and_pairs(lines, origins, days_before, days_from)
+    day, portions = [*KEY, "invoice_date", *grain], portions_for(spark, line_count)
     # Most lines are alone on their key's day, so summing them in the scan would hold nearly all it reads.
     lines = spread_out(lines, portions).repartition(portions, *day)
     days = per_key(_in_parts(lines).drop("quantity_invoiced"), key=day)
     # A key's days are brought side by side first. Their copies are then summed where they are made,
     # without being shuffled.
     return (
-        days.repartition(portions, *KEY)
+        days.repartition(portions_for(spark, max(line_count, pair_count)), *KEY)
         .sortWithinPartitions(F.xxhash64(*KEY))
-        .withColumn("origin", F.explode(F.lit(sorted(set(origins)))))
+        .withColumn("origin", F.explode(F.lit(origins)))
         .where(close_to(F.col("origin"), F.col("origin")))
     )
 
 
+def _lines_and_pairs(lines: DataFrame, origins: Sequence[date], days_before: int, days_from: int) -> tuple[int, int]:
+    """From one scan, the number of lines and about the most pairs of key and close origin that they can make."""
+    line_count, key_count, first, last = lines.agg(
+        F.count("*"), F.approx_count_distinct(F.xxhash64(*KEY)), F.min("invoice_date"), F.max("invoice_date")
+    ).first()
+    if not line_count:
+        return 0, 0
+    # A key can be close to any origin near the lines' dates, but a line only to origins near each other.
+    of_key = sum((origin - last).days <= days_before and (first - origin).days < days_from for origin in origins)
+    of_line = max(sum(0 <= (later - origin).days < days_before + days_from for later in origins) for origin in origins)
+    return line_count, min(key_count * of_key, line_count * of_line)
+
+
 def _in_parts(lines: DataFrame) -> DataFrame:
     """Split `quantity_invoiced`, unless that is done, into its `whole` units and its `fraction` in ticks.
 

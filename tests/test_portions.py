@@ -40,6 +40,14 @@ def folder(tmp_path_factory) -> str:
     return write_invoices(tmp_path_factory.mktemp("portions"), range(LINES))
 
 
+@pytest.fixture(scope="module")
+def rare_sales(tmp_path_factory) -> str:
+    """Products made up for the tests, each sold once, so that there are several times as many cases as lines."""
+    days = (DEFAULT_AS_OF - timedelta(days=180 + number % 173) for number in range(5 * PORTION))
+    lines = [(number, f"P{number}", "B1", day, 1 + number % 7, "erp_a", day) for number, day in enumerate(days)]
+    return support.write_extract(tmp_path_factory.mktemp("rare_sales"), invoice_lines=lines)
+
+
 @pytest.fixture
 def written(monkeypatch) -> list[DataFrame]:
     """Everything that is stored during a test, partitioned as it was computed."""
@@ -125,6 +133,13 @@ def test_the_backtest_scans_without_holding_its_lines(spark, folder, many_portio
     support.assert_matches_sql(result, "horizon_backtest", folder)
 
 
+def test_the_backtest_of_rare_sales_is_divided_by_its_cases(spark, rare_sales):
+    result = JOBS["horizon_backtest"](spark, rare_sales)
+    _, tasks, _ = shuffle_widths(result)
+    assert PORTION / 2 <= result.collect()[0].case_count / tasks <= PORTION
+    support.assert_matches_sql(result, "horizon_backtest", rare_sales)
+
+
 def test_past_rates_are_summed_in_portions(spark, folder, written):
     support.assert_matches_sql(JOBS["sales_rate_backfill"](spark, folder), "sales_rate_backfill", folder)
     assert_in_portions(first_with(written, "avg_day_7"))
