@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from stocklens.config import DEFAULT_AS_OF
 from stocklens.jobs import all_jobs
 from stocklens.operators.portions import spread_out, thin_copies
+from stocklens.plans.report.rate_history import backfill_rates
+from stocklens.sources.extract import open_extract
 from tests import support
 
 PORTION = 200
@@ -150,6 +152,18 @@ def test_past_rates_are_scanned_without_holding_their_lines(spark, folder, writt
     assert shuffle_widths(first_with(written, "avg_day_7")) == [UNBUFFERED, MANY_PORTIONS, MANY_PORTIONS]
 
 
+@pytest.mark.parametrize("days_apart", [1, 30])
+def test_past_rates_of_rare_sales_are_divided_by_their_rows(spark, rare_sales, tmp_path, written, days_apart):
+    dates = [DEFAULT_AS_OF - timedelta(days=180 + days_apart * step) for step in range(-6, 6)]
+    backfill_rates(open_extract(spark, rare_sales)["invoice_lines"], str(tmp_path), dates)
+    tasks = first_with(written, "avg_day_7").select(F.spark_partition_id().alias("task"))
+    assert max(size for _, size in tasks.groupBy("task").count().collect()) <= 2 * PORTION
+
+
+def test_past_rates_of_rare_sales_are_complete(spark, rare_sales):
+    support.assert_matches_sql(JOBS["sales_rate_backfill"](spark, rare_sales), "sales_rate_backfill", rare_sales)
+
+
 @pytest.mark.parametrize("copies", [0, 5 * PORTION])
 def test_facts_are_loaded_in_portions(spark, tmp_path, written, copies):
     folder = write_invoices(tmp_path, [*range(LINES), *range(50), *[77] * copies])
