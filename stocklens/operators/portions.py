@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # The session setting for how many rows one task is to sort or aggregate, and its default.
 PORTION_SETTING = "spark.stocklens.rowsPerPortion"
 ROWS_PER_PORTION = 500_000
-# Rows are counted in this many hash buckets to find those with many copies.
+# Rows are counted in this many hash buckets to find the keys that very many share.
 _BUCKETS = 4096
 
 
@@ -53,18 +53,49 @@ def spread_out(rows: DataFrame, portions: int) -> DataFrame:
     return rows.withColumn("_task", task).repartitionById(tasks, "_task").drop("_task")
 
 
+def census(rows: DataFrame, *key: str) -> tuple[int, Column]:
+    """From one scan, the number of rows and a condition for the crowded ones, whose `key` very many may share.
+
+    The condition is never null, and is the same for all rows of a key. If no row is crowded it is
+    a constant, so that Spark drops whatever is planned for those.
+    """
+    bucket = F.pmod(F.xxhash64(*key), F.lit(_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    row_count = sum(sizes.values())
+    limit = row_count / _BUCKETS + portion_size(rows.sparkSession) / 10
+    crowded = [number for number, size in sizes.items() if size > limit]
+    return row_count, bucket.isin(crowded) if crowded else F.lit(False)
+
+
 def thin_copies(rows: DataFrame) -> DataFrame:
     """The rows, each standing for a number of `copies` that the caller is to add up.
 
     Rows that may have very many copies are combined where they are read, so that those never meet
     in one task. All others pass as one copy, since combining them would hold all that a task reads.
     """
-    bucket = F.pmod(F.xxhash64(*rows.columns), F.lit(_BUCKETS))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = sum(sizes.values()) / _BUCKETS + portion_size(rows.sparkSession) / 10
-    crowded = [number for number, size in sizes.items() if size > limit]
-    single = rows.withColumn("copies", F.lit(1))
-    if not crowded:
-        return single
-    combined = rows.where(bucket.isin(crowded)).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    return single.where(~bucket.isin(crowded)).unionByName(combined)
+    _, crowded = census(rows, *rows.columns)
+    return rows.where(~crowded).withColumn("copies", F.lit(1)).unionByName(_combined(rows.where(crowded)))
+
+
+def mark_repeats(rows: DataFrame) -> DataFrame:
+    """The rows, each standing for a number of `copies`. Of equal rows, all but one have `is_repeat` set.
+
+    Null equals null. Grouping by all columns would hold nearly all that a task reads, so the rows
+    are sorted in portions instead. Only rows with very many copies are combined where they are
+    read, as is a table that fits one portion.
+    """
+    row_count, crowded = census(rows, *rows.columns)
+    if row_count <= portion_size(rows.sparkSession):
+        return _combined(rows).withColumn("is_repeat", F.lit(False))
+    portions = portions_for(rows.sparkSession, row_count)
+    equal_rows = Window.partitionBy(*rows.columns).orderBy(rows.columns[0])
+    return (
+        spread_out(rows.where(~crowded), portions)
+        .repartition(portions, *rows.columns)
+        .withColumns({"copies": F.lit(1), "is_repeat": F.row_number().over(equal_rows) > 1})
+        .unionByName(_combined(rows.where(crowded)).withColumn("is_repeat", F.lit(False)))
+    )
+
+
+def _combined(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))

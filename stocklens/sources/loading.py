@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stocklens.functions.quantities import total
+from stocklens.operators.portions import mark_repeats
 from stocklens.sources.relations import RELATIONS, Relation, extract_from_relations
 from stocklens.sources.schemas import REPORT_TABLES, SCHEMAS, SchemaMismatch
 from stocklens.sources.tables import SnapshotTable
@@ -59,12 +60,13 @@ def _manifest(tables: Mapping[str, DataFrame]) -> DataFrame:
         for column, part in relation.tags.items():
             rows = rows.where(F.col(column) == part)
         nulls = sum(F.col(name).isNull().cast("long") for name in relation.columns.values())
-        return rows.groupBy(*relation.columns.values()).count().agg(
+        return mark_repeats(rows.select(*relation.columns.values())).agg(
             F.lit(relation.table).alias("table_name"),
             F.lit(part).cast("string").alias("source_part"),
-            total("count").alias("row_count"),
-            F.count("*").alias("distinct_rows"),
-            total(nulls * F.col("count")).alias("null_values"),
+            total("copies").alias("row_count"),
+            F.count_if(~F.col("is_repeat")).alias("distinct_rows"),
+            total(nulls * F.col("copies")).alias("null_values"),
         )
 
-    return reduce(DataFrame.unionByName, map(counts, RELATIONS.values()))
+    with ThreadPoolExecutor(len(RELATIONS)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(counts, RELATIONS.values()))

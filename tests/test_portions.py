@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from stocklens.config import DEFAULT_AS_OF
 from stocklens.jobs import all_jobs
-from stocklens.operators.portions import spread_out, thin_copies
+from stocklens.operators.portions import mark_repeats, spread_out, thin_copies
 from stocklens.plans.report.rate_history import backfill_rates
 from stocklens.sources.extract import open_extract
+from stocklens.sources.loading import load_extract
+from stocklens.sources.relations import RELATIONS
 from tests import support
+from tests.test_extract import as_views
 
 PORTION = 200
 LINES = 4000
@@ -176,6 +179,39 @@ def test_only_rows_with_many_copies_are_combined_early(spark):
     assert support.rows_of(thin_copies(rows)) == [(1, "a", 1), (1, "a", 1), (2, None, 1), (None, None, PORTION)]
 
 
+def test_the_manifest_holds_no_lines_in_the_scan(spark, folder, tmp_path, written):
+    manifest = load_extract(spark, as_views(open_extract(spark, folder)), str(tmp_path))
+    assert ("invoice_lines", None, LINES, LINES, 0) in support.rows_of(manifest)
+    above_scan, _ = support.executed_plan(first_with(written, "distinct_rows")).split("FileScan parquet [line_id")
+    first_step = re.findall("(?:Exchange|Aggregate|Sort).*", above_scan)[-1]
+    assert f", {LINES // PORTION}), REPARTITION_BY_NUM" in first_step
+
+
+def test_the_manifest_counts_odd_rows_exactly_in_portions(spark, messy_data, tmp_path):
+    expected = []
+    for relation in RELATIONS.values():
+        tagged = "".join(f" WHERE {column} = '{tag}'" for column, tag in relation.tags.items())
+        rows = support.exactly(messy_data, f"FROM {relation.table}{tagged}")
+        part = next(iter(relation.tags.values()), None)
+        expected.append((relation.table, part, len(rows), len(set(rows)), sum(row.count(None) for row in rows)))
+    assert any(row_count > distinct > PORTION and nulls for _, _, row_count, distinct, nulls in expected)
+    manifest = load_extract(spark, as_views(open_extract(spark, messy_data)), str(tmp_path))
+    support.assert_same_rows(manifest.collect(), expected)
+
+
+def test_repeats_are_marked_without_gathering_a_mass_of_copies(spark):
+    few = [("a", None), ("a", None), (None, "a"), ("", None), (" ", None), ("A", None)]
+    marked = mark_repeats(support.frame(spark, few + [(None, None)] * PORTION, "code string, name string"))
+    firsts = [(*row, 1, False) for row in set(few)]
+    support.assert_same_rows(marked.collect(), [*firsts, ("a", None, 1, True), (None, None, PORTION, False)])
+
+
+def test_repeats_are_marked_in_many_portions_without_holding_the_scan(spark, folder, many_portions):
+    marked = mark_repeats(open_extract(spark, folder)["invoice_lines"])
+    assert shuffle_widths(marked)[-2:] == [UNBUFFERED, MANY_PORTIONS]
+    assert support.rows_of(marked, "copies", "is_repeat") == [(1, False)] * LINES
+
+
 def test_spreading_keeps_every_row_and_parts_a_hot_key(spark):
     values = [("P1", number) for number in range(LINES)] + [("P1", 1), (None, None), (None, None)]
     spread = spread_out(support.frame(spark, values, "product_code string, quantity long"), MANY_PORTIONS)
