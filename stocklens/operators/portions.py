@@ -53,16 +53,18 @@ def spread_out(rows: DataFrame, portions: int) -> DataFrame:
     return rows.withColumn("_task", task).repartitionById(tasks, "_task").drop("_task")
 
 
-def census(rows: DataFrame, *key: str) -> tuple[int, Column]:
+def census(rows: DataFrame, *key: str, portions: int | None = None) -> tuple[int, Column]:
     """From one scan, the number of rows and a condition for the crowded ones, whose `key` very many may share.
 
-    The condition is never null, and is the same for all rows of a key. If no row is crowded it is
-    a constant, so that Spark drops whatever is planned for those.
+    Very many is a tenth of a full portion, or of one of `portions` if given. The condition is never
+    null, and is the same for all rows of a key. If no row is crowded it is a constant, so that Spark
+    drops whatever is planned for those.
     """
     bucket = F.pmod(F.xxhash64(*key), F.lit(_BUCKETS))
     sizes = dict(rows.groupBy(bucket).count().collect())
     row_count = sum(sizes.values())
-    limit = row_count / _BUCKETS + portion_size(rows.sparkSession) / 10
+    per_portion = row_count / portions if portions else portion_size(rows.sparkSession)
+    limit = row_count / _BUCKETS + per_portion / 10
     crowded = [number for number, size in sizes.items() if size > limit]
     return row_count, bucket.isin(crowded) if crowded else F.lit(False)
 

@@ -6,14 +6,14 @@ from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from stocklens.config import KEY, SALES_HORIZONS
 from stocklens.functions.dates import in_days_before, in_days_starting, monday_of, week_number
-from stocklens.functions.quantities import TICKS_PER_UNIT, spread_over, total
-from stocklens.operators.measures import keyed, non_null, per_key
-from stocklens.operators.portions import portion_count, portions_for, spread_out
+from stocklens.functions.quantities import TICKS_PER_UNIT, or_zero, spread_over, total
+from stocklens.operators.measures import keyed, non_null, per_key, stack
+from stocklens.operators.portions import census, portion_count, portions_for, spread_out
 
 
 def trailing_windows(as_of: date | Column, horizons: Sequence[int] = SALES_HORIZONS) -> dict[str, Column]:
@@ -73,16 +73,38 @@ def sold_and_returned() -> list[Column]:
     ]
 
 
-def daily_demand(invoices: DataFrame) -> DataFrame:
+def daily_demand(invoices: DataFrame, sorted_for: WindowSpec | None = None) -> DataFrame:
     """Net `quantity` per key and `invoice_date` with a line. A key has at most one row per day.
 
     The days come in portions of whole keys, so windows and groups by key need no further shuffle.
+
+    A caller that goes on with a window over each key's days passes it as `sorted_for`. It must be
+    ordered by `invoice_date` or by `day`, the date as a number, which is then returned too. The
+    window's own shuffle and sort then serve the sums as well. Other callers pay a second shuffle
+    instead, so that no task holds a sort on top of their groups.
     """
     day = [*KEY, "invoice_date"]
-    lines = non_null(invoices, *day)
-    portions = portion_count(lines)
-    days = lines.repartition(portions, *day).groupBy(*day).agg(total("quantity_invoiced").alias("quantity"))
-    return days.repartition(portions, *KEY)
+    lines = non_null(invoices, *day).select(*day, "quantity_invoiced")
+    portions = portion_count(invoices)
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.repartition(portions, *day).groupBy(*day).agg(total("quantity_invoiced").alias("quantity"))
+
+    if sorted_for is None:
+        return summed(lines).repartition(portions, *KEY)
+
+    # Only crowded keys are summed by day beforehand, so that a best seller's lines never meet in one task.
+    # Those sums keep a column of their own, as their wider type would enlarge every shuffled line.
+    _, crowded = census(lines, *KEY, portions=portions)
+    rows = stack(lines.where(~crowded), summed(lines.where(crowded))).repartition(portions, *KEY)
+    day_total = F.sum(F.coalesce("quantity", "quantity_invoiced")).over(sorted_for.rangeBetween(0, 0))
+    quantity = or_zero(day_total).cast(rows.schema["quantity"].dataType)
+    return (
+        rows.withColumn("day", F.unix_date("invoice_date"))
+        .withColumns({"quantity": quantity, "previous_day": F.lag("day").over(sorted_for)})
+        .where(~F.col("day").eqNullSafe(F.col("previous_day")))
+        .select(*day, "day", "quantity")
+    )
 
 
 def first_monday(as_of: date, weeks: int) -> date:

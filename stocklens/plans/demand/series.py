@@ -104,10 +104,9 @@ def demand_spikes(
     A spike is more than `deviations` standard deviations above the mean of those days, counting days
     without lines as 0. At least `min_selling_days` of them must have had sales.
     """
-    demand = daily_demand(open_extract(spark, source)["invoice_lines"]).withColumns(
-        {"day": F.unix_date("invoice_date"), "size": ticks("quantity")}
-    )
     by_day = Window.partitionBy(*KEY).orderBy("day")
+    lines = open_extract(spark, source)["invoice_lines"]
+    demand = daily_demand(lines, sorted_for=by_day).withColumn("size", ticks("quantity"))
 
     def over_history(value: Column) -> Column:
         # Spark sums a sliding frame afresh for every row; two running totals take one step each.

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import re
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
-from stocklens.config import DEFAULT_AS_OF
+from stocklens.config import DEFAULT_AS_OF, KEY
 from stocklens.jobs import all_jobs
 from stocklens.operators.portions import mark_repeats, spread_out, thin_copies
+from stocklens.operators.sales import daily_demand
 from stocklens.plans.report.rate_history import backfill_rates
 from stocklens.sources.extract import open_extract
 from stocklens.sources.loading import load_extract
@@ -53,6 +55,28 @@ def rare_sales(tmp_path_factory) -> str:
     return support.write_extract(tmp_path_factory.mktemp("rare_sales"), invoice_lines=lines)
 
 
+@pytest.fixture(scope="module")
+def quiet_keys(spark, tmp_path_factory) -> str:
+    """Products made up for the tests, each sold on two days, with a full portion of lines for every core."""
+    numbers = range(PORTION * spark.sparkContext.defaultParallelism)
+    lines = [(number, f"P{number // 2}", "B1", DEFAULT_AS_OF - timedelta(days=1 + number % 9), 2) for number in numbers]
+    return support.write_extract(tmp_path_factory.mktemp("quiet_keys"), invoice_lines=lines)
+
+
+@pytest.fixture(scope="module")
+def best_seller(tmp_path_factory) -> str:
+    """Lines made up for the tests: a crowded key and a quiet one, with nulls, repeats, returns and very large days."""
+    largest = Decimal("99999999999999.9999")
+    sales = [(age, 1 + age % 3) for age in range(10, 22)] + [(9, None), (8, 5), (8, -5), (7, 90), (7, None), (None, 1)]
+    lines = [("P1", "B1", *sale) for sale in sales * PORTION] + [("", "B1", *sale) for sale in sales]
+    lines += [(None, "B1", 1, 1), ("P1", None, 1, 1), *[("P2", "B1", 1, largest)] * 2]
+    rows = [
+        (number // 2, product, branch, age and DEFAULT_AS_OF - timedelta(days=age), quantity)
+        for number, (product, branch, age, quantity) in enumerate(lines)
+    ]
+    return support.write_extract(tmp_path_factory.mktemp("best_seller"), invoice_lines=rows)
+
+
 @pytest.fixture
 def written(monkeypatch) -> list[DataFrame]:
     """Everything that is stored during a test, partitioned as it was computed."""
@@ -231,6 +255,25 @@ def test_spikes_are_found_in_portions(spark, folder):
     assert tasks == [(str(LINES // PORTION), "REPARTITION_BY_NUM")] * 2
 
 
+def test_spikes_of_quiet_keys_take_one_shuffle_and_one_sort(spark, quiet_keys):
+    result = JOBS["demand_spikes"](spark, quiet_keys)
+    assert len(shuffle_widths(result)) == support.executed_plan(result).count(" Sort [") == 1
+
+
+def test_spikes_of_crowded_and_quiet_keys_are_found_alike(spark, best_seller):
+    result = JOBS["demand_spikes"](spark, best_seller)
+    assert support.assert_matches_sql(result, "demand_spikes", best_seller) == 2
+    _, below_sort = support.executed_plan(result).split(" Sort [")
+    assert "HashAggregate" in below_sort
+
+
+@pytest.mark.parametrize("data", ["best_seller", "messy_data", "empty_data"])
+def test_daily_demand_is_the_same_when_sorted_for_a_window(spark, request, data):
+    lines = open_extract(spark, request.getfixturevalue(data))["invoice_lines"]
+    plain, in_order = daily_demand(lines), daily_demand(lines, Window.partitionBy(*KEY).orderBy("day")).drop("day")
+    assert (in_order.dtypes, support.rows_of(in_order)) == (plain.dtypes, support.rows_of(plain))
+
+
 @pytest.mark.parametrize("copies", [0, 5 * PORTION])
 def test_a_batch_of_daily_demand_is_worked_off_in_portions(spark, tmp_path, copies):
     folder = write_invoices(tmp_path / "in", [*range(LINES), *range(50), *[77] * copies])
