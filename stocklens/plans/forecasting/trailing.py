Shuffle intermittent_demand_forecast's invoice lines once

Symptom: The forecast shuffled about five times the size of the invoice table.
Evidence: Lines were shuffled by key and day (99 MB) and their sums again by key (102 MB), although that only cut 5,963,617 rows to 4,810,964.
Fix: Sum the days and smooth them within one shuffle and sort by key, with no hash table beside the sort. Days are still smoothed in the same order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 502 -> 433 s, shuffle 2.15 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.72 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 168 -> 84 MB; at 6 GB of input CPU 1985 -> 2080 s, shuffle 13.71 -> 5.98 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 4.32 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 570 -> 671 MB; with hot keys, at 1 GB of input CPU 390 -> 440 s, shuffle 1.90 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.69 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 168 -> 84 MB.

@@ -59,7 +59,7 @@ def intermittent_demand_forecast(
     lines = open_extract(spark, source)["invoice_lines"].where(F.col("invoice_date") < F.lit(as_of))
     latest_first = Window.partitionBy(*KEY).orderBy(F.desc("invoice_date"))
     demands = (
-        daily_demand(lines)
+        daily_demand(lines, sorted_for=latest_first)
         .where(F.col("quantity") > 0)
         .withColumns(
             {
@@ -69,13 +69,17 @@ def intermittent_demand_forecast(
             }
         )
     )
+    # Summing over the sorted days, unlike grouping them, keeps no table of keys beside the sort.
+    history = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_first_demand = F.col("gap").isNull()
 
     def smoothed(value: str, is_first: Column) -> Column:
-        return F.sum(F.col(value) * F.col("decay") * F.when(is_first, 1.0).otherwise(smoothing))
+        return F.sum(F.col(value) * F.col("decay") * F.when(is_first, 1.0).otherwise(smoothing)).over(history)
 
-    keys = demands.groupBy(*KEY).agg(
-        F.count("*").alias("demand_days"),
-        smoothed("quantity", F.col("gap").isNull()).alias("smoothed_size"),
-        smoothed("gap", F.col("is_first_gap")).alias("smoothed_gap"),
-    )
+    figures = {
+        "demand_days": F.count("*").over(history),
+        "smoothed_size": smoothed("quantity", is_first_demand),
+        "smoothed_gap": smoothed("gap", F.col("is_first_gap")),
+    }
+    keys = demands.withColumns(figures).where(is_first_demand).select(*KEY, *figures)
     return keys.where(F.col("demand_days") > 1).withColumn("daily_forecast", ratio("smoothed_size", "smoothed_gap"))

@@ -267,6 +267,20 @@ def test_spikes_of_crowded_and_quiet_keys_are_found_alike(spark, best_seller):
     assert "HashAggregate" in below_sort
 
 
+def test_the_intermittent_forecast_of_quiet_keys_takes_one_shuffle_and_one_sort(spark, quiet_keys):
+    result = JOBS["intermittent_demand_forecast"](spark, quiet_keys)
+    assert support.assert_matches_sql(result, "intermittent_demand_forecast", quiet_keys) > 0
+    plan = support.executed_plan(result)
+    assert len(shuffle_widths(result)) == plan.count(" Sort [") == 1 and "Aggregate" not in plan
+
+
+def test_crowded_and_quiet_keys_are_smoothed_alike(spark, best_seller):
+    result = JOBS["intermittent_demand_forecast"](spark, best_seller)
+    assert support.assert_matches_sql(result, "intermittent_demand_forecast", best_seller) == 2
+    _, below_sort = support.executed_plan(result).split(" Sort [")
+    assert "HashAggregate" in below_sort
+
+
 @pytest.mark.parametrize("data", ["best_seller", "messy_data", "empty_data"])
 def test_daily_demand_is_the_same_when_sorted_for_a_window(spark, request, data):
     lines = open_extract(spark, request.getfixturevalue(data))["invoice_lines"]
